@@ -16,17 +16,26 @@ _MODULES = (
     "reports.delivery",
     "reports.addresses",
     "logs.events",
+    "logs.templates",
     "matching.projects",
     "matching.identities",
+    "matching.linkage",
+    "learning.lapse_risk",
+    "learning.review_time",
+    "learning.delivery_risk",
     "streaming.reminders",
     "streaming.delivery",
     "streaming.bursts",
     "streaming.submissions",
+    "steps.escalation",
+    "steps.certificates",
+    "steps.wording",
+    "steps.migration",
 )
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The queries by name. Each can be called with a session and an input location alone."""
+    """The queries by name. Each takes a session and the location of the input tables first."""
     found = {}
     for module in (import_module(f"{__package__}.{name}") for name in _MODULES):
         for name, member in vars(module).items():

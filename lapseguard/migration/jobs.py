@@ -113,9 +113,16 @@ class Migration:
 
 
 def migrate(
-    legacy: TableSource, target: Workspace, plan: MigrationPlan, run: RunContext
+    legacy: TableSource,
+    target: Workspace,
+    plan: MigrationPlan,
+    run: RunContext,
+    enforce_keys: bool = True,
 ) -> Migration:
-    """Keep, empty or reload each table, and publish them all unless a key of the plan is broken."""
+    """Keep, empty or reload each table, and publish them all unless a key of the plan is broken.
+
+    Without `enforce_keys`, violations are still written out but hold nothing back.
+    """
     with _drafting(target, plan, run) as draft:
 
         def stage(name: str) -> None:
@@ -126,12 +133,12 @@ def migrate(
 
         concurrently(target.spark, stage, plan.actions)
         violations = draft.check_keys()
-        is_clean = violations.isEmpty()
-        if is_clean:
+        may_publish = not enforce_keys or violations.isEmpty()
+        if may_publish:
             draft.publish()
         else:
             draft.steps.append("withhold because of key violations")
-    return Migration(plan, draft.rows, violations, is_clean)
+    return Migration(plan, draft.rows, violations, may_publish)
 
 
 def migrate_with_quarantine(

@@ -42,13 +42,14 @@ def legacy_migration(
     run: RunContext = EXAMPLE_RUN,
     plan: MigrationPlan = TRACKING_PLAN,
     legacy: Location | None = None,
+    enforce_keys: bool = True,
 ) -> DataFrame:
     """Keep, empty or reload each table, publish only if every key holds, and report per table.
 
     `source` holds the current tables, and the legacy ones too unless `legacy` is given.
     """
     target = Workspace(spark, source, output)
-    return migrate(open_source(spark, legacy or source), target, plan, run).report()
+    return migrate(open_source(spark, legacy or source), target, plan, run, enforce_keys).report()
 
 
 def migration_with_quarantine(

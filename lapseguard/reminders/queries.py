@@ -31,7 +31,7 @@ from lapseguard.plans.rules import (
 from lapseguard.reminders import approvals, certificates, digests, events, receipts
 from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.catch_up import catch_up
-from lapseguard.reminders.jobs import ReminderRun, RuleOutcome, messages_of, run_rules
+from lapseguard.reminders.jobs import ReminderRun, RuleOutcome, messages_of, run_rules, settle_rules
 from lapseguard.reminders.messages import REMINDER_KEY, heartbeats, only_notices, with_header
 from lapseguard.reminders.monitoring import eligible_per_run
 from lapseguard.schemas import BIGINT, DATE, TEXT, schema_of
@@ -118,6 +118,20 @@ def daily_reminder_run(
     )
 
 
+def settle_reminder_run(
+    spark: SparkSession,
+    source: Location,
+    output: str,
+    run: RunContext = EXAMPLE_RUN,
+    rules: Sequence[Rule] = DAILY_RULES,
+) -> DataFrame:
+    """Apply the input's receipts to a daily run that awaited them, and count the deliveries."""
+    workspace = Workspace(spark, source, output)
+    counts = settle_rules(workspace, rules, run, workspace.table("receipts"))
+    rows = [{"rule": rule, "delivered": count} for rule, count in counts.items()]
+    return literal_frame(spark, rows, schema_of(rule=TEXT, delivered=BIGINT))
+
+
 def missed_days_catch_up(
     spark: SparkSession,
     source: Location,
@@ -315,9 +329,10 @@ def due_contact_scan(
     source: Location,
     run: RunContext = EXAMPLE_RUN,
     sql: str = DUE_CONTACTS_QUERY,
+    horizon: int = NEEDS_ATTENTION.horizon,
 ) -> DataFrame:
     """Fetch first-tier submissions paired with their contacts by SQL, from any kind of source."""
-    cutoff = run.as_of + timedelta(NEEDS_ATTENTION.horizon)
+    cutoff = run.as_of + timedelta(horizon)
     return open_source(spark, source).query(sql.replace("$cutoff", str(cutoff)), DUE_CONTACTS)
 
 
