@@ -121,7 +121,8 @@ def _lapse_history(approvals: DataFrame, keys: Sequence[str], name: str) -> Data
     """Per key and day, how many approvals had been seen to end so far, and how many to lapse."""
     so_far = Window.partitionBy(*keys).orderBy("day")
     return (
-        approvals.groupBy(*keys, F.date_add("expiry_date", 1).alias("day"))
+        require_not_null(approvals, ["seen_lapsing"])
+        .groupBy(*keys, F.date_add("expiry_date", 1).alias("day"))
         .agg(F.count("seen_lapsing").alias("ended"), F.count_if("seen_lapsing").alias("lapses"))
         .select(
             *keys,

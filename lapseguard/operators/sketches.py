@@ -24,7 +24,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias("sketch"),
         F.count(column).alias("total"),
     )
-    merged = partial.agg(
+    # Without a grouping key, an empty partition would yield a sketch that Spark cannot serialise.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("total").alias("total"),
     )

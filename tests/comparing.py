@@ -48,3 +48,14 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) ->
     found, expected = tally(result), tally(rows)
     surplus, lacking = list(found - expected), list(expected - found)
     assert not surplus and not lacking, f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several, with nulls first."""
+    ordered = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in ordered]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the plan that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
