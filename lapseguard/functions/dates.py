@@ -42,6 +42,12 @@ def hour_start(time: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
+def time_slot(time: Column, minutes: int) -> Column:
+    """The number of the slot, each `minutes` long, into which a zoneless time falls."""
+    days = F.unix_date(time.cast("date")).cast("bigint")
+    return F.floor(((days * 24 + F.hour(time)) * 60 + F.minute(time)) / minutes)
+
+
 def run_clock(time: datetime) -> Column:
     """One reading of the clock as a constant, so that every row of a run gets the same time."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")

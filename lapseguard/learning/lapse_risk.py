@@ -4,8 +4,7 @@ An approval is judged as it looked on the day its first notice falls due. A fact
 only once it has happened and its row has been entered; statuses and flags are never used.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ LEAD_DAYS = NEEDS_ATTENTION.horizon
 _RECENT_DAYS = 90
 
 _STUDY_AT_BOARD = ["project", "regbody"]
-_HISTORIES = {"own": _STUDY_AT_BOARD, "project": ["project"], "board": ["regbody"]}
+_KNOWN_STATE = ("known_until", "last_renewal", "last_closure")
 
 
 def approval_lapse_risk(
@@ -54,61 +53,64 @@ def approval_lapse_risk(
 
 def approval_facts(submissions: DataFrame, as_of: date) -> DataFrame:
     """Each approval whose first notice has fallen due: whether it `lapsed`, and what was known."""
-    approvals = _from_own_timeline(submissions).where(F.col("day") <= as_of)
+    approvals = _with_own_history(_approvals(_timeline(submissions))).where(F.col("day") <= as_of)
     has_ended = F.col("expiry_date") < as_of
     approvals = materialize(approvals.withColumn("lapsed", F.when(has_ended, F.col("lapsed"))))
-    facts = approvals
-    for name, keys in _HISTORIES.items():
-        facts = as_of_join(facts, _lapse_history(approvals, keys, name), keys, "day")
-    return materialize(facts.drop("seen_lapsing"))
+    facts = approvals.drop("seen_lapsing")
+    for key in _STUDY_AT_BOARD:
+        facts = as_of_join(facts, _lapse_history(approvals, key), [key], "day")
+    return materialize(facts)
 
 
-def _from_own_timeline(submissions: DataFrame) -> DataFrame:
-    """One row per approval, read off the day-by-day state of its project at its board."""
+def _timeline(submissions: DataFrame) -> DataFrame:
+    """The state of a project at a board on each day on which it changes or has to be looked at."""
     expiry, filed, approved = F.col("expiry_date"), F.col("submission_date"), F.col("approval_date")
     entered = F.greatest(filed, F.col("created_at").cast("date"))
     decided = F.when(approved.isNotNull(), F.greatest(approved, entered))
     kind = F.col("submission_type")
-    changes = {
+    events = {
         "covered_until": (approved, expiry),
         "known_until": (decided, expiry),
         "last_renewal": (entered, F.when(kind == "Renewal", filed)),
         "last_closure": (entered, F.when(kind == "Closure", filed)),
-    }
-    moments = {
         "forecast_for": (F.date_sub(expiry, LEAD_DAYS), expiry),
         "outcome_for": (F.date_add(expiry, 1), expiry),
+        "watched_end": (F.date_add(expiry, 1), F.when(decided <= expiry, expiry)),
     }
-    events = unpivot_groups(
-        require_not_null(submissions, _STUDY_AT_BOARD),
-        _STUDY_AT_BOARD,
-        [
-            {"event": F.lit(name), "day": day, "value": value}
-            for name, (day, value) in (changes | moments).items()
-        ],
-    )
+    groups = [
+        {"event": F.lit(name), "day": day, "value": value} for name, (day, value) in events.items()
+    ]
+    dated = unpivot_groups(require_not_null(submissions, _STUDY_AT_BOARD), _STUDY_AT_BOARD, groups)
     so_far = Window.partitionBy(_STUDY_AT_BOARD).orderBy("day")
-    timeline = (
-        require_not_null(events, ["day", "value"])
+    return (
+        require_not_null(dated, ["day", "value"])
         .groupBy(*_STUDY_AT_BOARD, "day")
-        .agg(*named({name: _latest_if(F.col("event") == name, "value") for name in changes | moments}))
-        .withColumns({name: F.max(name).over(so_far) for name in changes})
+        .agg(*named({name: _latest_if(F.col("event") == name, "value") for name in events}))
+        .withColumns({name: F.max(name).over(so_far) for name in ("covered_until", *_KNOWN_STATE)})
     )
-    views = unpivot_groups(
-        timeline,
-        timeline.columns,
-        [{"expiry_date": F.col(name), "ahead": F.lit(name == "forecast_for")} for name in moments],
-    )
-    ahead = F.col("ahead")
+
+
+def _approvals(timeline: DataFrame) -> DataFrame:
+    """One row per approval, from the `day` of its forecast and the day after its end.
+
+    `lapsed` is the truth with hindsight. `seen_lapsing` is how it looked on that second day, and
+    null if the approval was not yet on record then.
+    """
+    expiry, ahead = F.col("expiry_date"), F.col("ahead")
+    views = [
+        {"expiry_date": F.col("forecast_for"), "ahead": F.lit(True)},
+        {"expiry_date": F.col("outcome_for"), "ahead": F.lit(False)},
+    ]
     covered, known = _latest_if(~ahead, "covered_until"), _latest_if(~ahead, "known_until")
-    was_known_ahead = _latest_if(ahead, "known_until") >= expiry
+    was_on_record = _latest_if(~ahead, "watched_end").isNotNull()
     return (
-        views.where(expiry.isNotNull())
+        unpivot_groups(timeline, timeline.columns, views)
+        .where(expiry.isNotNull())
         .groupBy(*_STUDY_AT_BOARD, expiry)
         .agg(
             F.coalesce(covered <= expiry, F.lit(True)).alias("lapsed"),
-            F.when(was_known_ahead, known <= expiry).alias("seen_lapsing"),
-            *named({name: _latest_if(ahead, name) for name in ("day", *list(changes)[1:])}),
+            F.when(was_on_record, known <= expiry).alias("seen_lapsing"),
+            *named({name: _latest_if(ahead, name) for name in ("day", *_KNOWN_STATE)}),
         )
     )
 
@@ -117,24 +119,35 @@ def _latest_if(condition: Column, name: str) -> Column:
     return F.max(F.when(condition, F.col(name)))
 
 
-def _lapse_history(approvals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _with_own_history(approvals: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(_STUDY_AT_BOARD).orderBy(F.unix_date("expiry_date"))
+    ended_earlier = in_order.rangeBetween(Window.unboundedPreceding, -LEAD_DAYS - 1)
+    return approvals.withColumns(
+        {
+            "own_ended": F.count("seen_lapsing").over(ended_earlier),
+            "own_lapses": F.count_if("seen_lapsing").over(ended_earlier),
+        }
+    )
+
+
+def _lapse_history(approvals: DataFrame, key: str) -> DataFrame:
     """Per key and day, how many approvals had been seen to end so far, and how many to lapse."""
-    so_far = Window.partitionBy(*keys).orderBy("day")
+    so_far = Window.partitionBy(key).orderBy("day")
     return (
         require_not_null(approvals, ["seen_lapsing"])
-        .groupBy(*keys, F.date_add("expiry_date", 1).alias("day"))
-        .agg(F.count("seen_lapsing").alias("ended"), F.count_if("seen_lapsing").alias("lapses"))
+        .groupBy(key, F.date_add("expiry_date", 1).alias("day"))
+        .agg(F.count("*").alias("ended"), F.count_if("seen_lapsing").alias("lapses"))
         .select(
-            *keys,
+            key,
             "day",
-            F.sum("ended").over(so_far).alias(f"{name}_ended"),
-            F.sum("lapses").over(so_far).alias(f"{name}_lapses"),
+            F.sum("ended").over(so_far).alias(f"{key}_ended"),
+            F.sum("lapses").over(so_far).alias(f"{key}_lapses"),
         )
     )
 
 
 def _features() -> list[Column]:
-    recently = F.col("day") - F.lit(timedelta(_RECENT_DAYS))
+    recently = F.date_sub("day", _RECENT_DAYS)
     signs = [
         F.col("known_until") > F.col("expiry_date"),
         F.col("last_renewal") >= recently,
@@ -142,6 +155,6 @@ def _features() -> list[Column]:
     ]
     rates = [
         smoothed_rate(F.col(f"{name}_lapses"), F.col(f"{name}_ended"), prior=0.5, strength=2)
-        for name in _HISTORIES
+        for name in ("own", *_STUDY_AT_BOARD)
     ]
     return [sign.eqNullSafe(True) for sign in signs] + [F.log(rate / (1 - rate)) for rate in rates]

@@ -13,14 +13,13 @@ from lapseguard.logs.lines import (
     TIMED_EVENTS,
     UNTIMED_EVENTS,
     date_field,
-    distinct_lines,
     error_signature,
     event_word,
     field,
+    in_file_order,
     logged_time,
 )
 from lapseguard.operators.columns import named
-from lapseguard.operators.neighbours import with_neighbours
 from lapseguard.plans.rules import CERTIFICATES
 from lapseguard.sources.readers import Location, scan_table
 from lapseguard.sources.workspace import Workspace
@@ -33,68 +32,59 @@ def log_import(spark: SparkSession, source: Location, output: str | None = None)
     """
     workspace = Workspace(spark, source, output)
     line, own_time = F.col("line"), F.col("own_time")
-    timed = F.when(own_time.isNotNull(), F.substring_index(line, " ", 1))
-    lines = (
-        workspace.table("log_lines")
-        .withColumn("own_time", logged_time(line))
-        .withColumn("event", F.coalesce(timed, event_word(line, *UNTIMED_EVENTS)))
-    )
-    is_event = F.col("event").isNotNull()
-    events = distinct_lines(lines.where(is_event), "event", own_time, line)
-    events = with_neighbours(events, ["log_file"], "line_no", before={"earlier_time": own_time})
-    typed = events.select(
+    lines = workspace.table("log_lines").select(*LINE_KEY, line, logged_time(line).alias("own_time"))
+    is_event = own_time.isNotNull() | event_word(line, *UNTIMED_EVENTS).isNotNull()
+    events = in_file_order(lines.where(is_event), before={"earlier_time": own_time}).select(
         *LINE_KEY,
-        "event",
+        event_word(line, *TIMED_EVENTS, *UNTIMED_EVENTS).alias("event"),
         F.coalesce(own_time, "earlier_time").alias("logged_at"),
         field(line, "to").alias("recipients"),
-        *[field(line, name).alias(name) for name in ("project", "regbody", "name", "cert", "error")],
+        *[field(line, key).alias(key) for key in ("project", "regbody", "name", "cert", "error")],
         date_field(line, "expiry").alias("expiry_date"),
     )
-    leftovers = distinct_lines(lines.where(~is_event), line)
-    return workspace.state.store({"log_events": typed, "log_leftovers": leftovers})["log_events"]
+    leftovers = lines.where(~is_event).drop("own_time").distinct()
+    return workspace.state.store({"log_events": events, "log_leftovers": leftovers})["log_events"]
 
 
 def log_run_summary(spark: SparkSession, source: Location) -> DataFrame:
     """Rebuild each past run, from its STARTED line to the next, and say how it ended."""
-    line, event = F.col("line"), F.col("event")
-    is_start = event == "STARTED"
-    rule = F.when(is_start, captured(line, r"(?s), rule: (.*?), horizon: ")).alias("rule")
-    lines = distinct_lines(_event_lines(spark, source, *TIMED_EVENTS, "FLAGGED"), event, rule)
-    start = F.when(is_start, F.struct(F.col("line_no").alias("start_line"), "rule"))
-    counts = {name.lower(): F.count_if(event == name) for name in (*TIMED_EVENTS, "FLAGGED")}
-    has = {name: F.col(name) > 0 for name in counts}
+    event, counted = F.col("event"), (*TIMED_EVENTS, "FLAGGED")
+    rule = captured(F.col("line"), r"(?s), rule: (.*?), horizon: ").alias("rule")
+    start = F.when(event == "STARTED", F.struct(F.col("line_no").alias("start_line"), rule))
+    lines = _event_lines(spark, source, *counted).select(*LINE_KEY, event, start.alias("start"))
+    counts = {name.lower(): F.count_if(event == name) for name in counted}
     outcome = (
-        F.when(has["aborted"], "aborted")
-        .when(has["failed"] & ~has["sent"], "all_failed")
-        .when(has["failed"], "partial")
-        .when(has["sent"], "sent")
-        .when(has["idle"], "idle")
+        F.when(counts["aborted"] > 0, "aborted")
+        .when((counts["failed"] > 0) & (counts["sent"] == 0), "all_failed")
+        .when(counts["failed"] > 0, "partial")
+        .when(counts["sent"] > 0, "sent")
+        .when(counts["idle"] > 0, "idle")
         .otherwise("incomplete")
     )
     return (
-        with_neighbours(lines, ["log_file"], "line_no", before={"run": start})
-        .withColumn("run", F.coalesce(start, "run"))
+        in_file_order(lines, before={"run": F.col("start")})
+        .withColumn("run", F.coalesce("start", "run"))
         .where(F.col("run").isNotNull())
         .groupBy("log_file", "run.start_line", "run.rule")
-        .agg(*named(counts))
-        .select("log_file", "start_line", "rule", "sent", "failed", "flagged", outcome.alias("outcome"))
+        .agg(*named(counts), outcome.alias("outcome"))
+        .drop("started", "aborted", "idle")
     )
 
 
 def log_unflagged_sends(spark: SparkSession, source: Location) -> DataFrame:
     """Find certificate reminders logged as sent but not as flagged, which a later run repeats."""
-    event = F.col("event")
+    line, event = F.col("line"), F.col("event")
     certs = "|".join(certificate.name for certificate in CERTIFICATES)
     queued = rf"\AQUEUED, cert: ({certs}), id: ([0-9]{{1,18}}), to: "
-    lines = distinct_lines(
-        _event_lines(spark, source, "STARTED", "QUEUED", "SENT", "FLAGGED"),
+    lines = _event_lines(spark, source, "STARTED", "QUEUED", "SENT", "FLAGGED").select(
+        *LINE_KEY,
         event,
-        captured(F.col("line"), queued, 1).alias("cert"),
-        captured(F.col("line"), queued, 2).cast("bigint").alias("investigator_id"),
+        captured(line, queued, 1).alias("cert"),
+        captured(line, queued, 2).cast("bigint").alias("investigator_id"),
     )
     previous = F.struct(event, "cert", "investigator_id")
     return (
-        with_neighbours(lines, ["log_file"], "line_no", {"previous": previous}, {"next": event})
+        in_file_order(lines, before={"previous": previous}, after={"next": event})
         .where((event == "SENT") & (F.col("previous.event") == "QUEUED"))
         .where(~F.col("next").eqNullSafe("FLAGGED"))
         .select(*LINE_KEY, "previous.cert", "previous.investigator_id")
@@ -103,21 +93,17 @@ def log_unflagged_sends(spark: SparkSession, source: Location) -> DataFrame:
 
 def log_error_signatures(spark: SparkSession, source: Location) -> DataFrame:
     """Group the logged failures by cause, with the length of their longest indented trace."""
-    line, is_trace, is_failure = F.col("line"), F.col("is_trace"), F.col("is_failure")
+    line, own_head = F.col("line"), F.col("own_head")
     fails = event_word(line, "FAILED", "ABORTED").isNotNull()
-    lines = distinct_lines(
-        scan_table(spark, source, "log_lines"),
-        line.startswith("  ").alias("is_trace"),
-        fails.alias("is_failure"),
-        F.when(fails, error_signature(line)).alias("signature"),
-    )
-    head = F.when(~is_trace, F.struct("line_no", is_failure, "signature"))
+    signature = F.when(fails, error_signature(line)).alias("signature")
+    head = F.when(~line.startswith("  "), F.struct("line_no", fails.alias("fails"), signature))
+    lines = scan_table(spark, source, "log_lines").select(*LINE_KEY, head.alias("own_head"))
     return (
-        with_neighbours(lines, ["log_file"], "line_no", before={"head": head})
-        .withColumn("head", F.coalesce(head, "head"))
-        .where("head.is_failure")
+        in_file_order(lines, before={"head": own_head})
+        .withColumn("head", F.coalesce(own_head, "head"))
+        .where("head.fails")
         .groupBy("log_file", "head.line_no", "head.signature")
-        .agg(F.count_if(is_trace).alias("trace"))
+        .agg(F.count_if(own_head.isNull()).alias("trace"))
         .groupBy("signature")
         .agg(
             F.count("*").alias("failures"),

@@ -4,10 +4,13 @@ A line is an event word, for most events a time, and then fields of the form `,
 Values may hold commas, and any line may be cut off.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapseguard.functions.text import captured
+from lapseguard.operators.neighbours import with_neighbours
 
 LINE_KEY = ("log_file", "line_no")
 
@@ -19,15 +22,17 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
 
-def distinct_lines(log_lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per line, reduced to `columns` before the shuffle that removes its copies."""
-    return log_lines.select(*LINE_KEY, *columns).distinct()
+def in_file_order(
+    lines: DataFrame, before: Mapping[str, Column], after: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Each line once, with the nearest non-null values from earlier and later lines of its file."""
+    return with_neighbours(lines, ["log_file"], "line_no", before, after)
 
 
 def event_word(line: Column, *events: str) -> Column:
     """Which of the events the line begins as, whatever follows; null for none."""
-    prefixes = {event: f"{event} at " if event in TIMED_EVENTS else f"{event}, " for event in events}
-    return F.coalesce(*[F.when(line.startswith(text), event) for event, text in prefixes.items()])
+    starts = {name: f"{name} at " if name in TIMED_EVENTS else f"{name}, " for name in events}
+    return F.coalesce(*[F.when(line.startswith(start), name) for name, start in starts.items()])
 
 
 def logged_time(line: Column) -> Column:

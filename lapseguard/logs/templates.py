@@ -1,22 +1,21 @@
 """The forms of log lines, learned from word frequencies, and runs that stray from the usual order.
 
 Lines are grouped by their first word. A word that many lines of a group share belongs to the form
-and any other is a value, as in Vaarandi's LogCluster. Forms that differ in a single stretch of words
-are then merged. Words and forms must reach a share of the whole log to be kept, which bounds the
-model's size however long the log is.
+and any other is a value, as in Vaarandi's LogCluster. Forms that differ in a single stretch of
+words are then merged. Words and forms must reach a share of the whole log to be kept, which bounds
+the model's size however long the log is.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapseguard.logs.lines import LINE_KEY, distinct_lines
+from lapseguard.logs.lines import LINE_KEY, in_file_order
 from lapseguard.operators.columns import union_all
 from lapseguard.operators.joins import lookup
-from lapseguard.operators.neighbours import with_neighbours
 from lapseguard.schemas import TEXT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.readers import Location
@@ -27,6 +26,9 @@ VALUE = "<*>"
 RARE = "<rare form>"
 END = "<end of run>"
 
+_VALUE_MARKS = "[0-9@]"
+_ADJACENT_VALUES = f"{re.escape(VALUE)}(?: {re.escape(VALUE)})++"
+
 _MIN_LINES = 3
 _MIN_SHARE_OF_GROUP = 0.2
 _MAX_WORDS = 20_000
@@ -49,8 +51,8 @@ def log_template_discovery(
     `line_no` to the `next_template`. Both kinds are also stored among the findings.
     """
     workspace = Workspace(spark, source, output)
-    log_lines = workspace.table("log_lines")
-    lines = with_templates(distinct_lines(log_lines.where(F.col("line").rlike(r"\S")), "line"))
+    with_text = workspace.table("log_lines").where(F.col("line").rlike(r"\S"))
+    lines = with_templates(materialize(with_text.select(*LINE_KEY, "line").distinct()))
     example = F.min_by("line", F.xxhash64("line")).alias("example")
     runs = least_likely_steps(lines, run_marker)
     found = workspace.findings.store(
@@ -65,9 +67,11 @@ def log_template_discovery(
 
 def with_templates(lines: DataFrame) -> DataFrame:
     """Add the `template` of each non-blank `line`; those of no common form share `RARE`."""
-    masked = F.regexp_replace("line", r"(?<!\S)[^\s\d@]*+[\d@]\S*+", VALUE)
-    worded = materialize(lines.withColumn("words", F.regexp_extract_all(masked, F.lit(r"\S+"), 0)))
-    formed = materialize(worded.withColumn("form", _form(_fixed_words(worded))).drop("words"))
+    head = F.get("words", 0)
+    worded = lines.withColumn("words", F.array_remove(F.split("line", " "), "")).withColumn(
+        "head", F.when(head.rlike(_VALUE_MARKS), VALUE).otherwise(head)
+    )
+    formed = materialize(worded.select(*lines.columns, _form(_fixed_words(worded)).alias("form")))
     least = max(_MIN_LINES, formed.count() / _MAX_FORMS)
     common = formed.groupBy("form").count().where(F.col("count") >= least).collect()
     merged = merge_forms(row.form for row in common)
@@ -79,8 +83,9 @@ def with_templates(lines: DataFrame) -> DataFrame:
 def _fixed_words(worded: DataFrame) -> list[str]:
     """The words that belong to forms, each preceded by the first word of its lines."""
     head, count = F.col("head"), F.col("count")
-    words = worded.select(F.get("words", 0).alias("head"), F.explode(F.array_distinct("words")))
-    counts = materialize(words.toDF("head", "word").groupBy(head, "word").count())
+    word = F.explode(F.array_distinct(F.array_append("words", head))).alias("word")
+    words = worded.select(head, word).where(~F.col("word").rlike(_VALUE_MARKS))
+    counts = materialize(words.groupBy(head, "word").count())
     total = counts.agg(F.sum(count)).first()[0] or 0
     fixed = (
         counts.where(count >= max(_MIN_LINES, total / _MAX_WORDS))
@@ -92,11 +97,11 @@ def _fixed_words(worded: DataFrame) -> list[str]:
 
 def _form(fixed_words: list[str]) -> Column:
     def kept(word: Column) -> Column:
-        is_fixed = F.concat_ws(" ", F.get("words", 0), word).isin(fixed_words)
+        is_fixed = F.concat_ws(" ", "head", word).isin(fixed_words)
         return F.when(is_fixed, word).otherwise(VALUE)
 
     text = F.array_join(F.transform("words", kept), " ")
-    return F.regexp_replace(text, rf"\Q{VALUE}\E(?: \Q{VALUE}\E)++", VALUE)
+    return F.regexp_replace(text, _ADJACENT_VALUES, VALUE)
 
 
 def merge_forms(forms: Iterable[str]) -> dict[str, str]:
@@ -124,8 +129,8 @@ def _generalisations(template: str) -> Iterator[str]:
         for end in range(start, min(start + _LONGEST_VALUE, len(words))):
             if words[end] == VALUE:
                 break
-            blanked = [*words[:start], VALUE, *words[end + 1 :]]
-            yield " ".join(VALUE if word == VALUE else " ".join(same) for word, same in groupby(blanked))
+            blanked = " ".join([*words[:start], VALUE, *words[end + 1 :]])
+            yield re.sub(_ADJACENT_VALUES, VALUE, blanked)
 
 
 def least_likely_steps(lines: DataFrame, run_marker: str) -> DataFrame:
@@ -135,7 +140,7 @@ def least_likely_steps(lines: DataFrame, run_marker: str) -> DataFrame:
     start = F.col("start")
     following = F.when(start.isNull(), F.col("template")).otherwise(END)
     steps = materialize(
-        with_neighbours(marked, ["log_file"], "line_no", {"run": start}, {"next_template": following})
+        in_file_order(marked, before={"run": start}, after={"next_template": following})
         .withColumn("start_line", F.coalesce(start, "run"))
         .where(F.col("start_line").isNotNull())
         .fillna({"next_template": END})

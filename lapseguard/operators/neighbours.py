@@ -20,10 +20,12 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the nearest non-null value of expressions strictly `before` or `after` each row.
 
-    The non-null `keys` name a sequence, in which `position` is a unique whole number. A sequence
-    is cut into blocks of `block_size` positions that are searched separately. A row that finds
-    nothing in its block takes what the neighbouring blocks hand on, which is worked out from one
-    summary row per block.
+    The non-null `keys` name a sequence, and the whole number `position` a place in it. Rows in the
+    same place must be copies of each other, and come out as one.
+
+    A sequence is cut into blocks of `block_size` positions that are searched separately. A row that
+    finds nothing in its block takes what the neighbouring blocks hand on, which is worked out from
+    one summary row per block.
     """
     before, after = dict(before or {}), dict(after or {})
     names = [*before, *after]
@@ -45,7 +47,8 @@ def with_neighbours(
         .select(*block, *named({f"_far_{name}": nearest(name, keys, "_block") for name in names}))
     )
     return (
-        rows.withColumns({name: nearest(name, block, position) for name in names})
+        rows.distinct()
+        .withColumns({name: nearest(name, block, position) for name in names})
         .join(handed_on, block)
         .withColumns({name: F.coalesce(name, f"_far_{name}") for name in names})
         .drop("_block", *[f"_far_{name}" for name in names])

@@ -15,6 +15,7 @@ from lapseguard.functions.text import stable_id
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.rules import CertificateRule, Rule
 from lapseguard.reminders.messages import HEARTBEAT, only_notices
+from lapseguard.reminders.receipts import flag_column_of
 
 _ABOUT = ("project", "regbody", "investigator_id", "expiry_date")
 
@@ -54,7 +55,7 @@ def attempt_events(messages: DataFrame, receipts: DataFrame) -> DataFrame:
         F.when(ok, "sent").otherwise("failed"),
     )
     return attempts.join(messages, "message_id").select(
-        *_event_columns(event, logged_at=time, identity=[time, error]),
+        *_event_columns(event, logged_at=time, identity=[stable_id(time, error)]),
         _detail(*_ABOUT),
         F.when(~ok, error).alias("error"),
     )
@@ -64,14 +65,9 @@ def flag_events(
     messages: DataFrame, rules: Sequence[CertificateRule], run: RunContext
 ) -> DataFrame:
     """One `flag_set` event, naming the column, for each notice of the rules."""
-    options = [
-        F.when((F.col("rule") == rule.name) & (F.col("cert") == held.name), rule.flag(held))
-        for rule in rules
-        for held in rule.certificates
-    ]
     return only_notices(messages, [rule.name for rule in rules]).select(
         *_event_columns(F.lit("flag_set"), run_clock(run.started_at)),
-        _detail("investigator_id", F.coalesce(*options).alias("flag_column")),
+        _detail("investigator_id", flag_column_of(rules).alias("flag_column")),
     )
 
 
@@ -79,7 +75,7 @@ def _event_columns(
     event: Column, logged_at: Column, identity: Sequence[Column] = ()
 ) -> list[Column | str]:
     return [
-        stable_id(F.col("message_id"), event, *identity).alias("event_id"),
+        F.concat_ws(" ", event, "message_id", *identity).alias("event_id"),
         "as_of",
         logged_at.alias("logged_at"),
         "rule",

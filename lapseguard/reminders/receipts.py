@@ -3,16 +3,16 @@
 Receipts may be repeated, late, out of order or about unknown messages; none of that matters here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapseguard.functions.predicates import any_of
 from lapseguard.operators.changes import update_by_key, update_where
-from lapseguard.operators.columns import named, unpivot_groups
+from lapseguard.operators.columns import named
 from lapseguard.operators.joins import lookup
-from lapseguard.plans.rules import CertificateRule, EscalationTier
+from lapseguard.plans.rules import Certificate, CertificateRule, EscalationTier
 from lapseguard.reminders.approvals import advanced_values, awaits, comparable
 from lapseguard.reminders.messages import HEARTBEAT, NOTICE, only_notices
 
@@ -78,6 +78,11 @@ def flag_columns(rules: Sequence[CertificateRule]) -> list[str]:
     return [rule.flag(certificate) for rule in rules for certificate in rule.certificates]
 
 
+def flag_column_of(rules: Sequence[CertificateRule]) -> Column:
+    """The name of the flag that a message's `rule` and `cert` stand for; null if there is none."""
+    return _by_reminder(rules, lambda rule, held: F.lit(rule.flag(held)))
+
+
 def with_flag_column(
     notices: DataFrame, investigators: DataFrame, rules: Sequence[CertificateRule]
 ) -> DataFrame:
@@ -85,19 +90,27 @@ def with_flag_column(
 
     A notice for an earlier expiry date is dropped, so a renewed certificate is left alone.
     """
-    groups = [
-        {
-            "rule": F.lit(rule.name),
-            "cert": F.lit(certificate.name),
-            "expiry_date": F.col(certificate.expiry),
-            "flag_column": F.lit(rule.flag(certificate)),
-            "flag_value": F.col(rule.flag(certificate)),
-        }
+    dates = {held.expiry for rule in rules for held in rule.certificates}
+    holders = investigators.select("investigator_id", *dates, *flag_columns(rules))
+    reminders = notices.withColumn("flag_column", flag_column_of(rules))
+    return (
+        reminders.where(F.col("flag_column").isNotNull())
+        .join(holders, "investigator_id")
+        .where(F.col("expiry_date") == _by_reminder(rules, lambda rule, held: F.col(held.expiry)))
+        .withColumn("flag_value", _by_reminder(rules, lambda rule, held: F.col(rule.flag(held))))
+        .select(*reminders.columns, "flag_value")
+    )
+
+
+def _by_reminder(
+    rules: Sequence[CertificateRule], value: Callable[[CertificateRule, Certificate], Column]
+) -> Column:
+    options = [
+        F.when((F.col("rule") == rule.name) & (F.col("cert") == held.name), value(rule, held))
         for rule in rules
-        for certificate in rule.certificates
+        for held in rule.certificates
     ]
-    flags = unpivot_groups(investigators, ["investigator_id"], groups)
-    return lookup(notices, flags, ["investigator_id", "rule", "cert", "expiry_date"], "inner")
+    return F.coalesce(*options)
 
 
 def flag_changes(confirmed: DataFrame, rules: Sequence[CertificateRule]) -> DataFrame:

@@ -29,12 +29,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, by default in their own session.
 
     This cuts lineage, fixes non-deterministic columns and survives the loss of executors. It also
     lets later joins be planned on the table's true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = files.write_new(rows, f"{scratch_root(spark)}/intermediate")
     return spark.read.schema(rows.schema).parquet(folder)

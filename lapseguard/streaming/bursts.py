@@ -8,9 +8,10 @@ put in order, and the calendar bounds their number. A batch recounts just the bu
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapseguard.functions.dates import time_slot
 from lapseguard.functions.text import captured, stable_id
 from lapseguard.operators.columns import union_all
 from lapseguard.operators.joins import lookup
@@ -19,7 +20,7 @@ from lapseguard.session import literal_frame
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
-from lapseguard.streaming.running import Pace, StreamJob
+from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob
 
 _BURST = ["error_code", "started_at", "ended_at"]
 _BURSTS = schema_of(
@@ -34,7 +35,7 @@ def stream_failure_bursts(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = UNTIL_CAUGHT_UP,
     gap_minutes: int = 10,
     min_failures: int = 3,
 ) -> DataFrame:
@@ -70,14 +71,10 @@ def _failures(receipts: DataFrame) -> DataFrame:
     )
 
 
-def _slot(time: str, minutes: int) -> Column:
-    days = F.unix_date(F.col(time).cast("date")).cast("bigint")
-    return F.floor(((days * 24 + F.hour(time)) * 60 + F.minute(time)) / minutes)
-
-
 def _extend(bursts: DataFrame, failures: DataFrame, gap_minutes: int) -> DataFrame:
     """The bursts' spans once the failures are added; counts hold only where not `touched`."""
-    slots = failures.groupBy("error_code", _slot("attempted_at", gap_minutes).alias("slot")).agg(
+    slot = time_slot(F.col("attempted_at"), gap_minutes).alias("slot")
+    slots = failures.groupBy("error_code", slot).agg(
         F.min("attempted_at").alias("started_at"), F.max("attempted_at").alias("ended_at")
     )
     in_order = Window.partitionBy("error_code").orderBy("started_at")
@@ -104,9 +101,9 @@ def _days_spanned(bursts: DataFrame) -> list[date]:
 
 
 def _recount(bursts: DataFrame, failures: DataFrame, gap_minutes: int) -> DataFrame:
-    slots = F.sequence(_slot("started_at", gap_minutes), _slot("ended_at", gap_minutes))
-    owners = bursts.withColumn("slot", F.explode(slots))
-    slotted = failures.withColumn("slot", _slot("attempted_at", gap_minutes))
+    first, last = (time_slot(F.col(end), gap_minutes) for end in ("started_at", "ended_at"))
+    owners = bursts.withColumn("slot", F.explode(F.sequence(first, last)))
+    slotted = failures.withColumn("slot", time_slot(F.col("attempted_at"), gap_minutes))
     return (
         lookup(slotted, owners, ["error_code", "slot"], "inner")
         .groupBy(_BURST)

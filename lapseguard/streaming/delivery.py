@@ -2,90 +2,111 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapseguard.functions.dates import hour_start
-from lapseguard.schemas import RECEIPTS
+from lapseguard.functions.dates import hour_start, time_slot
+from lapseguard.operators.columns import named, require_not_null, union_all
+from lapseguard.schemas import BIGINT, RECEIPTS, TEXT, TIME, schema_of
 from lapseguard.sources.workspace import Workspace
-from lapseguard.streaming.running import KeyedTable, Pace, StreamJob
+from lapseguard.streaming.keyed_table import KeyedTable
+from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob, first_occurrences
 
-# What can be known about a message, from least to most; more knowledge replaces less.
-_VERDICTS = ["silent", "failed", "delivered"]
+_HOURLY = schema_of(rule=TEXT, hour_start=TIME, attempts=BIGINT, succeeded=BIGINT, failed=BIGINT)
 
 
 def stream_message_status(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep one up-to-date delivery status per message. One success outweighs any failures."""
     job = StreamJob(Workspace(spark, source, output), "message_status", pace)
-    best = F.max("ok")
-    statuses = (
-        _distinct_receipts(job)
-        .groupBy("message_id")
-        .agg(
-            F.when(best, "delivered").when(~best, "failed").otherwise("unknown").alias("status"),
-            F.count("*").alias("attempts"),
-            F.max("attempted_at").alias("last_attempt_at"),
-            F.min(F.when(F.col("ok"), F.col("attempted_at"))).alias("delivered_at"),
-        )
+    ok, time = F.col("ok"), F.col("attempted_at")
+    attempts = first_occurrences(job.read("receipts").select(RECEIPTS.names)).select(
+        "message_id",
+        ok,
+        F.lit(1).cast("bigint").alias("attempts"),
+        time.alias("last_attempt_at"),
+        F.when(ok, time).alias("delivered_at"),
+    )
+    merges = {"ok": F.max, "attempts": F.sum, "last_attempt_at": F.max, "delivered_at": F.min}
+    statuses = KeyedTable(job.tables, attempts.schema, merges)
+    job.run(attempts, statuses.upsert)
+    status = F.when(ok, "delivered").when(~ok, "failed").otherwise("unknown").alias("status")
+    return statuses.read().select(
+        "message_id", status, "attempts", "last_attempt_at", "delivered_at"
     )
-    return job.maintain(statuses, ["message_id"])
 
 
 def stream_delivery_windows(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep counts of attempts, successes and failures per rule and clock hour."""
     workspace = Workspace(spark, source, output)
     job = StreamJob(workspace, "delivery_windows", pace)
-    hourly = (
-        _distinct_receipts(job)
-        .where(F.col("attempted_at").isNotNull())
-        .join(workspace.table("outbox").select("message_id", "rule"), "message_id", "left")
-        .groupBy("rule", hour_start(F.col("attempted_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(F.col("ok")).alias("succeeded"),
-            F.count_if(~F.col("ok")).alias("failed"),
-        )
-    )
-    return job.maintain(hourly, ["rule", "hour_start"])
+    rules, ok = workspace.table("outbox").select("message_id", "rule"), F.col("ok")
+    counts = {"attempts": F.count("*"), "succeeded": F.count_if(ok), "failed": F.count_if(~ok)}
+    hourly = KeyedTable(job.tables, _HOURLY, dict.fromkeys(counts, F.sum))
+
+    def add(receipts: DataFrame, batch_no: int) -> None:
+        hour = hour_start(F.col("attempted_at")).alias("hour_start")
+        per_message = receipts.groupBy("message_id", hour).agg(*named(counts))
+        hourly.upsert(per_message.join(rules, "message_id", "left"), batch_no)
+
+    timed = require_not_null(job.read("receipts"), ["attempted_at"])
+    job.run(first_occurrences(timed.select(RECEIPTS.names)), add)
+    return hourly.read()
 
 
 def stream_unconfirmed_messages(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    pace: Pace = Pace(),
-    patience: timedelta = timedelta(hours=1),
+    pace: Pace = UNTIL_CAUGHT_UP,
+    patience_minutes: int = 60,
 ) -> DataFrame:
     """Keep an alert for each message that was not delivered within an hour of being queued.
 
-    A message is silent from the moment it is seen. A timely receipt turns it into a failed one or
-    withdraws the alert, even if that receipt arrives days late or ahead of the message.
+    A message is `silent` from the moment it is seen. A timely receipt turns that into `failed` or
+    withdraws the alert, even if the receipt arrives days late or ahead of the message.
     """
     job = StreamJob(Workspace(spark, source, output), "unconfirmed_messages", pace)
-    messages = job.read("outbox").select("message_id", "rule", "queued_at")
-    attempts = job.read("receipts").select("message_id", "ok", "attempted_at").dropna()
-    queued_at = F.col("queued_at")
-    timely = (
-        messages.join(attempts, "message_id")
-        .where(F.col("attempted_at").between(queued_at, queued_at + F.lit(patience)))
-        .withColumn("reason", F.when(F.col("ok"), "delivered").otherwise("failed"))
-    )
-    silent = messages.withColumn("reason", F.lit("silent"))
-    evidence = silent.unionByName(timely.select(silent.columns))
-    verdicts = KeyedTable(job.tables, ["message_id"], evidence.schema)
-    weight = F.array_position(F.lit(_VERDICTS), F.col("reason"))
+    evidence = _timely_results(job.read("outbox"), job.read("receipts"), patience_minutes)
+    verdicts = KeyedTable(job.tables, evidence.schema, {"ok": F.max})
+    job.run(evidence, verdicts.upsert)
+    reason = F.when(F.col("ok").isNull(), "silent").otherwise("failed")
+    alerts = verdicts.read().where(~F.col("ok").eqNullSafe(True))
+    return alerts.withColumn("reason", reason).drop("ok")
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        strongest = batch.groupBy(messages.columns).agg(F.max_by("reason", weight).alias("reason"))
-        verdicts.upsert(strongest, rank=weight)
 
-    job.run(evidence, merge)
-    return verdicts.read().where(F.col("reason") != "delivered")
+def _timely_results(outbox: DataFrame, receipts: DataFrame, minutes: int) -> DataFrame:
+    """Messages with the best `ok` among their timely receipts so far, null if there is none.
+
+    A join of the streams would hold every receipt of a message under one key. Instead, time is
+    cut into slots as long as the wait. A wait covers the end of one slot and the start of the
+    next, so the first and last success and failure of a slot are all that has to be remembered.
+    """
+    ok, time, queued_at = F.col("ok"), F.col("attempted_at"), F.col("queued_at")
+    first_slot = time_slot(queued_at, minutes)
+    waits = outbox.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    attempts = require_not_null(receipts, ["ok", "attempted_at"])
+    both = [
+        waits.select("message_id", "slot", "rule", queued_at),
+        attempts.select("message_id", time_slot(time, minutes).alias("slot"), ok, time),
+    ]
 
+    def any_timely(which: Column) -> Column:
+        times, start = F.when(which, time), F.max(queued_at)
+        end = start + F.lit(timedelta(minutes=minutes))
+        return F.min(times).between(start, end) | F.max(times).between(start, end)
 
-def _distinct_receipts(job: StreamJob) -> DataFrame:
-    return job.read("receipts").select(RECEIPTS.names).dropDuplicates()
+    return (
+        union_all(both)
+        .groupBy("message_id", "slot")
+        .agg(
+            F.max("rule").alias("rule"),
+            F.max(queued_at).alias("queued_at"),
+            F.when(any_timely(ok), True).when(any_timely(~ok), False).alias("ok"),
+        )
+        .where(queued_at.isNotNull())
+        .drop("slot")
+    )

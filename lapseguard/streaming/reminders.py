@@ -18,9 +18,13 @@ from lapseguard.reminders.approvals import APPROVAL_KEY, approval_notices, due_s
 from lapseguard.reminders.certificates import certificate_notices
 from lapseguard.reminders.messages import only_notices, with_header
 from lapseguard.reminders.receipts import flag_changes, with_flag_column
+from lapseguard.schemas import BIGINT, TEXT, TIME, schema_of
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
-from lapseguard.streaming.running import KeyedTable, Pace, StreamJob
+from lapseguard.streaming.keyed_table import KeyedTable
+from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob, first_occurrences
+
+_CONFIRMATIONS = schema_of(investigator_id=BIGINT, flag_column=TEXT, confirmed_at=TIME)
 
 
 def stream_approval_notices(
@@ -28,7 +32,7 @@ def stream_approval_notices(
     source: str,
     output: str | None = None,
     run: RunContext = EXAMPLE_RUN,
-    pace: Pace = Pace(),
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Queue a first-tier notice as soon as a due submission arrives, once per approval."""
     workspace = Workspace(spark, source, output)
@@ -37,12 +41,12 @@ def stream_approval_notices(
     contacts = workspace.table("projectemails")
 
     def queue(approvals: DataFrame, batch_no: int) -> None:
-        # The join may skip partitions of its input, but the stream's state needs all of them read.
-        notices = approval_notices(materialize(approvals), contacts, tier, run)
-        workspace.outbox.append_new(notices, [run.as_of])
+        # A stateful stream's own session has no adaptive execution, which the joins rely on.
+        new = materialize(approvals, spark).withColumn("as_of", F.lit(run.as_of))
+        workspace.outbox.append_new(approval_notices(new, contacts, tier, run), [run.as_of])
 
     due = due_submissions(job.read("irb_submissions"), tier, run.as_of)
-    job.run(due.select("as_of", *APPROVAL_KEY).dropDuplicates(list(APPROVAL_KEY)), queue)
+    job.run(first_occurrences(due.select(*APPROVAL_KEY)), queue)
     queued = only_notices(workspace.outbox.read(), [tier.name])
     return with_header(queued).select(*APPROVAL_KEY, "recipients")
 
@@ -52,7 +56,7 @@ def stream_certificate_reminders(
     source: str,
     output: str | None = None,
     run: RunContext = EXAMPLE_RUN,
-    pace: Pace = Pace(),
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Queue first and final certificate reminders as investigator records arrive."""
     workspace = Workspace(spark, source, output)
@@ -68,34 +72,29 @@ def stream_certificate_reminders(
 
 
 def stream_receipt_flags(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Set certificate flags as receipts come in, and return when each was first confirmed."""
     workspace = Workspace(spark, source, output)
     job = StreamJob(workspace, "receipt_flags", pace)
-    flag = ["investigator_id", "flag_column"]
     outbox, starting_state = workspace.source.tables(["outbox", "investigators"]).values()
     open_flags = materialize(
         with_flag_column(only_notices(outbox), starting_state, CERTIFICATE_RULES)
         .where(~F.col("flag_value").eqNullSafe(1))
-        .select("message_id", *flag, "flag_value")
-    )
-    confirmed = (
-        job.read("receipts")
-        .where("ok")
-        .join(open_flags, "message_id")
-        .groupBy(*flag, "flag_value")
-        .agg(F.min("attempted_at").alias("confirmed_at"))
+        .select("message_id", "investigator_id", "flag_column", "flag_value")
     )
-    confirmations = KeyedTable(job.tables, flag, confirmed.schema)
+    confirmations = KeyedTable(job.tables, _CONFIRMATIONS, {"confirmed_at": F.min})
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        changed = confirmations.upsert(batch, batch_no)
-        if "investigators" in workspace.state and changed.isEmpty():
+    def merge(receipts: DataFrame, batch_no: int) -> None:
+        first_success = F.min("attempted_at").alias("confirmed_at")
+        delivered = receipts.where("ok").groupBy("message_id").agg(first_success)
+        confirmed = materialize(delivered.join(open_flags, "message_id"))
+        if "investigators" in workspace.state and confirmed.isEmpty():
             return
-        changes = flag_changes(changed, CERTIFICATE_RULES)
+        changes = flag_changes(confirmed, CERTIFICATE_RULES)
         flagged = update_by_key(workspace.table("investigators"), changes, ["investigator_id"])
         workspace.state.store_table("investigators", flagged)
+        confirmations.upsert(confirmed.where(unsent_or_null(F.col("flag_value"))), batch_no)
 
-    job.run(confirmed, merge, "update")
-    return confirmations.read().where(unsent_or_null(F.col("flag_value"))).drop("flag_value")
+    job.run(job.read("receipts"), merge)
+    return confirmations.read()

@@ -1,14 +1,12 @@
 """Reading a table as a stream, and running a stream against its checkpoint."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapseguard.schemas import declared_schema
-from lapseguard.session import literal_frame
 from lapseguard.sources import files
 from lapseguard.sources.readers import FolderSource, conform
 from lapseguard.sources.snapshots import Snapshots
@@ -20,7 +18,7 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: Bounds a batch, and with it what one frequent key can load onto a task.
+        files_per_batch: A backlog is worked off in batches of at most this many files.
         poll_every: An interval such as "1 minute" keeps the job running and looking for files.
             Without one, it stops when it has caught up.
     """
@@ -29,6 +27,9 @@ class Pace:
     poll_every: str | None = None
 
 
+UNTIL_CAUGHT_UP = Pace()
+
+
 class StreamJob:
     """One named stream of a workspace, with its checkpoint and its own tables."""
 
@@ -50,56 +51,31 @@ class StreamJob:
         reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         return conform(reader.parquet(files.as_stream_path(self.spark, path)), declared, table)
 
-    def run(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Hand each batch and its number to `write`, which must tolerate getting one again."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+    def run(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch's new or changed rows and its number to `write`.
+
+        After a stop, the last batch may be handed over a second time.
+        """
+        writer = stream.writeStream.outputMode("update").foreachBatch(write)
         if self.pace.poll_every:
             writer = writer.trigger(processingTime=self.pace.poll_every)
         else:
             writer = writer.trigger(availableNow=True)
         writer.start(checkpointLocation=f"{self.root}/checkpoint").awaitTermination()
 
-    def maintain(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a table with one row per key in step with a streaming aggregate, and return it."""
-        table = KeyedTable(self.tables, keys, aggregate.schema)
-        self.run(aggregate, table.upsert, "update")
-        return table.read()
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, for which a batch writes only the rows that it changes.
-
-    Readers take each key's row of the highest rank. Once `max_folders` batches have piled up,
-    they are folded into one.
+    `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregate combines
+    them beforehand. In a stream `current_timestamp` is the batch's recorded time, so a row whose
+    earliest and latest times agree has been seen in no other batch.
     """
-
-    tables: Snapshots
-    keys: Sequence[str]
-    schema: StructType
-    name: str = "current"
-    max_folders: int = 32
-
-    def upsert(self, rows: DataFrame, rank: int | Column) -> DataFrame:
-        """Store at most one row per key, and return them. The rank is usually the batch number."""
-        changes = self.tables.stage(self.name, rows.withColumn("_rank", F.lit(rank).cast("bigint")))
-        self.tables.publish(extended={self.name: changes})
-        if len(self.tables.paths[self.name]) >= self.max_folders:
-            self.tables.store_table(self.name, self._winners())
-        return changes.rows.drop("_rank")
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if self.name not in self.tables:
-            return literal_frame(self.tables.spark, [], self.schema)
-        return self._winners().select(self.schema.names)
-
-    def _winners(self) -> DataFrame:
-        rows = self.tables.load(self.name)
-        if len(self.tables.paths[self.name]) == 1:
-            return rows
-        values = F.struct(*[name for name in rows.columns if name not in self.keys])
-        winners = rows.groupBy(*self.keys).agg(F.max_by(values, "_rank").alias("_winner"))
-        return winners.select(*self.keys, "_winner.*")
+    seen = F.col("_seen")
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min(seen) == F.max(seen)).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

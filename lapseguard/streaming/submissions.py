@@ -13,7 +13,8 @@ from lapseguard.schemas import BIGINT, TEXT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
-from lapseguard.streaming.running import Pace, StreamJob
+from lapseguard.streaming.keyed_table import KeyedTable
+from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob
 
 _STUDY_AT_BOARD = ["project", "regbody"]
 
@@ -23,17 +24,18 @@ _OUTCOMES = schema_of(project=TEXT, regbody=TEXT, outcome=TEXT, row_count=BIGINT
 
 
 def stream_current_approvals(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep each project's latest-ending approval at each board; a late, older one changes nothing."""
+    """Keep each project's latest-ending approval at each board, in whatever order they arrive."""
     job = StreamJob(Workspace(spark, source, output), "current_approvals", pace)
-    current = (
-        require_not_null(job.read("irb_submissions"), [*_STUDY_AT_BOARD, "expiry_date"])
-        .groupBy(_STUDY_AT_BOARD)
-        .agg(F.max(F.struct("expiry_date", "submission_id", "expirystatus")).alias("latest"))
-        .select(*_STUDY_AT_BOARD, "latest.submission_id", "latest.expiry_date", "latest.expirystatus")
+    dated = require_not_null(job.read("irb_submissions"), [*_STUDY_AT_BOARD, "expiry_date"])
+    latest = F.struct("expiry_date", "submission_id", "expirystatus").alias("latest")
+    approvals = dated.select(*_STUDY_AT_BOARD, latest)
+    current = KeyedTable(job.tables, approvals.schema, {"latest": F.max})
+    job.run(approvals, current.upsert)
+    return current.read().select(
+        *_STUDY_AT_BOARD, "latest.submission_id", "latest.expiry_date", "latest.expirystatus"
     )
-    return job.maintain(current, _STUDY_AT_BOARD)
 
 
 def stream_legacy_sync(
@@ -41,7 +43,7 @@ def stream_legacy_sync(
     source: str,
     output: str | None = None,
     run: RunContext = EXAMPLE_RUN,
-    pace: Pace = Pace(),
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep loading legacy approvals during the changeover, and count each key's rows by outcome.
 

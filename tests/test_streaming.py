@@ -4,6 +4,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.readers import SchemaMismatch
@@ -11,7 +12,8 @@ from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
 from lapseguard.statements import sql_statements
 from lapseguard.streaming import bursts, delivery, reminders, submissions
-from lapseguard.streaming.running import KeyedTable, Pace
+from lapseguard.streaming.keyed_table import KeyedTable
+from lapseguard.streaming.running import Pace
 from tests.awkward import awkward_tables
 from tests.building import frame, message, minute, receipt, table_frame, write_file
 from tests.comparing import assert_matches_sql, values
@@ -115,11 +117,11 @@ def test_a_stream_refuses_files_without_a_declared_column(spark, tmp_path):
         delivery.stream_message_status(spark, str(tmp_path))
 
 
-def test_folding_a_keyed_table_keeps_the_newest_rows(spark, output):
-    batches = [[("a", 1), (None, 1)], [("a", 2)], [(None, None), ("b", 3)], [("b", 4)]]
-    frames = [frame(spark, "key string, value int", rows) for rows in batches]
-    table = KeyedTable(Snapshots(spark, output), ["key"], frames[0].schema, max_folders=3)
-    for batch_no, rows in enumerate(frames):
-        table.upsert(rows, batch_no)
-    assert values(table.read(), "key", "value") == [(None, None), ("a", 2), ("b", 4)]
-    assert len(table.tables.paths[table.name]) == 2
+def test_a_keyed_table_merges_each_batch_once(spark, output):
+    batches = [[("a", 1), (None, 1), ("a", 1)], [("a", 2)], [(None, None), ("b", 3)], [("b", 4)]]
+    frames = [frame(spark, "key string, n bigint", rows) for rows in batches]
+    table = KeyedTable(Snapshots(spark, output), frames[0].schema, {"n": F.sum}, max_batches=3)
+    for batch_no in (0, 1, 2, 2, 3):
+        table.upsert(frames[batch_no], batch_no)
+    assert values(table.read(), "key", "n") == [(None, 1), ("a", 4), ("b", 7)]
+    assert [len(folders) for folders in table.tables.paths.values()] == [2]
