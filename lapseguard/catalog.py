@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 _MODULES = (
     "reminders.queries",
+    "reminders.settling",
+    "reminders.live_data",
     "migration.queries",
     "reports.escalation",
     "reports.coverage",
@@ -15,6 +17,7 @@ _MODULES = (
     "reports.compliance",
     "reports.delivery",
     "reports.addresses",
+    "reports.records",
     "logs.events",
     "logs.templates",
     "matching.projects",

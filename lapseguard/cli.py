@@ -12,6 +12,7 @@ from lapseguard.plans.context import RunContext
 from lapseguard.plans.migration import OFFICE_PLAN, RELOAD_PLAN, TRACKING_PLAN
 from lapseguard.plans.rules import CERTIFICATES, DAILY_RULES, CertificateRule, EscalationTier
 from lapseguard.session import build_session
+from lapseguard.sources.readers import open_source
 from lapseguard.streaming.running import Pace
 
 _PLANS = {"office": OFFICE_PLAN, "tracking": TRACKING_PLAN, "reload": RELOAD_PLAN}
@@ -77,20 +78,26 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options_of(query):
             flag, required = f"--{option.replace('_', '-')}", option in ("source", "output")
             command.add_argument(flag, required=required, **_OPTIONS[option])
-        command.add_argument("--save", default=None, help="write the result to this new folder")
+        command.add_argument(
+            "--save",
+            nargs=2,
+            default=None,
+            metavar=("LOCATION", "TABLE"),
+            help="write the result as a new table in a folder, catalog or database",
+        )
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
 
 
 def arguments_for(query: Callable, given: dict) -> dict:
     """The query's keyword arguments from the options given. The run defaults to here and now."""
-    given = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    given = given | {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
     arguments = {}
     for name, parameter in inspect.signature(query).parameters.items():
         bundle = RunContext() if name == "run" else parameter.default
         if isinstance(bundle, _BUNDLES):
-            settings = {part.name: given[part.name] for part in fields(bundle) if part.name in given}
-            arguments[name] = replace(bundle, **settings)
+            chosen = given.keys() & {part.name for part in fields(bundle)}
+            arguments[name] = replace(bundle, **{part: given[part] for part in chosen})
         elif name in given:
             arguments[name] = given[name]
     return arguments
@@ -104,8 +111,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = options.query(spark, **arguments_for(options.query, vars(options)))
     if options.save:
-        result.write.parquet(options.save)
-        result = spark.read.parquet(options.save)
+        location, table = options.save
+        target = open_source(spark, location)
+        target.create(table, result)
+        result = target.load(table)
     if options.show:
         result.show(options.show, truncate=60)
 

@@ -35,7 +35,7 @@ def delivery_failure_risk(
     """Give recent notices their risk of a failed attempt, so another channel can be used early.
 
     The model learns from notices before `learn_before`, by default two months back. Receipts of
-    later notices serve only to judge it.
+    later notices serve only to measure its quality.
     """
     learn_before = learn_before or run.as_of - timedelta(SCORED_DAYS)
     workspace = Workspace(spark, source, output)

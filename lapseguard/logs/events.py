@@ -32,7 +32,8 @@ def log_import(spark: SparkSession, source: Location, output: str | None = None)
     """
     workspace = Workspace(spark, source, output)
     line, own_time = F.col("line"), F.col("own_time")
-    lines = workspace.table("log_lines").select(*LINE_KEY, line, logged_time(line).alias("own_time"))
+    lines = workspace.table("log_lines").select(*LINE_KEY, line)
+    lines = lines.withColumn("own_time", logged_time(line))
     is_event = own_time.isNotNull() | event_word(line, *UNTIMED_EVENTS).isNotNull()
     events = in_file_order(lines.where(is_event), before={"earlier_time": own_time}).select(
         *LINE_KEY,

@@ -3,6 +3,7 @@
 A job that stops leaves only folders that no snapshot names, so it is simply started again.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from lapseguard.sources.scratch import materialize
 from lapseguard.sources.snapshots import StagedTable
 from lapseguard.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 LOG_NAME = "migration"
 
 
@@ -46,6 +49,10 @@ class _Draft:
     def rows(self) -> dict[str, DataFrame]:
         return {name: table.rows for name, table in self.tables.items()}
 
+    def note(self, step: str) -> None:
+        logger.info("migration step done: %s", step)
+        self.steps.append(step)
+
     def carry_over(self, name: str) -> None:
         """Keep or empty one of the target's own tables."""
         if name in self.plan.keep:
@@ -53,24 +60,24 @@ class _Draft:
         else:
             emptied = truncate_tables({name: self.target.table(name)}, [name])[name]
             self.tables[name] = self.target.state.stage(name, emptied)
-        self.steps.append(f"{self.plan.actions[name]} {name}")
+        self.note(f"{self.plan.actions[name]} {name}")
 
     def reload(self, load: TableLoad, legacy_rows: DataFrame) -> None:
         rows = convert(legacy_rows, load, self.run)
         self.tables[load.target] = self.target.state.stage(load.target, rows)
-        self.steps.append(f"reload {load.target}")
+        self.note(f"reload {load.target}")
 
     def check_keys(self) -> DataFrame:
         """Write every violation in the written tables to the findings, and return them."""
         plan, target = self.plan, self.target
         found = find_violations(target.spark, self.rows, plan.foreign_keys, plan.unique_keys)
         violations = target.findings.store_table("violations", found)
-        self.steps.append("check keys")
+        self.note("check keys")
         return violations
 
     def publish(self, further: Mapping[str, StagedTable] | None = None) -> None:
         self.target.state.publish(self.tables | dict(further or {}))
-        self.steps.append("publish")
+        self.note("publish")
 
 
 @contextmanager
@@ -137,7 +144,7 @@ def migrate(
         if may_publish:
             draft.publish()
         else:
-            draft.steps.append("withhold because of key violations")
+            draft.note("withhold because of key violations")
     return Migration(plan, draft.rows, violations, may_publish)
 
 

@@ -84,12 +84,9 @@ def reconcile_approvals(legacy: DataFrame, current: DataFrame) -> DataFrame:
     """
     key = ["project", "regbody"]
     is_legacy = F.col("is_legacy")
-    both = union_all(
-        [
-            legacy.select(*key, F.col("expirydate").alias("day"), F.lit(True).alias("is_legacy")),
-            current.select(*key, F.col("expiry_date").alias("day"), F.lit(False).alias("is_legacy")),
-        ]
-    )
+    legacy = legacy.select(*key, F.col("expirydate").alias("day"), F.lit(True).alias("is_legacy"))
+    current = current.select(*key, F.col("expiry_date").alias("day"))
+    both = legacy.unionByName(current.withColumn("is_legacy", F.lit(False)))
     compared = both.groupBy(key).agg(
         F.count_if(is_legacy).alias("legacy_rows"),
         F.count_if(~is_legacy).alias("current_rows"),

@@ -1,7 +1,10 @@
-WITH known_projects AS (SELECT project, count(*) AS n FROM projects WHERE project NOTNULL GROUP BY 1),
-known_boards AS (SELECT regbody, count(*) AS n FROM regbodies WHERE regbody NOTNULL GROUP BY 1),
-known_emails AS (SELECT emailaddress, count(*) AS n FROM emails WHERE emailaddress NOTNULL GROUP BY 1),
-problems (table_name) AS (
+WITH known_projects AS (
+    SELECT project, count(*) AS n FROM projects WHERE project NOTNULL GROUP BY ALL
+), known_boards AS (
+    SELECT regbody, count(*) AS n FROM regbodies WHERE regbody NOTNULL GROUP BY ALL
+), known_emails AS (
+    SELECT emailaddress, count(*) AS n FROM emails WHERE emailaddress NOTNULL GROUP BY ALL
+), problems (table_name) AS (
     SELECT 'projects' FROM known_projects WHERE n > 1
     UNION ALL SELECT 'regbodies' FROM known_boards WHERE n > 1
     UNION ALL SELECT 'emails' FROM known_emails WHERE n > 1

@@ -1,5 +1,6 @@
 WITH legacy AS (
-    SELECT project, regbody, count(*) AS n, max(expirydate) AS latest FROM projectbodies GROUP BY ALL
+    SELECT project, regbody, count(*) AS n, max(expirydate) AS latest
+    FROM projectbodies GROUP BY ALL
 ), live AS (
     SELECT project, regbody, count(*) AS n, max(expiry_date) AS latest
     FROM irb_submissions GROUP BY ALL

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapseguard.functions.dates import run_clock
-from lapseguard.functions.predicates import all_present
+from lapseguard.functions.predicates import all_present, any_of
 from lapseguard.functions.text import run_user
 
 
@@ -58,6 +58,17 @@ def unpivot_groups(
     return rows.select(*ids, F.inline(F.array(*[F.struct(*named(group)) for group in groups])))
 
 
+def unpivot_where(
+    rows: DataFrame, ids: Sequence[str | Column], groups: Sequence[Mapping[str, Column]]
+) -> DataFrame:
+    """Like `unpivot_groups`, but only the groups whose test `applies`.
+
+    Rows to which no group applies are dropped first, where the test can still reach the scan.
+    """
+    concerned = rows.where(any_of(group["applies"] for group in groups))
+    return unpivot_groups(concerned, ids, groups).where("applies").drop("applies")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,5 +1,6 @@
 """Reminder rules: what falls due when, what the message says, and what is marked afterwards."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
@@ -85,6 +86,12 @@ class CertificateRule:
 
 Rule = EscalationTier | CertificateRule
 
+
+def rule_names(rules: Iterable[Rule]) -> list[str]:
+    """The rules as the outbox and the run log name them."""
+    return [rule.name for rule in rules]
+
+
 NEEDS_ATTENTION = EscalationTier(
     name="needs_attention",
     horizon=61,

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lapseguard.functions.dates import days_from
 from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import RunContext
-from lapseguard.plans.rules import EscalationTier
+from lapseguard.plans.rules import EscalationTier, rule_names
 from lapseguard.reminders import events
 from lapseguard.reminders.approvals import approval_notices, escalate
-from lapseguard.reminders.jobs import RuleOutcome, queue_heartbeats
+from lapseguard.reminders.jobs import RuleOutcome, belongs_to, queue_heartbeats
 from lapseguard.reminders.messages import only_notices
 from lapseguard.sources.run_log import failure_logged, log_notes
 from lapseguard.sources.workspace import Workspace
@@ -35,7 +35,7 @@ def catch_up(
     finished = [day for day in days if _progress_key(day) in workspace.state.progress]
     open_days = [day for day in days if not finished or day > finished[-1]]
     log_notes(workspace.run_log, run, [events.start_note(tier) for tier in tiers])
-    with failure_logged(workspace.run_log, run, *[tier.name for tier in tiers]):
+    with failure_logged(workspace.run_log, run, *rule_names(tiers)):
         for start in range(0, len(open_days), days_per_step):
             _escalate_days(workspace, tiers, run, open_days[start : start + days_per_step])
     return [
@@ -51,7 +51,7 @@ def _escalate_days(
     submissions, contacts = workspace.table("irb_submissions"), workspace.table("projectemails")
     escalation = escalate(submissions, contacts, tiers, days[0], days[-1])
     taken = escalation.taken.items()
-    of_run = (F.col("run_no") == run.run_no) & F.col("rule").isin([tier.name for tier in tiers])
+    of_run = belongs_to(run, tiers)
 
     workspace.outbox.append_new(
         union_all(approval_notices(due, contacts, tier, run) for tier, due in taken), days

@@ -11,7 +11,7 @@ from lapseguard.functions.dates import days_until, due_between, iso_date
 from lapseguard.functions.predicates import any_of, non_blank, unsent_or_null
 from lapseguard.functions.text import render_template
 from lapseguard.operators.changes import update_where
-from lapseguard.operators.columns import named, unpivot_groups
+from lapseguard.operators.columns import named, unpivot_groups, unpivot_where
 from lapseguard.operators.numbering import number_in_order
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.rules import Certificate, CertificateRule
@@ -41,13 +41,11 @@ def due_certificates(investigators: DataFrame, rule: CertificateRule, as_of: dat
             "cert": F.lit(certificate.name),
             "cert_position": F.lit(position),
             "expiry_date": F.col(certificate.expiry),
-            "_due": is_due(rule, certificate, as_of),
+            "applies": is_due(rule, certificate, as_of),
         }
         for position, certificate in enumerate(rule.certificates, 1)
     ]
-    concerned = investigators.where(any_due(rule, as_of))
-    holder = ["investigator_id", "name", "email_address"]
-    return unpivot_groups(concerned, holder, groups).where("_due").drop("_due")
+    return unpivot_where(investigators, ["investigator_id", "name", "email_address"], groups)
 
 
 def certificate_notices(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.functions.predicates import any_of
 from lapseguard.functions.text import canonical, render_template
-from lapseguard.operators.columns import union_all, unpivot_groups
+from lapseguard.operators.columns import union_all, unpivot_where
 from lapseguard.operators.joins import lookup
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.rules import CERTIFICATE_RULES, TIERS, CertificateRule, EscalationTier
@@ -79,9 +79,8 @@ def _certificates_per_holder(
         for certificate in rule.certificates:
             tests.setdefault(certificate, []).append(certificates.is_due(rule, certificate, as_of))
     groups = [
-        {"cert": F.lit(held.name), "expiry_date": F.col(held.expiry), "due": any_of(due)}
+        {"cert": F.lit(held.name), "expiry_date": F.col(held.expiry), "applies": any_of(due)}
         for held, due in tests.items()
     ]
-    concerned = investigators.where(any_of(group["due"] for group in groups))
     address = canonical(F.col("email_address")).alias("address")
-    return unpivot_groups(concerned, [address], groups).where("due")
+    return unpivot_where(investigators, [address], groups)

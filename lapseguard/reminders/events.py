@@ -13,7 +13,7 @@ from lapseguard.functions.addresses import LOG_SEPARATOR, join_addresses
 from lapseguard.functions.dates import run_clock
 from lapseguard.functions.text import stable_id
 from lapseguard.plans.context import RunContext
-from lapseguard.plans.rules import CertificateRule, Rule
+from lapseguard.plans.rules import CertificateRule, Rule, rule_names
 from lapseguard.reminders.messages import HEARTBEAT, only_notices
 from lapseguard.reminders.receipts import flag_column_of
 
@@ -65,7 +65,7 @@ def flag_events(
     messages: DataFrame, rules: Sequence[CertificateRule], run: RunContext
 ) -> DataFrame:
     """One `flag_set` event, naming the column, for each notice of the rules."""
-    return only_notices(messages, [rule.name for rule in rules]).select(
+    return only_notices(messages, rule_names(rules)).select(
         *_event_columns(F.lit("flag_set"), run_clock(run.started_at)),
         _detail("investigator_id", flag_column_of(rules).alias("flag_column")),
     )

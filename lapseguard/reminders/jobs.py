@@ -15,16 +15,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.operators.changes import update_by_key, update_where
+from lapseguard.operators.changes import update_where
 from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import RunContext
-from lapseguard.plans.rules import CertificateRule, EscalationTier, Rule
-from lapseguard.reminders import approvals, certificates, events, receipts
+from lapseguard.plans.rules import CertificateRule, EscalationTier, Rule, rule_names
+from lapseguard.reminders import approvals, certificates, events
 from lapseguard.reminders.messages import heartbeats, only_notices
 from lapseguard.schemas import DATE, TEXT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.run_log import failure_logged, log_notes, note_events
-from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 
 
@@ -64,6 +63,8 @@ class ReminderRun:
         elif not self.await_receipts:
             rows_updated = table.where(_is_due(rule, as_of)).count()
             self._tables[rule.table] = _mark_due(table, rule, as_of)
+        elif isinstance(rule, EscalationTier):
+            self._note_taken(rule, table)
         self._notices[rule], self._rows_updated[rule] = notices, rows_updated
 
     def store(self, name: str) -> None:
@@ -84,7 +85,7 @@ class ReminderRun:
             note_events(self.workspace.spark, self.run, notes),
             events.queued_events(messages),
         ]
-        if flagging := _of_type(CertificateRule, self._stored):
+        if flagging := [rule for rule in self._stored if isinstance(rule, CertificateRule)]:
             logged.append(events.flag_events(messages, flagging, self.run))
         self.workspace.run_log.append_new(union_all(logged), [self.run.as_of])
 
@@ -102,6 +103,14 @@ class ReminderRun:
         contacts = self.workspace.table("projectemails")
         return approvals.approval_notices(due, contacts, rule, self.run)
 
+    def _note_taken(self, tier: EscalationTier, table: DataFrame) -> None:
+        """By the time receipts arrive, submissions may be due that this run never saw."""
+        taken = approvals.due_submissions(table, tier, self.run.as_of).withColumns(
+            {"run_no": F.lit(self.run.run_no), "rule": F.lit(tier.name)}
+        )
+        awaiting = self.workspace.awaiting
+        awaiting.append_new(taken, [self.run.as_of], match_on=awaiting.schema.names)
+
 
 def run_rules(
     workspace: Workspace, rules: Sequence[Rule], run: RunContext, await_receipts: bool = False
@@ -118,7 +127,7 @@ def run_rules(
     @contextmanager
     def isolated(concerned: Iterable[Rule]) -> Iterator[None]:
         try:
-            with failure_logged(workspace.run_log, run, *_names(concerned)):
+            with failure_logged(workspace.run_log, run, *rule_names(concerned)):
                 yield
         except Exception as error:
             errors.append(error)
@@ -138,41 +147,14 @@ def run_rules(
     return phases.outcomes()
 
 
-def settle_rules(
-    workspace: Workspace, rules: Sequence[Rule], run: RunContext, relay_receipts: DataFrame
-) -> dict[str, int]:
-    """Finish a run that awaited receipts, and return the number delivered per rule.
-
-    Only delivered certificate reminders are flagged, and a certificate rule that delivered nothing
-    sends a heartbeat. Approvals move on as their tier's `advance` says. Settling again as further
-    receipts arrive is safe.
-    """
-    with failure_logged(workspace.run_log, run, *_names(rules)):
-        queued = messages_of(workspace, run, rules)
-        delivered = materialize(receipts.delivered_notices(queued, relay_receipts).drop("body"))
-        counts = dict.fromkeys(_names(rules), 0) | dict(delivered.groupBy("rule").count().collect())
-        flagging = _of_type(CertificateRule, rules)
-        quiet = [(rule.name, run.as_of) for rule in flagging if not counts[rule.name]]
-        queue_heartbeats(workspace, run, quiet)
-
-        sending = [rule for rule in rules if counts[rule.name]]
-        tables = {rule.table: workspace.table(rule.table) for rule in sending}
-        for rule in sending:
-            tables[rule.table] = _mark_delivered(tables[rule.table], rule, delivered, run.as_of)
-        workspace.state.store(tables)
-
-        messages = messages_of(workspace, run, rules)
-        logged = [events.queued_events(messages), events.attempt_events(messages, relay_receipts)]
-        if flagging:
-            logged.append(events.flag_events(delivered, flagging, run))
-        workspace.run_log.append_new(union_all(logged), [run.as_of])
-    return counts
+def belongs_to(run: RunContext, rules: Iterable[Rule]) -> Column:
+    """A row of the run's date was made by that run under one of the rules."""
+    return (F.col("run_no") == run.run_no) & F.col("rule").isin(rule_names(rules))
 
 
 def messages_of(workspace: Workspace, run: RunContext, rules: Iterable[Rule]) -> DataFrame:
     """What the rules have queued for the run, in this attempt or an earlier one."""
-    of_run = (F.col("run_no") == run.run_no) & F.col("rule").isin(_names(rules))
-    return workspace.outbox.read([run.as_of]).where(of_run)
+    return workspace.outbox.read([run.as_of]).where(belongs_to(run, rules))
 
 
 def queue_heartbeats(
@@ -186,14 +168,6 @@ def queue_heartbeats(
     workspace.outbox.append_new(heartbeats(runs, run), sorted({day for _, day in quiet}))
 
 
-def _names(rules: Iterable[Rule]) -> list[str]:
-    return [rule.name for rule in rules]
-
-
-def _of_type(kind: type, rules: Iterable[Rule]) -> list:
-    return [rule for rule in rules if isinstance(rule, kind)]
-
-
 def _is_due(rule: Rule, as_of: date) -> Column:
     if isinstance(rule, EscalationTier):
         return approvals.is_due(rule, as_of)
@@ -204,12 +178,3 @@ def _mark_due(table: DataFrame, rule: Rule, as_of: date) -> DataFrame:
     if isinstance(rule, EscalationTier):
         return update_where(table, approvals.is_due(rule, as_of), approvals.advanced_values(rule))
     return certificates.flag_due(table, rule, as_of)
-
-
-def _mark_delivered(table: DataFrame, rule: Rule, delivered: DataFrame, as_of: date) -> DataFrame:
-    if isinstance(rule, CertificateRule):
-        return receipts.flag_delivered(table, delivered, [rule])
-    if rule.advance == "eligible":
-        return _mark_due(table, rule, as_of)
-    changes = materialize(receipts.status_changes(table, delivered, [rule]))
-    return update_by_key(table, changes, ["submission_id"])

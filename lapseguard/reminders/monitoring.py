@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapseguard.functions.predicates import any_of
-from lapseguard.operators.columns import union_all, unpivot_groups
+from lapseguard.operators.columns import union_all, unpivot_where
 from lapseguard.operators.joins import mark_present
 from lapseguard.plans.rules import EscalationTier
 from lapseguard.reminders.approvals import is_due
@@ -30,12 +29,11 @@ def eligible_per_run(
         {
             "rule": F.lit(tier.name),
             "as_of": F.date_sub("expiry_date", tier.horizon),
-            "due": is_due(tier, max(run_dates)),
+            "applies": is_due(tier, max(run_dates)),
         }
         for tier in tiers
     ]
-    candidates = submissions.where(any_of(group["due"] for group in groups))
-    falling_due = unpivot_groups(candidates, ["project"], groups).where("due")
+    falling_due = unpivot_where(submissions, ["project"], groups)
     per_day = (
         mark_present(falling_due, contacts, ["project"], "has_contact")
         .groupBy("rule", "as_of")

@@ -27,11 +27,12 @@ from lapseguard.plans.rules import (
     CertificateRule,
     EscalationTier,
     Rule,
+    rule_names,
 )
 from lapseguard.reminders import approvals, certificates, digests, events, receipts
 from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.catch_up import catch_up
-from lapseguard.reminders.jobs import ReminderRun, RuleOutcome, messages_of, run_rules, settle_rules
+from lapseguard.reminders.jobs import ReminderRun, RuleOutcome, messages_of, run_rules
 from lapseguard.reminders.messages import REMINDER_KEY, heartbeats, only_notices, with_header
 from lapseguard.reminders.monitoring import eligible_per_run
 from lapseguard.schemas import BIGINT, DATE, TEXT, schema_of
@@ -118,20 +119,6 @@ def daily_reminder_run(
     )
 
 
-def settle_reminder_run(
-    spark: SparkSession,
-    source: Location,
-    output: str,
-    run: RunContext = EXAMPLE_RUN,
-    rules: Sequence[Rule] = DAILY_RULES,
-) -> DataFrame:
-    """Apply the input's receipts to a daily run that awaited them, and count the deliveries."""
-    workspace = Workspace(spark, source, output)
-    counts = settle_rules(workspace, rules, run, workspace.table("receipts"))
-    rows = [{"rule": rule, "delivered": count} for rule, count in counts.items()]
-    return literal_frame(spark, rows, schema_of(rule=TEXT, delivered=BIGINT))
-
-
 def missed_days_catch_up(
     spark: SparkSession,
     source: Location,
@@ -289,7 +276,7 @@ def heartbeat_if_none_delivered(
     """Queue a heartbeat for each past certificate run that delivered nothing and has none."""
     workspace = Workspace(spark, source, output)
     outbox, attempts = scan_tables(spark, workspace, "outbox", "receipts")
-    messages = outbox.where(F.col("rule").isin([rule.name for rule in CERTIFICATE_RULES]))
+    messages = outbox.where(F.col("rule").isin(rule_names(CERTIFICATE_RULES)))
     runs = materialize(receipts.count_delivered(messages, attempts))
     is_quiet = F.col("delivered") == 0
     workspace.outbox.append_new(heartbeats(runs.where(is_quiet & (F.col("heartbeats") == 0)), run))
@@ -404,8 +391,8 @@ def _outcome_frame(spark: SparkSession, outcomes: Sequence[RuleOutcome]) -> Data
 
 
 def _delivered_in_history(workspace: Workspace, rules: Sequence[Rule]) -> DataFrame:
-    names = [rule.name for rule in rules]
-    return receipts.delivered_notices(workspace.table("outbox"), workspace.table("receipts"), names)
+    outbox, attempts = workspace.tables(["outbox", "receipts"]).values()
+    return receipts.delivered_notices(outbox, attempts, rule_names(rules))
 
 
 def _stored_flags(workspace: Workspace, investigators: DataFrame) -> DataFrame:

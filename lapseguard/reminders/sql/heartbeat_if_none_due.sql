@@ -8,7 +8,8 @@ WITH runs AS (
            END AS awaited
     FROM irb_submissions s
 )
-SELECT rule, as_of, count(submission_id) AS eligible, count(*) FILTER (has_contact) AS with_contacts,
+SELECT rule, as_of, count(submission_id) AS eligible,
+       count(*) FILTER (has_contact) AS with_contacts,
        if(with_contacts = 0, 'monitor@example.org', NULL) AS heartbeat_to
 FROM runs
 LEFT JOIN submissions ON awaited = rule AND expiry_date - as_of <= if(rule = 'critical', 31, 61)

@@ -1,12 +1,14 @@
 -- Fourteen steps, two a day. Each carries the whole table and marks the rows that it advanced.
 WITH RECURSIVE states AS (
-    SELECT -1 AS step, project, regbody, expiry_date, expirystatus, needsattentionsent, criticalsent,
+    SELECT -1 AS step, project, regbody, expiry_date,
+           expirystatus, needsattentionsent, criticalsent,
            EXISTS (FROM projectemails c WHERE c.project = s.project) AS has_contact, false AS moved
     FROM irb_submissions s
     UNION ALL
     SELECT step + 1, project, regbody, expiry_date,
            if(moves, if(is_first, 'Needs Attention', 'Critical'), expirystatus),
-           if(moves AND is_first, 1, needsattentionsent), if(moves AND NOT is_first, 1, criticalsent),
+           if(moves AND is_first, 1, needsattentionsent),
+           if(moves AND NOT is_first, 1, criticalsent),
            has_contact, moves
     FROM (
         SELECT *, due AND bool_or(due AND has_contact) OVER () AS moves

@@ -8,7 +8,8 @@ SELECT 'notice' AS kind, project, regbody, expiry_date,
            AS recipients,
        'Time to renew an ethics approval' AS subject,
        concat('Study: ', project, E'\nBoard: ', regbody, E'\nApproved until: ', expiry_date,
-              E'\n\nStart the renewal now, so that the board has time to decide before that date.\n')
+              E'\n\n',
+              E'Start the renewal now, so that the board has time to decide before that date.\n')
            AS body
 FROM pairs
 GROUP BY project, regbody, expiry_date

@@ -5,8 +5,9 @@ WITH certificates AS (
     UNION ALL SELECT *, 'HSP', hsp_expiry_date, hsp_60_day_sent FROM investigators
 )
 SELECT investigator_id, cert, concat(cert, ' ends ', expiry_date) AS subject,
-       concat('Hello ', name, ', your ', cert, ' certificate ends on ', expiry_date, '. Days left: ',
-              expiry_date - DATE '2025-01-01', '. Record ', investigator_id, '.') AS body,
+       concat('Hello ', name, ', your ', cert, ' certificate ends on ', expiry_date,
+              '. Days left: ', expiry_date - DATE '2025-01-01', '. Record ', investigator_id, '.')
+           AS body,
        email_address || ', admin@example.org' AS header_to,
        email_address || ';admin@example.org' AS log_to
 FROM certificates

@@ -12,7 +12,7 @@ from lapseguard.sources.readers import Location, open_source, scan_table
 
 _ADDRESS_COLUMNS = {"projectemails": "emailaddress", "investigators": "email_address"}
 
-# 2^15 registers take 16 KiB and give a standard error of 0.6%.
+# 2^15 registers give a standard error of 0.6%.
 _HLL_PRECISION = 15
 
 

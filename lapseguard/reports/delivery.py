@@ -7,7 +7,7 @@ from lapseguard.functions.text import canonical
 from lapseguard.operators.columns import union_all, unpivot_groups
 from lapseguard.operators.joins import lookup
 from lapseguard.operators.timelines import gaps_between
-from lapseguard.plans.rules import CERTIFICATE_RULES, DAILY_RULES
+from lapseguard.plans.rules import CERTIFICATE_RULES, DAILY_RULES, rule_names
 from lapseguard.reminders.messages import REMINDER_KEY, only_notices
 from lapseguard.reminders.receipts import delivered_notices, with_delivery
 from lapseguard.sources.readers import Location, scan_table, scan_tables
@@ -52,7 +52,7 @@ def failing_addresses(spark: SparkSession, source: Location, min_streak: int = 2
     would sort a shared mailbox's whole history in one task.
     """
     outbox, receipts = scan_tables(spark, source, "outbox", "receipts")
-    reminders = only_notices(outbox, [rule.name for rule in CERTIFICATE_RULES]).select(
+    reminders = only_notices(outbox, rule_names(CERTIFICATE_RULES)).select(
         "message_id",
         canonical(F.get("recipients", 0)).alias("address"),
         F.struct("queued_at", "message_id").alias("place"),
@@ -75,7 +75,7 @@ def failing_addresses(spark: SparkSession, source: Location, min_streak: int = 2
 def missed_runs(spark: SparkSession, source: Location) -> DataFrame:
     """Find the stretches of days on which a rule left neither a notice nor a heartbeat."""
     outbox = scan_table(spark, source, "outbox")
-    names = [rule.name for rule in DAILY_RULES]
+    names = rule_names(DAILY_RULES)
     # Runs just outside the history turn its unserved beginning and end into ordinary gaps.
     span = outbox.agg(
         F.date_sub(F.min("as_of"), 1).alias("eve"), F.date_add(F.max("as_of"), 1).alias("morrow")

@@ -2,17 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapseguard.functions.dates import days_from, days_until, due_within
 from lapseguard.functions.predicates import any_of, non_blank, unsent_or_null
 from lapseguard.functions.text import canonical
-from lapseguard.operators.columns import union_all, unpivot_groups
+from lapseguard.operators.columns import union_all, unpivot_where
 from lapseguard.operators.joins import lookup
 from lapseguard.operators.timelines import as_of_join
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
-from lapseguard.plans.rules import CERTIFICATE_RULES, CRITICAL, DAILY_RULES, NEEDS_ATTENTION, TIERS
+from lapseguard.plans.rules import (
+    CERTIFICATE_RULES,
+    CRITICAL,
+    DAILY_RULES,
+    NEEDS_ATTENTION,
+    TIERS,
+    Rule,
+    rule_names,
+)
 from lapseguard.reminders.approvals import awaits, is_due
 from lapseguard.reminders.certificates import is_reachable
 from lapseguard.reminders.messages import only_notices
@@ -93,11 +101,11 @@ def reminder_forecast(
     submissions, investigators = scan_tables(spark, source, "irb_submissions", "investigators")
     first_day, last_day = run.as_of, run.as_of + timedelta(days - 1)
 
-    def falls_due(rule, expiry, is_waiting):
+    def falls_due(rule: Rule, expiry: str, is_waiting: Column) -> dict[str, Column]:
         return {
             "rule": F.lit(rule.name),
             "run_date": F.greatest(F.date_sub(expiry, rule.horizon), F.lit(first_day)),
-            "counts": is_waiting & due_within(F.col(expiry), last_day, rule.horizon),
+            "applies": is_waiting & due_within(F.col(expiry), last_day, rule.horizon),
         }
 
     will_await_critical = awaits(NEEDS_ATTENTION) & (F.col(CRITICAL.flag) == 0)
@@ -114,12 +122,9 @@ def reminder_forecast(
         for rule in CERTIFICATE_RULES
         for held in rule.certificates
     ]
-    items = union_all(
-        [
-            unpivot_groups(submissions.where(any_of(map(awaits, TIERS))), [], approvals),
-            unpivot_groups(investigators.where(is_reachable()), [], certificates),
-        ]
-    )
+    reachable = investigators.where(is_reachable())
+    items = [unpivot_where(submissions, [], approvals), unpivot_where(reachable, [], certificates)]
+    # One row for every rule and day, so that quiet days appear; it is taken off the count again.
     calendar = literal_frame(
         spark,
         [
@@ -129,8 +134,8 @@ def reminder_forecast(
         ],
         schema_of(rule=TEXT, run_date=DATE),
     )
-    per_day = union_all([items.where("counts"), calendar]).groupBy("rule", "run_date")
-    return per_day.agg(F.count("counts").alias("due"))
+    per_day = union_all([*items, calendar]).groupBy("rule", "run_date")
+    return per_day.agg((F.count("*") - 1).alias("due"))
 
 
 def renewal_after_notice(spark: SparkSession, source: Location) -> DataFrame:
@@ -142,7 +147,7 @@ def renewal_after_notice(spark: SparkSession, source: Location) -> DataFrame:
         .agg(F.min("submission_id").alias("submission_id"))
         .withColumn("as_of", F.col("submission_date"))
     )
-    notices = only_notices(outbox, [tier.name for tier in TIERS])
+    notices = only_notices(outbox, rule_names(TIERS))
     notices = notices.select("message_id", "rule", "as_of", "expiry_date", *_STUDY_AT_BOARD)
     in_time = F.col("submission_date") <= F.col("expiry_date")
     return as_of_join(notices, renewals, _STUDY_AT_BOARD, "as_of", forward=True).select(

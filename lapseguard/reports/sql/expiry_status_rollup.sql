@@ -1,4 +1,5 @@
-SELECT ['board_band', 'board', 'band', 'total'][grouping(regbody, band) + 1] AS level, regbody, band,
+SELECT ['board_band', 'board', 'band', 'total'][grouping(regbody, band) + 1] AS level,
+       regbody, band,
        count(*) AS submissions, count(DISTINCT project) AS projects,
        count(*) FILTER (expirystatus IN ('Needs Attention', 'Critical')) AS escalated
 FROM (

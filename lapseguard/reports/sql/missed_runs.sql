@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(as_of), max(as_of), INTERVAL 1 DAY))::DATE AS as_of FROM outbox
+    SELECT unnest(generate_series(min(as_of), max(as_of), INTERVAL 1 DAY))::DATE AS as_of
+    FROM outbox
 ), missed AS (
     SELECT unnest(['needs_attention', 'critical', 'cert_first', 'cert_final']) AS rule, as_of
     FROM calendar

@@ -94,6 +94,8 @@ OUTBOX = schema_of(
 # for one approval whose submissions disagree about the first notice.
 QUEUED_MESSAGES = StructType(OUTBOX.fields + schema_of(run_no=INT, needsattentionsent=INT).fields)
 
+TAKEN_SUBMISSIONS = schema_of(as_of=DATE, run_no=INT, rule=TEXT, submission_id=BIGINT)
+
 RECEIPTS = schema_of(message_id=TEXT, ok=BOOLEAN, error=TEXT, attempted_at=TIME)
 
 RUN_LOG = schema_of(

@@ -1,11 +1,12 @@
 """Append-only tables kept by day, to which a retry adds only what is missing."""
 
-import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapseguard.operators.columns import fit_schema
@@ -16,10 +17,12 @@ from lapseguard.sources import files
 
 @dataclass(frozen=True)
 class Ledger:
-    """A Parquet folder partitioned by `day_column`, with one writer at a time.
+    """A Parquet folder partitioned by `day_column`, and within a day by `append`.
 
-    The methods take the `days` concerned, and then list and read no other partition however long
-    the history has grown. Without `days` they work on all of it.
+    The methods take the `days` that all rows concerned belong to, and then list and read no other
+    partition however long the history has grown. Without `days` they work on all of it.
+
+    Jobs may append different rows to one day side by side. Appends across days must take turns.
     """
 
     spark: SparkSession
@@ -51,19 +54,21 @@ class Ledger:
         self._write(fit_schema(rows, self.schema), days)
 
     def _write(self, rows: DataFrame, days: Sequence[date] | None) -> None:
-        if days is None or len(days) > 1:
-            # Few files per day, while a very large day is still written by many tasks.
-            rows = rows.hint("rebalance", self.day_column)
-        # Appends share a staging folder unless their attempt ids differ, and would then commit
-        # the finished tasks that a killed job left there along with their own.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode="append", partitionBy=self.day_column)
+        append = uuid4()
+        if days is not None and len(days) == 1:
+            rows.drop(self.day_column).write.parquet(f"{self._folder(days[0])}/append={append}")
+            return
+        # Few files per day, while a very large day is still written by many tasks.
+        rows = rows.hint("rebalance", self.day_column).withColumn("append", F.lit(str(append)))
+        # With the default attempt id, a job would also commit the finished tasks of a killed one.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", append.int % 2**31)
+        writer.parquet(self.path, mode="append", partitionBy=[self.day_column, "append"])
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.day_column}={day}"
 
     def _folders(self, days: Sequence[date] | None) -> list[str]:
-        if days is None:
-            folders = [self.path]
-        else:
-            folders = [f"{self.path}/{self.day_column}={day}" for day in days]
+        folders = [self.path] if days is None else map(self._folder, days)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:

@@ -74,6 +74,10 @@ class TableSource(ABC):
         """Where the table lies, if it is Parquet that others can read in place."""
         return None
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a new table; one that exists already is an error and is left alone."""
+        raise TypeError(f"a {type(self).__name__} does not take new tables")
+
 
 class FolderSource(TableSource):
     """Parquet tables stored as `NAME.parquet` or `NAME`, each a file or a folder of files."""
@@ -93,6 +97,9 @@ class FolderSource(TableSource):
     def parquet_paths(self, name: str) -> list[str]:
         return [files.qualified(self.spark, self.path(name))]
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(self.path(name))
+
 
 class CatalogSource(TableSource):
     """The tables of one namespace of the session's catalog, in whatever format it supports."""
@@ -104,6 +111,9 @@ class CatalogSource(TableSource):
     def load(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        rows.write.saveAsTable(f"{self.namespace}.{name}")
+
 
 class FrameSource(TableSource):
     """Tables that the caller has already opened or derived as DataFrames."""
@@ -160,6 +170,10 @@ class JdbcSource(TableSource):
         result = self._read(f"({text}) query_result", self.splits.get("query_result"))
         return conform(result, schema, "query result")
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Each task commits by itself, so one that Spark runs again may repeat its rows."""
+        rows.write.save(format="jdbc", dbtable=name, **self.options)
+
     def _read(self, relation: str, split: JdbcSplit | None) -> DataFrame:
         options = self.options | {"dbtable": relation}
         if split:

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapseguard.schemas import QUEUED_MESSAGES, RUN_LOG
+from lapseguard.schemas import QUEUED_MESSAGES, RUN_LOG, TAKEN_SUBMISSIONS
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.readers import Location, TableSource, open_source
 from lapseguard.sources.scratch import scratch_folder
@@ -20,6 +20,7 @@ class Workspace(TableSource):
     Attributes:
         outbox: Messages for the mail relay, by run date.
         run_log: What the jobs did, by run date.
+        awaiting: The submissions that runs took and that move on once receipts come in.
     """
 
     def __init__(self, spark: SparkSession, source: Location, root: str | None = None):
@@ -28,6 +29,7 @@ class Workspace(TableSource):
         self.root = str(root or scratch_folder(spark, "workspace")).rstrip("/")
         self.outbox = Ledger(spark, f"{self.root}/outbox", QUEUED_MESSAGES, "message_id")
         self.run_log = Ledger(spark, f"{self.root}/run_log", RUN_LOG, "event_id")
+        self.awaiting = Ledger(spark, f"{self.root}/awaiting", TAKEN_SUBMISSIONS, "submission_id")
 
     @cached_property
     def state(self) -> Snapshots:

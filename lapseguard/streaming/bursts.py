@@ -3,7 +3,8 @@
 Spark's session windows would put a dominant error code into one task, cannot count distinct
 messages in a stream, and need a watermark that drops late rows. Here time is cut into slots as long
 as the gap that ends a burst. Failures in one slot always belong together, so only slots have to be
-put in order, and the calendar bounds their number. A batch recounts just the bursts that it touches.
+put in order, and the calendar bounds their number. A batch recounts just the bursts that it
+touches.
 """
 
 from datetime import date, timedelta

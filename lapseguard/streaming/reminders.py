@@ -13,7 +13,7 @@ from lapseguard.functions.predicates import unsent_or_null
 from lapseguard.operators.changes import update_by_key
 from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
-from lapseguard.plans.rules import CERTIFICATE_RULES, NEEDS_ATTENTION
+from lapseguard.plans.rules import CERTIFICATE_RULES, NEEDS_ATTENTION, rule_names
 from lapseguard.reminders.approvals import APPROVAL_KEY, approval_notices, due_submissions
 from lapseguard.reminders.certificates import certificate_notices
 from lapseguard.reminders.messages import only_notices, with_header
@@ -67,8 +67,9 @@ def stream_certificate_reminders(
         workspace.outbox.append_new(union_all(notices), [run.as_of])
 
     job.run(job.read("investigators"), queue)
-    queued = only_notices(workspace.outbox.read(), [rule.name for rule in CERTIFICATE_RULES])
-    return with_header(queued).select("rule", "investigator_id", "cert", "expiry_date", "recipients")
+    queued = only_notices(workspace.outbox.read(), rule_names(CERTIFICATE_RULES))
+    about = ["rule", "investigator_id", "cert", "expiry_date"]
+    return with_header(queued).select(*about, "recipients")
 
 
 def stream_receipt_flags(

@@ -11,6 +11,7 @@ WITH certificates AS (
     SELECT 'cert_final', * FROM certificates
     WHERE coalesce(final_flag, 0) = 0 AND expiry_date - DATE '2025-01-01' BETWEEN 0 AND 7
 )
-SELECT rule, investigator_id, cert, expiry_date, email_address || ', admin@example.org' AS recipients
+SELECT rule, investigator_id, cert, expiry_date,
+       email_address || ', admin@example.org' AS recipients
 FROM due
 WHERE trim(email_address, ' ') <> ''

@@ -3,7 +3,8 @@ SELECT project, regbody,
             THEN 'unknown_project'
             WHEN regbody NOTNULL AND NOT EXISTS (FROM regbodies r WHERE r.regbody = b.regbody)
             THEN 'unknown_regbody'
-            WHEN EXISTS (FROM irb_submissions s WHERE s.project = b.project AND s.regbody = b.regbody)
+            WHEN EXISTS (FROM irb_submissions s
+                         WHERE s.project = b.project AND s.regbody = b.regbody)
             THEN 'present'
             ELSE 'inserted'
        END AS outcome,

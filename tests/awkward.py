@@ -111,9 +111,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
 
     def legacy_filing(_):
-        dates = [day(pick(DAYS)), day(pick(DAYS))]
-        values = [pick(PROJECTS + ["NEW"]), pick(BOARDS), *dates, *map(pick, [STATUSES, FLAGS, FLAGS])]
-        return dict(zip(TABLES["projectbodies"].names, values))
+        key, dates = [pick(PROJECTS + ["NEW"]), pick(BOARDS)], [day(pick(DAYS)), day(pick(DAYS))]
+        state = [pick(STATUSES), pick(FLAGS), pick(FLAGS)]
+        return dict(zip(TABLES["projectbodies"].names, key + dates + state))
 
     def transfer(**others):
         return {"project": pick(PROJECTS), "mta_institution": pick([None, "I", "i", "J"]), **others}

@@ -9,7 +9,9 @@ import pytest
 
 
 @contextmanager
-def stopping(owner: type, method: str, on_call: int = 1, afterwards: bool = False) -> Iterator[None]:
+def stopping(
+    owner: type, method: str, on_call: int = 1, afterwards: bool = False
+) -> Iterator[None]:
     """Expect the enclosed job to fail at one call of a method, before or after it takes effect."""
     original, calls = getattr(owner, method), count(1)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lapseguard.plans.context import EXAMPLE_RUN
 from lapseguard.plans.rules import CERT_FINAL, CERT_FIRST, Certificate
 from lapseguard.reminders import queries
-from lapseguard.reminders.jobs import run_rules, settle_rules
+from lapseguard.reminders.jobs import run_rules
+from lapseguard.reminders.settling import settle_rules
 from lapseguard.schemas import OUTBOX
 from lapseguard.sources.readers import SchemaMismatch
 from lapseguard.sources.workspace import Workspace

@@ -5,6 +5,7 @@ import pytest
 from lapseguard.catalog import named_queries
 from lapseguard.cli import arguments_for, build_parser, main
 from lapseguard.plans.migration import OFFICE_PLAN
+from lapseguard.sources.readers import scan_table
 from lapseguard.sources.workspace import Workspace
 from tests.building import investigator, receipt
 from tests.comparing import values
@@ -41,11 +42,10 @@ def test_incomplete_or_unknown_options_are_refused(command):
 
 def test_options_reach_the_job(spark, tables, output, tmp_path):
     source = tables(investigators=[investigator(1, "One", "i1@example.org", apl=50, gcp=50)])
-    saved = str(tmp_path / "result")
     options = "--as-of 2025-01-06 --horizon 45 --certificates GCP --copy-to --subject {days}"
-    places = ["--source", source, "--output", output, "--save", saved]
+    places = ["--source", source, "--output", output, "--save", str(tmp_path), "result"]
     main(["certificate_reminders", *places, *options.split()])
-    result = values(spark.read.parquet(saved), "cert", "recipients", "subject")
+    result = values(scan_table(spark, str(tmp_path), "result"), "cert", "recipients", "subject")
     assert result == [("GCP", "i1@example.org", "45")]
 
 

@@ -12,7 +12,8 @@ from lapseguard.plans.rules import CRITICAL, NEEDS_ATTENTION, TIERS
 from lapseguard.reminders import queries
 from lapseguard.reminders.approvals import escalate
 from lapseguard.reminders.catch_up import catch_up
-from lapseguard.reminders.jobs import run_rules, settle_rules
+from lapseguard.reminders.jobs import run_rules
+from lapseguard.reminders.settling import settle_rules
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
@@ -94,7 +95,8 @@ def test_without_any_contact_there_is_one_heartbeat_and_no_change(spark, tables,
 def test_columns_that_the_job_does_not_know_are_stored_too(spark, output):
     extended = table_frame(spark, "irb_submissions", SUBMISSIONS).withColumn("shelf", F.lit(7))
     contacts = table_frame(spark, "projectemails", CONTACTS)
-    queries.escalate_approvals(spark, {"irb_submissions": extended, "projectemails": contacts}, output)
+    source = {"irb_submissions": extended, "projectemails": contacts}
+    queries.escalate_approvals(spark, source, output)
     stored = Workspace(spark, {}, output).table("irb_submissions")
     assert (stored.dtypes, values(stored, "shelf")) == (extended.dtypes, [7] * len(SUBMISSIONS))
 
@@ -142,6 +144,15 @@ def test_receipts_decide_what_advances(spark, reopen, advance, delivered_boards,
     assert values(reopen().outbox.read(), "kind") == ["notice", "notice"]
 
 
+def test_settling_never_moves_a_submission_past_a_notice_that_was_not_queued(spark, reopen):
+    run_rules(reopen(), TIERS, EXAMPLE_RUN, await_receipts=True)
+    answers = [receipt(row.message_id, True) for row in reopen().outbox.read().collect()]
+    for _ in range(2):
+        settle_rules(reopen(), TIERS, EXAMPLE_RUN, table_frame(spark, "receipts", answers))
+    statuses = dict(values(reopen().table("irb_submissions"), "submission_id", "expirystatus"))
+    assert (statuses[3], statuses[5]) == ("Critical", "Needs Attention")
+
+
 def test_applying_the_history_again_changes_nothing(spark, awkward_data, output):
     changes = queries.apply_approval_receipts(spark, awkward_data, output)
     changed = changed_ids(Workspace(spark, awkward_data, output))
@@ -208,14 +219,15 @@ def test_escalating_many_days_at_once_equals_replaying_them(spark, filings):
     rows = [submission(number, *filing) for number, filing in enumerate(filings)]
     days = [day(offset) for offset in range(5)]
     expected_rows, expected_moves = replay(rows, days)
-    inputs = table_frame(spark, "irb_submissions", rows), table_frame(spark, "projectemails", CONTACTS)
-    escalation = escalate(*inputs, TIERS, days[0], days[-1])
+    before, after = (table_frame(spark, "irb_submissions", each) for each in (rows, expected_rows))
+    contacts = table_frame(spark, "projectemails", CONTACTS)
+    escalation = escalate(before, contacts, TIERS, days[0], days[-1])
     moves = [
         (row.submission_id, row.as_of, tier.name)
         for tier, taken in escalation.taken.items()
         for row in taken.collect()
     ]
-    assert tally(escalation.submissions) == tally(table_frame(spark, "irb_submissions", expected_rows))
+    assert tally(escalation.submissions) == tally(after)
     assert sorted(moves) == sorted(expected_moves)
 
 

@@ -54,7 +54,8 @@ def test_template_rejects_what_it_cannot_fill(spark, template):
 
 def test_stable_id_tells_apart_values_that_concatenate_alike(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ("a,b", ""), ("a", "b,")]
-    ids = frame(spark, "a string, b string", pairs * 2).select(text.stable_id(F.col("a"), F.col("b")))
+    rows = frame(spark, "a string, b string", pairs * 2)
+    ids = rows.select(text.stable_id(F.col("a"), F.col("b")))
     assert ids.distinct().count() == len(pairs)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapseguard.learning.delivery_risk import delivery_failure_risk
 from lapseguard.learning.lapse_risk import approval_facts, approval_lapse_risk
 from lapseguard.learning.review_time import review_time_model
+from lapseguard.operators.changes import update_where
 from lapseguard.sources.readers import scan_table, scan_tables
 from lapseguard.sources.workspace import Workspace
 from tests.building import TODAY, day, message, receipt, submission
@@ -33,7 +34,8 @@ def lapses_by_brute_force(submissions):
     filings = defaultdict(list)
     for row in submissions:
         if None not in (row.project, row.regbody, row.expiry_date):
-            filings[row.project, row.regbody].append((row.approval_date or date.max, row.expiry_date))
+            period = row.approval_date or date.max, row.expiry_date
+            filings[row.project, row.regbody].append(period)
 
     def lapsed(key, end):
         return not any(start <= end + timedelta(1) and until > end for start, until in filings[key])
@@ -55,16 +57,17 @@ def test_lapse_risk_on_held_out_approvals(spark, request, output, dataset, least
     assert all(0 <= row.risk <= 1 for row in scored)
     quality = area_under_roc([(row.lapsed, row.risk) for row in scored])
     assert quality >= least_quality
-    assert reported(spark, output, "lapse_risk")["area_under_roc"] == pytest.approx(quality, abs=0.01)
+    metrics = reported(spark, output, "lapse_risk")
+    assert metrics["area_under_roc"] == pytest.approx(quality, abs=0.01)
 
 
 def test_lapse_facts_do_not_depend_on_what_happened_later(spark, office_data):
     then = date(2024, 5, 15)
     submissions = scan_table(spark, office_data, "irb_submissions")
-    is_decided = F.col("approval_date") <= then
-    as_seen_then = submissions.where(
-        F.greatest("submission_date", F.col("created_at").cast("date")) <= then
-    ).withColumns({name: F.when(is_decided, F.col(name)) for name in ("approval_date", "expiry_date")})
+    is_entered = F.greatest("submission_date", F.col("created_at").cast("date")) <= then
+    undecided = {"approval_date": None, "expiry_date": None}
+    is_pending = ~(F.col("approval_date") <= then).eqNullSafe(True)
+    as_seen_then = update_where(submissions.where(is_entered), is_pending, undecided)
     earlier, now = (
         tally(approval_facts(table, then).drop("lapsed")) for table in (as_seen_then, submissions)
     )
@@ -73,21 +76,23 @@ def test_lapse_facts_do_not_depend_on_what_happened_later(spark, office_data):
 
 
 def test_review_times_beat_the_median_on_held_out_submissions(spark, office_data, output):
-    filed = [row for row in scan_table(spark, office_data, "irb_submissions").collect() if row.submission_date]
+    submissions = scan_table(spark, office_data, "irb_submissions").collect()
+    filed = [row for row in submissions if row.submission_date]
     finished = [row for row in filed if (row.approval_date or date.min) >= row.submission_date]
     days = {row.submission_id: (row.approval_date - row.submission_date).days for row in finished}
     usual = median(days[row.submission_id] for row in finished if row.approval_date < LAST_YEAR)
 
     scored = review_time_model(spark, office_data, output).collect()
     recent = [row.submission_id for row in filed if row.submission_date >= LAST_YEAR]
-    assert tally(row[:2] for row in scored) == tally((number, days.get(number)) for number in recent)
+    assert tally(row[:2] for row in scored) == tally((key, days.get(key)) for key in recent)
     known = [row for row in scored if row.actual_days is not None]
     error = fmean(abs(row.actual_days - row.predicted_days) for row in known)
     baseline = fmean(abs(row.actual_days - usual) for row in known)
     assert error <= 0.65 * baseline
-    assert reported(spark, output, "review_time") == pytest.approx(
-        {"rows": len(known), "mean_absolute_error": error, "mean_absolute_error_of_median": baseline}
-    )
+    metrics = reported(spark, output, "review_time")
+    assert metrics["rows"] == len(known)
+    assert metrics["mean_absolute_error"] == pytest.approx(error)
+    assert metrics["mean_absolute_error_of_median"] == pytest.approx(baseline)
 
 
 def test_unseen_boards_get_the_usual_time_and_own_outcomes_are_ignored(spark, tables):

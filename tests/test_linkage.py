@@ -28,7 +28,7 @@ def population():
     random = Random(6)
 
     def word(syllables):
-        return "".join(random.choice("bvgdzlmnprt") + random.choice("aeiou") for _ in range(syllables))
+        return "".join(map(random.choice, ["bvgdzlmnprt", "aeiou"] * syllables))
 
     given_names, records = [word(2) for _ in range(300)], []
     for person in range(1500):

@@ -87,7 +87,8 @@ def test_loaded_and_quarantined_rows_add_up_to_the_input(spark, awkward_data, ou
     for load in RELOAD_PLAN.reload:
         loaded = published.table(load.target).select(*load.columns)
         set_aside = published.table(f"quarantined_{load.source}").drop("outcome")
-        assert tally(loaded) + tally(set_aside) == tally(scan_table(spark, awkward_data, load.source))
+        legacy = scan_table(spark, awkward_data, load.source)
+        assert tally(loaded) + tally(set_aside) == tally(legacy)
     audit = queries.foreign_key_audit(spark, published, keys=RELOAD_PLAN.foreign_keys)
     assert values(audit, "orphan_rows") == [0] * 4
 

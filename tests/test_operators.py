@@ -152,7 +152,8 @@ def test_components_of_a_long_chain_a_ring_a_hub_and_loners(spark):
     chain, ring, hub, loners = nodes[:400], nodes[400:450], nodes[450:790], nodes[790:]
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), (loners[0], loners[0])]
     edges += [(node, hub[0]) for node in hub] * 2
-    found = connected_groups(frame(spark, "id int", zip(nodes)), frame(spark, "a int, b int", edges))
+    graph = frame(spark, "id int", zip(nodes)), frame(spark, "a int, b int", edges)
+    found = connected_groups(*graph)
     groups = [chain, ring, hub, *([node] for node in loners)]
     assert tally(found) == tally((n, min(group), len(group)) for group in groups for n in group)
 
@@ -166,7 +167,10 @@ def test_a_widely_shared_value_takes_one_edge_per_row(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.75, 1.0])
 def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold):
     random = Random(5)
-    sets = {n: {"everywhere", *random.sample("abcdefghijkl", random.randint(1, 10))} for n in range(90)}
+    sets = {
+        owner: {"everywhere", *random.sample("abcdefghijkl", random.randint(1, 10))}
+        for owner in range(90)
+    }
     members = [(owner, element) for owner, elements in sets.items() for element in elements]
     found = similar_sets(frame(spark, "owner int, element string", members), threshold, min_size=3)
     pairs = combinations([owner for owner in sets if len(sets[owner]) >= 3], 2)
@@ -197,5 +201,6 @@ def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark, conf
     rows = spark.range(total).select(frequent.otherwise(F.col("id")).alias("value")).repartition(8)
     truth = dict(rows.where("value <= 0").groupBy("value").count().collect())
     found = dict(frequent_values(rows, "value", share).collect())
-    assert found.keys() >= {value for value, count in truth.items() if count > total * share} != set()
+    heavy = {value for value, count in truth.items() if count > total * share}
+    assert found.keys() >= heavy != set()
     assert all(0 <= found[value] - truth[value] <= total * share / 4 for value in found)

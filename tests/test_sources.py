@@ -2,13 +2,21 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lapseguard.logs.text_files import read_log_files
 from lapseguard.reminders.queries import DUE_CONTACTS, due_contact_scan
 from lapseguard.schemas import DATE, TEXT, schema_of
-from lapseguard.session import literal_frame
+from lapseguard.session import concurrently, literal_frame
 from lapseguard.sources.ledger import Ledger
-from lapseguard.sources.readers import JdbcSource, JdbcSplit, SchemaMismatch, scan_table
+from lapseguard.sources.readers import (
+    JdbcSource,
+    JdbcSplit,
+    SchemaMismatch,
+    open_source,
+    scan_table,
+)
 from lapseguard.sources.scratch import materialize, scratch_root
 from lapseguard.sources.snapshots import Snapshots
 from tests.building import TODAY, day, frame, investigator, table_frame
@@ -19,7 +27,8 @@ ENTRIES = schema_of(id=TEXT, as_of=DATE)
 
 @pytest.fixture
 def investigators(spark):
-    return table_frame(spark, "investigators", [investigator(1, "One", "i1@example.org", 3, flags=1)])
+    rows = [investigator(1, "One", "i1@example.org", 3, flags=1)]
+    return table_frame(spark, "investigators", rows)
 
 
 @pytest.fixture
@@ -33,7 +42,8 @@ def entries(spark, *rows):
 
 def test_all_missing_and_mistyped_columns_are_reported(spark, investigators):
     broken = investigators.drop("name").withColumn("apl_expiry_date", F.lit("soon"))
-    with pytest.raises(SchemaMismatch, match="name is missing; apl_expiry_date is string, not date"):
+    problems = "name is missing; apl_expiry_date is string, not date"
+    with pytest.raises(SchemaMismatch, match=problems):
         scan_table(spark, {"investigators": broken}, "investigators")
 
 
@@ -72,6 +82,29 @@ def test_a_database_is_handed_the_whole_query_and_read_in_ranges(spark):
     assert (options["partitionColumn"], options["upperBound"]) == ("expiry_date", str(TODAY))
 
 
+def test_results_are_saved_as_new_tables_only(spark, output):
+    spark.sql("CREATE DATABASE results")
+    for location in (output, "catalog:results"):
+        target = open_source(spark, location)
+        target.create("numbers", spark.range(2))
+        with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+            target.create("numbers", spark.range(9))
+        assert values(target.table("numbers"), "id") == [0, 1]
+
+
+def test_text_logs_keep_their_line_numbers_across_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"})
+    contents = {"desk/long.log": [f"line é {n}" * (n % 3) for n in range(900)], "short.log": ["x"]}
+    (tmp_path / "desk").mkdir()
+    for name, lines in contents.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    assert tally(read_log_files(spark, str(tmp_path))) == tally(
+        (f"file:{tmp_path / name}", number, line)
+        for name, lines in contents.items()
+        for number, line in enumerate(lines, 1)
+    )
+
+
 def test_staged_tables_stay_invisible_and_old_snapshots_readable(spark, output):
     writer = Snapshots(spark, output)
     writer.store({"a": spark.range(1), "b": spark.range(2)})
@@ -101,11 +134,17 @@ def test_a_ledger_adds_only_what_it_lacks_and_reads_only_the_days_asked_for(spar
 def test_a_ledger_does_not_commit_what_a_killed_job_left_behind(spark, ledger, output):
     rows = entries(spark, ("a", TODAY))
     finished_task = f"{output}/_temporary/0/task_202501010800_0001_m_000000"
-    rows.drop("as_of").write.parquet(f"{finished_task}/as_of={TODAY}")
-    ledger.append_new(rows, [TODAY])
+    rows.drop("as_of").write.parquet(f"{finished_task}/as_of={TODAY}/append=killed")
+    ledger.append_new(rows)
     assert values(ledger.read(), "id") == ["a"]
 
 
+def test_jobs_can_append_to_one_day_side_by_side(spark, ledger):
+    ids = list("abcdefgh")
+    concurrently(spark, lambda one: ledger.append_new(entries(spark, (one, TODAY)), [TODAY]), ids)
+    assert values(ledger.read(), "id") == ids
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())

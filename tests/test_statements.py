@@ -23,7 +23,8 @@ def comparisons(request, spark):
         assert_matches_sql(result, folder, STATEMENTS[name])
         return plan_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["dataset"]): pool.submit(

@@ -61,12 +61,13 @@ def run_in_pieces(spark, tables, output):
         (submissions.stream_current_approvals, ["irb_submissions"], (Snapshots, "publish")),
     ],
 )
-def test_order_batches_and_a_crash_do_not_change_the_result(run_in_pieces, job, streamed, last_write):
+def test_order_batches_and_a_crash_change_nothing(run_in_pieces, job, streamed, last_write):
     run_in_pieces(job, streamed, last_write)
 
 
 def test_streamed_receipts_leave_the_flags_that_the_batch_job_leaves(run_in_pieces):
-    _, workspace = run_in_pieces(reminders.stream_receipt_flags, ["receipts"], (Snapshots, "publish"))
+    job = reminders.stream_receipt_flags
+    _, workspace = run_in_pieces(job, ["receipts"], (Snapshots, "publish"))
     stored = workspace.table("investigators")
     flags = stored.select("investigator_id", stored.colRegex("`.*_sent`"))
     assert_matches_sql(flags, workspace.source.root, sql_statements()["apply_certificate_receipts"])
