@@ -94,7 +94,8 @@ def lookup_recipients(notices: DataFrame, contacts: DataFrame, tier: EscalationT
         contacts = contacts.replace("", None, "emailaddress")
     needed = present_by_keys(contacts, notices, ["project"])
     lists = collect_recipients(needed, tier.distinct_recipients)
-    addressed = lookup(notices, lists, ["project"], "inner")
+    # Spark sized the join by its inputs, but a large project's notices now each hold a long list.
+    addressed = lookup(notices, lists, ["project"], "inner").hint("rebalance", *APPROVAL_KEY)
     if tier.distinct_recipients:
         return addressed
     times = F.col("submissions").cast("int")
