@@ -9,10 +9,9 @@ a common one needs a mailbox or dates as well.
 A block is judged as a whole, so no pairs are formed and no block is too large to be considered.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapseguard.functions.names import name_words, plain_spelling
@@ -24,19 +23,9 @@ from lapseguard.plans.rules import CERTIFICATES
 from lapseguard.sources.readers import Location, scan_table
 from lapseguard.sources.scratch import materialize
 
-EVIDENCE = {
-    "full name": ("lower_word", "higher_word"),
-    "surname and initial": ("surname", "initial"),
-    "surname and mailbox": ("surname", "mailbox"),
-    "surname and dates": ("surname", "dates"),
-    "given name and mailbox": ("given", "mailbox"),
-    "given name and dates": ("given", "dates"),
-    "mailbox and dates": ("mailbox", "dates"),
-}
-
-_FIELDS = sorted({field for fields in EVIDENCE.values() for field in fields})
 _BLOCK = ["evidence", "field_1", "value_1", "field_2", "value_2"]
 _EM_STEPS = 200
+_LONG_VALUE = 9
 
 
 def investigator_fuzzy_linkage(
@@ -79,38 +68,49 @@ def _comparable_fields(investigators: DataFrame) -> DataFrame:
     )
     has_name = F.col("name").rlike(r"\p{L}")
     words = name_words(F.when(has_name, F.col("name")).otherwise(F.col("mailbox")))
-    first = F.when(F.size("words") > 1, F.get("words", 0))
-    given, surname = F.when(F.length(first) > 1, first), F.try_element_at("words", F.lit(-1))
-    return (
-        spelt.withColumn("words", words)
-        .withColumns(
-            {
-                "given": given,
-                "surname": surname,
-                "initial": F.left(first, F.lit(1)),
-                "lower_word": F.when(given.isNotNull(), F.least(given, surname)),
-                "higher_word": F.when(given.isNotNull(), F.greatest(given, surname)),
-            }
-        )
-        .select("investigator_id", *_FIELDS)
+    return spelt.withColumn("words", words).select(
+        "investigator_id",
+        F.when(F.size("words") > 1, F.get("words", 0)).alias("first"),
+        F.try_element_at("words", F.lit(-1)).alias("last"),
+        "mailbox",
+        "dates",
     )
 
 
+def _spelt_out(name: str) -> Column:
+    """The word unless it is a mere initial."""
+    return F.when(F.length(name) > 1, F.col(name))
+
+
 def _claims(records: DataFrame) -> DataFrame:
-    """One row for each block that a record falls into."""
-    groups = [
-        dict(zip(_BLOCK, [F.lit(name), F.lit(one), F.col(one), F.lit(other), F.col(other)]))
-        for name, (one, other) in EVIDENCE.items()
-    ]
-    return require_not_null(unpivot_groups(records, ["investigator_id", "given"], groups), _BLOCK)
+    """One row for each block that a record falls into. Either end of a name may be the surname."""
+    first, last = _spelt_out("first"), _spelt_out("last")
+    mailbox, dates = ("mailbox", F.col("mailbox")), ("dates", F.col("dates"))
+    is_complete = first.isNotNull() & last.isNotNull()
+    any_order = [("name", F.when(is_complete, end(first, last))) for end in (F.least, F.greatest)]
+    claims = [_claim("full name", *any_order), _claim("mailbox and dates", mailbox, dates)]
+    for word, other in [(last, "first"), (F.nullif(first, last), "last")]:
+        name, initial = ("name", word), ("initial", F.left(other, F.lit(1)))
+        claims += [
+            _claim("name and initial", name, initial) | {"stands_for": _spelt_out(other)},
+            _claim("name and mailbox", name, mailbox),
+            _claim("name and dates", name, dates),
+        ]
+    return require_not_null(unpivot_groups(records, ["investigator_id"], claims), _BLOCK)
+
+
+def _claim(evidence: str, one: tuple[str, Column], other: tuple[str, Column]) -> dict[str, Column]:
+    block = dict(zip(_BLOCK, map(F.lit, [evidence, *one, *other])))
+    return block | {"stands_for": F.lit(None).cast("string")}
 
 
 def _blocks_with_chance(claims: DataFrame, records: DataFrame) -> DataFrame:
     """Blocks of several records, with the number of strangers expected in them by `chance`.
 
-    An initial that stands for different given names within its block identifies nobody.
+    An initial that stands for different names within its block identifies nobody.
     """
-    is_ambiguous = (F.col("field_2") == "initial") & ~F.min("given").eqNullSafe(F.max("given"))
+    meaning = F.when(F.col("stands_for").isNotNull(), F.xxhash64("stands_for"))
+    is_ambiguous = ~F.min(meaning).eqNullSafe(F.max(meaning))
     blocks = (
         claims.groupBy(_BLOCK)
         .agg(
@@ -123,21 +123,36 @@ def _blocks_with_chance(claims: DataFrame, records: DataFrame) -> DataFrame:
     frequencies = _value_frequencies(records)
     for n in (1, 2):
         keys = [f"field_{n}", f"value_{n}"]
-        blocks = lookup(blocks, frequencies.toDF(*keys, f"holders_{n}"), keys, "inner")
-    outside = [F.col(f"holders_{n}") - F.col("size") for n in (1, 2)]
-    chance = math.prod(outside) / max(records.count(), 1)
+        numbered = frequencies.toDF(*keys, f"holders_{n}", f"total_{n}")
+        blocks = lookup(blocks, numbered, keys, "inner")
+    size = F.col("size")
+    chance = (F.col("holders_1") - size) * (F.col("holders_2") - size) / F.col("total_2")
     return blocks.select(*_BLOCK, "size", "first_record", chance.alias("chance"))
 
 
 def _value_frequencies(records: DataFrame) -> DataFrame:
-    """The holders of each repeated value, plus the Good-Turing allowance for unseen holders."""
-    values = [{"field": F.lit(field), "value": F.col(field)} for field in _FIELDS]
+    """The `holders` of each repeated value, out of the `total` for its field.
+
+    They include the Good-Turing allowance, so that a value nobody else holds is not impossible. It
+    is worked out by length, because strangers share short names more often than long ones.
+    """
+    fields = [
+        ("name", _spelt_out("first")),
+        ("name", _spelt_out("last")),
+        ("initial", F.left("first", F.lit(1))),
+        ("initial", F.left("last", F.lit(1))),
+        ("mailbox", F.col("mailbox")),
+        ("dates", F.col("dates")),
+    ]
+    values = [{"field": F.lit(field), "value": value} for field, value in fields]
     present = require_not_null(unpivot_groups(records, [], values), ["value"])
-    counts, count = materialize(present.groupBy("field", "value").count()), F.col("count")
+    length, count = F.least(F.length("value"), F.lit(_LONG_VALUE)).alias("length"), F.col("count")
+    counts = materialize(present.groupBy("field", length, "value").count())
     unseen = F.least(2 * (F.count_if(count == 2) + 1) / (F.count_if(count == 1) + 1), F.lit(1.0))
-    allowances = counts.groupBy("field").agg(unseen.alias("unseen"))
-    repeated = lookup(counts.where(count > 1), allowances, ["field"], "inner")
-    return repeated.select("field", "value", (count + F.col("unseen")).alias("holders"))
+    total = F.sum(F.sum(count)).over(Window.partitionBy("field"))
+    allowances = counts.groupBy("field", "length").agg(unseen.alias("unseen"), total.alias("total"))
+    repeated = lookup(counts.where(count > 1), allowances, ["field", "length"], "inner")
+    return repeated.select("field", "value", (count + F.col("unseen")).alias("holders"), "total")
 
 
 def _learn_repeat_rates(blocks: DataFrame, claims: DataFrame) -> Column:

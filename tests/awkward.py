@@ -125,6 +125,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     submissions += [row | {"submission_id": row["submission_id"] + 1} for row in submissions[:80]]
     staffed = random.sample(PROJECTS, 13)
     contacts = several(90, lambda _: contact(pick(staffed), pick(ADDRESSES)))
+    contacts += [contact(f"LIKE {n}", text) for n in range(5, 14) for text in ADDRESSES[:n]]
+    agreements = several(30, lambda _: transfer(regbody=pick(BOARDS + ["X", "Y", "Z"])))
     return {
         "irb_submissions": submissions,
         "investigators": people,
@@ -133,7 +135,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "regbodies": with_copies([{"regbody": name} for name in random.sample(BOARDS, 5)]),
         "emails": with_copies([{"emailaddress": text} for text in random.sample(ADDRESSES, 11)]),
         "projectbodies": with_copies(several(120, legacy_filing)),
-        "mta_tracking": with_copies(several(30, lambda _: transfer(regbody=pick(BOARDS + ["X"])))),
+        "mta_tracking": with_copies(agreements),
         "sample_tracking": several(120, lambda _: transfer(sample_type=pick([None, "S", "s"]))),
         "outbox": several(400, past_message),
         "receipts": with_copies(several(700, attempt)),

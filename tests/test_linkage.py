@@ -17,6 +17,7 @@ VARIANTS = {
     "abbreviated": lambda given, surname: f"{given[0]}. {surname}",
     "reordered": lambda given, surname: f"{surname}, {given}",
     "swapped": lambda given, surname: f"{surname} {given}",
+    "swapped and abbreviated": lambda given, surname: f"{surname} {given[0]}.",
     "transliterated": lambda given, surname: f"{given} {surname}".translate(TO_CYRILLIC),
     "accented": lambda given, surname: f"{given} {surname} (guest)".replace("e", "é"),
     "misspelt": lambda given, surname: f"{given} {surname}h",
