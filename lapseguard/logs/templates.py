@@ -9,6 +9,7 @@ the model's size however long the log is.
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,13 +27,17 @@ VALUE = "<*>"
 RARE = "<rare form>"
 END = "<end of run>"
 
+# A word with one of these characters is always a value, however often it occurs.
 _VALUE_MARKS = "[0-9@]"
 _ADJACENT_VALUES = f"{re.escape(VALUE)}(?: {re.escape(VALUE)})++"
 
+# How common a word or form has to be. Lines of rarer forms are still counted, under `RARE`.
 _MIN_LINES = 3
 _MIN_SHARE_OF_GROUP = 0.2
-_MAX_WORDS = 20_000
-_MAX_FORMS = 1_000
+_MIN_SHARE_OF_WORDS = 0.00005
+_MIN_SHARE_OF_LINES = 0.001
+
+# Forms merge if this many differ only in one stretch of up to so many words.
 _MIN_VARIANTS = 3
 _LONGEST_VALUE = 8
 
@@ -72,7 +77,7 @@ def with_templates(lines: DataFrame) -> DataFrame:
         "head", F.when(head.rlike(_VALUE_MARKS), VALUE).otherwise(head)
     )
     formed = materialize(worded.select(*lines.columns, _form(_fixed_words(worded)).alias("form")))
-    least = max(_MIN_LINES, formed.count() / _MAX_FORMS)
+    least = max(_MIN_LINES, formed.count() * _MIN_SHARE_OF_LINES)
     common = formed.groupBy("form").count().where(F.col("count") >= least).collect()
     merged = merge_forms(row.form for row in common)
     rows = [{"form": form, "template": template} for form, template in merged.items()]
@@ -88,7 +93,7 @@ def _fixed_words(worded: DataFrame) -> list[str]:
     counts = materialize(words.groupBy(head, "word").count())
     total = counts.agg(F.sum(count)).first()[0] or 0
     fixed = (
-        counts.where(count >= max(_MIN_LINES, total / _MAX_WORDS))
+        counts.where(count >= max(_MIN_LINES, total * _MIN_SHARE_OF_WORDS))
         .withColumn("group_lines", F.max(count).over(Window.partitionBy(head)))
         .where(count >= F.col("group_lines") * _MIN_SHARE_OF_GROUP)
     )
@@ -107,11 +112,12 @@ def _form(fixed_words: list[str]) -> Column:
 def merge_forms(forms: Iterable[str]) -> dict[str, str]:
     """Each form's template. Words that several otherwise equal forms vary in are a value too."""
     templates = {form: form for form in forms}
+    generalisations = cache(lambda template: list(_generalisations(template)))
     while True:
         current = set(templates.values())
         variants = defaultdict(set)
         for template in current:
-            for general in _generalisations(template):
+            for general in generalisations(template):
                 variants[general].add(template)
         mergeable = [g for g in variants if g in current or len(variants[g]) >= _MIN_VARIANTS]
         if not mergeable:

@@ -5,18 +5,21 @@ running has to be restarted with each day's run date.
 """
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapseguard.functions.dates import days_from
 from lapseguard.functions.predicates import unsent_or_null
 from lapseguard.operators.changes import update_by_key
 from lapseguard.operators.columns import union_all
+from lapseguard.operators.joins import missing_by_keys
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import CERTIFICATE_RULES, NEEDS_ATTENTION, rule_names
 from lapseguard.reminders.approvals import APPROVAL_KEY, approval_notices, due_submissions
 from lapseguard.reminders.certificates import certificate_notices
-from lapseguard.reminders.messages import only_notices, with_header
+from lapseguard.reminders.messages import REMINDER_KEY, only_notices, with_header
 from lapseguard.reminders.receipts import flag_changes, with_flag_column
 from lapseguard.schemas import BIGINT, TEXT, TIME, schema_of
 from lapseguard.sources.scratch import materialize
@@ -43,7 +46,7 @@ def stream_approval_notices(
     def queue(approvals: DataFrame, batch_no: int) -> None:
         # A stateful stream's own session has no adaptive execution, which the joins rely on.
         new = materialize(approvals, spark).withColumn("as_of", F.lit(run.as_of))
-        workspace.outbox.append_new(approval_notices(new, contacts, tier, run), [run.as_of])
+        _queue_once(workspace, approval_notices(new, contacts, tier, run), run, tier.horizon)
 
     due = due_submissions(job.read("irb_submissions"), tier, run.as_of)
     job.run(first_occurrences(due.select(*APPROVAL_KEY)), queue)
@@ -61,10 +64,11 @@ def stream_certificate_reminders(
     """Queue first and final certificate reminders as investigator records arrive."""
     workspace = Workspace(spark, source, output)
     job = StreamJob(workspace, "certificate_reminders", pace)
+    horizon = max(rule.horizon for rule in CERTIFICATE_RULES)
 
     def queue(investigators: DataFrame, batch_no: int) -> None:
         notices = [certificate_notices(investigators, rule, run) for rule in CERTIFICATE_RULES]
-        workspace.outbox.append_new(union_all(notices), [run.as_of])
+        _queue_once(workspace, union_all(notices).dropDuplicates(["message_id"]), run, horizon)
 
     job.run(job.read("investigators"), queue)
     queued = only_notices(workspace.outbox.read(), rule_names(CERTIFICATE_RULES))
@@ -99,3 +103,13 @@ def stream_receipt_flags(
 
     job.run(job.read("receipts"), merge)
     return confirmations.read()
+
+
+def _queue_once(workspace: Workspace, notices: DataFrame, run: RunContext, days_back: int) -> None:
+    """Append the notices that no recent run has queued.
+
+    Ids would not do here: after a stop, a batch may be handed over again under a later run date.
+    """
+    recent = workspace.outbox.read(days_from(run.as_of - timedelta(days_back), run.as_of))
+    new = missing_by_keys(notices, only_notices(recent), REMINDER_KEY, nulls_match=REMINDER_KEY)
+    workspace.outbox.append(new, [run.as_of])

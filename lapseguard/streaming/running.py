@@ -12,6 +12,9 @@ from lapseguard.sources.readers import FolderSource, conform
 from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
 
+# By default Spark ignores a new file whose timestamp is a week behind those it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -47,8 +50,9 @@ class StreamJob:
             raise ValueError("a stream needs its input as a folder of Parquet tables")
         path, declared = source.path(table), declared_schema(table)
         stored = declared if files.is_empty_folder(self.spark, path) else source.load(table).schema
-        reader = self.spark.readStream.schema(stored)
-        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        reader = self.spark.readStream.schema(stored).options(
+            maxFilesPerTrigger=self.pace.files_per_batch, maxFileAge=_ANY_FILE_AGE
+        )
         return conform(reader.parquet(files.as_stream_path(self.spark, path)), declared, table)
 
     def run(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:

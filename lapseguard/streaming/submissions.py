@@ -55,7 +55,7 @@ def stream_legacy_sync(
     job, state = StreamJob(workspace, "legacy_sync", pace), workspace.state
     fixed = workspace.source.tables([load.target, *RELOAD_PLAN.parents_of(load.target)])
     if load.target not in state:
-        state.publish({load.target: state.adopt(load.target, workspace.source)})
+        state.store_table(load.target, fixed[load.target])
 
     def sync(legacy: DataFrame, batch_no: int) -> None:
         if batch_no <= state.progress.get(_LAST_BATCH, -1):

@@ -1,11 +1,14 @@
 """Streams must end as one batch over all rows would, however rows arrive and wherever they stop."""
 
+import os
+import time
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from lapseguard.plans.context import EXAMPLE_RUN
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.readers import SchemaMismatch
 from lapseguard.sources.snapshots import Snapshots
@@ -15,7 +18,18 @@ from lapseguard.streaming import bursts, delivery, reminders, submissions
 from lapseguard.streaming.keyed_table import KeyedTable
 from lapseguard.streaming.running import Pace
 from tests.awkward import awkward_tables
-from tests.building import frame, message, minute, receipt, table_frame, write_file
+from tests.building import (
+    contact,
+    day,
+    frame,
+    investigator,
+    message,
+    minute,
+    receipt,
+    submission,
+    table_frame,
+    write_file,
+)
 from tests.comparing import assert_matches_sql, values
 from tests.faults import stopping
 
@@ -52,8 +66,8 @@ def run_in_pieces(spark, tables, output):
 @pytest.mark.parametrize(
     ("job", "streamed", "last_write"),
     [
-        (reminders.stream_approval_notices, ["irb_submissions"], (Ledger, "append_new")),
-        (reminders.stream_certificate_reminders, ["investigators"], (Ledger, "append_new")),
+        (reminders.stream_approval_notices, ["irb_submissions"], (Ledger, "append")),
+        (reminders.stream_certificate_reminders, ["investigators"], (Ledger, "append")),
         (delivery.stream_message_status, ["receipts"], (Snapshots, "publish")),
         (delivery.stream_delivery_windows, ["receipts"], (Snapshots, "publish")),
         (delivery.stream_unconfirmed_messages, ["outbox", "receipts"], (Snapshots, "publish")),
@@ -65,6 +79,21 @@ def test_order_batches_and_a_crash_change_nothing(run_in_pieces, job, streamed,
     run_in_pieces(job, streamed, last_write)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (reminders.stream_approval_notices, "irb_submissions", submission(1, "A", None, 10)),
+        (reminders.stream_certificate_reminders, "investigators", investigator(1, "I", "i@x", 20)),
+    ],
+)
+def test_a_restart_on_a_later_day_repeats_no_notice(spark, tables, output, job, table, row):
+    source = tables(projectemails=[contact("A", "a@example.org")])
+    arrive(source, table, 0, [row, row])
+    with stopping(Ledger, "append", afterwards=True):
+        job(spark, source, output)
+    assert job(spark, source, output, EXAMPLE_RUN.on(day(2))).count() == 1
+
+
 def test_streamed_receipts_leave_the_flags_that_the_batch_job_leaves(run_in_pieces):
     job = reminders.stream_receipt_flags
     _, workspace = run_in_pieces(job, ["receipts"], (Snapshots, "publish"))
@@ -107,6 +136,15 @@ def test_an_alert_follows_the_receipts_as_they_come(spark, tmp_path, output):
         assert values(alerts, "reason") == reasons
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, output):
+    for part in range(2):
+        arrive(tmp_path, "receipts", part, [receipt("m", False, part)])
+        years_ago = time.time() - part * 1e8
+        os.utime(tmp_path / "receipts.parquet" / f"{part}.parquet", (years_ago, years_ago))
+        statuses = delivery.stream_message_status(spark, str(tmp_path), output)
+    assert values(statuses, "attempts") == [2]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "receipts").mkdir()
     assert delivery.stream_message_status(spark, str(tmp_path)).isEmpty()
