@@ -42,7 +42,7 @@ class Snapshots(TableSource):
             path = self._manifest_path(version)
         manifest = json.loads(files.read_text(spark, path)) if path else {}
         self.version: int = manifest.get("version", 0)
-        self.paths: dict[str, list[str]] = manifest.get("paths", {})
+        self.paths = _rebased(manifest.get("paths", {}), ".", self.root)
         self.progress: dict = manifest.get("progress", {})
 
     def __contains__(self, name: str) -> bool:
@@ -85,8 +85,9 @@ class Snapshots(TableSource):
         for name, table in (extended or {}).items():
             paths[name] = [*paths.get(name, []), *table.paths]
         version, progress = self.version + 1, self.progress | dict(progress or {})
-        manifest = json.dumps({"version": version, "paths": paths, "progress": progress}, indent=2)
-        files.create_text(self.spark, self._manifest_path(version), manifest)
+        relative = _rebased(paths, self.root, ".")
+        manifest = {"version": version, "paths": relative, "progress": progress}
+        files.create_text(self.spark, self._manifest_path(version), json.dumps(manifest, indent=2))
         self.version, self.paths, self.progress = version, paths, progress
 
     def store(
@@ -103,3 +104,12 @@ class Snapshots(TableSource):
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
+
+
+def _rebased(paths: Mapping[str, Sequence[str]], old: str, new: str) -> dict[str, list[str]]:
+    """Manifests name their own folders relative to the root, so that the root can be moved."""
+
+    def rebase(path: str) -> str:
+        return new + path.removeprefix(old) if path.startswith(f"{old}/") else path
+
+    return {name: list(map(rebase, folders)) for name, folders in paths.items()}

@@ -111,5 +111,6 @@ def _queue_once(workspace: Workspace, notices: DataFrame, run: RunContext, days_
     Ids would not do here: after a stop, a batch may be handed over again under a later run date.
     """
     recent = workspace.outbox.read(days_from(run.as_of - timedelta(days_back), run.as_of))
-    new = missing_by_keys(notices, only_notices(recent), REMINDER_KEY, nulls_match=REMINDER_KEY)
+    key = [name for name in REMINDER_KEY if name in notices.columns]
+    new = missing_by_keys(notices, only_notices(recent), key, nulls_match=key)
     workspace.outbox.append(new, [run.as_of])

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -116,6 +117,14 @@ def test_staged_tables_stay_invisible_and_old_snapshots_readable(spark, output):
     assert [first.table(name).count() for name in "ab"] == [1, 2]
 
 
+def test_a_copy_of_the_snapshots_reads_its_own_files(spark, tmp_path):
+    Snapshots(spark, str(tmp_path / "original")).store_table("a", spark.range(3))
+    shutil.copytree(tmp_path / "original", tmp_path / "backup")
+    copied = Snapshots(spark, str(tmp_path / "backup")).table("a")
+    assert copied.count() == 3
+    assert all("/backup/" in path for path in copied.inputFiles())
+
+
 def test_the_slower_of_two_writers_is_refused(spark, output):
     faster, slower = Snapshots(spark, output), Snapshots(spark, output)
     faster.store_table("a", spark.range(1))
