@@ -1,17 +1,18 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the name of whichever of itself and its neighbours hashes lowest.
-Nodes with one name merge, so the graph shrinks by a constant factor: a chain of any length takes a
-logarithmic number of passes, and all passes together cost a few times the first. A node's
-neighbours are only ever aggregated, so a hub needs no more memory than a leaf.
+In each pass every node takes two steps, each to the neighbour that hashes lowest, and adopts the
+name that hashes lowest on that walk. Nodes with one name merge, so a star collapses at once and a
+chain shrinks to about a third: any length takes a logarithmic number of passes, and all passes
+together cost little more than the first. A node's neighbours are only ever aggregated, so a hub
+needs no more memory than a leaf.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.operators.columns import unpivot_groups
+from lapseguard.operators.columns import require_not_null, unpivot_groups
 from lapseguard.operators.joins import lookup
 from lapseguard.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges))
     renamings = []
     while not edges.isEmpty():
-        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
+        renaming = materialize(_new_names(edges, seed=len(renamings)))
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
         renamings.append(renaming)
     labels = edges.toDF("node", "label")
@@ -67,12 +68,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(name: str) -> Column:
+        return F.xxhash64(name, F.lit(seed))
+
     a, b = F.col("a"), F.col("b")
-    lower = F.when(F.xxhash64(a, F.lit(seed)) < F.xxhash64(b, F.lit(seed)), a).otherwise(b)
-    offers = unpivot_groups(edges, [lower.alias("label")], [{"node": a}, {"node": b}])
-    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed)))
-    return offers.groupBy("node").agg(lowest.alias("label"))
+    neighbours = unpivot_groups(edges, [], [{"node": a, "near": b}, {"node": b, "near": a}])
+    steps = (
+        require_not_null(neighbours, ["node"])
+        .groupBy("node")
+        .agg(F.min_by("near", rank("near")).alias("near"))
+    )
+    walks = lookup(steps, steps.toDF("near", "far"), ["near"])
+    visited = [F.struct(rank(stop), F.col(stop).alias("name")) for stop in walks.columns]
+    return walks.select("node", F.least(*visited)["name"].alias("label"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
