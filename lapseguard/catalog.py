@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 _MODULES = (
     "reminders.queries",
+    "reminders.previews",
+    "reminders.history",
     "reminders.settling",
     "reminders.live_data",
     "migration.queries",

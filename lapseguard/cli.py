@@ -51,6 +51,7 @@ _OPTIONS = {
     "distinct_recipients": _SWITCH | {"help": "name each contact once"},
     "case_blind": _SWITCH | {"help": "ignore case and trailing spaces"},
     "await_receipts": _SWITCH | {"help": "change no table until the run is settled"},
+    "advance": {"choices": ["eligible", "delivered"], "help": "which submissions a delivery moves"},
     "last_day": _DATE | {"help": "the last run date to make up"},
     "run_dates": _DATE | {"nargs": "+"},
     "sql": {"help": "the query, with tables written as {name} and the last due date as $cutoff"},

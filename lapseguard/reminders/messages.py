@@ -58,6 +58,11 @@ def heartbeats(quiet_runs: DataFrame, run: RunContext) -> DataFrame:
     )
 
 
+def heartbeat_header(run: RunContext) -> Column:
+    """Where the run's heartbeats go, as the text of a mail header."""
+    return join_addresses(address_list(run.monitors))
+
+
 def only_notices(outbox: DataFrame, rules: Sequence[str] | None = None) -> DataFrame:
     """The outbox's notices, of all rules or of the named ones."""
     notices = outbox.where(F.col("kind") == NOTICE)

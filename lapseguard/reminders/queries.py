@@ -1,20 +1,16 @@
 """The reminder jobs by name.
 
-Each takes the location of the input tables and returns its result. Those that write also take an
-`output` location, in which a later call continues from the stored state.
+Each takes the location of the input tables and an `output` location, in which a later call
+continues from the stored state.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapseguard.functions.addresses import HEADER_SEPARATOR, LOG_SEPARATOR, join_addresses
-from lapseguard.functions.dates import days_until, log_timestamp
-from lapseguard.operators.changes import update_by_key
-from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import (
     CERT_FINAL,
@@ -27,36 +23,20 @@ from lapseguard.plans.rules import (
     CertificateRule,
     EscalationTier,
     Rule,
-    rule_names,
 )
-from lapseguard.reminders import approvals, certificates, digests, events, receipts
+from lapseguard.reminders import approvals, certificates, digests, receipts
 from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.catch_up import catch_up
 from lapseguard.reminders.jobs import ReminderRun, RuleOutcome, messages_of, run_rules
-from lapseguard.reminders.messages import REMINDER_KEY, heartbeats, only_notices, with_header
+from lapseguard.reminders.messages import heartbeat_header, heartbeats, only_notices, with_header
 from lapseguard.reminders.monitoring import eligible_per_run
 from lapseguard.schemas import BIGINT, DATE, TEXT, schema_of
 from lapseguard.session import literal_frame
-from lapseguard.sources.readers import Location, open_source, scan_table, scan_tables
+from lapseguard.sources.readers import Location, scan_tables
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 
-# Plain enough for Spark and for a database alike. `$cutoff` is the last expiry date that is due.
-DUE_CONTACTS_QUERY = """
-    SELECT s.project, s.regbody, s.expiry_date, c.emailaddress
-    FROM {irb_submissions} s JOIN {projectemails} c ON c.project = s.project
-    WHERE s.expirystatus = 'OK' AND s.needsattentionsent = 0
-      AND s.expiry_date <= CAST('$cutoff' AS DATE)
-"""
-DUE_CONTACTS = schema_of(project=TEXT, regbody=TEXT, expiry_date=DATE, emailaddress=TEXT)
-
-PREVIEW_SUBJECT = "{cert} ends {expiry}"
-PREVIEW_BODY = (
-    "Hello {name}, your {cert} certificate ends on {expiry}. Days left: {days}. Record {id}."
-)
-
 _OUTCOMES = schema_of(rule=TEXT, as_of=DATE, notices=BIGINT, rows_updated=BIGINT)
-_EXAMPLE_RETRY = EXAMPLE_RUN.on(EXAMPLE_RUN.as_of - timedelta(1))
 
 
 def needs_attention_notices(
@@ -188,65 +168,8 @@ def certificate_flag_update(
     investigators = workspace.table("investigators")
     for rule in CERTIFICATE_RULES:
         investigators = certificates.flag_due(investigators, rule, run.as_of)
-    return _stored_flags(workspace, investigators)
-
-
-def apply_certificate_receipts(
-    spark: SparkSession, source: Location, output: str | None = None
-) -> DataFrame:
-    """Flag the certificate reminders that the mail history shows as delivered."""
-    workspace = Workspace(spark, source, output)
-    delivered = _delivered_in_history(workspace, CERTIFICATE_RULES)
-    investigators = workspace.table("investigators")
-    flagged = receipts.flag_delivered(investigators, delivered, CERTIFICATE_RULES)
-    return _stored_flags(workspace, flagged)
-
-
-def apply_approval_receipts(
-    spark: SparkSession, source: Location, output: str | None = None
-) -> DataFrame:
-    """Advance the approvals whose own notice was delivered, and return the rows that changed."""
-    workspace = Workspace(spark, source, output)
-    submissions = workspace.table("irb_submissions")
-    delivered = _delivered_in_history(workspace, TIERS)
-    changes = materialize(receipts.status_changes(submissions, delivered, TIERS))
-    advanced = update_by_key(submissions, changes, ["submission_id"])
-    workspace.state.store_table("irb_submissions", advanced)
-    return changes
-
-
-def outbox_append(
-    spark: SparkSession,
-    source: Location,
-    output: str | None = None,
-    run: RunContext = _EXAMPLE_RETRY,
-    rule: CertificateRule = CERT_FIRST,
-) -> DataFrame:
-    """Take over the mail history, retry one of its runs, and return the messages that it lacked.
-
-    The history's ids were not made here, so its notices are recognised by what they are about.
-    """
-    workspace = Workspace(spark, source, output)
-    history, day = workspace.table("outbox"), [run.as_of]
-    workspace.outbox.append_new(history)
-    notices = certificates.certificate_notices(workspace.table("investigators"), rule, run)
-    workspace.outbox.append_new(notices, day, match_on=["kind", *REMINDER_KEY])
-    added = with_header(only_notices(messages_of(workspace, run, [rule])))
-    return added.select(
-        "investigator_id", "cert", "expiry_date", "as_of", "recipients", "message_id"
-    )
-
-
-def run_log_append(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
-    """Add to the run log what the mail history says was queued, sent and failed."""
-    workspace = Workspace(spark, source, output)
-    outbox, attempts = scan_tables(spark, workspace, "outbox", "receipts")
-    history = [events.queued_events(outbox), events.attempt_events(outbox, attempts)]
-    workspace.run_log.append_new(union_all(history))
-    logged_text = log_timestamp(F.col("logged_at")).alias("logged_text")
-    return workspace.run_log.read().select(
-        "message_id", "rule", "event", "logged_at", logged_text, "recipients", "error"
-    )
+    stored = workspace.state.store_table("investigators", investigators)
+    return stored.select("investigator_id", *receipts.flag_columns(CERTIFICATE_RULES))
 
 
 def heartbeat_if_none_due(
@@ -267,20 +190,7 @@ def heartbeat_if_none_due(
     runs = materialize(eligible_per_run(submissions, contacts, TIERS, run_dates))
     is_quiet = F.col("with_contacts") == 0
     workspace.outbox.append_new(heartbeats(runs.where(is_quiet), run), run_dates)
-    return runs.withColumn("heartbeat_to", _monitors_if(is_quiet, run))
-
-
-def heartbeat_if_none_delivered(
-    spark: SparkSession, source: Location, output: str | None = None, run: RunContext = EXAMPLE_RUN
-) -> DataFrame:
-    """Queue a heartbeat for each past certificate run that delivered nothing and has none."""
-    workspace = Workspace(spark, source, output)
-    outbox, attempts = scan_tables(spark, workspace, "outbox", "receipts")
-    messages = outbox.where(F.col("rule").isin(rule_names(CERTIFICATE_RULES)))
-    runs = materialize(receipts.count_delivered(messages, attempts))
-    is_quiet = F.col("delivered") == 0
-    workspace.outbox.append_new(heartbeats(runs.where(is_quiet & (F.col("heartbeats") == 0)), run))
-    return runs.drop("heartbeats").withColumn("heartbeat_to", _monitors_if(is_quiet, run))
+    return runs.withColumn("heartbeat_to", F.when(is_quiet, heartbeat_header(run)))
 
 
 def recipient_digest(
@@ -294,92 +204,6 @@ def recipient_digest(
     return due
 
 
-def retry_queue(spark: SparkSession, source: Location, output: str | None = None) -> DataFrame:
-    """Set aside, for sending again, the notices that never reached anyone."""
-    workspace = Workspace(spark, source, output)
-    undelivered = receipts.undelivered_notices(*scan_tables(spark, workspace, "outbox", "receipts"))
-    return workspace.findings.store_table("retry_queue", undelivered).select(
-        "message_id", "rule", "as_of", "state", "attempts", "last_attempt_at", "last_error"
-    )
-
-
-def certificate_due_counts(
-    spark: SparkSession, source: Location, run: RunContext = EXAMPLE_RUN
-) -> DataFrame:
-    """Count the reminders due per rule and certificate before anything is sent."""
-    investigators = scan_table(spark, source, "investigators")
-    return certificates.count_due(investigators, CERTIFICATE_RULES, run.as_of)
-
-
-def due_contact_scan(
-    spark: SparkSession,
-    source: Location,
-    run: RunContext = EXAMPLE_RUN,
-    sql: str = DUE_CONTACTS_QUERY,
-    horizon: int = NEEDS_ATTENTION.horizon,
-) -> DataFrame:
-    """Fetch first-tier submissions paired with their contacts by SQL, from any kind of source."""
-    cutoff = run.as_of + timedelta(horizon)
-    return open_source(spark, source).query(sql.replace("$cutoff", str(cutoff)), DUE_CONTACTS)
-
-
-def approval_send_order(
-    spark: SparkSession,
-    source: Location,
-    run: RunContext = EXAMPLE_RUN,
-    rule: EscalationTier = NEEDS_ATTENTION,
-) -> DataFrame:
-    """Number a tier's notices for sending, the most urgent first."""
-    submissions, contacts = scan_tables(spark, source, "irb_submissions", "projectemails")
-    due = approvals.due_submissions(submissions, rule, run.as_of)
-    notices = approvals.distinct_notices(due, rule).select(*APPROVAL_KEY)
-    ordered = approvals.order_approvals(approvals.with_contacts_only(notices, contacts, rule))
-    return ordered.withColumn("days_left", days_until(F.col("expiry_date"), run.as_of))
-
-
-def certificate_send_order(
-    spark: SparkSession,
-    source: Location,
-    run: RunContext = EXAMPLE_RUN,
-    rule: CertificateRule = CERT_FIRST,
-) -> DataFrame:
-    """Number a rule's certificate reminders for sending: by certificate, then by urgency."""
-    due = certificates.due_certificates(scan_table(spark, source, "investigators"), rule, run.as_of)
-    ordered = certificates.order_certificates(due.drop("name", "email_address"))
-    return ordered.select("send_position", "cert", "investigator_id", "expiry_date")
-
-
-def render_messages(
-    spark: SparkSession,
-    source: Location,
-    run: RunContext = EXAMPLE_RUN,
-    subject: str = PREVIEW_SUBJECT,
-    body: str = PREVIEW_BODY,
-) -> DataFrame:
-    """Preview the first certificate reminders in your own wording, copied to `run.copy_to`."""
-    rule = replace(CERT_FIRST, subject=subject, body=body)
-    investigators = scan_table(spark, source, "investigators")
-    return certificates.certificate_notices(investigators, rule, run).select(
-        "investigator_id",
-        "cert",
-        "subject",
-        "body",
-        join_addresses(F.col("recipients"), HEADER_SEPARATOR).alias("header_to"),
-        join_addresses(F.col("recipients"), LOG_SEPARATOR).alias("log_to"),
-    )
-
-
-def case_blind_notices(
-    spark: SparkSession, source: Location, run: RunContext = EXAMPLE_RUN
-) -> DataFrame:
-    """Preview first-tier notices with case and trailing spaces ignored, each contact named once."""
-    tier = replace(NEEDS_ATTENTION, case_blind=True, distinct_recipients=True)
-    submissions, contacts = scan_tables(spark, source, "irb_submissions", "projectemails")
-    due = approvals.due_submissions(submissions, tier, run.as_of)
-    notices = with_header(approvals.approval_notices(due, contacts, tier, run))
-    return notices.select(*APPROVAL_KEY, "submissions", "recipients")
-
-
 def _run_one(workspace: Workspace, rule: Rule, run: RunContext, about: Sequence[str]) -> DataFrame:
     run_rules(workspace, [rule], run)
     messages = with_header(messages_of(workspace, run, [rule]))
@@ -388,17 +212,3 @@ def _run_one(workspace: Workspace, rule: Rule, run: RunContext, about: Sequence[
 
 def _outcome_frame(spark: SparkSession, outcomes: Sequence[RuleOutcome]) -> DataFrame:
     return literal_frame(spark, [asdict(outcome) for outcome in outcomes], _OUTCOMES)
-
-
-def _delivered_in_history(workspace: Workspace, rules: Sequence[Rule]) -> DataFrame:
-    outbox, attempts = workspace.tables(["outbox", "receipts"]).values()
-    return receipts.delivered_notices(outbox, attempts, rule_names(rules))
-
-
-def _stored_flags(workspace: Workspace, investigators: DataFrame) -> DataFrame:
-    stored = workspace.state.store_table("investigators", investigators)
-    return stored.select("investigator_id", *receipts.flag_columns(CERTIFICATE_RULES))
-
-
-def _monitors_if(is_quiet: Column, run: RunContext) -> Column:
-    return F.when(is_quiet, HEADER_SEPARATOR.join(run.monitors))

@@ -1,6 +1,7 @@
 """The second half of a run that waits for the mail relay before it changes any table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from lapseguard.operators.changes import update_by_key, update_where
 from lapseguard.operators.columns import union_all
 from lapseguard.operators.joins import mark_present
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
-from lapseguard.plans.rules import DAILY_RULES, CertificateRule, Rule, rule_names
+from lapseguard.plans.rules import DAILY_RULES, CertificateRule, EscalationTier, Rule, rule_names
 from lapseguard.reminders import approvals, events
 from lapseguard.reminders.jobs import belongs_to, messages_of, queue_heartbeats
 from lapseguard.reminders.receipts import delivered_notices, flag_delivered, status_changes
@@ -27,8 +28,16 @@ def settle_reminder_run(
     output: str,
     run: RunContext = EXAMPLE_RUN,
     rules: Sequence[Rule] = DAILY_RULES,
+    advance: str | None = None,
 ) -> DataFrame:
-    """Apply the input's receipts to a daily run that awaited them, and count the deliveries."""
+    """Apply the input's receipts to a daily run that awaited them, and count the deliveries.
+
+    `advance` overrides the setting of that name in all escalation tiers.
+    """
+    rules = [
+        replace(rule, advance=advance) if advance and isinstance(rule, EscalationTier) else rule
+        for rule in rules
+    ]
     workspace = Workspace(spark, source, output)
     counts = settle_rules(workspace, rules, run, workspace.table("receipts"))
     rows = [{"rule": rule, "delivered": count} for rule, count in counts.items()]

@@ -9,7 +9,7 @@ from lapseguard.operators.columns import require_not_null, unpivot_groups
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import CERT_FINAL, CERTIFICATES
 from lapseguard.reminders import certificates, receipts
-from lapseguard.reminders.queries import certificate_send_order
+from lapseguard.reminders.previews import certificate_send_order
 from lapseguard.sources.readers import Location, scan_table, scan_tables
 
 _CERTIFICATE = ["investigator_id", "cert", "expiry_date"]

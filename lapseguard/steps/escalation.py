@@ -13,7 +13,7 @@ from lapseguard.reminders import approvals
 from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.messages import with_header
 from lapseguard.reminders.monitoring import eligible_per_run
-from lapseguard.reminders.queries import due_contact_scan
+from lapseguard.reminders.previews import due_contact_scan
 from lapseguard.sources.readers import Location, scan_table
 
 _CRITICAL_CONTACTS_QUERY = """

@@ -10,7 +10,7 @@ from lapseguard.operators.changes import insert_select, truncate_tables
 from lapseguard.operators.columns import map_columns, union_all, with_audit_columns, with_constants
 from lapseguard.operators.integrity import duplicate_keys, fk_orphans
 from lapseguard.operators.joins import missing_by_keys
-from lapseguard.operators.numbering import number_in_order
+from lapseguard.operators.numbering import assign_identity, number_in_order
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.migration import PROJECTS_LOAD, RELOAD_PLAN, SUBMISSIONS_LOAD, TRACKING_PLAN
 from lapseguard.sources.readers import Location, scan_table, scan_tables
@@ -37,7 +37,9 @@ def legacy_approvals_stamped(
 def legacy_approvals_numbered(spark: SparkSession, source: Location) -> DataFrame:
     """Give the renamed legacy approvals ids that, unlike the load's, are the same in every run."""
     rows = legacy_approvals_renamed(spark, source)
-    return number_in_order(rows, SUBMISSIONS_LOAD.identity, rows.columns)
+    # Without a tie-breaker, all copies of a row would be sorted by one task.
+    tagged, order = assign_identity(rows, "_tie"), [*rows.columns, "_tie"]
+    return number_in_order(tagged, SUBMISSIONS_LOAD.identity, order).drop("_tie")
 
 
 def legacy_projects_with_defaults(spark: SparkSession, source: Location) -> DataFrame:

@@ -9,7 +9,7 @@ touches.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapseguard.functions.dates import time_slot
@@ -28,7 +28,7 @@ _BURSTS = schema_of(
     error_code=TEXT, started_at=TIME, ended_at=TIME, failures=BIGINT, messages=BIGINT
 )
 _FAILURES = schema_of(
-    failure_id=TEXT, message_id=TEXT, error_code=TEXT, attempted_at=TIME, day=DATE
+    failure_id=TEXT, message_id=TEXT, error_code=TEXT, attempted_at=TIME, week=DATE
 )
 
 
@@ -42,7 +42,7 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Keep a table of failure bursts up to date; a late failure may join two bursts into one."""
     job = StreamJob(Workspace(spark, source, output), "failure_bursts", pace)
-    history = Ledger(spark, f"{job.root}/failures", _FAILURES, "failure_id", "day")
+    history = Ledger(spark, f"{job.root}/failures", _FAILURES, "failure_id", "week")
 
     def stored_bursts() -> DataFrame:
         is_stored = "bursts" in job.tables
@@ -51,9 +51,9 @@ def stream_failure_bursts(
     def merge(failures: DataFrame, batch_no: int) -> None:
         bursts = materialize(_extend(stored_bursts(), failures, gap_minutes))
         touched = bursts.where("touched").select(_BURST)
-        if days := _days_spanned(touched):
-            history.append_new(failures.distinct(), days)
-            recounted = _recount(touched, history.read(days), gap_minutes)
+        if weeks := _weeks_spanned(touched):
+            history.append_new(failures.distinct(), weeks)
+            recounted = _recount(touched, history.read(weeks), gap_minutes)
             untouched = bursts.where(~F.col("touched")).select(_BURSTS.names)
             job.tables.store_table("bursts", untouched.unionByName(recounted))
 
@@ -68,7 +68,7 @@ def _failures(receipts: DataFrame) -> DataFrame:
         "message_id",
         F.coalesce(captured(error, r"\A([0-9]{3})"), F.lit("other")).alias("error_code"),
         time,
-        time.cast("date").alias("day"),
+        _monday("attempted_at").alias("week"),
     )
 
 
@@ -96,9 +96,13 @@ def _extend(bursts: DataFrame, failures: DataFrame, gap_minutes: int) -> DataFra
     )
 
 
-def _days_spanned(bursts: DataFrame) -> list[date]:
-    days = F.sequence(F.col("started_at").cast("date"), F.col("ended_at").cast("date"))
-    return sorted(day for (day,) in bursts.select(F.explode(days)).distinct().collect())
+def _monday(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "week")
+
+
+def _weeks_spanned(bursts: DataFrame) -> list[date]:
+    weeks = F.sequence(_monday("started_at"), _monday("ended_at"), F.expr("INTERVAL 7 DAYS"))
+    return sorted(week for (week,) in bursts.select(F.explode(weeks)).distinct().collect())
 
 
 def _recount(bursts: DataFrame, failures: DataFrame, gap_minutes: int) -> DataFrame:

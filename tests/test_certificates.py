@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.plans.context import EXAMPLE_RUN
 from lapseguard.plans.rules import CERT_FINAL, CERT_FIRST, Certificate
-from lapseguard.reminders import queries
+from lapseguard.reminders import history, queries
 from lapseguard.reminders.jobs import run_rules
 from lapseguard.reminders.settling import settle_rules
 from lapseguard.schemas import OUTBOX
@@ -140,13 +140,13 @@ def test_only_a_notice_of_the_same_day_keeps_a_reminder_out_of_the_outbox(
     spark, tables, source, workspace
 ):
     about = {"cert": "APL", "expiry_date": day(0), "investigator_id": 2}
-    history = [
+    past = [
         message("same day", as_of=day(-1), **about),
         message("earlier", as_of=day(-2), cert="HSP", expiry_date=day(7), investigator_id=2),
     ]
-    tables(outbox=history)
+    tables(outbox=past)
     for _ in range(2):
-        added = queries.outbox_append(spark, source, workspace.root)
+        added = history.outbox_append(spark, source, workspace.root)
     expected = [(2, "GCP"), (2, "HSP"), (5, "APL"), (6, "GCP"), (7, "HSP")]
     assert values(added, "investigator_id", "cert") == expected
     assert f" i5@example.org , {ADMIN}" in values(added, "recipients")
@@ -156,16 +156,16 @@ def test_only_a_notice_of_the_same_day_keeps_a_reminder_out_of_the_outbox(
 
 @pytest.mark.parametrize(
     "job",
-    [queries.run_log_append, queries.certificate_flag_update, queries.apply_certificate_receipts],
+    [history.run_log_append, queries.certificate_flag_update, history.apply_certificate_receipts],
 )
 def test_running_again_changes_nothing(spark, awkward_data, output, job):
     assert tally(job(spark, awkward_data, output)) == tally(job(spark, awkward_data, output))
 
 
 def test_a_run_that_has_its_heartbeat_gets_no_second(spark, tables, source, workspace):
-    history = [message("a", as_of=day(-1)), message("b", as_of=day(-2), kind="heartbeat")]
-    tables(outbox=history, receipts=[receipt("a", False), receipt("b", True)])
-    runs = queries.heartbeat_if_none_delivered(spark, source, workspace.root)
+    past = [message("a", as_of=day(-1)), message("b", as_of=day(-2), kind="heartbeat")]
+    tables(outbox=past, receipts=[receipt("a", False), receipt("b", True)])
+    runs = history.heartbeat_if_none_delivered(spark, source, workspace.root)
     assert values(runs, "heartbeat_to") == [MONITOR, MONITOR]
     assert values(workspace.outbox.read(), "kind", "as_of") == [("heartbeat", day(-1))]
 
@@ -179,6 +179,6 @@ def test_each_address_gets_one_digest(spark, awkward_data, output):
 def test_the_retry_queue_holds_complete_messages(spark, tables, output):
     attempts = [receipt("lost", False), receipt("late", False), receipt("late", True, 90)]
     source = tables(outbox=[message("lost"), message("late")], receipts=attempts)
-    queries.retry_queue(spark, source, output)
+    history.retry_queue(spark, source, output)
     (queued,) = Workspace(spark, source, output).findings.table("retry_queue").collect()
     assert queued.asDict().items() >= message("lost").items()

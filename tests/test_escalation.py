@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.plans.context import EXAMPLE_RUN
 from lapseguard.plans.rules import CRITICAL, NEEDS_ATTENTION, TIERS
-from lapseguard.reminders import queries
+from lapseguard.reminders import history, queries
 from lapseguard.reminders.approvals import escalate
 from lapseguard.reminders.catch_up import catch_up
 from lapseguard.reminders.jobs import run_rules
@@ -154,10 +154,10 @@ def test_settling_never_moves_a_submission_past_a_notice_that_was_not_queued(spa
 
 
 def test_applying_the_history_again_changes_nothing(spark, awkward_data, output):
-    changes = queries.apply_approval_receipts(spark, awkward_data, output)
+    changes = history.apply_approval_receipts(spark, awkward_data, output)
     changed = changed_ids(Workspace(spark, awkward_data, output))
     assert changed == values(changes, "submission_id") != []
-    assert queries.apply_approval_receipts(spark, awkward_data, output).isEmpty()
+    assert history.apply_approval_receipts(spark, awkward_data, output).isEmpty()
 
 
 def test_each_quiet_run_gets_one_heartbeat(spark, source, output, reopen):

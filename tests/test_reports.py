@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lapseguard.reminders import queries
+from lapseguard.reminders import previews
 from lapseguard.reports import addresses, coverage
 from lapseguard.sources.readers import open_source
 from lapseguard.statements import sql_statements
@@ -52,7 +52,7 @@ def test_case_blind_notices_ignore_case_and_trailing_spaces(spark, awkward_data)
 
     tables = open_source(spark, awkward_data).tables(["irb_submissions", "projectemails"])
     retyped = {name: shouted(table) for name, table in tables.items()}
-    notices = [tally(queries.case_blind_notices(spark, source)) for source in (tables, retyped)]
+    notices = [tally(previews.case_blind_notices(spark, source)) for source in (tables, retyped)]
     assert notices[0] == notices[1]
 
 
@@ -64,7 +64,7 @@ def test_due_approvals_are_filtered_in_the_scan(spark, office_data):
 
 
 def test_certificate_notices_take_one_filtered_scan_and_no_shuffle(spark, office_data):
-    notices = queries.render_messages(spark, office_data)
+    notices = previews.render_messages(spark, office_data)
     (scan,) = scans_of(notices)
     assert f"LessThanOrEqual(hsp_expiry_date,{day(30)})" in scan
     assert "Or(IsNull(apl_60_day_sent),EqualTo(apl_60_day_sent,0))" in scan

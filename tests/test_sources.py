@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lapseguard.logs.text_files import read_log_files
-from lapseguard.reminders.queries import DUE_CONTACTS, due_contact_scan
+from lapseguard.reminders.previews import DUE_CONTACTS, due_contact_scan
 from lapseguard.schemas import DATE, TEXT, schema_of
 from lapseguard.session import concurrently, literal_frame
 from lapseguard.sources.ledger import Ledger
