@@ -14,6 +14,7 @@ from lapseguard.operators.columns import named, require_not_null, unpivot_groups
 from lapseguard.operators.timelines import as_of_join
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import NEEDS_ATTENTION
+from lapseguard.schemas import STUDY_AT_BOARD
 from lapseguard.sources.readers import Location
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
@@ -23,7 +24,6 @@ LEAD_DAYS = NEEDS_ATTENTION.horizon
 # A filing this recent is taken to be about the approval that is ending, not an earlier one.
 _RECENT_DAYS = 90
 
-_STUDY_AT_BOARD = ["project", "regbody"]
 _KNOWN_STATE = ("known_until", "last_renewal", "last_closure")
 
 
@@ -45,7 +45,7 @@ def approval_lapse_risk(
     approvals = approval_facts(workspace.table("irb_submissions"), run.as_of)
     risk = fit_risk(approvals.where(expiry < learn_before), _features(), "lapsed")
     scored = approvals.where(expiry >= learn_before).select(
-        *_STUDY_AT_BOARD, expiry, "lapsed", risk.alias("risk")
+        *STUDY_AT_BOARD, expiry, "lapsed", risk.alias("risk")
     )
     report_quality(workspace, "lapse_risk", ranking_quality(scored, "lapsed"))
     return scored
@@ -57,7 +57,7 @@ def approval_facts(submissions: DataFrame, as_of: date) -> DataFrame:
     has_ended = F.col("expiry_date") < as_of
     approvals = materialize(approvals.withColumn("lapsed", F.when(has_ended, F.col("lapsed"))))
     facts = approvals.drop("seen_lapsing")
-    for key in _STUDY_AT_BOARD:
+    for key in STUDY_AT_BOARD:
         facts = as_of_join(facts, _lapse_history(approvals, key), [key], "day")
     return materialize(facts)
 
@@ -80,11 +80,11 @@ def _timeline(submissions: DataFrame) -> DataFrame:
     groups = [
         {"event": F.lit(name), "day": day, "value": value} for name, (day, value) in events.items()
     ]
-    dated = unpivot_groups(require_not_null(submissions, _STUDY_AT_BOARD), _STUDY_AT_BOARD, groups)
-    so_far = Window.partitionBy(_STUDY_AT_BOARD).orderBy("day")
+    dated = unpivot_groups(require_not_null(submissions, STUDY_AT_BOARD), STUDY_AT_BOARD, groups)
+    so_far = Window.partitionBy(STUDY_AT_BOARD).orderBy("day")
     return (
         require_not_null(dated, ["day", "value"])
-        .groupBy(*_STUDY_AT_BOARD, "day")
+        .groupBy(*STUDY_AT_BOARD, "day")
         .agg(*named({name: _latest_if(F.col("event") == name, "value") for name in events}))
         .withColumns({name: F.max(name).over(so_far) for name in ("covered_until", *_KNOWN_STATE)})
     )
@@ -106,7 +106,7 @@ def _approvals(timeline: DataFrame) -> DataFrame:
     return (
         unpivot_groups(timeline, timeline.columns, views)
         .where(expiry.isNotNull())
-        .groupBy(*_STUDY_AT_BOARD, expiry)
+        .groupBy(*STUDY_AT_BOARD, expiry)
         .agg(
             F.coalesce(covered <= expiry, F.lit(True)).alias("lapsed"),
             F.when(was_on_record, known <= expiry).alias("seen_lapsing"),
@@ -120,7 +120,7 @@ def _latest_if(condition: Column, name: str) -> Column:
 
 
 def _with_own_history(approvals: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(_STUDY_AT_BOARD).orderBy(F.unix_date("expiry_date"))
+    in_order = Window.partitionBy(STUDY_AT_BOARD).orderBy(F.unix_date("expiry_date"))
     ended_earlier = in_order.rangeBetween(Window.unboundedPreceding, -LEAD_DAYS - 1)
     return approvals.withColumns(
         {
@@ -155,6 +155,6 @@ def _features() -> list[Column]:
     ]
     rates = [
         smoothed_rate(F.col(f"{name}_lapses"), F.col(f"{name}_ended"), prior=0.5, strength=2)
-        for name in ("own", *_STUDY_AT_BOARD)
+        for name in ("own", *STUDY_AT_BOARD)
     ]
     return [sign.eqNullSafe(True) for sign in signs] + [F.log(rate / (1 - rate)) for rate in rates]

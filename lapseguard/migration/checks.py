@@ -9,9 +9,11 @@ from pyspark.sql.types import ArrayType
 from lapseguard.functions.predicates import all_present
 from lapseguard.operators.columns import fit_schema, named, union_all, unpivot_groups
 from lapseguard.operators.integrity import duplicate_keys, fk_orphans
+from lapseguard.operators.joins import lookup
 from lapseguard.plans.migration import ForeignKey
 from lapseguard.schemas import BIGINT, TEXT, schema_of
-from lapseguard.session import literal_frame
+from lapseguard.session import concurrently, literal_frame
+from lapseguard.sources.scratch import materialize
 
 KEY_COLUMNS = ("table_name", "key_columns", "parent_table")
 
@@ -33,15 +35,7 @@ def find_violations(
     unique_keys: Sequence[tuple[str, Sequence[str]]] = (),
 ) -> DataFrame:
     """One `orphan` per child row and foreign key it breaks; one `duplicate` per repeated key."""
-    orphans = [
-        fk_orphans(tables[key.child], tables[key.parent], key.columns).select(
-            F.lit("orphan").alias("problem"),
-            *named(_describe(key)),
-            _values(key.columns),
-            F.to_json(F.struct("*")).alias("row_json"),
-        )
-        for key in foreign_keys
-    ]
+    orphans = concurrently(spark, lambda key: _orphans(tables, key), foreign_keys)
     duplicates = [
         duplicate_keys(tables[name], columns).select(
             F.lit("duplicate").alias("problem"),
@@ -73,6 +67,18 @@ def audit_summary(
     return checked.join(per_key, list(KEY_COLUMNS), "left").fillna(0)
 
 
+def _orphans(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
+    """Unknown keys are found first. They are usually few, and whole rows then need no shuffle."""
+    child, parent, columns = tables[key.child], tables[key.parent], key.columns
+    unknown = materialize(fk_orphans(child.select(*columns).distinct(), parent, columns))
+    return lookup(child, unknown, columns, "left_semi").select(
+        F.lit("orphan").alias("problem"),
+        *named(_describe(key)),
+        _values(columns),
+        F.to_json(F.struct("*")).alias("row_json"),
+    )
+
+
 def _checked_rows(child: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
     """The rows to which each of a table's keys applies, from one scan."""
     counts = {f"key_{n}": F.count_if(all_present(key.columns)) for n, key in enumerate(keys)}

@@ -1,6 +1,6 @@
 """Reminder rules: what falls due when, what the message says, and what is marked afterwards."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
@@ -92,6 +92,11 @@ def rule_names(rules: Iterable[Rule]) -> list[str]:
     return [rule.name for rule in rules]
 
 
+def rules_by_table(rules: Sequence[Rule]) -> dict[str, list[Rule]]:
+    """The rules, still in order, under the table that they change."""
+    return {rule.table: [other for other in rules if other.table == rule.table] for rule in rules}
+
+
 NEEDS_ATTENTION = EscalationTier(
     name="needs_attention",
     horizon=61,

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from lapseguard.operators.changes import update_where
 from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import RunContext
-from lapseguard.plans.rules import CertificateRule, EscalationTier, Rule, rule_names
+from lapseguard.plans.rules import CertificateRule, EscalationTier, Rule, rule_names, rules_by_table
 from lapseguard.reminders import approvals, certificates, events
 from lapseguard.reminders.messages import heartbeats, only_notices
 from lapseguard.schemas import DATE, TEXT, schema_of
-from lapseguard.session import literal_frame
+from lapseguard.session import concurrently, literal_frame
 from lapseguard.sources.run_log import failure_logged, log_notes, note_events
 from lapseguard.sources.workspace import Workspace
 
@@ -37,55 +38,54 @@ class RuleOutcome:
     rows_updated: int
 
 
-class ReminderRun:
-    """The three phases of a run. `run_rules` takes a list of rules through all of them."""
+class TableRun:
+    """A run's three phases for the rules of one table. `run_rules` goes through all of them."""
 
-    def __init__(self, workspace: Workspace, run: RunContext, await_receipts: bool = False):
+    def __init__(self, workspace: Workspace, name: str, run: RunContext):
         self.workspace = workspace
+        self.name = name
         self.run = run
-        self.await_receipts = await_receipts
-        self._tables: dict[str, DataFrame] = {}
+        self._table: DataFrame | None = None
         self._notices: dict[Rule, Counter] = {}
-        self._rows_updated: dict[Rule, int] = {}
-        self._stored: list[Rule] = []
+        self._rows_updated: Counter = Counter()
+        self._is_stored = False
 
-    def queue(self, rule: Rule) -> None:
+    def queue(self, rule: Rule, await_receipts: bool = False) -> None:
         """Append the rule's notices, or else a heartbeat. Later rules see its rows as notified."""
-        if rule.table not in self._tables:
-            self._tables[rule.table] = self.workspace.table(rule.table)
-        table, as_of = self._tables[rule.table], self.run.as_of
-        self.workspace.outbox.append_new(self._compose(rule, table), [as_of])
+        if self._table is None:
+            self._table = self.workspace.table(self.name)
+        as_of = self.run.as_of
+        self.workspace.outbox.append_new(self._compose(rule), [as_of])
         queued = only_notices(messages_of(self.workspace, self.run, [rule]))
         notices = Counter(dict(queued.groupBy("cert").count().collect()))
-        rows_updated = 0
         if not notices:
             queue_heartbeats(self.workspace, self.run, [(rule.name, as_of)])
-        elif not self.await_receipts:
-            rows_updated = table.where(_is_due(rule, as_of)).count()
-            self._tables[rule.table] = _mark_due(table, rule, as_of)
+        elif not await_receipts:
+            self._rows_updated[rule] = self._table.where(_is_due(rule, as_of)).count()
+            self._table = _mark_due(self._table, rule, as_of)
         elif isinstance(rule, EscalationTier):
-            self._note_taken(rule, table)
-        self._notices[rule], self._rows_updated[rule] = notices, rows_updated
+            self._note_taken(rule)
+        self._notices[rule] = notices
 
-    def store(self, name: str) -> None:
-        """Publish a table as the queued rules have left it, in one write for all of them."""
-        rules = [rule for rule in self._notices if rule.table == name]
-        if not rules or self.await_receipts:
+    def store(self) -> None:
+        """Publish the table as the queued rules have left it, in one write for all of them."""
+        if not self._notices:
             return
-        if name not in self.workspace.state or any(self._rows_updated[rule] for rule in rules):
-            self.workspace.state.store_table(name, self._tables[name])
-        self._stored += rules
+        if self._rows_updated.total() or self.name not in self.workspace.state:
+            self.workspace.state.store_table(self.name, self._table)
+        self._is_stored = True
 
     def log(self) -> None:
         """Log the counts and messages of the queued rules, and what was stored for them."""
+        stored = list(self._notices) if self._is_stored else []
         notes = [note for item in self._notices.items() for note in events.due_notes(*item)]
-        notes += [events.update_note(rule, self._rows_updated[rule]) for rule in self._stored]
+        notes += [events.update_note(rule, self._rows_updated[rule]) for rule in stored]
         messages = messages_of(self.workspace, self.run, self._notices)
         logged = [
             note_events(self.workspace.spark, self.run, notes),
             events.queued_events(messages),
         ]
-        if flagging := [rule for rule in self._stored if isinstance(rule, CertificateRule)]:
+        if flagging := [rule for rule in stored if isinstance(rule, CertificateRule)]:
             logged.append(events.flag_events(messages, flagging, self.run))
         self.workspace.run_log.append_new(union_all(logged), [self.run.as_of])
 
@@ -96,16 +96,16 @@ class ReminderRun:
             for rule, notices in self._notices.items()
         ]
 
-    def _compose(self, rule: Rule, table: DataFrame) -> DataFrame:
+    def _compose(self, rule: Rule) -> DataFrame:
         if isinstance(rule, CertificateRule):
-            return certificates.certificate_notices(table, rule, self.run)
-        due = approvals.due_submissions(table, rule, self.run.as_of)
+            return certificates.certificate_notices(self._table, rule, self.run)
+        due = approvals.due_submissions(self._table, rule, self.run.as_of)
         contacts = self.workspace.table("projectemails")
         return approvals.approval_notices(due, contacts, rule, self.run)
 
-    def _note_taken(self, tier: EscalationTier, table: DataFrame) -> None:
+    def _note_taken(self, tier: EscalationTier) -> None:
         """By the time receipts arrive, submissions may be due that this run never saw."""
-        taken = approvals.due_submissions(table, tier, self.run.as_of).withColumns(
+        taken = approvals.due_submissions(self._table, tier, self.run.as_of).withColumns(
             {"run_no": F.lit(self.run.run_no), "rule": F.lit(tier.name)}
         )
         awaiting = self.workspace.awaiting
@@ -115,14 +115,14 @@ class ReminderRun:
 def run_rules(
     workspace: Workspace, rules: Sequence[Rule], run: RunContext, await_receipts: bool = False
 ) -> list[RuleOutcome]:
-    """Run rules in order, each seeing the updates of those before it.
+    """Run rules so that each sees the updates of those before it; tables are done side by side.
 
     A queued message counts as delivered. With `await_receipts` it does not: no table changes until
     `settle_rules` is given the relay's receipts.
 
     A rule that fails is logged and does not hold up the others. Its error is raised at the end.
     """
-    errors = []
+    errors, rules_of = [], rules_by_table(rules)
 
     @contextmanager
     def isolated(concerned: Iterable[Rule]) -> Iterator[None]:
@@ -132,19 +132,23 @@ def run_rules(
         except Exception as error:
             errors.append(error)
 
+    def run_table(name: str) -> list[RuleOutcome]:
+        phases = TableRun(workspace, name, run)
+        for rule in rules_of[name]:
+            with isolated([rule]):
+                phases.queue(rule, await_receipts)
+        if not await_receipts:
+            with isolated(rules_of[name]):
+                phases.store()
+        with isolated(rules_of[name]):
+            phases.log()
+        return phases.outcomes()
+
     log_notes(workspace.run_log, run, [events.start_note(rule) for rule in rules])
-    phases = ReminderRun(workspace, run, await_receipts)
-    for rule in rules:
-        with isolated([rule]):
-            phases.queue(rule)
-    for name in dict.fromkeys(rule.table for rule in rules):
-        with isolated(rule for rule in rules if rule.table == name):
-            phases.store(name)
-    with isolated(rules):
-        phases.log()
+    outcomes = concurrently(workspace.spark, run_table, rules_of)
     if errors:
         raise errors[0] if len(errors) == 1 else ExceptionGroup("several steps failed", errors)
-    return phases.outcomes()
+    return list(chain.from_iterable(outcomes))
 
 
 def belongs_to(run: RunContext, rules: Iterable[Rule]) -> Column:

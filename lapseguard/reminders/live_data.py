@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.operators.changes import update_where
 from lapseguard.operators.columns import union_all, unpivot_where
-from lapseguard.plans.rules import DAILY_RULES, EscalationTier, Rule
+from lapseguard.plans.rules import DAILY_RULES, EscalationTier, Rule, rules_by_table
 from lapseguard.reminders.approvals import advanced_values, awaits
 from lapseguard.reminders.receipts import flag_columns
 from lapseguard.sources.readers import Location
@@ -31,7 +31,7 @@ def refresh_reminder_state(
     """
     workspace = Workspace(spark, source, output)
     refreshed = {}
-    for name, own_rules in _by_table(rules).items():
+    for name, own_rules in rules_by_table(rules).items():
         rows = _beside_stored(workspace, name, "left")
         for rule in own_rules:
             rows = _remember_sent(rows, rule)
@@ -50,7 +50,7 @@ def reminder_write_back(
     Spark cannot update rows of a database; save this list there and apply it in one statement.
     """
     workspace = Workspace(spark, source, output)
-    return union_all(_changes(workspace, *item) for item in _by_table(rules).items())
+    return union_all(_changes(workspace, *item) for item in rules_by_table(rules).items())
 
 
 def _changes(workspace: Workspace, name: str, rules: Sequence[Rule]) -> DataFrame:
@@ -71,10 +71,6 @@ def _changes(workspace: Workspace, name: str, rules: Sequence[Rule]) -> DataFram
     return unpivot_where(rows, row, cells)
 
 
-def _by_table(rules: Sequence[Rule]) -> dict[str, list[Rule]]:
-    return {rule.table: [other for other in rules if other.table == rule.table] for rule in rules}
-
-
 def _set_by(rule: Rule) -> list[str]:
     return list(advanced_values(rule)) if isinstance(rule, EscalationTier) else flag_columns([rule])
 

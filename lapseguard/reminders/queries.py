@@ -27,7 +27,7 @@ from lapseguard.plans.rules import (
 from lapseguard.reminders import approvals, certificates, digests, receipts
 from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.catch_up import catch_up
-from lapseguard.reminders.jobs import ReminderRun, RuleOutcome, messages_of, run_rules
+from lapseguard.reminders.jobs import RuleOutcome, TableRun, messages_of, run_rules
 from lapseguard.reminders.messages import heartbeat_header, heartbeats, only_notices, with_header
 from lapseguard.reminders.monitoring import eligible_per_run
 from lapseguard.schemas import BIGINT, DATE, TEXT, schema_of
@@ -123,9 +123,9 @@ def escalation_restart(
     stores its statuses. The second attempt knows only what is in the output location.
     """
     abandoned = Workspace(spark, source, output)
-    first_attempt = ReminderRun(abandoned, run)
+    first_attempt = TableRun(abandoned, "irb_submissions", run)
     first_attempt.queue(NEEDS_ATTENTION)
-    first_attempt.store(NEEDS_ATTENTION.table)
+    first_attempt.store()
     first_attempt.queue(CRITICAL)
 
     workspace = Workspace(spark, source, abandoned.root)

@@ -15,6 +15,7 @@ from lapseguard.operators.joins import lookup
 from lapseguard.plans.rules import Certificate, CertificateRule, EscalationTier
 from lapseguard.reminders.approvals import advanced_values, awaits, comparable
 from lapseguard.reminders.messages import HEARTBEAT, NOTICE, only_notices
+from lapseguard.sources.scratch import materialize
 
 
 def with_delivery(messages: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def with_flag_column(
 
     A notice for an earlier expiry date is dropped, so a renewed certificate is left alone.
     """
-    dates = {held.expiry for rule in rules for held in rule.certificates}
+    dates = sorted({held.expiry for rule in rules for held in rule.certificates})
     holders = investigators.select("investigator_id", *dates, *flag_columns(rules))
     reminders = notices.withColumn("flag_column", flag_column_of(rules))
     return (
@@ -126,8 +127,8 @@ def flag_delivered(
     investigators: DataFrame, delivered: DataFrame, rules: Sequence[CertificateRule]
 ) -> DataFrame:
     """The table with the flag of every delivered notice set; failed ones stay due."""
-    confirmed = with_flag_column(delivered, investigators, rules)
-    return update_by_key(investigators, flag_changes(confirmed, rules), ["investigator_id"])
+    changes = materialize(flag_changes(with_flag_column(delivered, investigators, rules), rules))
+    return update_by_key(investigators, changes, ["investigator_id"])
 
 
 def status_changes(

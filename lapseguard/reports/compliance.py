@@ -11,10 +11,10 @@ from lapseguard.operators.joins import lookup, mark_present
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import CERTIFICATES
 from lapseguard.reminders.contacts import project_addresses
+from lapseguard.schemas import STUDY_AT_BOARD
 from lapseguard.sources.readers import Location, scan_tables
 
 _AGREEMENT = ["project", "mta_institution"]
-_STUDY_AT_BOARD = ["project", "regbody"]
 
 
 def samples_without_agreement(spark: SparkSession, source: Location) -> DataFrame:
@@ -37,7 +37,7 @@ def transfers_without_approval(
     columns = [*_AGREEMENT, "regbody"]
     complete = require_not_null(agreements, columns).select(columns).distinct()
     last_expiry = F.col("last_expiry")
-    dated = lookup(complete, _last_expiry_per_board(submissions), _STUDY_AT_BOARD)
+    dated = lookup(complete, _last_expiry_per_board(submissions), STUDY_AT_BOARD)
     unapproved = dated.where(last_expiry.isNull() | (last_expiry < run.as_of))
     shipped = samples.groupBy(_AGREEMENT).agg(F.count("*").alias("samples"))
     return lookup(unapproved, shipped, _AGREEMENT).fillna({"samples": 0})
@@ -83,5 +83,5 @@ def project_compliance_summary(
 
 
 def _last_expiry_per_board(submissions: DataFrame) -> DataFrame:
-    dated = require_not_null(submissions, [*_STUDY_AT_BOARD, "expiry_date"])
-    return dated.groupBy(_STUDY_AT_BOARD).agg(F.max("expiry_date").alias("last_expiry"))
+    dated = require_not_null(submissions, [*STUDY_AT_BOARD, "expiry_date"])
+    return dated.groupBy(STUDY_AT_BOARD).agg(F.max("expiry_date").alias("last_expiry"))

@@ -10,16 +10,16 @@ from lapseguard.operators.columns import named, require_not_null, union_all, unp
 from lapseguard.operators.timelines import gaps_between, without_overlaps
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import CRITICAL, NEEDS_ATTENTION, TIERS
+from lapseguard.schemas import STUDY_AT_BOARD
 from lapseguard.sources.readers import Location, scan_table
 
-_STUDY_AT_BOARD = ["project", "regbody"]
 _PERCENTILES = (50, 90, 99)
 
 
 def approval_lapses(spark: SparkSession, source: Location) -> DataFrame:
     """Find the periods in which a project's approval at a board had lapsed before its renewal."""
     periods = approved_periods(scan_table(spark, source, "irb_submissions"))
-    return gaps_between(periods, _STUDY_AT_BOARD)
+    return gaps_between(periods, STUDY_AT_BOARD)
 
 
 def daily_active_approvals(
@@ -36,7 +36,7 @@ def daily_active_approvals(
     in_year = periods.where((F.col("first_day") <= last) & (F.col("last_day") >= first))
     in_year = in_year.withColumn("first_day", F.greatest("first_day", first))
     changes = unpivot_groups(
-        without_overlaps(in_year, _STUDY_AT_BOARD),
+        without_overlaps(in_year, STUDY_AT_BOARD),
         ["regbody"],
         [
             {"on_date": F.col("first_day"), "change": F.lit(1)},
@@ -114,9 +114,9 @@ def approx_review_time_quantiles(spark: SparkSession, source: Location) -> DataF
 
 def approved_periods(submissions: DataFrame) -> DataFrame:
     """The `first_day` and `last_day` that each usable submission covers for a project and board."""
-    usable = require_not_null(submissions, _STUDY_AT_BOARD)
+    usable = require_not_null(submissions, STUDY_AT_BOARD)
     return usable.where(F.col("approval_date") <= F.col("expiry_date")).select(
-        *_STUDY_AT_BOARD,
+        *STUDY_AT_BOARD,
         F.col("approval_date").alias("first_day"),
         F.col("expiry_date").alias("last_day"),
     )

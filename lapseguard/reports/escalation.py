@@ -24,12 +24,10 @@ from lapseguard.plans.rules import (
 from lapseguard.reminders.approvals import awaits, is_due
 from lapseguard.reminders.certificates import is_reachable
 from lapseguard.reminders.messages import only_notices
-from lapseguard.schemas import DATE, TEXT, schema_of
+from lapseguard.schemas import DATE, STUDY_AT_BOARD, TEXT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.readers import Location, scan_table, scan_tables
 
-_STUDY_AT_BOARD = ["project", "regbody"]
-
 
 def unreachable_approvals(
     spark: SparkSession, source: Location, run: RunContext = EXAMPLE_RUN
@@ -79,11 +77,11 @@ def superseded_approvals(
     submissions = scan_table(spark, source, "irb_submissions")
     latest = (
         submissions.where(F.col("expiry_date").isNotNull())
-        .groupBy(_STUDY_AT_BOARD)
+        .groupBy(STUDY_AT_BOARD)
         .agg(F.max(F.struct("expiry_date", "submission_id")).alias("latest"))
     )
     return (
-        lookup(_due_in_any_tier(submissions, run), latest, _STUDY_AT_BOARD, "inner")
+        lookup(_due_in_any_tier(submissions, run), latest, STUDY_AT_BOARD, "inner")
         .where(F.col("latest.expiry_date") > F.col("expiry_date"))
         .select(
             "submission_id",
@@ -143,14 +141,14 @@ def renewal_after_notice(spark: SparkSession, source: Location) -> DataFrame:
     outbox, submissions = scan_tables(spark, source, "outbox", "irb_submissions")
     renewals = (
         submissions.where(F.col("submission_type") == "Renewal")
-        .groupBy(*_STUDY_AT_BOARD, "submission_date")
+        .groupBy(*STUDY_AT_BOARD, "submission_date")
         .agg(F.min("submission_id").alias("submission_id"))
         .withColumn("as_of", F.col("submission_date"))
     )
     notices = only_notices(outbox, rule_names(TIERS))
-    notices = notices.select("message_id", "rule", "as_of", "expiry_date", *_STUDY_AT_BOARD)
+    notices = notices.select("message_id", "rule", "as_of", "expiry_date", *STUDY_AT_BOARD)
     in_time = F.col("submission_date") <= F.col("expiry_date")
-    return as_of_join(notices, renewals, _STUDY_AT_BOARD, "as_of", forward=True).select(
+    return as_of_join(notices, renewals, STUDY_AT_BOARD, "as_of", forward=True).select(
         "message_id",
         "rule",
         "submission_id",

@@ -23,6 +23,9 @@ INT = IntegerType()
 BIGINT = LongType()
 BOOLEAN = BooleanType()
 
+# Submissions that agree in these columns follow on from each other.
+STUDY_AT_BOARD = ["project", "regbody"]
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

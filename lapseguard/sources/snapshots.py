@@ -8,6 +8,7 @@ or deleted, so a job that stops at any point leaves the last snapshot as it was.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from lapseguard.sources.readers import TableSource
 class StagedTable:
     """Written rows that the job can inspect before it decides to publish them."""
 
-    paths: Sequence[str]
+    paths: list[str]
     rows: DataFrame
 
 
@@ -44,6 +45,7 @@ class Snapshots(TableSource):
         self.version: int = manifest.get("version", 0)
         self.paths = _rebased(manifest.get("paths", {}), ".", self.root)
         self.progress: dict = manifest.get("progress", {})
+        self._publishing = Lock()
 
     def __contains__(self, name: str) -> bool:
         return name in self.paths
@@ -81,14 +83,15 @@ class Snapshots(TableSource):
 
         Raises `FileExistsError` if another run has published since this snapshot was opened.
         """
-        paths = self.paths | {name: list(table.paths) for name, table in (replaced or {}).items()}
-        for name, table in (extended or {}).items():
-            paths[name] = [*paths.get(name, []), *table.paths]
-        version, progress = self.version + 1, self.progress | dict(progress or {})
-        relative = _rebased(paths, self.root, ".")
-        manifest = {"version": version, "paths": relative, "progress": progress}
-        files.create_text(self.spark, self._manifest_path(version), json.dumps(manifest, indent=2))
-        self.version, self.paths, self.progress = version, paths, progress
+        with self._publishing:
+            paths = self.paths | {name: table.paths for name, table in (replaced or {}).items()}
+            for name, table in (extended or {}).items():
+                paths[name] = [*paths.get(name, []), *table.paths]
+            version, progress = self.version + 1, self.progress | dict(progress or {})
+            relative = _rebased(paths, self.root, ".")
+            manifest = json.dumps({"version": version, "paths": relative, "progress": progress})
+            files.create_text(self.spark, self._manifest_path(version), manifest)
+            self.version, self.paths, self.progress = version, paths, progress
 
     def store(
         self, tables: Mapping[str, DataFrame], progress: Mapping | None = None

@@ -1,7 +1,5 @@
 """A job's output location, and the tables as its earlier runs left them."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lapseguard.schemas import QUEUED_MESSAGES, RUN_LOG, TAKEN_SUBMISSIONS
@@ -21,6 +19,8 @@ class Workspace(TableSource):
         outbox: Messages for the mail relay, by run date.
         run_log: What the jobs did, by run date.
         awaiting: The submissions that runs took and that move on once receipts come in.
+        state: The tables that the jobs have changed.
+        findings: Rows for people to act on, such as key violations and messages to send again.
     """
 
     def __init__(self, spark: SparkSession, source: Location, root: str | None = None):
@@ -30,16 +30,8 @@ class Workspace(TableSource):
         self.outbox = Ledger(spark, f"{self.root}/outbox", QUEUED_MESSAGES, "message_id")
         self.run_log = Ledger(spark, f"{self.root}/run_log", RUN_LOG, "event_id")
         self.awaiting = Ledger(spark, f"{self.root}/awaiting", TAKEN_SUBMISSIONS, "submission_id")
-
-    @cached_property
-    def state(self) -> Snapshots:
-        """The tables that the jobs have changed."""
-        return Snapshots(self.spark, f"{self.root}/state")
-
-    @cached_property
-    def findings(self) -> Snapshots:
-        """Rows for people to act on, such as key violations and messages to send again."""
-        return Snapshots(self.spark, f"{self.root}/findings")
+        self.state = Snapshots(spark, f"{self.root}/state")
+        self.findings = Snapshots(spark, f"{self.root}/findings")
 
     def load(self, name: str) -> DataFrame:
         return self._holder(name).load(name)

@@ -9,15 +9,13 @@ from lapseguard.operators.columns import fit_schema, require_not_null
 from lapseguard.operators.joins import mark_present
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.migration import RELOAD_PLAN, SUBMISSIONS_LOAD
-from lapseguard.schemas import BIGINT, TEXT, schema_of
+from lapseguard.schemas import BIGINT, STUDY_AT_BOARD, TEXT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 from lapseguard.streaming.keyed_table import KeyedTable
 from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob
 
-_STUDY_AT_BOARD = ["project", "regbody"]
-
 _LAST_BATCH = "last legacy batch"
 _OUTCOME_TABLE = "legacy_sync_outcomes"
 _OUTCOMES = schema_of(project=TEXT, regbody=TEXT, outcome=TEXT, row_count=BIGINT)
@@ -28,13 +26,13 @@ def stream_current_approvals(
 ) -> DataFrame:
     """Keep each project's latest-ending approval at each board, in whatever order they arrive."""
     job = StreamJob(Workspace(spark, source, output), "current_approvals", pace)
-    dated = require_not_null(job.read("irb_submissions"), [*_STUDY_AT_BOARD, "expiry_date"])
+    dated = require_not_null(job.read("irb_submissions"), [*STUDY_AT_BOARD, "expiry_date"])
     latest = F.struct("expiry_date", "submission_id", "expirystatus").alias("latest")
-    approvals = dated.select(*_STUDY_AT_BOARD, latest)
+    approvals = dated.select(*STUDY_AT_BOARD, latest)
     current = KeyedTable(job.tables, approvals.schema, {"latest": F.max})
     job.run(approvals, current.upsert)
     return current.read().select(
-        *_STUDY_AT_BOARD, "latest.submission_id", "latest.expiry_date", "latest.expirystatus"
+        *STUDY_AT_BOARD, "latest.submission_id", "latest.expiry_date", "latest.expirystatus"
     )
 
 
@@ -64,7 +62,7 @@ def stream_legacy_sync(
         outcome, live = F.col("outcome"), workspace.load(load.target)
         first_id = next_identity(live, load.identity)
         inserted = convert(judged.where(outcome == "inserted"), load, run, first_id)
-        counts = judged.groupBy(*_STUDY_AT_BOARD, outcome).agg(F.count("*").alias("row_count"))
+        counts = judged.groupBy(*STUDY_AT_BOARD, outcome).agg(F.count("*").alias("row_count"))
         additions = {
             load.target: fit_schema(inserted, live.schema),
             f"quarantined_{load.source}": judged.where(~outcome.isin("inserted", "present")),
@@ -75,13 +73,13 @@ def stream_legacy_sync(
     job.run(job.read(load.source), sync)
     if _OUTCOME_TABLE not in state:
         return literal_frame(spark, [], _OUTCOMES)
-    per_key = state.load(_OUTCOME_TABLE).groupBy(*_STUDY_AT_BOARD, "outcome")
+    per_key = state.load(_OUTCOME_TABLE).groupBy(*STUDY_AT_BOARD, "outcome")
     return per_key.agg(F.sum("row_count").alias("row_count"))
 
 
 def _with_sync_outcome(legacy: DataFrame, fixed: dict[str, DataFrame]) -> DataFrame:
     checked = with_outcome(legacy, SUBMISSIONS_LOAD, RELOAD_PLAN, fixed)
-    marked = mark_present(checked, fixed[SUBMISSIONS_LOAD.target], _STUDY_AT_BOARD, "_present")
+    marked = mark_present(checked, fixed[SUBMISSIONS_LOAD.target], STUDY_AT_BOARD, "_present")
     outcome = (
         F.when(F.col("outcome") != LOADED, F.col("outcome"))
         .when(F.col("_present"), "present")
