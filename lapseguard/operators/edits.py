@@ -1,37 +1,73 @@
 """An exact join on edit distance at most one, as an equi-join on deletion variants."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_SIZE = 128
 
-def within_one_edit(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+
+def within_one_edit(
+    texts: DataFrame, dictionary: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each `text` with every `match` in the dictionary that is 0 or 1 `edits` away.
 
-    Both inputs are a column `text` of distinct values. Two texts can be that close only if they
-    become equal when at most one character is deleted from each. A variant is shared only by
-    texts that insert one character into it, so common prefixes do not create large buckets. Only
-    hashes are shuffled for the search, and each pair found is then measured in full.
+    Both inputs are a column `text` of distinct values. Two texts are one edit apart if deleting a
+    character from one of them, or at the same position from both, makes them equal. A variant is
+    shared only by texts that insert one character into it, so common prefixes do not create large
+    buckets. Only hashes are shuffled for the search, and each pair found is then compared in full.
     """
-    left = texts.select("text", F.xxhash64("text").alias("text_id"))
-    right = dictionary.select(F.col("text").alias("match"), F.xxhash64("text").alias("match_id"))
+    left = texts.select(F.xxhash64("text").alias("text_id"), "text")
+    right = dictionary.select(F.xxhash64("text").alias("match_id"), F.col("text").alias("match"))
+    text_cut, match_cut = F.col("text_cut"), F.col("match_cut")
     # Spark sizes a side before it is exploded, and would broadcast many times what it expects.
     pairs = (
-        _variants(left, "text", "text_id")
+        _variants(left, "text", block_size)
         .hint("merge")
-        .join(_variants(right, "match", "match_id"), "variant")
-        .select("text_id", "match_id")
-        .distinct()
+        .join(_variants(right, "match", block_size), "variant")
+        .where((text_cut == match_cut) | (text_cut == 0) | (match_cut == 0))
+        .groupBy("text_id", "match_id")
+        .agg(F.max(F.greatest(text_cut, match_cut)).alias("cut"))
     )
-    measured = (
+    text, match = F.col("text"), F.col("match")
+    return (
         pairs.join(left, "text_id")
         .join(right, "match_id")
-        .select("text", "match", F.levenshtein("text", "match", threshold=1).alias("edits"))
+        .where(_agree_around(text, match, F.col("cut")))
+        .select(text, match, (text != match).cast("int").alias("edits"))
+    )
+
+
+def _variants(rows: DataFrame, text: str, size: int) -> DataFrame:
+    """Hashes of the text with each of its characters cut out, and with none, which is cut 0.
+
+    What lies before and after a block is hashed once for the block, not once per character, which
+    keeps very long texts cheap.
+    """
+    identity, start, position = F.col(f"{text}_id"), F.col("start"), F.col("position")
+    starts = F.explode(F.sequence(F.lit(1), F.length(text) + 1, F.lit(size)))
+    blocks = rows.withColumn("start", starts).select(
+        identity,
+        start,
+        F.xxhash64(F.left(text, start - 1)).alias("before"),
+        # One character more than a block, as the next one moves up after a deletion.
+        F.substr(text, start, F.lit(size + 1)).alias("block"),
+        F.xxhash64(F.substr(text, start + size)).alias("after_intact"),
+        F.xxhash64(F.substr(text, start + size + 1)).alias("after_cut"),
+    )
+    intact = F.xxhash64("before", F.left("block", F.lit(size)), "after_intact")
+    shortened = F.xxhash64("before", F.overlay("block", F.lit(""), position, 1), "after_cut")
+    return blocks.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("block")))).select(
+        identity,
+        F.when(position == 0, intact).otherwise(shortened).alias("variant"),
+        F.when(position == 0, 0).otherwise(start + position - 1).alias(f"{text}_cut"),
     )
-    return measured.where(F.col("edits") >= 0)
 
 
-def _variants(rows: DataFrame, text: str, identity: str) -> DataFrame:
-    """Hashes of the text without each of its characters; the last position deletes nothing."""
-    position = F.explode(F.sequence(F.lit(1), F.length(text) + 1)).alias("position")
-    variant = F.xxhash64(F.overlay(text, F.lit(""), "position", 1)).alias("variant")
-    return rows.select(identity, text, position).select(identity, variant)
+def _agree_around(one: Column, other: Column, cut: Column) -> Column:
+    """The texts are equal before and after that position of the longer one."""
+    before, after = cut - 1, F.greatest(F.length(one), F.length(other)) - cut
+    return (
+        (F.abs(F.length(one) - F.length(other)) <= 1)
+        & (F.left(one, before) == F.left(other, before))
+        & (F.right(one, after) == F.right(other, after))
+    )

@@ -180,7 +180,8 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold):
     assert tally(found) == tally(expected)
 
 
-def test_one_edit_is_found_wherever_it_is(spark):
+@pytest.mark.parametrize("block_size", [1, 2, 128])
+def test_one_edit_is_found_wherever_it_is(spark, block_size):
     def distance(a, b):
         while a and b and a[0] == b[0]:
             a, b = a[1:], b[1:]
@@ -191,7 +192,14 @@ def test_one_edit_is_found_wherever_it_is(spark):
     texts += [long, long[:-1], "x" + long[1:], long[:400] + "x" + long[400:], long + "xx"]
     table = frame(spark, "text string", zip(texts))
     pairs = [(a, b, distance(a, b)) for a, b in product(texts, texts)]
-    assert tally(within_one_edit(table, table)) == tally(p for p in pairs if p[2] is not None)
+    found = within_one_edit(table, table, block_size)
+    assert tally(found) == tally(pair for pair in pairs if pair[2] is not None)
+
+
+def test_one_edit_is_found_in_a_very_long_text(spark):
+    text = " ".join(map(str, range(12_000)))
+    mistyped = frame(spark, "text string", [[text[:40_000] + text[40_001:]], [f"x{text}x"]])
+    assert values(within_one_edit(mistyped, frame(spark, "text string", [[text]])), "edits") == [1]
 
 
 def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark, configure):

@@ -159,10 +159,22 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def session_without_shared_folder(master):
+    session = MagicMock()
+    context = session.sparkContext
+    session.conf.get.return_value = context.getCheckpointDir.return_value = None
+    context.master = master
+    context.setCheckpointDir = lambda path: setattr(context, "getCheckpointDir", lambda: path)
+    return session
+
+
+def test_a_single_machine_gets_one_temporary_folder():
+    session = session_without_shared_folder("local[4]")
+    assert scratch_root(session) == scratch_root(session)
+    assert Path(scratch_root(session)).parent.is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = MagicMock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = master
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_root(session)
+        scratch_root(session_without_shared_folder(master))

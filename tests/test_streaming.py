@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -37,7 +38,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def arrive(source, table, part, rows):
-    write_file(Path(source, f"{table}.parquet", f"{part}.parquet"), table, rows)
+    """Write a file under a hidden name first, so that no stream sees half of it."""
+    hidden = Path(source, f"{table}.parquet", f".{part}")
+    write_file(hidden, table, rows)
+    hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 @pytest.fixture
@@ -145,6 +149,28 @@ def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, output):
     assert values(statuses, "attempts") == [2]
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, output):
+    def once_caught_up():
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        return query
+
+    arrive(tmp_path, "receipts", 0, [receipt("m", False)])
+    pace = Pace(poll_every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(delivery.stream_message_status, spark, str(tmp_path), output, pace)
+        query = once_caught_up()
+        try:
+            arrive(tmp_path, "receipts", 1, [receipt("m", True, 5)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "status", "attempts") == [("delivered", 2)]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "receipts").mkdir()
     assert delivery.stream_message_status(spark, str(tmp_path)).isEmpty()
