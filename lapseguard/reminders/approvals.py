@@ -155,7 +155,7 @@ def escalate(
     contacts falls due, and a submission advances on the first such day on which it is due itself.
     So one small aggregate per tier settles any number of days, and the table is rewritten once.
     """
-    _require_chain(tiers)
+    _require_plain_chain(tiers)
     table = submissions.withColumn("_status_since", F.lit(first_day))
     taken = {}
     for tier in tiers:
@@ -175,9 +175,11 @@ def _first_on_or_after(day: Column, choices: Sequence[date]) -> Column:
     return F.coalesce(*options, F.lit(None).cast("date"))
 
 
-def _require_chain(tiers: Sequence[EscalationTier]) -> None:
+def _require_plain_chain(tiers: Sequence[EscalationTier]) -> None:
     passed = set()
     for tier in tiers:
         if passed & {tier.from_status, tier.to_status}:
             raise ValueError(f"tier {tier.name} uses a status that an earlier tier has left")
+        if tier.advance != "eligible":
+            raise ValueError(f"tier {tier.name} advances by its notices and has to run day by day")
         passed.add(tier.from_status)

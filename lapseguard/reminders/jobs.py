@@ -16,15 +16,17 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.operators.changes import update_where
+from lapseguard.operators.changes import update_by_key, update_where
 from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.rules import CertificateRule, EscalationTier, Rule, rule_names, rules_by_table
 from lapseguard.reminders import approvals, certificates, events
 from lapseguard.reminders.messages import heartbeats, only_notices
+from lapseguard.reminders.receipts import status_changes
 from lapseguard.schemas import DATE, TEXT, schema_of
 from lapseguard.session import concurrently, literal_frame
 from lapseguard.sources.run_log import failure_logged, log_notes, note_events
+from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 
 
@@ -61,8 +63,7 @@ class TableRun:
         if not notices:
             queue_heartbeats(self.workspace, self.run, [(rule.name, as_of)])
         elif not await_receipts:
-            self._rows_updated[rule] = self._table.where(_is_due(rule, as_of)).count()
-            self._table = _mark_due(self._table, rule, as_of)
+            self._table, self._rows_updated[rule] = _notified(self._table, rule, queued, as_of)
         elif isinstance(rule, EscalationTier):
             self._note_taken(rule)
         self._notices[rule] = notices
@@ -172,13 +173,15 @@ def queue_heartbeats(
     workspace.outbox.append_new(heartbeats(runs, run), sorted({day for _, day in quiet}))
 
 
-def _is_due(rule: Rule, as_of: date) -> Column:
-    if isinstance(rule, EscalationTier):
-        return approvals.is_due(rule, as_of)
-    return certificates.any_due(rule, as_of)
-
-
-def _mark_due(table: DataFrame, rule: Rule, as_of: date) -> DataFrame:
-    if isinstance(rule, EscalationTier):
-        return update_where(table, approvals.is_due(rule, as_of), approvals.advanced_values(rule))
-    return certificates.flag_due(table, rule, as_of)
+def _notified(
+    table: DataFrame, rule: Rule, notices: DataFrame, as_of: date
+) -> tuple[DataFrame, int]:
+    """The table once the rule's notices count as delivered, and how many rows that changes."""
+    if isinstance(rule, CertificateRule):
+        changed = table.where(certificates.any_due(rule, as_of))
+        return certificates.flag_due(table, rule, as_of), changed.count()
+    if rule.advance == "delivered":
+        changed = materialize(status_changes(table, notices, [rule]))
+        return update_by_key(table, changed, ["submission_id"]), changed.count()
+    due = approvals.is_due(rule, as_of)
+    return update_where(table, due, approvals.advanced_values(rule)), table.where(due).count()

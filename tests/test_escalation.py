@@ -84,6 +84,20 @@ def test_second_tier_writes_twice_if_submissions_disagree_about_the_first(reopen
     assert changed_ids(reopen()) == [3, 10]
 
 
+def test_a_tier_can_leave_behind_the_submissions_that_nobody_was_told_about(reopen):
+    (outcome,) = run_rules(reopen(), [replace(NEEDS_ATTENTION, advance="delivered")], EXAMPLE_RUN)
+    assert (changed_ids(reopen()), outcome.rows_updated) == ([1, 5, 9], 3)
+
+
+def test_a_case_blind_tier_advances_rows_but_leaves_their_keys_as_typed(spark, tables, output):
+    rows = [submission(1, "a ", "r1", 9, "ok"), submission(2, " A", "R1", 9)]
+    workspace = Workspace(spark, tables(irb_submissions=rows, projectemails=CONTACTS), output)
+    tier = replace(NEEDS_ATTENTION, case_blind=True, advance="delivered")
+    run_rules(workspace, [tier], EXAMPLE_RUN)
+    stored = values(workspace.table("irb_submissions"), "project", "expirystatus")
+    assert stored == [(" A", "OK"), ("a ", "Needs Attention")]
+
+
 def test_without_any_contact_there_is_one_heartbeat_and_no_change(spark, tables, output):
     source = tables(irb_submissions=[WITHOUT_CONTACT], projectemails=CONTACTS)
     for _ in range(2):
@@ -231,7 +245,11 @@ def test_escalating_many_days_at_once_equals_replaying_them(spark, filings):
     assert sorted(moves) == sorted(expected_moves)
 
 
-def test_tiers_out_of_order_cannot_be_escalated_at_once(spark):
+@pytest.mark.parametrize(
+    ("tiers", "problem"),
+    [(TIERS[::-1], "earlier tier"), ([replace(CRITICAL, advance="delivered")], "day by day")],
+)
+def test_tiers_that_cannot_be_escalated_at_once_are_refused(spark, tiers, problem):
     inputs = table_frame(spark, "irb_submissions", []), table_frame(spark, "projectemails", [])
-    with pytest.raises(ValueError, match="earlier tier"):
-        escalate(*inputs, [CRITICAL, NEEDS_ATTENTION], day(0), day(1))
+    with pytest.raises(ValueError, match=problem):
+        escalate(*inputs, tiers, day(0), day(1))
