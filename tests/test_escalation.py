@@ -139,6 +139,12 @@ def test_a_retry_ends_as_an_undisturbed_run_does(reopen, fault):
     assert set(values(log.where("event = 'run_failed'"), "error")) == {"OSError: power cut"}
 
 
+def test_the_rehearsed_restart_stores_both_tiers_and_raises_no_heartbeat(spark, source, reopen):
+    queries.escalation_restart(spark, source, reopen().root)
+    assert changed_ids(reopen()) == [1, 3, 5, 8, 9, 10]
+    assert values(reopen().outbox.read(), "kind") == ["notice"] * 5
+
+
 @pytest.mark.parametrize(
     ("advance", "delivered_boards", "expected"),
     [
