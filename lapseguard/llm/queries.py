@@ -4,15 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapseguard.llm.decontamination import with_leaks
+from lapseguard.llm.embedding_dedup import embedding_components
 from lapseguard.llm.frames import repeated
+from lapseguard.llm.jaccard_join import jaccard_components
+from lapseguard.llm.language_id import identify_languages, train_language_model
 from lapseguard.llm.licence_catalog import common_licences
 from lapseguard.llm.licences import scan_licences
 from lapseguard.llm.mixing import plan_mix
 from lapseguard.llm.sharding import assign_shards, equal_shards, rendezvous_shard
+from lapseguard.llm.token_counts import count_tokens
+from lapseguard.llm.token_files import read_tokens, write_tokens
+from lapseguard.llm.tokenizing import tokenizer_path
+from lapseguard.llm.toxicity import score_toxicity, train_from_labels
 from lapseguard.sources.readers import Location, open_source
+from lapseguard.sources.scratch import scratch_folder
 
 N_SHARDS = 16
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def licence_findings(spark: SparkSession, source: Location) -> DataFrame:
@@ -44,6 +53,33 @@ def benchmark_leaks(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def near_duplicate_texts(spark: SparkSession, source: Location) -> DataFrame:
+    """Each document's number of shingles, and the lowest id among its chain of near duplicates."""
+    return jaccard_components(_documents(spark, source)).drop("row_key")
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: Location) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    return embedding_components(open_source(spark, source).load("embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, source: Location, threshold: float = 0.3) -> DataFrame:
+    """Each document's toxicity and offending spans, learned with a quarter of them held out."""
+    docs, held_out = _documents(spark, source), _fold(4) == 2
+    field = train_from_labels(docs, open_source(spark, source).load("labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return score_toxicity(docs, field, threshold).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
+
+
+def document_languages(spark: SparkSession, source: Location) -> DataFrame:
+    """Each document's likeliest language, learned with a third of them held out."""
+    docs, held_out = _documents(spark, source, "lang"), _fold(3) == 1
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, source: Location) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     plan = repeated(plan_mix(_documents(spark, source, "source"), **MIX), "n_rows")
@@ -51,6 +87,33 @@ def source_mix(spark: SparkSession, source: Location) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
 
+def document_token_counts(
+    spark: SparkSession, source: Location, tokenizer_file: str | None = None, limit: int = 512
+) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it overflows a model's context."""
+    counts = count_tokens(_documents(spark, source), tokenizer_file or tokenizer_path(TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def stored_token_checksums(
+    spark: SparkSession,
+    source: Location,
+    output: str | None = None,
+    tokenizer_file: str | None = None,
+    end_id: int = 0,
+) -> DataFrame:
+    """Store all documents as token ids, and list each one's place and checksum as read back."""
+    folder, docs = output or scratch_folder(spark, "tokens"), _documents(spark, source)
+    write_tokens(docs, folder, tokenizer_file or tokenizer_path(TOKENIZER), end_id)
+    stored = read_tokens(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _fold(n_folds: int) -> Column:
+    """A split by id that any tool can reproduce. A row without an id is in fold 0."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % n_folds
+
+
 def _documents(spark: SparkSession, source: Location, *further: str) -> DataFrame:
     return open_source(spark, source).load("documents").select("doc_id", "text", *further)
 

@@ -12,8 +12,8 @@ from lapseguard.llm.arrays import bounds_of, eight_bytes_at, ranges, scramble, u
 SHINGLE_WORDS = 5
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
@@ -36,14 +36,14 @@ def find_runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def hash_spans(padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of every byte of each span, read eight bytes at a time."""
     eights, lengths = eight_bytes_at(padded), ends - starts
-    hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = scramble(eights[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     if len(long):
         counts = (lengths[long] - 1) // 8
         steps = 8 * ranges(np.ones_like(counts), counts)
         at = np.repeat(starts[long], counts) + steps
-        pieces = eights[at] & _LOW_BYTES[np.minimum(np.repeat(ends[long], counts) - at, 8)]
-        pieces = scramble(scramble(pieces) + steps.view(np.uint64) * _GOLDEN)
+        pieces = eights[at] & LOW_BYTES[np.minimum(np.repeat(ends[long], counts) - at, 8)]
+        pieces = scramble(scramble(pieces) + steps.view(np.uint64) * GOLDEN)
         hashes[long] += np.add.reduceat(pieces, bounds_of(counts)[:-1])
     return scramble(hashes + lengths.view(np.uint64))
 
@@ -67,7 +67,7 @@ def shingle_sequences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
     n_windows = len(padded) - width + 1
     rolling = padded[:n_windows].copy()
     for shift in range(1, width):
-        rolling *= _GOLDEN
+        rolling *= GOLDEN
         rolling += padded[shift : shift + n_windows]
     counts = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
     firsts = bounds[:-1] + width * np.arange(len(n_words))
