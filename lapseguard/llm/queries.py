@@ -66,9 +66,9 @@ def near_duplicate_embeddings(spark: SparkSession, source: Location) -> DataFram
 def toxicity_scores(spark: SparkSession, source: Location, threshold: float = 0.3) -> DataFrame:
     """Each document's toxicity and offending spans, learned with a quarter of them held out."""
     docs, held_out = _documents(spark, source), _fold(4) == 2
-    field = train_from_labels(docs, open_source(spark, source).load("labels").where(~held_out))
+    model = train_from_labels(docs, open_source(spark, source).load("labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int")
-    return score_toxicity(docs, field, threshold).select(
+    return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
     )
 

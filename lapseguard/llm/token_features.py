@@ -8,7 +8,7 @@ import pyarrow as pa
 from lapseguard.llm.arrays import eight_bytes_at, utf8_of
 from lapseguard.llm.words import GOLDEN, LOW_BYTES, find_runs, hash_spans, lower_ascii
 
-_PREFIX_BYTES = (4, 5, 6)
+_PREFIX_BYTES = (7, 6, 5, 4)
 _SUFFIX_BYTES = 4
 
 
@@ -34,12 +34,12 @@ class Tokens:
         self.words = hash_spans(lowered, self._starts, self._ends)
 
     def forms(self) -> Iterator[np.ndarray]:
-        """Codes for what a token is, from the most general: its prefixes, then the whole word."""
+        """Codes for what a token is, from the most specific: the whole word, then its prefixes."""
+        yield self.words
         lengths = self._ends - self._starts
         heads = eight_bytes_at(self._bytes)[self._starts] & LOW_BYTES[np.minimum(lengths, 8)]
         for count in _PREFIX_BYTES:
             yield heads & LOW_BYTES[count]
-        yield self.words
 
     def features(self, bits: int) -> np.ndarray:
         """Numbers below 2^bits as (template, token): forms, suffix, and the word with the last."""

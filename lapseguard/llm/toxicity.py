@@ -1,14 +1,16 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field learns from labelled tokens. Where only whole documents are labelled, the tokens to blame
-are inferred first: those with a form, a word or a prefix, that is spread over toxic documents and
-absent from clean ones beyond what chance explains. No word list is built in.
+are inferred first: those with a form, a word or a prefix, that is far more frequent in toxic
+documents than in clean ones, beyond what chance explains. No word list is built in.
 
-A document's score is the highest marginal probability of any of its tokens. That is a lower bound
-on the probability of a toxic token in it, and does not creep up with the length of a clean text.
+The marginals make a document's score by Bayes' rule. Each says how much likelier its token is as a
+toxic than as a clean one, and a toxic document is taken to hold such tokens either at the density
+seen in training or just here and there. So ambiguous words count only where they cluster, and the
+score of a clean text does not creep up with its length.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from lapseguard.llm.words import SHINGLE_WORDS, find_runs, shingle_sets
 
 _FINDINGS = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 _SKETCH_SHINGLES = 16
+# This share of the toxic documents is expected to have only about so many toxic tokens.
+_SPARSE_SHARE, _SPARSE_TOKENS = 0.1, 2
 
 
 @dataclass(frozen=True)
@@ -33,36 +37,76 @@ class Training:
         max_documents: The most toxic documents, and the most clean ones, that are looked at.
         max_bytes: The most text of either kind that is collected. No one text may fill more than
             a fiftieth of it.
-        min_purity: The share of a form's occurrences that must be in toxic documents to blame it.
+        min_enrichment: How many times as frequent in toxic documents a form must be to blame it.
         feature_bits: Features are hashed to 2^feature_bits weights.
         steps: Gradient steps, each on some thousands of tokens.
     """
 
     max_documents: int = 2000
     max_bytes: int = 3 << 20
-    min_purity: float = 0.95
+    min_enrichment: float = 6.0
     feature_bits: int = 20
     steps: int = 1500
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A trained field, and the base rates against which its marginals are read.
+
+    Attributes:
+        field: Tags tokens as toxic.
+        token_rate: The share of toxic tokens in all that the field has learned from.
+        density: That share within the toxic documents.
+        prior: The share of toxic documents among all labelled ones.
+    """
+
+    field: RandomField
+    token_rate: float
+    density: float
+    prior: float
+
+    def judge(self, texts: pa.Array, min_probability: float) -> pa.StructArray:
+        """`score` and `spans` of each text."""
+        tokens = Tokens(texts)
+        evidence = self.field.evidence(tokens.features(len(self.field.weights).bit_length() - 1))
+        toxic, _ = marginals(evidence, self.field.coupling, tokens.bounds)
+        firsts, stops, span_bounds = find_runs(toxic >= min_probability, tokens.bounds)
+        starts, ends = tokens.offsets(np.stack([firsts, stops - 1]))
+        spans = pa.StructArray.from_arrays(
+            [starts[0], ends[1], np.maximum.reduceat(toxic, firsts)], ["start", "end", "probability"]
+        )
+        findings = [self._scores(toxic, tokens.bounds), list_array(span_bounds, spans)]
+        return pa.StructArray.from_arrays(findings, ["score", "spans"])
+
+    def _scores(self, toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        texts, lengths = row_numbers(bounds), np.diff(bounds)
+        excess = _odds(toxic) / _odds(self.token_rate) - 1
+        sparse = np.minimum(self.density, _SPARSE_TOKENS / np.maximum(lengths, 1))
+        if_dense, if_sparse = (
+            np.bincount(texts, np.log1p(density * excess), len(lengths)) + np.log(share)
+            for density, share in ((self.density, 1 - _SPARSE_SHARE), (sparse[texts], _SPARSE_SHARE))
+        )
+        log_odds = np.logaddexp(if_dense, if_sparse) + np.log(_odds(self.prior))
+        return np.exp(-np.logaddexp(0, -log_odds)) * ((lengths > 0) & (self.density > 0))
+
+
 def train_from_labels(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
-) -> RandomField:
+) -> ToxicityModel:
     """Learn from `doc_id` and `text`, and from labels `doc_id` and `toxic` (1 or 0).
 
     Null ids, texts and labels are ignored, and a document with both labels is toxic. Of exact and
-    near copies only one is used. Without toxic examples the field finds nothing toxic.
+    near copies only one is used. If no token can be blamed, every text will score 0.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
-    sample = _without_copies(_sample(docs, verdicts, training))
-    tokens = Tokens(sample["text"].combine_chunks())
-    in_toxic = np.repeat(sample["is_toxic"].to_numpy(), np.diff(tokens.bounds))
-    return _fit(tokens, _blame(tokens, in_toxic, training.min_purity), training)
+    tokens, in_toxic = _tokens_of(_without_copies(_sample(docs, verdicts, training)))
+    tags = _blame(tokens, in_toxic, training.min_enrichment)
+    return _fit(tokens, tags, in_toxic, _toxic_share(verdicts), training)
 
 
 def train_from_spans(
     docs: DataFrame, spans: DataFrame, training: Training = Training()
-) -> RandomField:
+) -> ToxicityModel:
     """Learn from `doc_id` and `text`, and from all their toxic spans `doc_id`, `start` and `end`.
 
     Offsets count code points from 0 and exclude the end. A token is toxic if a span touches it.
@@ -72,17 +116,19 @@ def train_from_spans(
     marked = marked.agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
     verdicts = docs.select("doc_id").distinct().join(marked, "doc_id", "left")
     sample = _sample(docs, verdicts.withColumn("is_toxic", F.isnotnull("spans")), training)
-    tokens = Tokens(sample["text"].combine_chunks())
+    tokens, in_toxic = _tokens_of(sample)
     starts, ends = tokens.offsets(np.arange(len(tokens.words)))
     tags = np.zeros(len(starts), bool)
     texts = map(slice, tokens.bounds, tokens.bounds[1:])
     for own, own_spans in zip(texts, sample["spans"].to_pylist()):
         for start, end in own_spans or ():
             tags[own] |= (starts[own] < end) & (ends[own] > start)
-    return _fit(tokens, tags, training)
+    return _fit(tokens, tags, in_toxic, _toxic_share(verdicts), training)
 
 
-def score_toxicity(docs: DataFrame, field: RandomField, min_probability: float = 0.5) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, min_probability: float = 0.5
+) -> DataFrame:
     """Add the `score` of each whole `text`, from 0 to 1, and its offending `spans`.
 
     A span is a longest run of tokens whose marginals reach `min_probability`, given by `start` and
@@ -90,27 +136,29 @@ def score_toxicity(docs: DataFrame, field: RandomField, min_probability: float =
     0 and has no spans. Rows are judged one by one, so ids, ties and repeats do not matter, and an
     empty table gives an empty result.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(field.weights)
-    bias, coupling = field.bias, field.coupling
+    weights = docs.sparkSession.sparkContext.broadcast(model.field.weights)
+    hollow = replace(model, field=replace(model.field, weights=None))
 
-    def find(texts: pa.Array) -> pa.StructArray:
-        return _findings(texts, RandomField(weights.value, bias, coupling), min_probability)
+    def judge(texts: pa.Array) -> pa.StructArray:
+        field = replace(hollow.field, weights=weights.value)
+        return replace(hollow, field=field).judge(texts, min_probability)
 
-    return with_fields(docs, text_function(find, _FINDINGS)("text"))
+    return with_fields(docs, text_function(judge, _FINDINGS)("text"))
 
 
-def _findings(texts: pa.Array, field: RandomField, min_probability: float) -> pa.StructArray:
-    tokens = Tokens(texts)
-    evidence = field.evidence(tokens.features(len(field.weights).bit_length() - 1))
-    toxic, _ = marginals(evidence, field.coupling, tokens.bounds)
-    padded = np.append(toxic, 0)
-    scores = np.maximum.reduceat(padded, tokens.bounds[:-1]) * (np.diff(tokens.bounds) > 0)
-    firsts, stops, span_bounds = find_runs(toxic >= min_probability, tokens.bounds)
-    starts, ends = tokens.offsets(np.stack([firsts, stops - 1]))
-    spans = pa.StructArray.from_arrays(
-        [starts[0], ends[1], np.maximum.reduceat(padded, firsts)], ["start", "end", "probability"]
-    )
-    return pa.StructArray.from_arrays([scores, list_array(span_bounds, spans)], ["score", "spans"])
+def _odds(probability: np.ndarray | float) -> np.ndarray:
+    probability = np.clip(probability, 1e-12, 1 - 1e-12)
+    return probability / (1 - probability)
+
+
+def _toxic_share(verdicts: DataFrame) -> float:
+    return verdicts.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
+
+
+def _tokens_of(sample: pa.Table) -> tuple[Tokens, np.ndarray]:
+    """The sample's tokens, and which of them are in toxic documents."""
+    tokens = Tokens(sample["text"].combine_chunks())
+    return tokens, np.repeat(sample["is_toxic"].to_numpy(), np.diff(tokens.bounds))
 
 
 def _sample(docs: DataFrame, verdicts: DataFrame, training: Training) -> pa.Table:
@@ -139,28 +187,38 @@ def _without_copies(sample: pa.Table) -> pa.Table:
     return sample.filter(pa.array(is_new, pa.bool_()))
 
 
-def _blame(tokens: Tokens, in_toxic: np.ndarray, min_purity: float) -> np.ndarray:
+def _blame(tokens: Tokens, in_toxic: np.ndarray, min_enrichment: float) -> np.ndarray:
     """Tag the tokens of toxic documents that have a form which chance cannot explain.
 
     A word counts once per document. By the Chernoff bound, n such occurrences are as toxic as seen
     with probability at most exp(-n * divergence), which must be below one over the number of forms.
+    A prefix must also hold up without the longer forms that have been blamed already.
     """
-    tags = np.zeros(len(in_toxic), bool)
+    is_cue = np.zeros(len(in_toxic), bool)
     if in_toxic.all() or not in_toxic.any():
-        return tags
+        return is_cue
     per_document = tokens.words + row_numbers(tokens.bounds).view(np.uint64)
     counted = np.unique(per_document, return_index=True)[1]
-    chance = in_toxic[counted].mean()
+    is_toxic = in_toxic[counted]
+    chance = is_toxic.mean()
+    min_odds = min_enrichment * _odds(chance)
     for codes in tokens.forms():
         forms, which, counts = np.unique(codes[counted], return_inverse=True, return_counts=True)
-        purity = np.clip(np.bincount(which, in_toxic[counted]) / counts, 1e-9, 1 - 1e-9)
-        divergence = purity * np.log(purity / chance)
-        divergence += (1 - purity) * np.log((1 - purity) / (1 - chance))
-        is_cue = (purity >= min_purity) & (counts * divergence > np.log(len(forms)))
-        tags |= in_toxic & np.isin(codes, forms[is_cue])
-    return tags
-
-
-def _fit(tokens: Tokens, tags: np.ndarray, training: Training) -> RandomField:
+        share = np.clip(np.bincount(which, is_toxic) / counts, 1e-9, 1 - 1e-9)
+        divergence = share * np.log(share / chance)
+        divergence += (1 - share) * np.log((1 - share) / (1 - chance))
+        stands_out = (_odds(share) >= min_odds) & (counts * divergence > np.log(len(forms)))
+        toxic_rest, clean_rest = (
+            np.bincount(which, kind & ~is_cue[counted]) for kind in (is_toxic, ~is_toxic)
+        )
+        is_cue |= np.isin(codes, forms[stands_out & (2 * toxic_rest >= min_odds * clean_rest)])
+    return is_cue & in_toxic
+
+
+def _fit(
+    tokens: Tokens, tags: np.ndarray, in_toxic: np.ndarray, prior: float, training: Training
+) -> ToxicityModel:
     features = tokens.features(training.feature_bits)
-    return fit_field(features, tags, tokens.bounds, 1 << training.feature_bits, training.steps)
+    field = fit_field(features, tags, tokens.bounds, 1 << training.feature_bits, training.steps)
+    token_rate, density = (tags.sum() / (count + 1) for count in (len(tags), in_toxic.sum()))
+    return ToxicityModel(field, token_rate, density, prior)
