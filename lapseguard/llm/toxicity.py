@@ -5,9 +5,9 @@ are inferred first: those with a form, a word or a prefix, that is far more freq
 documents than in clean ones, beyond what chance explains. No word list is built in.
 
 The marginals make a document's score by Bayes' rule. Each says how much likelier its token is as a
-toxic than as a clean one, and a toxic document is taken to hold such tokens either at the density
-seen in training or just here and there. So ambiguous words count only where they cluster, and the
-score of a clean text does not creep up with its length.
+toxic than as a clean one, and a toxic document is taken to hold such tokens throughout, in a single
+passage, or just here and there. So ambiguous words count only where they cluster, and the score of
+a clean text does not creep up with its length.
 """
 
 from dataclasses import dataclass, replace
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapseguard.llm.arrays import list_array, row_numbers
+from lapseguard.llm.arrays import list_array, ranges, row_numbers
 from lapseguard.llm.frames import text_function, with_fields
 from lapseguard.llm.random_field import RandomField, fit_field, marginals
 from lapseguard.llm.token_features import Tokens
@@ -25,8 +25,9 @@ from lapseguard.llm.words import SHINGLE_WORDS, find_runs, shingle_sets
 
 _FINDINGS = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 _SKETCH_SHINGLES = 16
-# This share of the toxic documents is expected to have only about so many toxic tokens.
-_SPARSE_SHARE, _SPARSE_TOKENS = 0.1, 2
+# The expected shares of toxic documents that are so throughout, in one passage, and in a few tokens.
+_SPREADS = np.array([0.8, 0.1, 0.1])
+_PASSAGE_TOKENS, _FEW_TOKENS = 128, 2
 
 
 @dataclass(frozen=True)
@@ -81,12 +82,18 @@ class ToxicityModel:
     def _scores(self, toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         texts, lengths = row_numbers(bounds), np.diff(bounds)
         excess = _odds(toxic) / _odds(self.token_rate) - 1
-        sparse = np.minimum(self.density, _SPARSE_TOKENS / np.maximum(lengths, 1))
-        if_dense, if_sparse = (
-            np.bincount(texts, np.log1p(density * excess), len(lengths)) + np.log(share)
-            for density, share in ((self.density, 1 - _SPARSE_SHARE), (sparse[texts], _SPARSE_SHARE))
-        )
-        log_odds = np.logaddexp(if_dense, if_sparse) + np.log(_odds(self.prior))
+        dense = np.log1p(self.density * excess)
+        sparse = np.log1p(np.minimum(self.density, _FEW_TOKENS / lengths[texts]) * excess)
+        n_passages = -(-lengths // _PASSAGE_TOKENS)
+        starts = np.repeat(bounds[:-1], n_passages) + _PASSAGE_TOKENS * ranges(0, n_passages)
+        in_any_passage = np.full(len(lengths), -np.inf)
+        np.logaddexp.at(in_any_passage, texts[starts], np.add.reduceat(dense, starts))
+        log_ratios = [
+            np.bincount(texts, dense, len(lengths)),
+            in_any_passage - np.log(np.maximum(n_passages, 1)),
+            np.bincount(texts, sparse, len(lengths)),
+        ]
+        log_odds = np.logaddexp.reduce(log_ratios + np.log(_SPREADS * _odds(self.prior))[:, None])
         return np.exp(-np.logaddexp(0, -log_odds)) * ((lengths > 0) & (self.density > 0))
 
 
@@ -115,7 +122,8 @@ def train_from_spans(
     marked = spans.select("doc_id", "start", "end").dropna().groupBy("doc_id")
     marked = marked.agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
     verdicts = docs.select("doc_id").distinct().join(marked, "doc_id", "left")
-    sample = _sample(docs, verdicts.withColumn("is_toxic", F.isnotnull("spans")), training)
+    verdicts = verdicts.withColumn("is_toxic", F.isnotnull("spans"))
+    sample = _sample(docs, verdicts, training)
     tokens, in_toxic = _tokens_of(sample)
     starts, ends = tokens.offsets(np.arange(len(tokens.words)))
     tags = np.zeros(len(starts), bool)
