@@ -79,7 +79,8 @@ def embedding_components(vectors: DataFrame, search: Search = Search()) -> DataF
     links = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labels = component_labels(findings.select(F.col("node").alias("a"), F.col("root").alias("b")))
     nodes = distinct.drop("embedding").join(links, "node", "left").join(labels, "node", "left")
-    lowest = labels.join(distinct, "node").groupBy("label").agg(F.min("lowest_id").alias("group_id"))
+    groups = labels.join(distinct, "node").groupBy("label")
+    lowest = groups.agg(F.min("lowest_id").alias("group_id"))
     outcomes = lookup(nodes, lowest, ["label"]).select(
         "digest",
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -98,7 +99,7 @@ def _search(distinct: DataFrame, search: Search) -> DataFrame:
     """Rows of `node`, a part of its `n_links`, and a `root` that it is connected to."""
     count, dimensions = distinct.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
     if not count:
-        return distinct.select("node", F.col("copies").alias("n_links"), F.col("node").alias("root"))
+        return distinct.select("node", "copies", "node").toDF("node", "n_links", "root")
     usual = distinct.select("embedding").where(F.size("embedding") == dimensions)
     n_sampled = max(search.max_sample_values // dimensions, 1)
     sample = usual.orderBy(F.xxhash64("embedding")).limit(n_sampled).toArrow()
@@ -179,7 +180,8 @@ def _links(tile: pa.Table, size: int, cosine: float) -> Iterator[tuple[np.ndarra
     for cell in np.unique(cells[is_resident, 0]):
         residents = np.flatnonzero(is_resident & (cells[:, 0] == cell))
         arrivals = guests[goals == cell]
-        for visitors in np.array_split(arrivals, 1 + len(arrivals) * len(residents) // _PAIRS_AT_ONCE):
+        n_parts = 1 + len(arrivals) * len(residents) // _PAIRS_AT_ONCE
+        for visitors in np.array_split(arrivals, n_parts):
             cosines = vectors[visitors] @ vectors[residents].T
             cosines /= np.outer(lengths[visitors], lengths[residents])
             rows, columns = np.nonzero(cosines >= cosine)

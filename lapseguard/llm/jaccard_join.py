@@ -152,7 +152,8 @@ class _Join:
         self.rows = materialize(described.select("doc_id", "row_key", "set.*"))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
         classes = self.rows.where(F.col("size") > 0).groupBy("digest", "size").agg(first)
-        self.classes = materialize(classes.select("first.doc_id", "first.row_key", "digest", "size"))
+        classes = classes.select("first.doc_id", "first.row_key", "digest", "size")
+        self.classes = materialize(classes)
         self.sets = materialize(_segmented(self._sharing_enough(docs), similarity))
         self.postings = materialize(_rare_postings(self.sets, similarity.percent))
 
@@ -204,7 +205,7 @@ class _Join:
 
 
 def _describe(shingles: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(bounds, bounds[1:])]
+    digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])]
     return pa.record_batch({"digest": pa.array(digests, pa.binary()), "size": np.diff(bounds)})
 
 
@@ -217,7 +218,8 @@ def _segmented(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             for rows in text_portions(batch["text"], PORTION_BYTES):
                 shingles, bounds = shingle_sets(batch["text"][rows], similarity.width)
-                cuts = [a + np.searchsorted(shingles[a:b], pivots) for a, b in zip(bounds, bounds[1:])]
+                each = zip(bounds, np.split(shingles, bounds[1:-1]))
+                cuts = [start + np.searchsorted(own, pivots) for start, own in each]
                 segments = list_array(np.append(cuts, len(shingles)), shingles.view(np.int64))
                 nested = list_array(np.arange(len(bounds)) * count, segments)
                 yield _describe(shingles, bounds).append_column("segments", nested)

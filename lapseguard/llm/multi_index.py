@@ -36,7 +36,7 @@ class MultiIndex:
         of the row after those.
         """
         halves = np.split(units, [self.first.shape[1]], axis=1)
-        distances = [_distances(half, book) for half, book in zip(halves, (self.first, self.second))]
+        distances = list(map(_distances, halves, (self.first, self.second)))
         row_codes, column_codes = (np.argsort(each, axis=1, kind="stable") for each in distances)
         rows, columns = (np.sort(each, axis=1) for each in distances)
         columns = np.pad(columns, ((0, 0), (0, 1)), constant_values=np.inf)

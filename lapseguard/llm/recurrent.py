@@ -91,7 +91,7 @@ def fit(
 
 
 def _unroll(weights: Weights, symbols: np.ndarray, keep_gates: bool) -> tuple[np.ndarray, ...]:
-    """The cell's input at every step, which holds the state after the step before, and its gates."""
+    """The cell's input at every step, which holds the state so far, and its gates."""
     cell, (length, n_windows) = weights["cell"], symbols.shape
     hidden = cell.shape[1] // 4
     inputs = np.empty((length + 1, 2, cell.shape[2], n_windows), cell.dtype)

@@ -67,7 +67,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     entries = "part bigint, offset bigint, file string, n_tokens bigint, n_documents bigint"
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    _with_starts(materialize(ordered.mapInArrow(write, entries))).write.parquet(f"{folder}/manifest")
+    written = materialize(ordered.mapInArrow(write, entries))
+    _with_starts(written).write.parquet(f"{folder}/manifest")
     return _manifest(spark, folder)
 
 
@@ -157,8 +158,9 @@ def _write_file(uri: str, doc_ids: pa.Array, tokens: np.ndarray, bounds: np.ndar
     system, path = _locate(uri)
     system.create_dir(path.rpartition("/")[0])
     ids = doc_ids.drop_null().to_numpy()
+    header = np.array([_MAGIC, len(doc_ids), len(ids)], WORD)
     with system.open_output_stream(path) as target:
-        for words in (np.array([_MAGIC, len(doc_ids), len(ids)], WORD), ids, bounds, encode(tokens)):
+        for words in (header, ids, bounds, encode(tokens)):
             target.write(words)
 
 

@@ -98,7 +98,7 @@ class Encoder:
         return *encoded, words.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words in strings of many, and deal the ids out by the bytes that they stand for."""
+        """Encode many words per call, and deal the ids out by the bytes that they stand for."""
         data, bounds = utf8_of(words)
         is_first = np.ones(len(bounds), bool)
         if self.is_splittable:
@@ -124,7 +124,7 @@ class Encoder:
 
 
 def _ends_visibly(data: np.ndarray) -> np.ndarray:
-    """Where a character ends that is surely no white space: printable ASCII, or U+00C0 to U+07FF."""
+    """Where a character ends that is surely no space: printable ASCII, or U+00C0 to U+07FF."""
     visible = (data - 0x21) < 0x5E
     visible[1:] |= (data[:-1] - 0xC3) < 0x1D
     return visible

@@ -25,7 +25,7 @@ from lapseguard.llm.words import SHINGLE_WORDS, find_runs, shingle_sets
 
 _FINDINGS = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 _SKETCH_SHINGLES = 16
-# The expected shares of toxic documents that are so throughout, in one passage, and in a few tokens.
+# The expected shares of toxic documents that are so throughout, in a passage, and in a few tokens.
 _SPREADS = np.array([0.8, 0.1, 0.1])
 _PASSAGE_TOKENS, _FEW_TOKENS = 128, 2
 
@@ -73,9 +73,8 @@ class ToxicityModel:
         toxic, _ = marginals(evidence, self.field.coupling, tokens.bounds)
         firsts, stops, span_bounds = find_runs(toxic >= min_probability, tokens.bounds)
         starts, ends = tokens.offsets(np.stack([firsts, stops - 1]))
-        spans = pa.StructArray.from_arrays(
-            [starts[0], ends[1], np.maximum.reduceat(toxic, firsts)], ["start", "end", "probability"]
-        )
+        fields = [starts[0], ends[1], np.maximum.reduceat(toxic, firsts)]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "probability"])
         findings = [self._scores(toxic, tokens.bounds), list_array(span_bounds, spans)]
         return pa.StructArray.from_arrays(findings, ["score", "spans"])
 
