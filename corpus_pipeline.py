@@ -52,7 +52,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, each row's `shard` and `slot`. Repeats and null ids get slots of their own."""
+    """Add, or replace, each row's `shard` and `slot`. Repeats and null ids get their own slots."""
     return assign_shards(docs, equal_shards(N_SHARDS))
 
 
