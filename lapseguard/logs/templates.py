@@ -2,23 +2,18 @@
 
 Lines are grouped by their first word. A word that many lines of a group share belongs to the form
 and any other is a value, as in Vaarandi's LogCluster. Forms that differ in a single stretch of
-words are then merged. Words and forms must reach a share of the whole log to be kept, which bounds
-the model's size however long the log is.
+words are then merged. Words and forms stay in tables, and a template needs a fixed number of lines,
+so a rare failure is found however much else the log holds.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapseguard.logs.lines import LINE_KEY, in_file_order
 from lapseguard.operators.columns import union_all
-from lapseguard.operators.joins import lookup
-from lapseguard.schemas import TEXT, schema_of
-from lapseguard.session import literal_frame
+from lapseguard.operators.joins import lookup, mark_present
 from lapseguard.sources.readers import Location
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
@@ -31,16 +26,6 @@ END = "<end of run>"
 _VALUE_MARKS = "[0-9@]"
 _ADJACENT_VALUES = f"{re.escape(VALUE)}(?: {re.escape(VALUE)})++"
 
-# How common a word or form has to be. Lines of rarer forms are still counted, under `RARE`.
-_MIN_LINES = 3
-_MIN_SHARE_OF_GROUP = 0.2
-_MIN_SHARE_OF_WORDS = 0.00005
-_MIN_SHARE_OF_LINES = 0.001
-
-# Forms merge if this many differ only in one stretch of up to so many words.
-_MIN_VARIANTS = 3
-_LONGEST_VALUE = 8
-
 
 def log_template_discovery(
     spark: SparkSession,
@@ -48,18 +33,22 @@ def log_template_discovery(
     output: str | None = None,
     run_marker: str = "STARTED",
     max_probability: float = 0.01,
+    min_lines: int = 3,
 ) -> DataFrame:
     """Learn the forms of the log's lines, and point out runs that take an improbable step.
 
     A `template` row gives a form, its number of `lines` and an `example`. An `unusual_run` row
     gives a run, which begins at `run_marker`, and its least likely step: from the `template` at
     `line_no` to the `next_template`. Both kinds are also stored among the findings.
+
+    A template needs `min_lines` lines. Rarer lines are counted together, but in a step each appears
+    in its own words.
     """
     workspace = Workspace(spark, source, output)
     with_text = workspace.table("log_lines").where(F.col("line").rlike(r"\S"))
-    lines = with_templates(materialize(with_text.select(*LINE_KEY, "line").distinct()))
+    lines = with_templates(materialize(with_text.select(*LINE_KEY, "line").distinct()), min_lines)
     example = F.min_by("line", F.xxhash64("line")).alias("example")
-    runs = least_likely_steps(lines, run_marker)
+    runs = least_likely_steps(lines.withColumn("template", _template_or_wording()), run_marker)
     found = workspace.findings.store(
         {
             "log_templates": lines.groupBy("template").agg(F.count("*").alias("lines"), example),
@@ -70,73 +59,124 @@ def log_template_discovery(
     return union_all(rows.select(F.lit(kind).alias("finding"), "*") for kind, rows in kinds.items())
 
 
-def with_templates(lines: DataFrame) -> DataFrame:
-    """Add the `template` of each non-blank `line`; those of no common form share `RARE`."""
-    head = F.get("words", 0)
-    worded = lines.withColumn("words", F.array_remove(F.split("line", " "), "")).withColumn(
-        "head", F.when(head.rlike(_VALUE_MARKS), VALUE).otherwise(head)
-    )
-    formed = materialize(worded.select(*lines.columns, _form(_fixed_words(worded)).alias("form")))
-    least = max(_MIN_LINES, formed.count() * _MIN_SHARE_OF_LINES)
-    common = formed.groupBy("form").count().where(F.col("count") >= least).collect()
-    merged = merge_forms(row.form for row in common)
-    rows = [{"form": form, "template": template} for form, template in merged.items()]
-    templates = literal_frame(lines.sparkSession, rows, schema_of(form=TEXT, template=TEXT))
-    return lookup(formed, templates, ["form"]).fillna({"template": RARE}).drop("form")
-
-
-def _fixed_words(worded: DataFrame) -> list[str]:
-    """The words that belong to forms, each preceded by the first word of its lines."""
-    head, count = F.col("head"), F.col("count")
-    word = F.explode(F.array_distinct(F.array_append("words", head))).alias("word")
-    words = worded.select(head, word).where(~F.col("word").rlike(_VALUE_MARKS))
-    counts = materialize(words.groupBy(head, "word").count())
-    total = counts.agg(F.sum(count)).first()[0] or 0
-    fixed = (
-        counts.where(count >= max(_MIN_LINES, total * _MIN_SHARE_OF_WORDS))
-        .withColumn("group_lines", F.max(count).over(Window.partitionBy(head)))
-        .where(count >= F.col("group_lines") * _MIN_SHARE_OF_GROUP)
-    )
-    return [f"{row.head} {row.word}" for row in fixed.collect()]
+def with_templates(lines: DataFrame, min_lines: int, min_share: float = 0.2) -> DataFrame:
+    """Add the `template` of each non-blank `line`, or `RARE` if it has under `min_lines` lines.
+
+    A word is fixed if `min_share` of the lines with the same first word hold it. Lines that hold no
+    such word but the first are another kind of line, and are judged again among themselves.
+    """
+    worded = lines.withColumn("words", _words()).withColumn("head", _first_word(F.col("words")))
+    judged = materialize(_with_forms(worded, min_lines, min_share).drop("words"))
+    strays = judged.where("is_stray").select(*lines.columns, "head", _words().alias("words"))
+    rejudged = _with_forms(strays, min_lines, min_share)
+    formed = union_all([judged.where(~F.col("is_stray")), rejudged])
+    forms = materialize(formed.groupBy("form").count())
+    merged = merge_forms(forms.select("form"))
+    support = merged.join(forms, "form").groupBy("template").agg(F.sum("count").alias("support"))
+    common = lookup(merged, support.where(F.col("support") >= min_lines), ["template"], "left_semi")
+    named = lookup(formed, materialize(common), ["form"]).fillna({"template": RARE})
+    return named.select(*lines.columns, "template")
+
+
+def merge_forms(forms: DataFrame, min_variants: int = 3) -> DataFrame:
+    """Add each distinct `form`'s `template`.
+
+    A stretch of words is a value too if `min_variants` templates differ only there, or if another
+    has a value there. A template picks the most specific such merge, which then takes place if
+    enough others have picked it too. This repeats until nothing merges.
+    """
+
+    def supported(proposals: DataFrame) -> DataFrame:
+        counted = lookup(proposals, proposals.groupBy("general").count(), ["general"])
+        return counted.where(F.col("exists") | (F.col("count") >= min_variants)).drop("count")
 
+    merged = forms.withColumn("template", F.col("form"))
+    while True:
+        templates = merged.select("template").distinct()
+        offers = _generalisations(templates)
+        offers = materialize(mark_present(offers, templates.toDF("general"), ["general"], "exists"))
+        most_specific = F.max(F.struct(F.length("general"), "general", "exists")).alias("pick")
+        picks = supported(offers).groupBy("template").agg(most_specific)
+        moves = materialize(supported(picks.select("template", "pick.general", "pick.exists")))
+        if moves.isEmpty():
+            return merged
+        template = F.coalesce("general", "template").alias("template")
+        merged = materialize(lookup(merged, moves, ["template"]).select("form", template))
 
-def _form(fixed_words: list[str]) -> Column:
-    def kept(word: Column) -> Column:
-        is_fixed = F.concat_ws(" ", "head", word).isin(fixed_words)
-        return F.when(is_fixed, word).otherwise(VALUE)
 
-    text = F.array_join(F.transform("words", kept), " ")
-    return F.regexp_replace(text, _ADJACENT_VALUES, VALUE)
+def _words() -> Column:
+    """The line's words, with those that can only be values blanked."""
+    words = F.array_remove(F.split("line", " "), "")
+    return F.transform(words, lambda word: F.when(word.rlike(_VALUE_MARKS), VALUE).otherwise(word))
 
 
-def merge_forms(forms: Iterable[str]) -> dict[str, str]:
-    """Each form's template. Words that several otherwise equal forms vary in are a value too."""
-    templates = {form: form for form in forms}
-    generalisations = cache(lambda template: list(_generalisations(template)))
-    while True:
-        current = set(templates.values())
-        variants = defaultdict(set)
-        for template in current:
-            for general in generalisations(template):
-                variants[general].add(template)
-        mergeable = [g for g in variants if g in current or len(variants[g]) >= _MIN_VARIANTS]
-        if not mergeable:
-            return templates
-        most_specific = max(mergeable, key=lambda general: (len(general), general))
-        for form, template in templates.items():
-            if template in variants[most_specific]:
-                templates[form] = most_specific
-
-
-def _generalisations(template: str) -> Iterator[str]:
-    """The template with one unbroken stretch of words, never the first, turned into a value."""
-    words = template.split(" ")
-    for start in range(1, len(words)):
-        for end in range(start, min(start + _LONGEST_VALUE, len(words))):
-            if words[end] == VALUE:
-                break
-            blanked = " ".join([*words[:start], VALUE, *words[end + 1 :]])
-            yield re.sub(_ADJACENT_VALUES, VALUE, blanked)
+def _first_word(words: Column) -> Column:
+    return F.coalesce(F.get(F.array_remove(words, VALUE), 0), F.lit(VALUE))
+
+
+def _as_text(words: Column) -> Column:
+    return F.regexp_replace(F.array_join(words, " "), _ADJACENT_VALUES, VALUE)
+
+
+def _template_or_wording() -> Column:
+    return F.when(F.col("template") == RARE, _as_text(_words())).otherwise(F.col("template"))
+
+
+def _with_forms(worded: DataFrame, min_lines: int, min_share: float) -> DataFrame:
+    """Add each line's `form`, and whether it `is_stray`.
+
+    A group's fixed words fit in one row: they are at most its mean line length over `min_share`.
+    """
+    held = worded.select("head", F.explode(F.array_distinct("words")).alias("word"))
+    counts = held.where(F.col("word") != VALUE).groupBy("head", "word").count()
+    sizes = worded.groupBy("head").agg(F.count("*").alias("group_lines"))
+    fixed = (
+        lookup(counts.where(F.col("count") >= min_lines), sizes, ["head"], "inner")
+        .where(F.col("count") >= F.col("group_lines") * min_share)
+        .groupBy("head")
+        .agg(F.collect_list("word").alias("fixed"))
+    )
+    # A group too small to tell words from values leaves its lines as they are.
+    own = F.coalesce("fixed", "words")
+    kept = F.transform(
+        "words", lambda word: F.when(F.array_contains(own, word), word).otherwise(VALUE)
+    )
+    further = F.array_except("words", F.array("head", F.lit(VALUE)))
+    is_stray = (F.size(further) > 0) & ~F.arrays_overlap(further, own)
+    return lookup(worded, fixed, ["head"]).select(
+        *worded.columns, _as_text(kept).alias("form"), is_stray.alias("is_stray")
+    )
+
+
+def _generalisations(templates: DataFrame) -> DataFrame:
+    """Each `template` with an unbroken stretch of words, never the first, as a value: `general`.
+
+    Only a stretch with forks at both ends can be what templates differ in: places where some that
+    agree up to there go on differently. So a long line does not try all its stretches.
+    """
+    words, at = F.split("template", " "), F.col("at")
+    sides = F.array(F.slice(words, 1, at), F.slice(words, at + 2, F.size(words)))
+    places = (
+        templates.select("template", F.posexplode(words).alias("at", "word"))
+        .where(at > 0)
+        .select("*", F.posexplode(sides).alias("side", "context"))
+        .withColumn("context", F.xxhash64(words[0], "side", "context"))
+    )
+    forks = places.groupBy("context").agg((F.min("word") != F.max("word")).alias("is_fork"))
+    ends = lookup(places, forks.where("is_fork"), ["context"], "left_semi").groupBy("template")
+    ends = ends.pivot("side", [0, 1]).agg(F.collect_list(at)).toDF("template", "first", "last")
+    first, last = F.col("first"), F.col("last")
+    stretch = F.slice(words, first + 1, F.greatest(last - first + 1, F.lit(0)))
+    blanked = F.concat(
+        F.slice(words, 1, first), F.array(F.lit(VALUE)), F.slice(words, last + 2, F.size(words))
+    )
+    return (
+        ends.withColumn("first", F.explode(first))
+        .withColumn("last", F.explode(last))
+        .where((first <= last) & ~F.array_contains(stretch, VALUE))
+        .select("template", _as_text(blanked).alias("general"))
+        .distinct()
+    )
 
 
 def least_likely_steps(lines: DataFrame, run_marker: str) -> DataFrame:
@@ -152,8 +192,9 @@ def least_likely_steps(lines: DataFrame, run_marker: str) -> DataFrame:
         .fillna({"next_template": END})
     )
     step = ["template", "next_template"]
-    probability = F.col("count") / F.sum("count").over(Window.partitionBy("template"))
-    model = steps.groupBy(step).count().select(*step, probability.alias("probability"))
+    totals = steps.groupBy("template").agg(F.count("*").alias("total"))
+    counts = lookup(steps.groupBy(step).count(), totals, ["template"])
+    model = counts.select(*step, (F.col("count") / F.col("total")).alias("probability"))
     return (
         lookup(steps, model, step, "inner")
         .groupBy("log_file", "start_line")

@@ -6,7 +6,7 @@ import pytest
 
 from lapseguard.logs.templates import END, RARE, log_template_discovery, merge_forms
 from lapseguard.sources.readers import scan_table
-from tests.building import log_file
+from tests.building import frame, log_file
 from tests.comparing import values
 
 
@@ -54,7 +54,22 @@ def test_every_line_with_text_is_counted_once(spark, request, dataset):
     assert sum(values(found, "lines")) == len(lines)
 
 
-def test_two_variants_stay_apart_and_three_merge():
+def test_two_variants_stay_apart_and_three_merge_however_long_they_are(spark):
     two = ["link is up", "link is down"]
-    assert list(merge_forms(two).values()) == two
-    assert set(merge_forms([*two, "link is very slow"]).values()) == {"link is <*>"}
+    three = ["disk is full now", "disk is gone now", f"disk is {'very ' * 40}slow now"]
+    forms = frame(spark, "form string", [[form] for form in (*two, *three, "disk was swapped")])
+    apart = {form: form for form in (*two, "disk was swapped")}
+    assert dict(merge_forms(forms).collect()) == apart | dict.fromkeys(three, "disk is <*> now")
+
+
+@pytest.mark.parametrize("others", [5000, 60_000])
+def test_a_rare_form_is_found_however_long_the_log_is(spark, tables, others):
+    lines = ["STARTED", *(f"copied {number} files" for number in range(others))]
+    lines += [f"ABORTED disk {number} is full" for number in range(50)]
+    lines += [f"copied nothing since tape {number} tore" for number in range(50)]
+    lines += ["STARTED", "copied 1 files", "smoke from rack 7"]
+    found = log_template_discovery(spark, tables(log_lines=log_file("backup.log", lines)))
+    templates = dict(values(found.where("finding = 'template'"), "template", "lines"))
+    assert templates["ABORTED disk <*> is full"] == 50
+    assert templates["copied nothing since tape <*> tore"] == 50
+    assert "smoke from rack <*>" in values(found.where("finding = 'unusual_run'"), "next_template")
