@@ -49,3 +49,22 @@ def mark_present(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: s
     """Add a column, never null, that says whether the row's key occurs in `other`."""
     known = other.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, known, keys).withColumn(name, F.col(name).isNotNull())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 256) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Its output can dwarf its inputs, by whose size Spark plans. So a key's right rows are cut into
+    tiles, its left rows are sent to each, and the tiles are dealt over all shuffle partitions.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = right.groupBy(key).agg(F.ceil(F.count("*") / tile).alias("_tile"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_tile") - 1))
+    own = F.pmod(F.xxhash64(*right.columns), F.col("_tile"))
+    left, right = (
+        lookup(rows, counts, [key], "inner")
+        .withColumn("_tile", tiles)
+        .repartition(partitions, key, "_tile")
+        for rows, tiles in ((left, every), (right, own))
+    )
+    return left.join(right, [key, "_tile"]).drop("_tile")

@@ -2,7 +2,9 @@
 
 Order all elements from rare to common. Two sets can overlap enough only if the first element they
 share has enough others behind it in both. So sets meet only on their rarest elements, and an
-element that nearly every set holds brings no pairs at all. Sets stay rows throughout; none is
+element that nearly every set holds brings no pairs at all. Where many sets still meet, as when all
+their elements are common, they must also agree in the second element they share, and then in the
+third, until pairing them costs less than telling them apart. Sets stay rows throughout; none is
 gathered into an array.
 """
 
@@ -11,10 +13,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.operators.joins import lookup
+from lapseguard.operators.columns import union_all
+from lapseguard.operators.joins import lookup, tiled_join
 from lapseguard.operators.numbering import number_within_groups
 from lapseguard.sources.scratch import materialize
 
+# Sets that agree in this many first elements are mostly similar, and are paired in any case.
+_LONGEST_SIGNATURE = 4
+# A bucket is split if it has this many times more pairs than the split would make rows.
+_PAIRS_PER_ROW = 4
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs `owner_a` < `owner_b` whose sets have at least this Jaccard `similarity`.
@@ -34,9 +42,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     one = owners.select(F.col("set_id").alias("small"), F.col("owner").alias("one"))
     other = owners.select(F.col("set_id").alias("large"), F.col("owner").alias("other"))
     return (
-        matches.unionByName(equal)
-        .join(one, "small")
-        .join(other, "large")
+        tiled_join(matches.unionByName(equal).join(one, "small"), other, "large")
         .where((F.col("small") != F.col("large")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("owner_a"),
@@ -67,20 +73,52 @@ def _overlap_suffices(overlap: Column, total_size: Column, least: Fraction) -> C
 
 
 def _candidates(shared: DataFrame, least: Fraction) -> DataFrame:
-    remaining, size = F.col("remaining"), F.col("size")
-    columns = ["element", "set_id", "size", "remaining"]
+    """The pairs `small`, `large` of sets that may overlap enough, with their `total_size`.
+
+    A posting says that a set may have the elements of a `signature` as the first that it shares
+    with a partner; `bound` is the most that the two can then share.
+    """
+    size, bound, remaining = F.col("size"), F.col("bound"), F.col("remaining")
     # The best partner is at least as large as the smaller set, and a subset of the larger one.
-    small = shared.where(_overlap_suffices(remaining, size + size, least)).select(columns)
-    large = shared.where(_overlap_suffices(remaining, size + remaining, least)).select(columns)
-    best_overlap = F.least("small_remaining", "large_remaining")
+    as_small = _overlap_suffices(bound, size + size, least)
+    as_large = _overlap_suffices(bound, size + bound, least)
+    n_continuations = bound - F.ceil(size * least.numerator / least.denominator) + 1
+    postings = shared.withColumn("signature", F.xxhash64("element"))
+    pairs = []
+    for length in range(1, _LONGEST_SIGNATURE + 1):
+        postings = postings.withColumn("bound", remaining + length - 1).where(as_large)
+        postings = postings.select("signature", "set_id", "size", "bound", remaining.alias("last"))
+        is_crowded = F.count_if(as_small) * F.count("*") > _PAIRS_PER_ROW * F.sum(n_continuations)
+        buckets = postings.groupBy("signature").agg(
+            (F.count("*") > 1).alias("is_shared"),
+            (is_crowded & F.lit(length < _LONGEST_SIGNATURE)).alias("is_split"),
+        )
+        postings = materialize(lookup(postings, buckets.where("is_shared"), ["signature"], "inner"))
+        # A set so small that the signature is overlap enough has no further element to agree in.
+        is_final = ~F.col("is_split") | _overlap_suffices(F.lit(length), size + length, least)
+        pairs.append(_pairs_in_buckets(postings.where(as_small), postings.where(is_final), least))
+        crowded = postings.where("is_split")
+        if crowded.isEmpty():
+            break
+        following = crowded.join(shared.select("set_id", "element", "remaining"), "set_id")
+        postings = following.where(remaining < F.col("last")).withColumn(
+            "signature", F.xxhash64("signature", "element")
+        )
+    return union_all(pairs).distinct()
+
+
+def _pairs_in_buckets(small: DataFrame, large: DataFrame, least: Fraction) -> DataFrame:
+    columns = ["signature", "set_id", "size", "bound"]
+    meetings = tiled_join(
+        small.select(columns).toDF("signature", "small", "small_size", "small_bound"),
+        large.select(columns).toDF("signature", "large", "large_size", "large_bound"),
+        "signature",
+    )
     return (
-        small.toDF("element", "small", "small_size", "small_remaining")
-        .join(large.toDF("element", "large", "large_size", "large_remaining"), "element")
-        .where(F.expr("(small_size, small) < (large_size, large)"))
+        meetings.where(F.expr("(small_size, small) < (large_size, large)"))
         .withColumn("total_size", F.col("small_size") + F.col("large_size"))
-        .where(_overlap_suffices(best_overlap, F.col("total_size"), least))
+        .where(_overlap_suffices(F.least("small_bound", "large_bound"), F.col("total_size"), least))
         .select("small", "large", "total_size")
-        .distinct()
     )
 
 

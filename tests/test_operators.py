@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lapseguard.operators import changes, integrity, joins, numbering, timelines
+from lapseguard.operators import changes, integrity, joins, numbering, timelines, set_similarity
 from lapseguard.operators.components import connected_groups, star_edges
 from lapseguard.operators.edits import within_one_edit
 from lapseguard.operators.neighbours import with_neighbours
@@ -180,6 +180,39 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold):
     assert tally(found) == tally(expected)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.75])
+def test_splitting_every_bucket_loses_no_pair_of_small_sets(spark, monkeypatch, threshold):
+    monkeypatch.setattr(set_similarity, "_PAIRS_PER_ROW", 0)
+    random = Random(6)
+    sets = [set(random.sample("abcdefghi", random.randint(1, 8))) for _ in range(120)]
+    members = [(owner, element) for owner, elements in enumerate(sets) for element in elements]
+    found = similar_sets(frame(spark, "owner int, element string", members), threshold)
+    pairs = combinations(enumerate(sets), 2)
+    measured = [(a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in pairs]
+    assert tally(found) == tally(pair for pair in measured if pair[2] >= threshold)
+
+
+def test_sets_of_only_common_elements_are_not_all_compared(spark, monkeypatch):
+    compared, measure = [], set_similarity._measured
+
+    def counting(candidates, *further):
+        compared.append(candidates.count())
+        return measure(candidates, *further)
+
+    monkeypatch.setattr(set_similarity, "_measured", counting)
+    random = Random(7)
+    members = [(owner, element) for owner in range(4000) for element in random.sample(range(60), 6)]
+    similar_sets(frame(spark, "owner int, element int", members), 0.75)
+    assert compared[0] < 3 * 4000
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_joined_by_many_tasks(spark):
+    rows = spark.range(1000).withColumn("key", F.lit("same"))
+    pairs = joins.tiled_join(rows, rows.toDF("other", "key"), "key", tile=16)
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1000**2 > 4 * max(per_task)
+
+
 @pytest.mark.parametrize("block_size", [1, 2, 128])
 def test_one_edit_is_found_wherever_it_is(spark, block_size):
     def distance(a, b):
