@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lapseguard.plans.rules import EscalationTier, rule_names
 from lapseguard.reminders import events
 from lapseguard.reminders.approvals import approval_notices, escalate
 from lapseguard.reminders.jobs import RuleOutcome, belongs_to, queue_heartbeats
+from lapseguard.reminders.live_data import live_table, store_live
 from lapseguard.reminders.messages import only_notices
 from lapseguard.sources.run_log import failure_logged, log_notes
 from lapseguard.sources.workspace import Workspace
@@ -24,20 +26,26 @@ def catch_up(
     tiers: Sequence[EscalationTier],
     run: RunContext,
     last_day: date,
-    days_per_step: int = 7,
+    days_per_step: int = 1,
 ) -> list[RuleOutcome]:
     """Leave the outbox and table that daily runs from `run.as_of` to `last_day` would have left.
 
-    Each step covers `days_per_step` days with one rewrite of the table, and publishes the days'
-    outcomes together with it. After a stop, the job goes on from the last day so finished.
+    Each day's outcome is published together with the table, and after a stop the job goes on from
+    the last day so finished. A higher `days_per_step` settles that many days with one rewrite of
+    the table. An open day is run even if later ones are finished, and repeats no notice of theirs.
     """
     days = days_from(run.as_of, last_day)
-    finished = [day for day in days if _progress_key(day) in workspace.state.progress]
-    open_days = [day for day in days if not finished or day > finished[-1]]
+    spells = groupby(days, key=lambda day: _progress_key(day) in workspace.state.progress)
+    steps = [
+        spell[start : start + days_per_step]
+        for spell in [list(spell) for is_finished, spell in spells if not is_finished]
+        for start in range(0, len(spell), days_per_step)
+    ]
     log_notes(workspace.run_log, run, [events.start_note(tier) for tier in tiers])
     with failure_logged(workspace.run_log, run, *rule_names(tiers)):
-        for start in range(0, len(open_days), days_per_step):
-            _escalate_days(workspace, tiers, run, open_days[start : start + days_per_step])
+        submissions = live_table(workspace, "irb_submissions", tiers)
+        for step in steps:
+            submissions = _escalate_days(workspace, submissions, tiers, run, step)
     return [
         RuleOutcome(as_of=day, **outcome)
         for day in days
@@ -46,9 +54,14 @@ def catch_up(
 
 
 def _escalate_days(
-    workspace: Workspace, tiers: Sequence[EscalationTier], run: RunContext, days: Sequence[date]
-) -> None:
-    submissions, contacts = workspace.table("irb_submissions"), workspace.table("projectemails")
+    workspace: Workspace,
+    submissions: DataFrame,
+    tiers: Sequence[EscalationTier],
+    run: RunContext,
+    days: Sequence[date],
+) -> DataFrame:
+    """Queue, log and publish consecutive days, and return the table as stored."""
+    contacts = workspace.source.table("projectemails")
     escalation = escalate(submissions, contacts, tiers, days[0], days[-1])
     taken = escalation.taken.items()
     of_run = belongs_to(run, tiers)
@@ -69,7 +82,8 @@ def _escalate_days(
     for rule, day in runs:
         outcome = {"rule": rule, "notices": notices[rule, day], "rows_updated": advanced[rule, day]}
         progress[_progress_key(day)].append(outcome)
-    workspace.state.store({"irb_submissions": escalation.submissions}, progress)
+    stored = store_live(workspace, {"irb_submissions": escalation.submissions}, tiers, progress)
+    return stored["irb_submissions"]
 
 
 def _per_rule_and_day(rows: DataFrame) -> Counter:

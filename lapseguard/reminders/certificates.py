@@ -91,7 +91,7 @@ def count_due(investigators: DataFrame, rules: Sequence[CertificateRule], as_of:
         for rule in rules
         for position, certificate in enumerate(rule.certificates)
     }
-    counts = investigators.agg(
+    counts = investigators.where(any_of(any_due(rule, as_of) for rule in rules)).agg(
         *named({name: F.count_if(is_due(*case, as_of)) for name, case in cases.items()})
     )
     groups = [

@@ -1,9 +1,14 @@
-"""One daily message per address in place of one per approval and certificate."""
+"""One daily message per address in place of one per approval and certificate.
+
+A shared mailbox can be concerned by a large part of all approvals, so no row holds a digest's whole
+list. The message sums it up. Beside it are stored the projects and certificates that it covers, and
+once per project the approvals that are due; `digest_items` puts the list together for the relay.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapseguard.functions.predicates import any_of
@@ -14,59 +19,97 @@ from lapseguard.plans.context import RunContext
 from lapseguard.plans.rules import CERTIFICATE_RULES, TIERS, CertificateRule, EscalationTier
 from lapseguard.reminders import approvals, certificates
 from lapseguard.reminders.contacts import project_addresses
-from lapseguard.reminders.messages import DIGEST, as_messages
+from lapseguard.reminders.messages import DIGEST, as_messages, message_id
+from lapseguard.schemas import BIGINT, DATE, INT, TEXT, schema_of
+from lapseguard.sources.ledger import Ledger
+from lapseguard.sources.scratch import materialize
+from lapseguard.sources.workspace import Workspace
 
 SUBJECT = "Your renewals as of {as_of}"
 BODY = (
     "Approvals to renew: {approvals}\n"
     "Certificates to renew: {certificates}\n"
-    "Earliest end date: {earliest_expiry}\n"
+    "First to end, on {earliest_expiry}: {most_urgent}\n\n"
+    "The list that comes with this message names each of them with its end date.\n"
+)
+
+_APPROVALS = schema_of(as_of=DATE, run_no=INT, project=TEXT, regbody=TEXT, expiry_date=DATE)
+_TOPICS = schema_of(
+    as_of=DATE,
+    run_no=INT,
+    message_id=TEXT,
+    project=TEXT,
+    investigator_id=BIGINT,
+    cert=TEXT,
+    expiry_date=DATE,
 )
 
 
-def due_per_address(
+def queue_digests(
+    workspace: Workspace,
     submissions: DataFrame,
     contacts: DataFrame,
     investigators: DataFrame,
-    as_of: date,
+    run: RunContext,
     tiers: Sequence[EscalationTier] = TIERS,
     rules: Sequence[CertificateRule] = CERTIFICATE_RULES,
 ) -> DataFrame:
-    """How many due `approvals` and `certificates` concern each address, and the earliest end."""
-    due = union_all(
-        [
-            _approvals_per_contact(submissions, contacts, tiers, as_of),
-            _certificates_per_holder(investigators, rules, as_of),
-        ]
-    )
-    return due.groupBy("address").agg(
+    """Store what is due for each address, then queue its digest. A retry adds nothing.
+
+    Returns per `address` the numbers of `approvals` and `certificates`, and the `earliest_expiry`.
+    """
+    is_due = any_of(approvals.is_due(tier, run.as_of) for tier in tiers)
+    due = materialize(submissions.where(is_due).select(*approvals.APPROVAL_KEY).distinct())
+    held = _certificates_per_holder(investigators, rules, run.as_of)
+    topics = materialize(union_all([_projects_per_contact(due, contacts), held]))
+    per_address = topics.groupBy("address").agg(
         F.coalesce(F.sum("approvals"), F.lit(0)).alias("approvals"),
         F.count("cert").alias("certificates"),
-        F.min("expiry_date").alias("earliest_expiry"),
+        F.min("first")["expiry_date"].alias("earliest_expiry"),
+        F.min("first")["wording"].alias("most_urgent"),
     )
 
+    of_run = {"rule": F.lit(DIGEST), "as_of": F.lit(run.as_of), "run_no": F.lit(run.run_no)}
+    digest_id = message_id(run, DIGEST, ["address"])
+    topics = topics.withColumns(of_run).withColumn("message_id", digest_id)
+    for ledger, rows in zip(_ledgers(workspace), [topics, due.withColumns(of_run)]):
+        ledger.append_new(rows, [run.as_of], match_on=ledger.schema.names)
 
-def digest_messages(due: DataFrame, run: RunContext) -> DataFrame:
-    """One message per row of `due_per_address`. It holds counts, so its size is bounded."""
-    rows = due.withColumns(
-        {"rule": F.lit(DIGEST), "as_of": F.lit(run.as_of), "recipients": F.array("address")}
-    )
+    rows = per_address.withColumns(of_run | {"recipients": F.array("address")})
     fields = {name: F.col(name) for name in rows.columns}
     subject, body = render_template(SUBJECT, fields), render_template(BODY, fields)
-    return as_messages(rows, run, DIGEST, ["address"], subject, body)
+    messages = as_messages(rows, run, DIGEST, ["address"], subject, body)
+    workspace.outbox.append_new(messages, [run.as_of])
+    return per_address.drop("most_urgent")
 
 
-def _approvals_per_contact(
-    submissions: DataFrame, contacts: DataFrame, tiers: Sequence[EscalationTier], as_of: date
-) -> DataFrame:
-    """Approvals are counted per project first, so the join yields one row per contact."""
-    per_project = (
-        submissions.where(any_of(approvals.is_due(tier, as_of) for tier in tiers))
-        .select(*approvals.APPROVAL_KEY)
-        .distinct()
-        .groupBy("project")
-        .agg(F.count("*").alias("approvals"), F.min("expiry_date").alias("expiry_date"))
+def digest_items(spark: SparkSession, output: str, days: Sequence[date] | None = None) -> DataFrame:
+    """One row per digest's `message_id` and approval or certificate that it is about."""
+    topics, due = (ledger.read(days) for ledger in _ledgers(Workspace(spark, {}, output)))
+    project = ["as_of", "run_no", "project"]
+    items = [topics.select("message_id", *project).join(due, project), topics.dropna(subset="cert")]
+    return union_all(items).select(
+        "message_id", "project", "regbody", "investigator_id", "cert", "expiry_date"
     )
+
+
+def _ledgers(workspace: Workspace) -> tuple[Ledger, Ledger]:
+    spark, root = workspace.spark, f"{workspace.root}/digests"
+    return (
+        Ledger(spark, f"{root}/topics", _TOPICS, "message_id"),
+        Ledger(spark, f"{root}/approvals", _APPROVALS, "project"),
+    )
+
+
+def _dated_wording(template: str, *fields: str) -> Column:
+    wording = render_template(template, {name: F.col(name) for name in fields})
+    return F.struct("expiry_date", wording.alias("wording"))
+
+
+def _projects_per_contact(due: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Approvals are counted per project first, so the join yields one row per contact."""
+    first = F.min(_dated_wording("the approval of {project} by {regbody}", "project", "regbody"))
+    per_project = due.groupBy("project").agg(F.count("*").alias("approvals"), first.alias("first"))
     return lookup(project_addresses(contacts), per_project, ["project"], "inner")
 
 
@@ -83,4 +126,6 @@ def _certificates_per_holder(
         for held, due in tests.items()
     ]
     address = canonical(F.col("email_address")).alias("address")
-    return unpivot_where(investigators, [address], groups)
+    held = unpivot_where(investigators, [address, "investigator_id", "name"], groups)
+    first = _dated_wording("the {cert} certificate of {name}", "cert", "name")
+    return held.withColumn("first", first)

@@ -23,6 +23,7 @@ from lapseguard.plans.rules import (
 )
 from lapseguard.reminders import certificates, events, receipts
 from lapseguard.reminders.jobs import messages_of
+from lapseguard.reminders.live_data import live_table
 from lapseguard.reminders.messages import (
     REMINDER_KEY,
     heartbeat_header,
@@ -43,7 +44,7 @@ def apply_certificate_receipts(
     """Flag the certificate reminders that the mail history shows as delivered."""
     workspace = Workspace(spark, source, output)
     delivered = _delivered_in_history(workspace, CERTIFICATE_RULES)
-    investigators = workspace.table("investigators")
+    investigators = live_table(workspace, "investigators")
     flagged = receipts.flag_delivered(investigators, delivered, CERTIFICATE_RULES)
     stored = workspace.state.store_table("investigators", flagged)
     return stored.select("investigator_id", *receipts.flag_columns(CERTIFICATE_RULES))
@@ -54,7 +55,7 @@ def apply_approval_receipts(
 ) -> DataFrame:
     """Advance the approvals whose own notice was delivered, and return the rows that changed."""
     workspace = Workspace(spark, source, output)
-    submissions = workspace.table("irb_submissions")
+    submissions = live_table(workspace, "irb_submissions")
     delivered = _delivered_in_history(workspace, TIERS)
     changes = materialize(receipts.status_changes(submissions, delivered, TIERS))
     advanced = update_by_key(submissions, changes, ["submission_id"])
@@ -76,7 +77,7 @@ def outbox_append(
     workspace = Workspace(spark, source, output)
     history, day = workspace.table("outbox"), [run.as_of]
     workspace.outbox.append_new(history)
-    notices = certificates.certificate_notices(workspace.table("investigators"), rule, run)
+    notices = certificates.certificate_notices(live_table(workspace, "investigators"), rule, run)
     workspace.outbox.append_new(notices, day, match_on=["kind", *REMINDER_KEY])
     added = with_header(only_notices(messages_of(workspace, run, [rule])))
     return added.select(

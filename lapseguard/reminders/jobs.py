@@ -1,4 +1,4 @@
-"""The reminder jobs: queue the messages, then store the tables, then log.
+"""The reminder jobs: read the live input, queue the messages, then store the tables, then log.
 
 That order makes every job safe to start again. If it stopped before the tables were stored, the
 same rows are still due and yield the same message ids, which the outbox does not take twice.
@@ -21,6 +21,7 @@ from lapseguard.operators.columns import union_all
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.rules import CertificateRule, EscalationTier, Rule, rule_names, rules_by_table
 from lapseguard.reminders import approvals, certificates, events
+from lapseguard.reminders.live_data import live_table, store_live
 from lapseguard.reminders.messages import heartbeats, only_notices
 from lapseguard.reminders.receipts import status_changes
 from lapseguard.schemas import DATE, TEXT, schema_of
@@ -43,9 +44,10 @@ class RuleOutcome:
 class TableRun:
     """A run's three phases for the rules of one table. `run_rules` goes through all of them."""
 
-    def __init__(self, workspace: Workspace, name: str, run: RunContext):
+    def __init__(self, workspace: Workspace, name: str, rules: Sequence[Rule], run: RunContext):
         self.workspace = workspace
         self.name = name
+        self.rules = rules
         self.run = run
         self._table: DataFrame | None = None
         self._notices: dict[Rule, Counter] = {}
@@ -55,7 +57,7 @@ class TableRun:
     def queue(self, rule: Rule, await_receipts: bool = False) -> None:
         """Append the rule's notices, or else a heartbeat. Later rules see its rows as notified."""
         if self._table is None:
-            self._table = self.workspace.table(self.name)
+            self._table = live_table(self.workspace, self.name, self.rules)
         as_of = self.run.as_of
         self.workspace.outbox.append_new(self._compose(rule), [as_of])
         queued = only_notices(messages_of(self.workspace, self.run, [rule]))
@@ -64,17 +66,15 @@ class TableRun:
             queue_heartbeats(self.workspace, self.run, [(rule.name, as_of)])
         elif not await_receipts:
             self._table, self._rows_updated[rule] = _notified(self._table, rule, queued, as_of)
-        elif isinstance(rule, EscalationTier):
+        if await_receipts and isinstance(rule, EscalationTier):
             self._note_taken(rule)
         self._notices[rule] = notices
 
     def store(self) -> None:
         """Publish the table as the queued rules have left it, in one write for all of them."""
-        if not self._notices:
-            return
-        if self._rows_updated.total() or self.name not in self.workspace.state:
-            self.workspace.state.store_table(self.name, self._table)
-        self._is_stored = True
+        if self._notices:
+            store_live(self.workspace, {self.name: self._table}, self.rules)
+            self._is_stored = True
 
     def log(self) -> None:
         """Log the counts and messages of the queued rules, and what was stored for them."""
@@ -101,7 +101,7 @@ class TableRun:
         if isinstance(rule, CertificateRule):
             return certificates.certificate_notices(self._table, rule, self.run)
         due = approvals.due_submissions(self._table, rule, self.run.as_of)
-        contacts = self.workspace.table("projectemails")
+        contacts = self.workspace.source.table("projectemails")
         return approvals.approval_notices(due, contacts, rule, self.run)
 
     def _note_taken(self, tier: EscalationTier) -> None:
@@ -134,7 +134,7 @@ def run_rules(
             errors.append(error)
 
     def run_table(name: str) -> list[RuleOutcome]:
-        phases = TableRun(workspace, name, run)
+        phases = TableRun(workspace, name, rules_of[name], run)
         for rule in rules_of[name]:
             with isolated([rule]):
                 phases.queue(rule, await_receipts)

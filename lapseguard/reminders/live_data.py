@@ -1,95 +1,129 @@
-"""Keeping the stored statuses and flags in step with a database that people go on editing.
+"""The tables as a run must see them: the input as it is now, knowing what has been sent.
 
-Once a job has stored a table, later runs continue from that copy and no longer see the input.
-`refresh_reminder_state` brings the input's edits in, and `reminder_write_back` lists what to carry
-out to it.
+People go on editing the input, and it may never learn of the statuses and flags that runs set. So
+every run starts from the input's rows and takes over only this from the stored ones: while a
+submission or certificate keeps its id and expiry date, a flag that is 1 stays 1 and a status does
+not go back. New, renewed, closed and removed rows follow the input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.operators.changes import update_where
-from lapseguard.operators.columns import union_all, unpivot_where
-from lapseguard.plans.rules import DAILY_RULES, EscalationTier, Rule, rules_by_table
-from lapseguard.reminders.approvals import advanced_values, awaits
-from lapseguard.reminders.receipts import flag_columns
-from lapseguard.sources.readers import Location
+from lapseguard.functions.predicates import unsent_or_null
+from lapseguard.functions.text import collation_key
+from lapseguard.operators.changes import update_by_key
+from lapseguard.operators.columns import union_all
+from lapseguard.plans.rules import CERTIFICATE_RULES, DAILY_RULES, TIERS, EscalationTier, Rule
+from lapseguard.reminders.messages import STREAM_RUN_NO, only_notices
+from lapseguard.reminders.receipts import flag_delivered, status_changes
+from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 
-_ID_COLUMNS = {"irb_submissions": "submission_id", "investigators": "investigator_id"}
+ID_COLUMNS = {"irb_submissions": "submission_id", "investigators": "investigator_id"}
 
+# The stream that confirms certificate reminders from receipts, and its table of them.
+CONFIRMING_STREAM, CONFIRMED = "receipt_flags", "confirmed"
 
-def refresh_reminder_state(
-    spark: SparkSession, source: Location, output: str, rules: Sequence[Rule] = DAILY_RULES
-) -> DataFrame:
-    """Replace the stored tables by the input's present rows, remembering what was already sent.
 
-    A reminder stays sent for as long as its expiry date is unchanged. New, renewed and removed
-    rows, and statuses set by hand, follow the input. Returns the size of each table.
+class Memory:
+    """What runs remember about the rows of one table.
+
+    Attributes:
+        id_column: Identifies a row across exports.
+        expiry_of: For each remembered flag or status, the expiry date that it is about.
     """
-    workspace = Workspace(spark, source, output)
-    refreshed = {}
-    for name, own_rules in rules_by_table(rules).items():
-        rows = _beside_stored(workspace, name, "left")
-        for rule in own_rules:
-            rows = _remember_sent(rows, rule)
-        refreshed[name] = rows.drop("stored")
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in workspace.state.store(refreshed).items()
-    )
-
-
-def reminder_write_back(
-    spark: SparkSession, source: Location, output: str, rules: Sequence[Rule] = DAILY_RULES
-) -> DataFrame:
-    """List the statuses and flags that the input has to take over to know what was sent.
-
-    Spark cannot update rows of a database; save this list there and apply it in one statement.
+
+    def __init__(self, workspace: Workspace, name: str, rules: Sequence[Rule] = ()):
+        self.id_column = ID_COLUMNS[name]
+        self._key = f"columns remembered in {name}"
+        # A run of some rules must not forget what other runs have set, under whatever rules.
+        self.expiry_of: dict[str, str] = dict(workspace.state.progress.get(self._key, {}))
+        self._tiers = []
+        for rule in _rules_on(name, rules):
+            if isinstance(rule, EscalationTier):
+                self.expiry_of |= dict.fromkeys(["expirystatus", rule.flag], "expiry_date")
+                self._tiers.append(rule)
+            else:
+                self.expiry_of |= {rule.flag(held): held.expiry for held in rule.certificates}
+
+    @property
+    def progress(self) -> dict:
+        """What to publish with the table, so that later runs remember the same columns."""
+        return {self._key: self.expiry_of}
+
+    def beside(self, live: DataFrame, stored: DataFrame) -> DataFrame:
+        """The live rows, each with a struct `stored` of what is remembered, or null."""
+        remembered = F.struct(*self.expiry_of, *sorted(set(self.expiry_of.values())))
+        known = stored.select(self.id_column, remembered.alias("stored"))
+        return live.join(known, self.id_column, "left").select(*live.columns, "stored")
+
+    def is_kept(self, expiry: str) -> Column:
+        """The row was stored, with the same value in this date column."""
+        return F.col("stored").isNotNull() & F.col("stored")[expiry].eqNullSafe(F.col(expiry))
+
+    def merged_values(self) -> dict[str, Column]:
+        """Each remembered column's value for a row of `beside`."""
+        merged = {}
+        for name, expiry in self.expiry_of.items():
+            live, stored = F.col(name), F.col("stored")[name]
+            if name == "expirystatus":
+                is_ahead = self._rung(live).between(1, self._rung(stored) - 1)
+            else:
+                is_ahead = (stored == 1) & unsent_or_null(live)
+            merged[name] = F.when(self.is_kept(expiry) & is_ahead, stored).otherwise(live)
+        return merged
+
+    def merge(self, live: DataFrame, stored: DataFrame) -> DataFrame:
+        """The live rows with what the stored ones remember."""
+        return self.beside(live, stored).withColumns(self.merged_values()).drop("stored")
+
+    def _rung(self, status: Column) -> Column:
+        """The status's place in the escalation from 1, or 0 if it has none."""
+        steps = [(tier.from_status, tier.to_status) for tier in self._tiers]
+        ladder = [F.lit(name) for step in steps for name in step]
+        if any(tier.case_blind for tier in self._tiers):
+            status, *ladder = map(collation_key, [status, *ladder])
+        return F.array_position(F.array(*ladder), status)
+
+
+def live_table(workspace: Workspace, name: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """The input's present rows, marked with all that earlier runs and streams have sent.
+
+    `rules` names those that go beyond the daily ones.
     """
-    workspace = Workspace(spark, source, output)
-    return union_all(_changes(workspace, *item) for item in rules_by_table(rules).items())
-
-
-def _changes(workspace: Workspace, name: str, rules: Sequence[Rule]) -> DataFrame:
-    columns = list(dict.fromkeys(column for rule in rules for column in _set_by(rule)))
-    rows = _beside_stored(workspace, name, "inner").withColumn("old", F.struct(columns))
-    for rule in rules:
-        rows = _remember_sent(rows, rule)
-    cells = [
-        {
-            "column_name": F.lit(column),
-            "old_value": F.col(f"old.{column}").cast("string"),
-            "new_value": F.col(column).cast("string"),
-            "applies": ~F.col(column).eqNullSafe(F.col(f"old.{column}")),
-        }
-        for column in columns
-    ]
-    row = [F.lit(name).alias("table_name"), F.col(_ID_COLUMNS[name]).alias("row_id")]
-    return unpivot_where(rows, row, cells)
-
-
-def _set_by(rule: Rule) -> list[str]:
-    return list(advanced_values(rule)) if isinstance(rule, EscalationTier) else flag_columns([rule])
-
-
-def _beside_stored(workspace: Workspace, name: str, how: str) -> DataFrame:
-    """The input's rows, each with its stored version as the column `stored`."""
-    key = _ID_COLUMNS[name]
-    stored = workspace.table(name).select(key, F.struct("*").alias("stored"))
-    live = workspace.source.table(name)
-    return live.join(stored, key, how).select(*live.columns, "stored")
-
-
-def _remember_sent(rows: DataFrame, rule: Rule) -> DataFrame:
-    def was_sent(flag: str, expiry: str) -> Column:
-        return (F.col(f"stored.{flag}") == 1) & (F.col(f"stored.{expiry}") == F.col(expiry))
-
-    if isinstance(rule, EscalationTier):
-        passed = awaits(rule) & was_sent(rule.flag, "expiry_date")
-        return update_where(rows, passed, advanced_values(rule))
-    for held in rule.certificates:
-        rows = update_where(rows, was_sent(rule.flag(held), held.expiry), {rule.flag(held): 1})
-    return rows
+    rows = workspace.source.table(name)
+    if name in workspace.state:
+        rows = Memory(workspace, name, rules).merge(rows, workspace.state.table(name))
+    if not workspace.has_streams():
+        return rows
+    streamed = _sent_by_streams(workspace)
+    if name == EscalationTier.table:
+        changes = materialize(status_changes(rows, streamed, TIERS))
+        return update_by_key(rows, changes, [ID_COLUMNS[name]])
+    return flag_delivered(rows, streamed, CERTIFICATE_RULES)
+
+
+def store_live(
+    workspace: Workspace,
+    tables: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    progress: Mapping | None = None,
+) -> dict[str, DataFrame]:
+    """Publish tables that the rules have changed, and return them as written."""
+    progress = dict(progress or {})
+    for name in tables:
+        progress |= Memory(workspace, name, rules).progress
+    return workspace.state.store(tables, progress)
+
+
+def _rules_on(table: str, rules: Sequence[Rule]) -> list[Rule]:
+    return [rule for rule in dict.fromkeys([*DAILY_RULES, *rules]) if rule.table == table]
+
+
+def _sent_by_streams(workspace: Workspace) -> DataFrame:
+    """The notices that streams have queued, or have seen delivered."""
+    queued = only_notices(workspace.outbox.read()).where(F.col("run_no") == STREAM_RUN_NO)
+    confirming = workspace.stream_tables(CONFIRMING_STREAM)
+    return union_all([queued, confirming.load(CONFIRMED)]) if CONFIRMED in confirming else queued

@@ -14,10 +14,22 @@ NOTICE = "notice"
 HEARTBEAT = "heartbeat"
 DIGEST = "digest"
 
+# Streams queue their notices under this run number; scheduled runs count from 1.
+STREAM_RUN_NO = 0
+
 # What a notice is about. Notices that agree in these columns are the same reminder.
 REMINDER_KEY = ("rule", "project", "regbody", "investigator_id", "cert", "expiry_date")
 
 
+def message_id(run: RunContext, kind: str, identity: Sequence[str]) -> Column:
+    """The id of the message for a row that has a `rule` and an `as_of` date.
+
+    It derives from the run and the `identity` columns, never from the clock. A retry thus arrives
+    at the same ids, while tomorrow's attempt at an undelivered notice gets a new one.
+    """
+    return stable_id(F.lit(kind), F.lit(run.run_no), *map(F.col, ["rule", "as_of", *identity]))
+
+
 def as_messages(
     rows: DataFrame,
     run: RunContext,
@@ -26,17 +38,12 @@ def as_messages(
     subject: Column,
     body: Column,
 ) -> DataFrame:
-    """Complete rows that have a `rule`, an `as_of` date and `recipients` into messages.
-
-    The id derives from the run and the `identity` columns, never from the clock. A retry thus
-    arrives at the same ids, while tomorrow's attempt at an undelivered notice gets a new one.
-    """
-    kind_column, run_no = F.lit(kind), F.lit(run.run_no)
+    """Complete rows that have a `rule`, an `as_of` date and `recipients` into messages."""
     return rows.withColumns(
         {
-            "message_id": stable_id(kind_column, run_no, *map(F.col, ["rule", "as_of", *identity])),
-            "kind": kind_column,
-            "run_no": run_no,
+            "message_id": message_id(run, kind, identity),
+            "kind": F.lit(kind),
+            "run_no": F.lit(run.run_no),
             "queued_at": run_clock(run.started_at),
             "sender": F.lit(run.sender),
             "subject": subject,

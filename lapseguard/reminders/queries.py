@@ -1,7 +1,7 @@
 """The reminder jobs by name.
 
-Each takes the location of the input tables and an `output` location, in which a later call
-continues from the stored state.
+Each takes the location of the input tables and an `output` location. A later call with the same
+output reads the input afresh and remembers what has been sent.
 """
 
 from collections.abc import Sequence
@@ -28,11 +28,12 @@ from lapseguard.reminders import approvals, certificates, digests, receipts
 from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.catch_up import catch_up
 from lapseguard.reminders.jobs import RuleOutcome, TableRun, messages_of, run_rules
+from lapseguard.reminders.live_data import live_table
 from lapseguard.reminders.messages import heartbeat_header, heartbeats, only_notices, with_header
 from lapseguard.reminders.monitoring import eligible_per_run
 from lapseguard.schemas import BIGINT, DATE, TEXT, schema_of
 from lapseguard.session import literal_frame
-from lapseguard.sources.readers import Location, scan_tables
+from lapseguard.sources.readers import Location
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 
@@ -105,10 +106,11 @@ def missed_days_catch_up(
     output: str | None = None,
     run: RunContext = EXAMPLE_RUN,
     last_day: date | None = None,
+    days_per_step: int = 1,
 ) -> DataFrame:
     """Make up the escalation from the run date to `last_day`, by default for a week."""
     last_day = last_day or run.as_of + timedelta(6)
-    outcomes = catch_up(Workspace(spark, source, output), TIERS, run, last_day)
+    outcomes = catch_up(Workspace(spark, source, output), TIERS, run, last_day, days_per_step)
     return _outcome_frame(spark, outcomes).select(
         "as_of", "rule", "notices", F.col("rows_updated").alias("advanced")
     )
@@ -123,7 +125,7 @@ def escalation_restart(
     stores its statuses. The second attempt knows only what is in the output location.
     """
     abandoned = Workspace(spark, source, output)
-    first_attempt = TableRun(abandoned, "irb_submissions", run)
+    first_attempt = TableRun(abandoned, "irb_submissions", TIERS, run)
     first_attempt.queue(NEEDS_ATTENTION)
     first_attempt.store()
     first_attempt.queue(CRITICAL)
@@ -154,7 +156,7 @@ def escalate_approvals(
 ) -> DataFrame:
     """Store the statuses that both escalation tiers lead to, without queueing any message."""
     workspace = Workspace(spark, source, output)
-    submissions, contacts = scan_tables(spark, workspace, "irb_submissions", "projectemails")
+    submissions, contacts = _submissions_and_contacts(workspace)
     escalated = approvals.escalate(submissions, contacts, TIERS, run.as_of).submissions
     stored = workspace.state.store_table("irb_submissions", escalated)
     return stored.select("submission_id", "expirystatus", *[tier.flag for tier in TIERS])
@@ -165,7 +167,7 @@ def certificate_flag_update(
 ) -> DataFrame:
     """Store the flags that both certificate reminders lead to, without queueing any message."""
     workspace = Workspace(spark, source, output)
-    investigators = workspace.table("investigators")
+    investigators = live_table(workspace, "investigators")
     for rule in CERTIFICATE_RULES:
         investigators = certificates.flag_due(investigators, rule, run.as_of)
     stored = workspace.state.store_table("investigators", investigators)
@@ -186,7 +188,7 @@ def heartbeat_if_none_due(
     run_dates = run_dates or [date(run.as_of.year - years, 1, 1) for years in range(8)]
     run_dates = sorted(set(run_dates))
     workspace = Workspace(spark, source, output)
-    submissions, contacts = scan_tables(spark, workspace, "irb_submissions", "projectemails")
+    submissions, contacts = _submissions_and_contacts(workspace)
     runs = materialize(eligible_per_run(submissions, contacts, TIERS, run_dates))
     is_quiet = F.col("with_contacts") == 0
     workspace.outbox.append_new(heartbeats(runs.where(is_quiet), run), run_dates)
@@ -196,12 +198,17 @@ def heartbeat_if_none_due(
 def recipient_digest(
     spark: SparkSession, source: Location, output: str | None = None, run: RunContext = EXAMPLE_RUN
 ) -> DataFrame:
-    """Queue one digest per address, covering all approvals and certificates due for it."""
+    """Queue one digest per address, covering all approvals and certificates due for it.
+
+    `digests.digest_items` lists those approvals and certificates by the digest's `message_id`.
+    """
     workspace = Workspace(spark, source, output)
-    tables = scan_tables(spark, workspace, "irb_submissions", "projectemails", "investigators")
-    due = materialize(digests.due_per_address(*tables, run.as_of))
-    workspace.outbox.append_new(digests.digest_messages(due, run), [run.as_of])
-    return due
+    tables = *_submissions_and_contacts(workspace), live_table(workspace, "investigators")
+    return digests.queue_digests(workspace, *tables, run)
+
+
+def _submissions_and_contacts(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    return live_table(workspace, "irb_submissions"), workspace.source.table("projectemails")
 
 
 def _run_one(workspace: Workspace, rule: Rule, run: RunContext, about: Sequence[str]) -> DataFrame:

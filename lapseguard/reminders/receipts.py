@@ -14,10 +14,20 @@ from lapseguard.operators.columns import named
 from lapseguard.operators.joins import lookup
 from lapseguard.plans.rules import Certificate, CertificateRule, EscalationTier
 from lapseguard.reminders.approvals import advanced_values, awaits, comparable
-from lapseguard.reminders.messages import HEARTBEAT, NOTICE, only_notices
+from lapseguard.reminders.messages import HEARTBEAT, NOTICE, REMINDER_KEY, only_notices
 from lapseguard.sources.scratch import materialize
 
 
+def with_message_ids(receipts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Receipts by `message_id`. One that names a notice by content answers each such message."""
+    if "message_id" in receipts.columns:
+        return receipts
+    about = ["as_of", *REMINDER_KEY]
+    ids = only_notices(messages).groupBy(about).agg(F.collect_list("message_id").alias("ids"))
+    answered = lookup(receipts, ids, about, "inner", nulls_match=about)
+    return answered.select(F.explode("ids").alias("message_id"), "ok", "error", "attempted_at")
+
+
 def with_delivery(messages: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add `delivered`: true after any success, else false after any failure, else null."""
     verdicts = receipts.groupBy("message_id").agg(F.max("ok").alias("delivered"))

@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 
 from lapseguard.operators.changes import update_by_key, update_where
 from lapseguard.operators.columns import union_all
-from lapseguard.operators.joins import mark_present
+from lapseguard.operators.joins import lookup, mark_present, present_by_keys
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
-from lapseguard.plans.rules import DAILY_RULES, CertificateRule, EscalationTier, Rule, rule_names
+from lapseguard.plans.rules import (
+    DAILY_RULES,
+    CertificateRule,
+    EscalationTier,
+    Rule,
+    rule_names,
+    rules_by_table,
+)
 from lapseguard.reminders import approvals, events
-from lapseguard.reminders.jobs import belongs_to, messages_of, queue_heartbeats
-from lapseguard.reminders.receipts import delivered_notices, flag_delivered, status_changes
-from lapseguard.schemas import BIGINT, TEXT, schema_of
-from lapseguard.session import literal_frame
+from lapseguard.reminders.jobs import belongs_to, messages_of, queue_heartbeats, run_rules
+from lapseguard.reminders.live_data import live_table, store_live
+from lapseguard.reminders.messages import only_notices
+from lapseguard.reminders.receipts import (
+    delivered_notices,
+    flag_delivered,
+    status_changes,
+    with_delivery,
+    with_flag_column,
+    with_message_ids,
+)
 from lapseguard.sources.readers import Location
 from lapseguard.sources.run_log import failure_logged
 from lapseguard.sources.scratch import materialize
@@ -25,23 +39,34 @@ from lapseguard.sources.workspace import Workspace
 def settle_reminder_run(
     spark: SparkSession,
     source: Location,
-    output: str,
+    output: str | None = None,
     run: RunContext = EXAMPLE_RUN,
     rules: Sequence[Rule] = DAILY_RULES,
     advance: str | None = None,
+    receipts_table: str = "run_receipts",
 ) -> DataFrame:
-    """Apply the input's receipts to a daily run that awaited them, and count the deliveries.
+    """Apply the input's receipts to a daily run that awaited them, and list what the run took.
 
-    `advance` overrides the setting of that name in all escalation tiers.
+    Each submission and certificate comes with whether its own notice was `delivered`, and with its
+    `flag` afterwards. `advance` overrides the setting of that name in all escalation tiers. The
+    receipts name a notice by its id or by its content. Without an `output`, the waiting run is
+    first rehearsed in scratch space.
     """
     rules = [
         replace(rule, advance=advance) if advance and isinstance(rule, EscalationTier) else rule
         for rule in rules
     ]
     workspace = Workspace(spark, source, output)
-    counts = settle_rules(workspace, rules, run, workspace.table("receipts"))
-    rows = [{"rule": rule, "delivered": count} for rule, count in counts.items()]
-    return literal_frame(spark, rows, schema_of(rule=TEXT, delivered=BIGINT))
+    if output is None:
+        run_rules(workspace, rules, run, await_receipts=True)
+        workspace = Workspace(spark, source, workspace.root)
+    messages = messages_of(workspace, run, rules)
+    receipts = materialize(with_message_ids(workspace.source.table(receipts_table), messages))
+    settle_rules(workspace, rules, run, receipts)
+    answered = with_delivery(messages, receipts)
+    return union_all(
+        _taken_items(workspace, rule, run, only_notices(answered, [rule.name])) for rule in rules
+    )
 
 
 def settle_rules(
@@ -62,11 +87,11 @@ def settle_rules(
         quiet = [(rule.name, run.as_of) for rule in flagging if not counts[rule.name]]
         queue_heartbeats(workspace, run, quiet)
 
-        if sending := [rule for rule in rules if counts[rule.name]]:
-            tables = workspace.tables({rule.table for rule in sending})
-            for rule in sending:
+        tables = {name: live_table(workspace, name, rules) for name in rules_by_table(rules)}
+        for rule in rules:
+            if counts[rule.name]:
                 tables[rule.table] = _settled(tables[rule.table], rule, delivered, workspace, run)
-            workspace.state.store(tables)
+        store_live(workspace, tables, rules)
 
         messages = messages_of(workspace, run, rules)
         logged = [events.queued_events(messages), events.attempt_events(messages, receipts)]
@@ -85,7 +110,34 @@ def _settled(
     if rule.advance == "delivered":
         changes = materialize(status_changes(table, delivered, [rule]))
         return update_by_key(table, changes, ["submission_id"])
-    taken = workspace.awaiting.read([run.as_of]).where(belongs_to(run, [rule]))
-    marked = mark_present(table, taken, ["submission_id"], "_taken")
+    marked = mark_present(table, _awaiting(workspace, rule, run), ["submission_id"], "_taken")
     moves = F.col("_taken") & approvals.is_due(rule, run.as_of)
     return update_where(marked, moves, approvals.advanced_values(rule)).drop("_taken")
+
+
+def _awaiting(workspace: Workspace, tier: EscalationTier, run: RunContext) -> DataFrame:
+    return workspace.awaiting.read([run.as_of]).where(belongs_to(run, [tier]))
+
+
+def _taken_items(
+    workspace: Workspace, rule: Rule, run: RunContext, notices: DataFrame
+) -> DataFrame:
+    """What the rule took and the table still has, given its notices with their `delivered`."""
+    table = workspace.state.table(rule.table)
+    if isinstance(rule, CertificateRule):
+        items = with_flag_column(notices, table, [rule])
+        row_id, cert, flag = map(F.col, ["investigator_id", "cert", "flag_value"])
+    else:
+        key = approvals.APPROVAL_KEY
+        taken = present_by_keys(table, _awaiting(workspace, rule, run), ["submission_id"])
+        taken = approvals.with_comparable(taken, rule, "project", "regbody")
+        told = notices.groupBy(*key).agg(F.max("delivered").alias("delivered"))
+        items = lookup(taken, told, key, nulls_match=["regbody"])
+        row_id, cert, flag = F.col("submission_id"), F.lit(None).cast("string"), F.col(rule.flag)
+    return items.select(
+        F.lit(rule.name).alias("rule"),
+        row_id.alias("row_id"),
+        cert.alias("cert"),
+        F.col("delivered").eqNullSafe(True).alias("delivered"),
+        flag.alias("flag"),
+    )

@@ -101,6 +101,20 @@ TAKEN_SUBMISSIONS = schema_of(as_of=DATE, run_no=INT, rule=TEXT, submission_id=B
 
 RECEIPTS = schema_of(message_id=TEXT, ok=BOOLEAN, error=TEXT, attempted_at=TIME)
 
+# Receipts of a relay that names a notice by what it is about.
+RUN_RECEIPTS = schema_of(
+    rule=TEXT,
+    as_of=DATE,
+    project=TEXT,
+    regbody=TEXT,
+    investigator_id=BIGINT,
+    cert=TEXT,
+    expiry_date=DATE,
+    ok=BOOLEAN,
+    error=TEXT,
+    attempted_at=TIME,
+)
+
 RUN_LOG = schema_of(
     event_id=TEXT,
     as_of=DATE,
@@ -118,6 +132,8 @@ RUN_LOG = schema_of(
 TABLES = {
     "irb_submissions": IRB_SUBMISSIONS,
     "investigators": INVESTIGATORS,
+    "irb_submissions_later": IRB_SUBMISSIONS,
+    "investigators_later": INVESTIGATORS,
     "projectemails": schema_of(project=TEXT, emailaddress=TEXT),
     "projects": schema_of(project=TEXT),
     "regbodies": schema_of(regbody=TEXT),
@@ -134,6 +150,7 @@ TABLES = {
     "sae": schema_of(project=TEXT),
     "outbox": OUTBOX,
     "receipts": RECEIPTS,
+    "run_receipts": RUN_RECEIPTS,
     "log_lines": schema_of(log_file=TEXT, line_no=BIGINT, line=TEXT),
 }
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def write_new(rows: DataFrame, parent: str) -> str:
+def write_new(rows: DataFrame, parent: str, partition_by: Sequence[str] | None = None) -> str:
     """Write rows as Parquet to a folder of their own under `parent`, and return that folder."""
     folder = f"{parent}/{uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return folder

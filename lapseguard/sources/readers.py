@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapseguard.schemas import declared_schema
+from lapseguard.schemas import TABLES, declared_schema
 from lapseguard.session import concurrently
 from lapseguard.sources import files
 
@@ -203,6 +203,22 @@ def open_source(spark: SparkSession, location: Location) -> TableSource:
     return FolderSource(spark, location)
 
 
+class _LaterTables(TableSource):
+    """A source's tables, each in its later export wherever one is declared."""
+
+    def __init__(self, source: TableSource):
+        super().__init__(source.spark)
+        self.source = source
+
+    def load(self, name: str) -> DataFrame:
+        return self.source.load(f"{name}_later" if f"{name}_later" in TABLES else name)
+
+
+def later_export(spark: SparkSession, source: Location, export: Location | None) -> TableSource:
+    """The tables at `export`, or without one, those of the source whose names end in `_later`."""
+    return open_source(spark, export) if export else _LaterTables(open_source(spark, source))
+
+
 def scan_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """One checked table from a location."""
     return open_source(spark, location).table(name)

@@ -58,9 +58,11 @@ class Snapshots(TableSource):
     def parquet_paths(self, name: str) -> list[str] | None:
         return self.paths.get(name)
 
-    def stage(self, name: str, rows: DataFrame) -> StagedTable:
+    def stage(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None
+    ) -> StagedTable:
         """Write rows for a table without showing them to readers."""
-        folder = files.write_new(rows, f"{self.root}/{name}")
+        folder = files.write_new(rows, f"{self.root}/{name}", partition_by)
         return StagedTable([folder], self.spark.read.schema(rows.schema).parquet(folder))
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, StagedTable]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapseguard.schemas import QUEUED_MESSAGES, RUN_LOG, TAKEN_SUBMISSIONS
+from lapseguard.sources import files
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.readers import Location, TableSource, open_source
 from lapseguard.sources.scratch import scratch_folder
@@ -12,8 +13,8 @@ from lapseguard.sources.snapshots import Snapshots
 class Workspace(TableSource):
     """Everything the jobs write, under one root; the input is never written to.
 
-    A table comes from the input until a job has stored its own version, so each run continues
-    from the one before. Without a `root`, a new folder in the shared scratch space is used.
+    `table` gives a table as a job last stored it, or else as the input has it. The reminder jobs
+    merge the two with `live_table`. Without a `root`, a new folder in the shared space is used.
 
     Attributes:
         outbox: Messages for the mail relay, by run date.
@@ -39,5 +40,17 @@ class Workspace(TableSource):
     def parquet_paths(self, name: str) -> list[str] | None:
         return self._holder(name).parquet_paths(name)
 
+    def stream_root(self, stream: str) -> str:
+        """The folder in which a stream keeps its checkpoint and its own tables."""
+        return f"{self.root}/streams/{stream}"
+
+    def stream_tables(self, stream: str) -> Snapshots:
+        """A stream's own tables as they are now, whether or not it is running."""
+        return Snapshots(self.spark, f"{self.stream_root(stream)}/tables")
+
+    def has_streams(self) -> bool:
+        """Whether any stream has ever been started here."""
+        return files.exists(self.spark, self.stream_root(""))
+
     def _holder(self, name: str) -> TableSource:
         return self.state if name in self.state else self.source

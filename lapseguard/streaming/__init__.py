@@ -3,4 +3,7 @@
 Each job processes what has arrived and returns its result so far. Called again with the same
 `output` location, it resumes from its checkpoint and neither loses nor repeats a row. No job sets
 a watermark: a row counts however late it is.
+
+A batch stores only the keys that it touches. The `read_...` function beside a job merges them into
+one row per key; it needs only the output location, and works while the job is running.
 """

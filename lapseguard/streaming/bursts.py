@@ -20,9 +20,11 @@ from lapseguard.schemas import BIGINT, DATE, TEXT, TIME, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.scratch import materialize
+from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
 from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob
 
+_STREAM = "failure_bursts"
 _BURST = ["error_code", "started_at", "ended_at"]
 _BURSTS = schema_of(
     error_code=TEXT, started_at=TIME, ended_at=TIME, failures=BIGINT, messages=BIGINT
@@ -41,15 +43,11 @@ def stream_failure_bursts(
     min_failures: int = 3,
 ) -> DataFrame:
     """Keep a table of failure bursts up to date; a late failure may join two bursts into one."""
-    job = StreamJob(Workspace(spark, source, output), "failure_bursts", pace)
+    job = StreamJob(Workspace(spark, source, output), _STREAM, pace)
     history = Ledger(spark, f"{job.root}/failures", _FAILURES, "failure_id", "week")
 
-    def stored_bursts() -> DataFrame:
-        is_stored = "bursts" in job.tables
-        return job.tables.load("bursts") if is_stored else literal_frame(spark, [], _BURSTS)
-
     def merge(failures: DataFrame, batch_no: int) -> None:
-        bursts = materialize(_extend(stored_bursts(), failures, gap_minutes))
+        bursts = materialize(_extend(_stored(job.tables), failures, gap_minutes))
         touched = bursts.where("touched").select(_BURST)
         if weeks := _weeks_spanned(touched):
             history.append_new(failures.distinct(), weeks)
@@ -58,7 +56,17 @@ def stream_failure_bursts(
             job.tables.store_table("bursts", untouched.unionByName(recounted))
 
     job.run(_failures(job.read("receipts")), merge)
-    return stored_bursts().where(F.col("failures") >= min_failures)
+    return read_failure_bursts(spark, job.workspace.root, min_failures)
+
+
+def read_failure_bursts(spark: SparkSession, output: str, min_failures: int = 3) -> DataFrame:
+    """The table that `stream_failure_bursts` keeps there, as of its last finished batch."""
+    bursts = _stored(Workspace(spark, {}, output).stream_tables(_STREAM))
+    return bursts.where(F.col("failures") >= min_failures)
+
+
+def _stored(tables: Snapshots) -> DataFrame:
+    return tables.load("bursts") if "bursts" in tables else literal_frame(tables.spark, [], _BURSTS)
 
 
 def _failures(receipts: DataFrame) -> DataFrame:

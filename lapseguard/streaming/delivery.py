@@ -7,34 +7,46 @@ from pyspark.sql import functions as F
 
 from lapseguard.functions.dates import hour_start, time_slot
 from lapseguard.operators.columns import named, require_not_null, union_all
-from lapseguard.schemas import BIGINT, RECEIPTS, TEXT, TIME, schema_of
+from lapseguard.operators.joins import lookup
+from lapseguard.schemas import BIGINT, BOOLEAN, TEXT, TIME, schema_of
+from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 from lapseguard.streaming.keyed_table import KeyedTable
-from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob, first_occurrences
+from lapseguard.streaming.running import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    StreamJob,
+    first_occurrences,
+    touched_by,
+)
 
-_HOURLY = schema_of(rule=TEXT, hour_start=TIME, attempts=BIGINT, succeeded=BIGINT, failed=BIGINT)
+_STATUS, _WINDOWS, _ALERTS = "message_status", "delivery_windows", "unconfirmed_messages"
 
 
 def stream_message_status(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep one up-to-date delivery status per message. One success outweighs any failures."""
-    job = StreamJob(Workspace(spark, source, output), "message_status", pace)
+    workspace = Workspace(spark, source, output)
+    job = StreamJob(workspace, _STATUS, pace)
     ok, time = F.col("ok"), F.col("attempted_at")
-    attempts = first_occurrences(job.read("receipts").select(RECEIPTS.names)).select(
+    attempts = _distinct_attempts(job.read("receipts")).select(
         "message_id",
         ok,
         F.lit(1).cast("bigint").alias("attempts"),
         time.alias("last_attempt_at"),
         F.when(ok, time).alias("delivered_at"),
     )
-    merges = {"ok": F.max, "attempts": F.sum, "last_attempt_at": F.max, "delivered_at": F.min}
-    statuses = KeyedTable(job.tables, attempts.schema, merges)
-    job.run(attempts, statuses.upsert)
+    job.run(attempts, _statuses(workspace).upsert)
+    return read_message_status(spark, workspace.root)
+
+
+def read_message_status(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `stream_message_status` keeps there, as of its last finished batch."""
+    ok = F.col("ok")
     status = F.when(ok, "delivered").when(~ok, "failed").otherwise("unknown").alias("status")
-    return statuses.read().select(
-        "message_id", status, "attempts", "last_attempt_at", "delivered_at"
-    )
+    statuses = _statuses(Workspace(spark, {}, output)).read()
+    return statuses.select("message_id", status, "attempts", "last_attempt_at", "delivered_at")
 
 
 def stream_delivery_windows(
@@ -42,21 +54,26 @@ def stream_delivery_windows(
 ) -> DataFrame:
     """Keep counts of attempts, successes and failures per rule and clock hour."""
     workspace = Workspace(spark, source, output)
-    job = StreamJob(workspace, "delivery_windows", pace)
+    job, hourly = StreamJob(workspace, _WINDOWS, pace), _hourly(workspace)
     rules, ok = workspace.table("outbox").select("message_id", "rule"), F.col("ok")
     counts = {"attempts": F.count("*"), "succeeded": F.count_if(ok), "failed": F.count_if(~ok)}
-    hourly = KeyedTable(job.tables, _HOURLY, dict.fromkeys(counts, F.sum))
 
     def add(receipts: DataFrame, batch_no: int) -> None:
         hour = hour_start(F.col("attempted_at")).alias("hour_start")
-        per_message = receipts.groupBy("message_id", hour).agg(*named(counts))
-        hourly.upsert(per_message.join(rules, "message_id", "left"), batch_no)
+        # A stateful stream's own session has no adaptive execution, which the joins rely on.
+        batch = materialize(receipts.groupBy("message_id", hour).agg(*named(counts)), spark)
+        key = ["message_id"]
+        hourly.upsert(lookup(batch, touched_by(batch, rules, key), key), batch_no)
 
-    timed = require_not_null(job.read("receipts"), ["attempted_at"])
-    job.run(first_occurrences(timed.select(RECEIPTS.names)), add)
+    job.run(_distinct_attempts(require_not_null(job.read("receipts"), ["attempted_at"])), add)
     return hourly.read()
 
 
+def read_delivery_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `stream_delivery_windows` keeps there, as of its last finished batch."""
+    return _hourly(Workspace(spark, {}, output)).read()
+
+
 def stream_unconfirmed_messages(
     spark: SparkSession,
     source: str,
@@ -69,15 +86,45 @@ def stream_unconfirmed_messages(
     A message is `silent` from the moment it is seen. A timely receipt turns that into `failed` or
     withdraws the alert, even if the receipt arrives days late or ahead of the message.
     """
-    job = StreamJob(Workspace(spark, source, output), "unconfirmed_messages", pace)
+    workspace = Workspace(spark, source, output)
+    job = StreamJob(workspace, _ALERTS, pace)
     evidence = _timely_results(job.read("outbox"), job.read("receipts"), patience_minutes)
-    verdicts = KeyedTable(job.tables, evidence.schema, {"ok": F.max})
-    job.run(evidence, verdicts.upsert)
+    job.run(evidence, _verdicts(workspace).upsert)
+    return read_unconfirmed_messages(spark, workspace.root)
+
+
+def read_unconfirmed_messages(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that `stream_unconfirmed_messages` keeps there, as of its last finished batch."""
     reason = F.when(F.col("ok").isNull(), "silent").otherwise("failed")
-    alerts = verdicts.read().where(~F.col("ok").eqNullSafe(True))
+    alerts = _verdicts(Workspace(spark, {}, output)).read().where(~F.col("ok").eqNullSafe(True))
     return alerts.withColumn("reason", reason).drop("ok")
 
 
+def _statuses(workspace: Workspace) -> KeyedTable:
+    schema = schema_of(
+        message_id=TEXT, ok=BOOLEAN, attempts=BIGINT, last_attempt_at=TIME, delivered_at=TIME
+    )
+    merges = {"ok": F.max, "attempts": F.sum, "last_attempt_at": F.max, "delivered_at": F.min}
+    return KeyedTable(workspace.stream_tables(_STATUS), schema, merges)
+
+
+def _hourly(workspace: Workspace) -> KeyedTable:
+    counts = ["attempts", "succeeded", "failed"]
+    schema = schema_of(rule=TEXT, hour_start=TIME, **dict.fromkeys(counts, BIGINT))
+    return KeyedTable(workspace.stream_tables(_WINDOWS), schema, dict.fromkeys(counts, F.sum))
+
+
+def _verdicts(workspace: Workspace) -> KeyedTable:
+    schema = schema_of(message_id=TEXT, rule=TEXT, queued_at=TIME, ok=BOOLEAN)
+    return KeyedTable(workspace.stream_tables(_ALERTS), schema, {"ok": F.max})
+
+
+def _distinct_attempts(receipts: DataFrame) -> DataFrame:
+    """Each receipt once. The state tells errors apart by 16 bytes, however long their text is."""
+    error = F.unhex(F.md5("error")).alias("error_digest")
+    return first_occurrences(receipts.select("message_id", "ok", "attempted_at", error))
+
+
 def _timely_results(outbox: DataFrame, receipts: DataFrame, minutes: int) -> DataFrame:
     """Messages with the best `ok` among their timely receipts so far, null if there is none.
 

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from lapseguard.session import literal_frame
 from lapseguard.sources.snapshots import Snapshots
 
-_TABLE = "current"
 _LAST_BATCH = "last batch"
 
 
@@ -23,28 +22,30 @@ class KeyedTable:
         merges: How each value is combined within and across batches: `sum`, `min` or `max`.
         max_batches: Readers merge the stored batches; once there are this many, they are stored
             merged.
+        name: The table's name among the `tables`.
     """
 
     tables: Snapshots
     schema: StructType
     merges: Mapping[str, Callable[[str], Column]]
     max_batches: int = 32
+    name: str = "current"
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Merge a batch's rows into the table, unless that batch is in it already."""
         # Even a repeated batch has to be computed, because that is what saves the stream's state.
-        batch = self.tables.stage(_TABLE, self._merged(rows))
+        batch = self.tables.stage(self.name, self._merged(rows))
         if batch_no > self.tables.progress.get(_LAST_BATCH, -1):
-            self.tables.publish(extended={_TABLE: batch}, progress={_LAST_BATCH: batch_no})
-        if len(self.tables.paths[_TABLE]) >= self.max_batches:
-            self.tables.store_table(_TABLE, self.read())
+            self.tables.publish(extended={self.name: batch}, progress={_LAST_BATCH: batch_no})
+        if len(self.tables.paths[self.name]) >= self.max_batches:
+            self.tables.store_table(self.name, self.read())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if _TABLE not in self.tables:
+        if self.name not in self.tables:
             return literal_frame(self.tables.spark, [], self.schema)
-        rows = self.tables.load(_TABLE)
-        return rows if len(self.tables.paths[_TABLE]) == 1 else self._merged(rows)
+        rows = self.tables.load(self.name)
+        return rows if len(self.tables.paths[self.name]) == 1 else self._merged(rows)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         keys = [name for name in self.schema.names if name not in self.merges]

@@ -1,33 +1,41 @@
 """Reminders and flags as records arrive.
 
 Rows that fall due merely because time passes remain the daily job's task, and a stream that keeps
-running has to be restarted with each day's run date.
+running has to be restarted with each day's run date. Streams and daily jobs that share an output
+share its outbox as their record of what was sent, so neither repeats a notice of the other.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapseguard.functions.dates import days_from
 from lapseguard.functions.predicates import unsent_or_null
-from lapseguard.operators.changes import update_by_key
 from lapseguard.operators.columns import union_all
-from lapseguard.operators.joins import missing_by_keys
+from lapseguard.operators.joins import lookup, missing_by_keys
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
-from lapseguard.plans.rules import CERTIFICATE_RULES, NEEDS_ATTENTION, rule_names
+from lapseguard.plans.rules import CERTIFICATE_RULES, NEEDS_ATTENTION, Rule, rule_names
 from lapseguard.reminders.approvals import APPROVAL_KEY, approval_notices, due_submissions
 from lapseguard.reminders.certificates import certificate_notices
-from lapseguard.reminders.messages import REMINDER_KEY, only_notices, with_header
-from lapseguard.reminders.receipts import flag_changes, with_flag_column
-from lapseguard.schemas import BIGINT, TEXT, TIME, schema_of
+from lapseguard.reminders.live_data import CONFIRMED, CONFIRMING_STREAM, live_table
+from lapseguard.reminders.messages import REMINDER_KEY, STREAM_RUN_NO, only_notices, with_header
+from lapseguard.reminders.receipts import flag_column_of, flag_delivered, with_flag_column
+from lapseguard.schemas import BIGINT, DATE, INT, TEXT, TIME, schema_of
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 from lapseguard.streaming.keyed_table import KeyedTable
 from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob, first_occurrences
 
-_CONFIRMATIONS = schema_of(investigator_id=BIGINT, flag_column=TEXT, confirmed_at=TIME)
+_FOLDED = "receipt batches in the table"
+_CONFIRMATIONS = schema_of(
+    rule=TEXT,
+    investigator_id=BIGINT,
+    cert=TEXT,
+    expiry_date=DATE,
+    flag_value=INT,
+    confirmed_at=TIME,
+)
 
 
 def stream_approval_notices(
@@ -38,15 +46,15 @@ def stream_approval_notices(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Queue a first-tier notice as soon as a due submission arrives, once per approval."""
-    workspace = Workspace(spark, source, output)
+    workspace, run = Workspace(spark, source, output), replace(run, run_no=STREAM_RUN_NO)
     job = StreamJob(workspace, "approval_notices", pace)
     tier = replace(NEEDS_ATTENTION, distinct_recipients=True)
-    contacts = workspace.table("projectemails")
+    contacts = workspace.source.table("projectemails")
 
     def queue(approvals: DataFrame, batch_no: int) -> None:
         # A stateful stream's own session has no adaptive execution, which the joins rely on.
         new = materialize(approvals, spark).withColumn("as_of", F.lit(run.as_of))
-        _queue_once(workspace, approval_notices(new, contacts, tier, run), run, tier.horizon)
+        _queue_once(workspace, approval_notices(new, contacts, tier, run), run, [tier])
 
     due = due_submissions(job.read("irb_submissions"), tier, run.as_of)
     job.run(first_occurrences(due.select(*APPROVAL_KEY)), queue)
@@ -62,13 +70,13 @@ def stream_certificate_reminders(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Queue first and final certificate reminders as investigator records arrive."""
-    workspace = Workspace(spark, source, output)
+    workspace, run = Workspace(spark, source, output), replace(run, run_no=STREAM_RUN_NO)
     job = StreamJob(workspace, "certificate_reminders", pace)
-    horizon = max(rule.horizon for rule in CERTIFICATE_RULES)
 
     def queue(investigators: DataFrame, batch_no: int) -> None:
         notices = [certificate_notices(investigators, rule, run) for rule in CERTIFICATE_RULES]
-        _queue_once(workspace, union_all(notices).dropDuplicates(["message_id"]), run, horizon)
+        distinct = union_all(notices).dropDuplicates(["message_id"])
+        _queue_once(workspace, distinct, run, CERTIFICATE_RULES)
 
     job.run(job.read("investigators"), queue)
     queued = only_notices(workspace.outbox.read(), rule_names(CERTIFICATE_RULES))
@@ -79,38 +87,63 @@ def stream_certificate_reminders(
 def stream_receipt_flags(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Set certificate flags as receipts come in, and return when each was first confirmed."""
+    """Set certificate flags as receipts come in, and return when each was first confirmed.
+
+    A batch stores only the flags that it confirms. `read_flagged_investigators` and the reminder
+    jobs see them at once; the whole table is rewritten only when the stream has caught up.
+    """
     workspace = Workspace(spark, source, output)
-    job = StreamJob(workspace, "receipt_flags", pace)
-    outbox, starting_state = workspace.source.tables(["outbox", "investigators"]).values()
+    job, confirmations = StreamJob(workspace, CONFIRMING_STREAM, pace), _confirmations(workspace)
+    starting_state = confirmations.tables.adopt("investigators", workspace.source)
+    confirmations.tables.publish({"investigators": starting_state})
+    notices = only_notices(workspace.source.table("outbox"))
     open_flags = materialize(
-        with_flag_column(only_notices(outbox), starting_state, CERTIFICATE_RULES)
+        with_flag_column(notices, starting_state.rows, CERTIFICATE_RULES)
         .where(~F.col("flag_value").eqNullSafe(1))
-        .select("message_id", "investigator_id", "flag_column", "flag_value")
+        .select("message_id", "rule", "investigator_id", "cert", "expiry_date", "flag_value")
     )
-    confirmations = KeyedTable(job.tables, _CONFIRMATIONS, {"confirmed_at": F.min})
 
     def merge(receipts: DataFrame, batch_no: int) -> None:
         first_success = F.min("attempted_at").alias("confirmed_at")
         delivered = receipts.where("ok").groupBy("message_id").agg(first_success)
-        confirmed = materialize(delivered.join(open_flags, "message_id"))
-        if "investigators" in workspace.state and confirmed.isEmpty():
-            return
-        changes = flag_changes(confirmed, CERTIFICATE_RULES)
-        flagged = update_by_key(workspace.table("investigators"), changes, ["investigator_id"])
-        workspace.state.store_table("investigators", flagged)
-        confirmations.upsert(confirmed.where(unsent_or_null(F.col("flag_value"))), batch_no)
+        confirmed = materialize(materialize(delivered, spark).join(open_flags, "message_id"))
+        if not confirmed.isEmpty():
+            confirmations.upsert(confirmed, batch_no)
 
     job.run(job.read("receipts"), merge)
-    return confirmations.read()
+    workspace = Workspace(spark, source, workspace.root)
+    batches = {_FOLDED: confirmations.tables.progress}
+    if workspace.state.progress.get(_FOLDED) != batches[_FOLDED]:
+        workspace.state.store({"investigators": live_table(workspace, "investigators")}, batches)
+    return (
+        confirmations.read()
+        .where(unsent_or_null(F.col("flag_value")))
+        .groupBy("investigator_id", flag_column_of(CERTIFICATE_RULES).alias("flag_column"))
+        .agg(F.min("confirmed_at").alias("confirmed_at"))
+    )
+
+
+def read_flagged_investigators(spark: SparkSession, output: str) -> DataFrame:
+    """The investigators that `stream_receipt_flags` keeps there, as of its last finished batch."""
+    confirmations = _confirmations(Workspace(spark, {}, output))
+    starting_state = confirmations.tables.table("investigators")
+    return flag_delivered(starting_state, confirmations.read(), CERTIFICATE_RULES)
+
+
+def _confirmations(workspace: Workspace) -> KeyedTable:
+    tables = workspace.stream_tables(CONFIRMING_STREAM)
+    return KeyedTable(tables, _CONFIRMATIONS, {"confirmed_at": F.min}, name=CONFIRMED)
 
 
-def _queue_once(workspace: Workspace, notices: DataFrame, run: RunContext, days_back: int) -> None:
-    """Append the notices that no recent run has queued.
+def _queue_once(
+    workspace: Workspace, notices: DataFrame, run: RunContext, rules: Sequence[Rule]
+) -> None:
+    """Append the notices that the outbox has never had, from a stream or from a daily run.
 
     Ids would not do here: after a stop, a batch may be handed over again under a later run date.
     """
-    recent = workspace.outbox.read(days_from(run.as_of - timedelta(days_back), run.as_of))
     key = [name for name in REMINDER_KEY if name in notices.columns]
-    new = missing_by_keys(notices, only_notices(recent), key, nulls_match=key)
-    workspace.outbox.append(new, [run.as_of])
+    notices = materialize(notices, workspace.spark)
+    past = only_notices(workspace.outbox.read(), rule_names(rules))
+    repeats = lookup(past, notices.select(key), key, "left_semi", nulls_match=key)
+    workspace.outbox.append(missing_by_keys(notices, repeats, key, nulls_match=key), [run.as_of])

@@ -1,15 +1,15 @@
 """Reading a table as a stream, and running a stream against its checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapseguard.operators.joins import present_by_keys
 from lapseguard.schemas import declared_schema
 from lapseguard.sources import files
 from lapseguard.sources.readers import FolderSource, conform
-from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
 
 # By default Spark ignores a new file whose timestamp is a week behind those it has seen.
@@ -39,9 +39,9 @@ class StreamJob:
     def __init__(self, workspace: Workspace, name: str, pace: Pace):
         self.workspace = workspace
         self.spark = workspace.spark
-        self.root = f"{workspace.root}/streams/{name}"
+        self.root = workspace.stream_root(name)
         self.pace = pace
-        self.tables = Snapshots(self.spark, f"{self.root}/tables")
+        self.tables = workspace.stream_tables(name)
 
     def read(self, table: str) -> DataFrame:
         """The input table's files as a stream, checked against the declared schema."""
@@ -68,6 +68,15 @@ class StreamJob:
         writer.start(checkpointLocation=f"{self.root}/checkpoint").awaitTermination()
 
 
+def touched_by(batch: DataFrame, fixed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large fixed table that a stored batch refers to.
+
+    Spark knows a stored batch's true size. It broadcasts the keys of a small one, and the fixed
+    table is then scanned but not shuffled, whatever kind of join follows.
+    """
+    return present_by_keys(fixed, batch, keys)
+
+
 def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 

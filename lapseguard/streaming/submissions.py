@@ -9,12 +9,15 @@ from lapseguard.operators.columns import fit_schema, require_not_null
 from lapseguard.operators.joins import mark_present
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.migration import RELOAD_PLAN, SUBMISSIONS_LOAD
-from lapseguard.schemas import BIGINT, STUDY_AT_BOARD, TEXT, schema_of
+from lapseguard.schemas import BIGINT, DATE, STUDY_AT_BOARD, TABLES, TEXT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.scratch import materialize
 from lapseguard.sources.workspace import Workspace
 from lapseguard.streaming.keyed_table import KeyedTable
-from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob
+from lapseguard.streaming.running import UNTIL_CAUGHT_UP, Pace, StreamJob, touched_by
+
+_CURRENT = "current_approvals"
+_LATEST = schema_of(expiry_date=DATE, submission_id=BIGINT, expirystatus=TEXT)
 
 _LAST_BATCH = "last legacy batch"
 _OUTCOME_TABLE = "legacy_sync_outcomes"
@@ -25,13 +28,18 @@ def stream_current_approvals(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep each project's latest-ending approval at each board, in whatever order they arrive."""
-    job = StreamJob(Workspace(spark, source, output), "current_approvals", pace)
+    workspace = Workspace(spark, source, output)
+    job = StreamJob(workspace, _CURRENT, pace)
     dated = require_not_null(job.read("irb_submissions"), [*STUDY_AT_BOARD, "expiry_date"])
-    latest = F.struct("expiry_date", "submission_id", "expirystatus").alias("latest")
-    approvals = dated.select(*STUDY_AT_BOARD, latest)
-    current = KeyedTable(job.tables, approvals.schema, {"latest": F.max})
-    job.run(approvals, current.upsert)
-    return current.read().select(
+    approvals = dated.select(*STUDY_AT_BOARD, F.struct(_LATEST.names).alias("latest"))
+    job.run(approvals, _current(workspace).upsert)
+    return read_current_approvals(spark, workspace.root)
+
+
+def read_current_approvals(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `stream_current_approvals` keeps there, as of its last finished batch."""
+    current = _current(Workspace(spark, {}, output)).read()
+    return current.select(
         *STUDY_AT_BOARD, "latest.submission_id", "latest.expiry_date", "latest.expirystatus"
     )
 
@@ -54,21 +62,25 @@ def stream_legacy_sync(
     fixed = workspace.source.tables([load.target, *RELOAD_PLAN.parents_of(load.target)])
     if load.target not in state:
         state.store_table(load.target, fixed[load.target])
+    live = state.load(load.target)
+    next_id = next_identity(live, load.identity)
 
     def sync(legacy: DataFrame, batch_no: int) -> None:
+        nonlocal next_id
         if batch_no <= state.progress.get(_LAST_BATCH, -1):
             return
-        judged = materialize(_with_sync_outcome(legacy, fixed))
-        outcome, live = F.col("outcome"), workspace.load(load.target)
-        first_id = next_identity(live, load.identity)
-        inserted = convert(judged.where(outcome == "inserted"), load, run, first_id)
+        judged = materialize(_with_sync_outcome(materialize(legacy, spark), fixed))
+        outcome = F.col("outcome")
+        inserted = convert(judged.where(outcome == "inserted"), load, run, next_id)
         counts = judged.groupBy(*STUDY_AT_BOARD, outcome).agg(F.count("*").alias("row_count"))
         additions = {
             load.target: fit_schema(inserted, live.schema),
             f"quarantined_{load.source}": judged.where(~outcome.isin("inserted", "present")),
             _OUTCOME_TABLE: counts,
         }
-        state.publish(extended=state.stage_all(additions), progress={_LAST_BATCH: batch_no})
+        staged = state.stage_all(additions)
+        state.publish(extended=staged, progress={_LAST_BATCH: batch_no})
+        next_id += staged[load.target].rows.count()
 
     job.run(job.read(load.source), sync)
     if _OUTCOME_TABLE not in state:
@@ -77,7 +89,16 @@ def stream_legacy_sync(
     return per_key.agg(F.sum("row_count").alias("row_count"))
 
 
+def _current(workspace: Workspace) -> KeyedTable:
+    schema = schema_of(project=TEXT, regbody=TEXT, latest=_LATEST)
+    return KeyedTable(workspace.stream_tables(_CURRENT), schema, {"latest": F.max})
+
+
 def _with_sync_outcome(legacy: DataFrame, fixed: dict[str, DataFrame]) -> DataFrame:
+    fixed = {
+        name: touched_by(legacy, rows, [key for key in STUDY_AT_BOARD if key in TABLES[name].names])
+        for name, rows in fixed.items()
+    }
     checked = with_outcome(legacy, SUBMISSIONS_LOAD, RELOAD_PLAN, fixed)
     marked = mark_present(checked, fixed[SUBMISSIONS_LOAD.target], STUDY_AT_BOARD, "_present")
     outcome = (

@@ -121,6 +121,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def log_line(number):
         return {"log_file": pick(["a.log", "b.log"]), "line_no": number * 9000, "line": pick(LINES)}
 
+    def edited(rows, key, make):
+        """A later export: most rows stay, many with a few new values, and some are added."""
+        fresh = several(len(rows) // 10, lambda number: make(number + 10_000))
+        changes = (random.sample(sorted(make(0).items()), pick([0, 1, 3])) for _ in rows)
+        kept = [row | dict(change) | {key: row[key]} for row, change in zip(rows, changes)]
+        return random.sample(kept, len(rows) * 9 // 10) + fresh
+
+    def run_receipt(number):
+        return past_message(number) | attempt(number) | {"as_of": day(pick([0, 0, 0, -1]))}
+
     submissions, people = several(700, filing), several(120, person)
     submissions += [row | {"submission_id": row["submission_id"] + 1} for row in submissions[:80]]
     staffed = random.sample(PROJECTS, 13)
@@ -140,4 +150,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "outbox": several(400, past_message),
         "receipts": with_copies(several(700, attempt)),
         "log_lines": with_copies(several(600, log_line)),
+        "irb_submissions_later": edited(submissions, "submission_id", filing),
+        "investigators_later": edited(people, "investigator_id", person),
+        "run_receipts": with_copies(several(2500, run_receipt)),
     }

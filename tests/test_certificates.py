@@ -2,18 +2,31 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lapseguard.plans.context import EXAMPLE_RUN
 from lapseguard.plans.rules import CERT_FINAL, CERT_FIRST, Certificate
 from lapseguard.reminders import history, queries
+from lapseguard.reminders.digests import digest_items
+from lapseguard.reminders.dispatch import outbox_dispatch
 from lapseguard.reminders.jobs import run_rules
 from lapseguard.reminders.settling import settle_rules
 from lapseguard.schemas import OUTBOX
 from lapseguard.sources.readers import SchemaMismatch
 from lapseguard.sources.workspace import Workspace
-from tests.building import ADMIN, MONITOR, day, investigator, message, receipt, table_frame
+from tests.building import (
+    ADMIN,
+    MONITOR,
+    contact,
+    day,
+    investigator,
+    message,
+    receipt,
+    submission,
+    table_frame,
+)
 from tests.comparing import tally, values
 
 INVESTIGATORS = [
@@ -176,6 +189,44 @@ def test_each_address_gets_one_digest(spark, awkward_data, output):
     assert values(digests, "recipients") == [[address] for address in values(due, "address")]
 
 
+def test_a_digest_leads_to_everything_that_it_is_about(spark, tables, output):
+    office = "office@example.org"
+    source = tables(
+        irb_submissions=[
+            *(submission(number, "A", "R1", 9) for number in (1, 2)),
+            submission(3, "A", None, 50),
+            submission(4, "B", "R2", -3),
+            submission(5, "B", "R3", 99),
+        ],
+        projectemails=[contact("A", office), contact("B", office.upper()), contact("B", "b@x.org")],
+        investigators=[investigator(7, "Seven", f" {office}", gcp=5, hsp=99)],
+    )
+    for _ in range(2):
+        queries.recipient_digest(spark, source, output)
+    digests = Workspace(spark, {}, output).outbox.read()
+    addressed = digests.select("message_id", "recipients")
+    items = addressed.join(digest_items(spark, output), "message_id")
+    assert values(items, *items.columns[1:]) == [
+        (["b@x.org"], "B", "R2", None, None, day(-3)),
+        ([office], None, None, 7, "GCP", day(5)),
+        ([office], "A", None, None, None, day(50)),
+        ([office], "A", "R1", None, None, day(9)),
+        ([office], "B", "R2", None, None, day(-3)),
+    ]
+    assert all("2024-12-29: the approval of B by R2" in body for body in values(digests, "body"))
+
+
+def test_a_relay_reads_a_runs_files_in_order_of_urgency(spark, source, output, tmp_path):
+    queries.certificate_reminders(spark, source, output)
+    outbox_dispatch(spark, output, str(tmp_path / "relay"))
+    (folder,) = tmp_path.glob("relay/findings/dispatch/*/as_of=2025-01-01/rule=cert_first")
+    tables = map(pq.read_table, sorted(folder.glob("*.parquet")))
+    read = [row for table in tables for row in table.to_pylist()]
+    assert [row["send_position"] for row in read] == [1, 2, 3, 4, 5, 6]
+    order = [(row["investigator_id"], row["cert"]) for row in read if row["body"]]
+    assert order == [(2, "APL"), (5, "APL"), (1, "APL"), (6, "GCP"), (7, "HSP"), (2, "HSP")]
+
+
 def test_the_retry_queue_holds_complete_messages(spark, tables, output):
     attempts = [receipt("lost", False), receipt("late", False), receipt("late", True, 90)]
     source = tables(outbox=[message("lost"), message("late")], receipts=attempts)

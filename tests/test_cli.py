@@ -55,5 +55,5 @@ def test_a_run_can_be_queued_and_settled_later(spark, tables, output):
     main(["daily_reminder_run", "--await-receipts", *common])
     (queued,) = Workspace(spark, source, output).outbox.read().collect()
     tables(receipts=[receipt(queued.message_id, True)])
-    main(["settle_reminder_run", *common])
+    main(["settle_reminder_run", "--receipts-table", "receipts", *common])
     assert values(Workspace(spark, source, output).table("investigators"), "apl_60_day_sent") == [1]

@@ -205,6 +205,22 @@ def test_catching_up_equals_daily_runs_even_if_it_is_interrupted(spark, source,
     assert values(reopen().outbox.read(), *compared) == values(daily.outbox.read(), *compared)
 
 
+def test_the_catch_up_goes_on_after_the_last_finished_day(spark, source, output, reopen):
+    with stopping(Snapshots, "publish", on_call=3, afterwards=True):
+        queries.missed_days_catch_up(spark, source, output)
+    assert max(values(reopen().outbox.read(), "as_of")) == day(2)
+    assert queries.missed_days_catch_up(spark, source, output).count() == 14
+    assert reopen().state.version == 7
+
+
+def test_days_before_a_finished_one_are_made_up_too(spark, source, output, reopen):
+    queries.missed_days_catch_up(spark, source, output, EXAMPLE_RUN.on(day(3)), day(3))
+    week = queries.missed_days_catch_up(spark, source, output, days_per_step=7)
+    assert values(week, "as_of") == [day(offset // 2) for offset in range(14)]
+    notices = reopen().outbox.read().where("kind = 'notice'")
+    assert set(values(notices, "as_of")) == {day(3)}
+
+
 def replay(rows, days):
     """The rules applied day by day and row by row, with the day and rule of each move."""
     rows, moves = [dict(row) for row in rows], []

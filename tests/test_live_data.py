@@ -1,12 +1,17 @@
 """Running day after day against a database that people go on editing."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from lapseguard.plans.context import EXAMPLE_RUN
-from lapseguard.reminders.live_data import refresh_reminder_state, reminder_write_back
+from lapseguard.plans.rules import CERT_FIRST, Certificate
+from lapseguard.reminders import queries
+from lapseguard.reminders.exports import refresh_reminder_state, reminder_write_back
 from lapseguard.reminders.queries import daily_reminder_run
 from lapseguard.sources.workspace import Workspace
-from tests.building import contact, day, investigator, submission
+from tests.building import contact, day, investigator, submission, table_frame
 from tests.comparing import values
 
 
@@ -26,18 +31,65 @@ def edited_source(spark, tables, output):
 
 
 def test_after_a_refresh_only_what_is_new_or_renewed_is_reminded(spark, edited_source, output):
-    sizes = refresh_reminder_state(spark, edited_source, output)
-    assert dict(sizes.collect()) == {"irb_submissions": 3, "investigators": 1}
+    items = refresh_reminder_state(spark, edited_source, output, export=edited_source)
+    assert values(items, "item", "row_id", "origin", "expirystatus", "first_sent") == [
+        ("APL", 1, "kept", None, 1),
+        ("GCP", 1, "redated", None, None),
+        ("HSP", 1, "kept", None, None),
+        ("submission", 1, "kept", "Critical", 1),
+        ("submission", 2, "kept", "Closed", 1),
+        ("submission", 4, "new", "OK", 0),
+    ]
     daily_reminder_run(spark, edited_source, output, EXAMPLE_RUN.on(day(1)))
     queued = Workspace(spark, edited_source, output).outbox.read([day(1)]).where("kind = 'notice'")
     assert values(queued, "regbody", "cert") == [(None, "GCP"), ("R4", None)]
 
 
 def test_writing_back_leaves_later_edits_alone(spark, edited_source, output):
-    changes = reminder_write_back(spark, edited_source, output)
+    changes = reminder_write_back(spark, edited_source, output, edited_source).drop("expiry_date")
     assert values(changes, *changes.columns) == [
         ("investigators", 1, "apl_60_day_sent", None, "1"),
         ("irb_submissions", 1, "criticalsent", "0", "1"),
         ("irb_submissions", 1, "expirystatus", "OK", "Critical"),
         ("irb_submissions", 1, "needsattentionsent", "0", "1"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "status"),
+    [
+        (queries.needs_attention_notices, "OK"),
+        (queries.critical_notices, "Needs Attention"),
+        (queries.certificate_reminders, "OK"),
+        (queries.certificate_final_reminders, "OK"),
+        (daily_reminder_run, "OK"),
+    ],
+)
+def test_each_run_reads_the_live_input_by_itself(spark, tables, output, job, status):
+    def notified(on, days_left):
+        source = tables(
+            irb_submissions=[submission(n, "A", str(n), days, status) for n, days in days_left],
+            investigators=[investigator(n, "I", "i@example.org", days) for n, days in days_left],
+            projectemails=[contact("A", "a@example.org")],
+        )
+        job(spark, source, output, EXAMPLE_RUN.on(on))
+        notices = Workspace(spark, {}, output).outbox.read([on]).where("kind = 'notice'").collect()
+        return {int(row.regbody or row.investigator_id) for row in notices}
+
+    # Rows 2 to 5 are each one day short of a horizon, and renewed before they reach it.
+    first_day = notified(day(0), [(1, 5), (2, 8), (3, 31), (4, 32), (5, 62)])
+    second_day = notified(day(1), [(1, 5), (2, 400), (3, 400), (4, 400), (5, 400), (6, 5)])
+    assert 1 in first_day and second_day == {6}
+    stored = Workspace(spark, {}, output).state
+    assert stored.version == 2 * len(stored.paths)
+
+
+def test_a_run_keeps_the_flags_of_rules_that_it_does_not_know(spark, output):
+    columns = {"lab_ends": F.lit(day(5)), "lab_first": F.lit(0), "lab_final": F.lit(0)}
+    people = table_frame(spark, "investigators", [investigator(1, "One", "i1@example.org")])
+    source = {"investigators": people.withColumns(columns)}
+    rule = replace(CERT_FIRST, name="lab", certificates=(Certificate("LAB", *columns),))
+    queries.certificate_reminders(spark, source, output, rule=rule)
+    queries.certificate_final_reminders(spark, source, output)
+    again = queries.certificate_reminders(spark, source, output, EXAMPLE_RUN.on(day(1)), rule)
+    assert values(again, "kind") == ["heartbeat"]

@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapseguard.plans.context import EXAMPLE_RUN
+from lapseguard.reminders.queries import certificate_reminders, daily_reminder_run
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.readers import SchemaMismatch
+from lapseguard.sources.scratch import materialize
 from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
 from lapseguard.statements import sql_statements
 from lapseguard.streaming import bursts, delivery, reminders, submissions
 from lapseguard.streaming.keyed_table import KeyedTable
-from lapseguard.streaming.running import Pace
+from lapseguard.streaming.running import Pace, touched_by
 from tests.awkward import awkward_tables
 from tests.building import (
     contact,
@@ -31,11 +33,19 @@ from tests.building import (
     table_frame,
     write_file,
 )
-from tests.comparing import assert_matches_sql, values
+from tests.comparing import assert_matches_sql, plan_of, tally, values
 from tests.faults import stopping
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
+READERS = {
+    delivery.stream_message_status: delivery.read_message_status,
+    delivery.stream_delivery_windows: delivery.read_delivery_windows,
+    delivery.stream_unconfirmed_messages: delivery.read_unconfirmed_messages,
+    bursts.stream_failure_bursts: bursts.read_failure_bursts,
+    submissions.stream_current_approvals: submissions.read_current_approvals,
+}
+
 
 def arrive(source, table, part, rows):
     """Write a file under a hidden name first, so that no stream sees half of it."""
@@ -79,8 +89,12 @@ def run_in_pieces(spark, tables, output):
         (submissions.stream_current_approvals, ["irb_submissions"], (Snapshots, "publish")),
     ],
 )
-def test_order_batches_and_a_crash_change_nothing(run_in_pieces, job, streamed, last_write):
-    run_in_pieces(job, streamed, last_write)
+def test_order_batches_and_a_crash_change_nothing(
+    spark, output, run_in_pieces, job, streamed, last_write
+):
+    result, _ = run_in_pieces(job, streamed, last_write)
+    if reader := READERS.get(job):
+        assert tally(reader(spark, output)) == tally(result)
 
 
 @pytest.mark.parametrize(
@@ -98,6 +112,53 @@ def test_a_restart_on_a_later_day_repeats_no_notice(spark, tables, output, job,
     assert job(spark, source, output, EXAMPLE_RUN.on(day(2))).count() == 1
 
 
+def test_a_restart_months_later_repeats_no_notice_of_an_overdue_approval(spark, tables, output):
+    job, source = reminders.stream_approval_notices, tables(projectemails=[contact("A", "a@x.org")])
+    arrive(source, "irb_submissions", 0, [submission(1, "A", None, 10)])
+    with stopping(Ledger, "append", afterwards=True):
+        job(spark, source, output)
+    assert job(spark, source, output, EXAMPLE_RUN.on(day(200))).count() == 1
+
+
+@pytest.mark.parametrize("streams_first", [True, False])
+def test_streams_and_daily_runs_never_repeat_each_other(spark, tables, output, streams_first):
+    source = tables(projectemails=[contact("A", "a@example.org")])
+    arrive(source, "irb_submissions", 0, [submission(1, "A", None, 10)])
+    arrive(source, "investigators", 0, [investigator(1, "One", "i1@example.org", 20)])
+    streams = [reminders.stream_approval_notices, reminders.stream_certificate_reminders]
+    jobs = [*streams, daily_reminder_run] if streams_first else [daily_reminder_run, *streams]
+    for offset, job in enumerate(jobs):
+        job(spark, source, output, EXAMPLE_RUN.on(day(offset)))
+    notices = Workspace(spark, {}, output).outbox.read().where("kind = 'notice'")
+    assert values(notices, "rule") == ["cert_first", "critical", "needs_attention"]
+
+
+def test_a_batch_of_receipts_is_readable_without_rewriting_the_table(spark, tables, output):
+    about = {"investigator_id": 1, "cert": "APL", "expiry_date": day(20)}
+    people = [investigator(1, "One", "i1@example.org", 20)]
+    source = tables(investigators=people, outbox=[message("m", **about)])
+    arrive(source, "receipts", 0, [receipt("m", True)])
+    with stopping(KeyedTable, "upsert", afterwards=True):
+        reminders.stream_receipt_flags(spark, source, output)
+    assert not list(Path(output).rglob("investigators"))
+    assert values(reminders.read_flagged_investigators(spark, output), "apl_60_day_sent") == [1]
+    assert values(certificate_reminders(spark, source, output), "kind") == ["heartbeat"]
+
+
+def test_a_small_batch_does_not_shuffle_a_fixed_table(spark):
+    found = touched_by(materialize(spark.range(1)), spark.range(5_000_000), ["id"])
+    assert found.collect() == [(0,)]
+    assert "SortMergeJoin" not in plan_of(found)
+
+
+def test_the_state_holds_no_error_text(spark, tmp_path, output):
+    # A made-up error that does not compress.
+    error = Random(0).randbytes(200_000).hex()
+    arrive(tmp_path, "receipts", 0, [receipt("m", False, 0, error + end) for end in "aab"])
+    assert values(delivery.stream_message_status(spark, str(tmp_path), output), "attempts") == [2]
+    assert max(path.stat().st_size for path in Path(output).rglob("*")) < 100_000
+
+
 def test_streamed_receipts_leave_the_flags_that_the_batch_job_leaves(run_in_pieces):
     job = reminders.stream_receipt_flags
     _, workspace = run_in_pieces(job, ["receipts"], (Snapshots, "publish"))
