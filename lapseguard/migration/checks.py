@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapseguard.functions.predicates import all_present
+from lapseguard.functions.text import collation_key
 from lapseguard.operators.columns import fit_schema, named, union_all, unpivot_groups
-from lapseguard.operators.integrity import duplicate_keys, fk_orphans
+from lapseguard.operators.integrity import duplicate_keys
 from lapseguard.operators.joins import lookup
 from lapseguard.plans.migration import ForeignKey
 from lapseguard.schemas import BIGINT, TEXT, schema_of
@@ -17,6 +18,8 @@ from lapseguard.sources.scratch import materialize
 
 KEY_COLUMNS = ("table_name", "key_columns", "parent_table")
 
+COMPARED = "_compared_key"
+
 VIOLATIONS = schema_of(
     problem=TEXT,
     table_name=TEXT,
@@ -28,20 +31,31 @@ VIOLATIONS = schema_of(
 )
 
 
+def with_compared_key(rows: DataFrame, columns: Sequence[str], case_blind: bool) -> DataFrame:
+    """Add the key as one column `COMPARED`, which is null if any of its parts is.
+
+    With `case_blind`, keys are equal if a database that ignores case and trailing spaces says so.
+    """
+    parts = [F.col(name).cast("string") for name in columns]
+    key = F.array(*(map(collation_key, parts) if case_blind else parts))
+    return rows.withColumn(COMPARED, F.when(all_present(columns), key))
+
+
 def find_violations(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     foreign_keys: Sequence[ForeignKey] = (),
     unique_keys: Sequence[tuple[str, Sequence[str]]] = (),
+    case_blind: bool = False,
 ) -> DataFrame:
     """One `orphan` per child row and foreign key it breaks; one `duplicate` per repeated key."""
-    orphans = concurrently(spark, lambda key: _orphans(tables, key), foreign_keys)
+    orphans = concurrently(spark, lambda key: _orphans(tables, key, case_blind), foreign_keys)
     duplicates = [
-        duplicate_keys(tables[name], columns).select(
+        duplicate_keys(with_compared_key(tables[name], columns, case_blind), [COMPARED]).select(
             F.lit("duplicate").alias("problem"),
             F.lit(name).alias("table_name"),
             F.lit(", ".join(columns)).alias("key_columns"),
-            _values(columns),
+            F.col(COMPARED).alias("key_values"),
             "copies",
         )
         for name, columns in unique_keys
@@ -67,15 +81,20 @@ def audit_summary(
     return checked.join(per_key, list(KEY_COLUMNS), "left").fillna(0)
 
 
-def _orphans(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
+def _orphans(tables: Mapping[str, DataFrame], key: ForeignKey, case_blind: bool) -> DataFrame:
     """Unknown keys are found first. They are usually few, and whole rows then need no shuffle."""
-    child, parent, columns = tables[key.child], tables[key.parent], key.columns
-    unknown = materialize(fk_orphans(child.select(*columns).distinct(), parent, columns))
-    return lookup(child, unknown, columns, "left_semi").select(
+    child, parent = (
+        with_compared_key(tables[name], key.columns, case_blind) for name in (key.child, key.parent)
+    )
+    # One aggregate over both tables finds them with a single shuffle, whatever key is frequent.
+    both = union_all([child.select(COMPARED), parent.select(COMPARED, F.lit(1).alias("parent"))])
+    keys = both.groupBy(COMPARED).agg(F.count("parent").alias("parents"))
+    unknown = materialize(keys.where(F.col("parents") == 0))
+    return lookup(child, unknown, [COMPARED], "left_semi").select(
         F.lit("orphan").alias("problem"),
         *named(_describe(key)),
-        _values(columns),
-        F.to_json(F.struct("*")).alias("row_json"),
+        _values(key.columns),
+        F.to_json(F.struct(tables[key.child].columns)).alias("row_json"),
     )
 
 

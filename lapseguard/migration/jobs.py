@@ -4,18 +4,21 @@ A job that stops leaves only folders that no snapshot names, so it is simply sta
 """
 
 import logging
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.migration.checks import find_violations
-from lapseguard.migration.loading import convert
+from lapseguard.migration.checks import audit_summary, find_violations
+from lapseguard.migration.loading import absent_from, convert, next_identity
 from lapseguard.migration.quarantine import LOADED, with_outcome
 from lapseguard.operators.changes import truncate_tables
-from lapseguard.operators.columns import union_all
+from lapseguard.operators.columns import fit_schema, union_all, with_constants
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.migration import MigrationPlan, TableLoad
 from lapseguard.schemas import BIGINT, TEXT, schema_of
@@ -30,6 +33,10 @@ logger = logging.getLogger(__name__)
 
 LOG_NAME = "migration"
 
+_MERGE_REPORT = schema_of(
+    step=TEXT, from_table=TEXT, to_table=TEXT, row_count=BIGINT, unmatched_rows=BIGINT
+)
+
 
 class KeyViolation(RuntimeError):
     """A snapshot that should have been clean breaks a key, and was not published."""
@@ -43,15 +50,19 @@ class _Draft:
         self.plan = plan
         self.run = run
         self.tables: dict[str, StagedTable] = {}
-        self.steps: list[str] = []
+        self._step_numbers = count(1)
+        self._began = time.monotonic()
 
     @property
     def rows(self) -> dict[str, DataFrame]:
         return {name: table.rows for name, table in self.tables.items()}
 
     def note(self, step: str) -> None:
+        """Log a finished step at once, so that it is on record even if the job is killed."""
         logger.info("migration step done: %s", step)
-        self.steps.append(step)
+        now = self.run.started_at + timedelta(seconds=time.monotonic() - self._began)
+        note = {"rule": LOG_NAME, "event": "migration_step", "logged_at": now, "detail": step}
+        log_notes(self.target.run_log, self.run, [note | {"n": next(self._step_numbers)}])
 
     def carry_over(self, name: str) -> None:
         """Keep or empty one of the target's own tables."""
@@ -67,10 +78,28 @@ class _Draft:
         self.tables[load.target] = self.target.state.stage(load.target, rows)
         self.note(f"reload {load.target}")
 
-    def check_keys(self) -> DataFrame:
+    def merge(self, load: TableLoad, legacy_rows: DataFrame, case_blind: bool) -> DataFrame:
+        """Add and return the rows that the target lacks. Its files stay if their schema can."""
+        state = self.target.state
+        existing = state.adopt(load.target, self.target)
+        lacking = {name: None for name in load.schema.names if name not in existing.rows.columns}
+        widened = with_constants(existing.rows, lacking, load.schema)
+        if widened.dtypes != self.target.load(load.target).dtypes:
+            existing = state.stage(load.target, widened)
+        first_id = next_identity(existing.rows, load.identity) if load.identity else 1
+        absent = absent_from(existing.rows, legacy_rows, load, case_blind)
+        rows = fit_schema(convert(absent, load, self.run, first_id), existing.rows.schema)
+        added = state.stage(load.target, rows)
+        both = existing.rows.unionByName(added.rows)
+        self.tables[load.target] = StagedTable(existing.paths + added.paths, both)
+        self.note(f"merge {load.target}")
+        return added.rows
+
+    def check_keys(self, case_blind: bool = False) -> DataFrame:
         """Write every violation in the written tables to the findings, and return them."""
         plan, target = self.plan, self.target
-        found = find_violations(target.spark, self.rows, plan.foreign_keys, plan.unique_keys)
+        keys = plan.foreign_keys, plan.unique_keys
+        found = find_violations(target.spark, self.rows, *keys, case_blind)
         violations = target.findings.store_table("violations", found)
         self.note("check keys")
         return violations
@@ -82,15 +111,9 @@ class _Draft:
 
 @contextmanager
 def _drafting(target: Workspace, plan: MigrationPlan, run: RunContext) -> Iterator[_Draft]:
-    """A draft whose finished steps are logged at the end, followed by the cause of any failure."""
-    draft = _Draft(target, plan, run)
+    """A draft, and the cause of any failure in the run log."""
     with failure_logged(target.run_log, run, LOG_NAME):
-        try:
-            yield draft
-        finally:
-            note = {"rule": LOG_NAME, "event": "migration_step"}
-            steps = [note | {"n": n, "detail": step} for n, step in enumerate(draft.steps, 1)]
-            log_notes(target.run_log, run, steps)
+        yield _Draft(target, plan, run)
 
 
 @dataclass(frozen=True)
@@ -107,8 +130,8 @@ class Migration:
         spark = self.violations.sparkSession
         counts = concurrently(spark, lambda rows: rows.count(), self.tables.values())
         rows = [
-            {"table_name": name, "action": self.plan.actions[name], "row_count": count}
-            for name, count in zip(self.tables, counts)
+            {"table_name": name, "action": self.plan.actions[name], "row_count": size}
+            for name, size in zip(self.tables, counts)
         ]
         problems = self.violations.groupBy("table_name").agg(F.count("*").alias("violations"))
         return (
@@ -125,10 +148,12 @@ def migrate(
     plan: MigrationPlan,
     run: RunContext,
     enforce_keys: bool = True,
+    case_blind: bool = False,
 ) -> Migration:
     """Keep, empty or reload each table, and publish them all unless a key of the plan is broken.
 
-    Without `enforce_keys`, violations are still written out but hold nothing back.
+    Without `enforce_keys`, violations are still written out but hold nothing back. With
+    `case_blind`, keys are checked without regard to case and trailing spaces.
     """
     with _drafting(target, plan, run) as draft:
 
@@ -139,7 +164,7 @@ def migrate(
                 draft.carry_over(name)
 
         concurrently(target.spark, stage, plan.actions)
-        violations = draft.check_keys()
+        violations = draft.check_keys(case_blind)
         may_publish = not enforce_keys or violations.isEmpty()
         if may_publish:
             draft.publish()
@@ -148,6 +173,34 @@ def migrate(
     return Migration(plan, draft.rows, violations, may_publish)
 
 
+def merge_into(
+    legacy: TableSource, target: Workspace, plan: MigrationPlan, run: RunContext, case_blind: bool
+) -> DataFrame:
+    """Add to a target in use the legacy rows that it lacks, and publish whatever the checks find.
+
+    Nothing is emptied. The result has a `load` row per table, with the legacy rows and how many of
+    them were inserted, and a `check` row per foreign key, with the rows checked and the orphans.
+    """
+    with _drafting(target, plan, run) as draft:
+
+        def merge(load: TableLoad) -> dict:
+            rows = legacy.table(load.source)
+            inserted = draft.merge(load, rows, case_blind)
+            counts = [load.source, load.target, rows.count(), inserted.count()]
+            return dict(zip(_MERGE_REPORT.names, ["load", *counts]))
+
+        loaded = concurrently(target.spark, merge, plan.reload)
+        checked = {name for key in plan.foreign_keys for name in (key.child, key.parent)}
+        for name in checked - draft.tables.keys():
+            draft.tables[name] = target.state.adopt(name, target)
+        orphans = draft.check_keys(case_blind).where(F.col("problem") == "orphan")
+        draft.publish()
+    checks = audit_summary(draft.rows, plan.foreign_keys, orphans).select(
+        F.lit("check"), "table_name", "parent_table", "checked_rows", "orphan_rows"
+    )
+    return literal_frame(target.spark, loaded, _MERGE_REPORT).union(checks)
+
+
 def migrate_with_quarantine(
     legacy: TableSource, target: Workspace, plan: MigrationPlan, run: RunContext
 ) -> DataFrame:

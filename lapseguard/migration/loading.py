@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapseguard.migration.checks import COMPARED, with_compared_key
 from lapseguard.operators.columns import (
     fit_schema,
     map_columns,
@@ -30,6 +31,15 @@ def convert(legacy: DataFrame, load: TableLoad, run: RunContext, first_id: int =
     return fit_schema(rows, load.schema)
 
 
+def absent_from(
+    target: DataFrame, legacy: DataFrame, load: TableLoad, case_blind: bool
+) -> DataFrame:
+    """The legacy rows, as spelt and repeats included, whose key the target lacks or is null in."""
+    wanted = with_compared_key(legacy, [load.columns[name] for name in load.key], case_blind)
+    known = with_compared_key(target, load.key, case_blind)
+    return missing_by_keys(wanted, known, [COMPARED]).drop(COMPARED)
+
+
 def next_identity(table: DataFrame, column: str) -> int:
     """The first positive id above all that the table holds."""
     highest = table.agg(F.max(column)).first()[0]

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from lapseguard.migration import profiling
 from lapseguard.migration.checks import audit_summary, find_violations
-from lapseguard.migration.jobs import migrate, migrate_with_quarantine
-from lapseguard.migration.loading import convert, missing_parents, next_identity
+from lapseguard.migration.jobs import merge_into, migrate, migrate_with_quarantine
+from lapseguard.migration.loading import absent_from, convert, missing_parents, next_identity
 from lapseguard.migration.repair import suggest_repairs
 from lapseguard.operators.changes import insert_select
 from lapseguard.operators.columns import union_all, with_constants
-from lapseguard.operators.joins import missing_by_keys
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.migration import (
     RELOAD_PLAN,
@@ -43,13 +42,32 @@ def legacy_migration(
     plan: MigrationPlan = TRACKING_PLAN,
     legacy: Location | None = None,
     enforce_keys: bool = True,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Keep, empty or reload each table, publish only if every key holds, and report per table.
 
     `source` holds the current tables, and the legacy ones too unless `legacy` is given.
     """
+    target, legacy = Workspace(spark, source, output), open_source(spark, legacy or source)
+    return migrate(legacy, target, plan, run, enforce_keys, case_blind).report()
+
+
+def legacy_merge(
+    spark: SparkSession,
+    source: Location,
+    legacy: Location,
+    output: str | None = None,
+    run: RunContext = EXAMPLE_RUN,
+    plan: MigrationPlan = TRACKING_PLAN,
+    case_blind: bool = True,
+) -> DataFrame:
+    """Merge the legacy tables, contacts included, into the database in use at `source`.
+
+    Existing rows stay as they are. Keys are matched and checked without regard to case and trailing
+    spaces unless `case_blind` is off. Orphans go to the findings and hold nothing back.
+    """
     target = Workspace(spark, source, output)
-    return migrate(open_source(spark, legacy or source), target, plan, run, enforce_keys).report()
+    return merge_into(open_source(spark, legacy), target, plan, run, case_blind)
 
 
 def migration_with_quarantine(
@@ -111,12 +129,13 @@ def insert_missing_submissions(
     output: str | None = None,
     run: RunContext = EXAMPLE_RUN,
     legacy: Location | None = None,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Add the legacy approvals whose project and board the live table lacks, and return them."""
     load, workspace = SUBMISSIONS_LOAD, Workspace(spark, source, output)
     live = workspace.table(load.target)
     candidates = open_source(spark, legacy or source).table(load.source)
-    missing = missing_by_keys(candidates, live, ["project", "regbody"])
+    missing = absent_from(live, candidates, load, case_blind)
     inserted = convert(missing, load, run, next_identity(live, load.identity))
     workspace.state.store_table(load.target, insert_select(live, inserted))
     filled = {load.identity, *load.columns, *load.defaults}
@@ -154,11 +173,13 @@ def foreign_key_audit(
     source: Location,
     output: str | None = None,
     keys: Sequence[ForeignKey] = TRACKING_PLAN.foreign_keys,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Write out every row that breaks a foreign key, and count the damage per key."""
     workspace = Workspace(spark, source, output)
     tables = workspace.tables({name for key in keys for name in (key.child, key.parent)})
-    orphans = workspace.findings.store_table("orphans", find_violations(spark, tables, keys))
+    found = find_violations(spark, tables, keys, case_blind=case_blind)
+    orphans = workspace.findings.store_table("orphans", found)
     summary = audit_summary(tables, keys, orphans)
     return summary.withColumnRenamed("table_name", "child_table").drop("key_columns")
 

@@ -29,6 +29,7 @@ class TableLoad:
         schema: The new table's columns. Those that nothing below fills stay null.
         columns: For each copied column, the legacy column that it comes from.
         entity: What one row stands for; quarantined rows that lack one are `unknown_<entity>`.
+        key: The new table's columns by which a merge recognises a row that it already has.
         defaults: Constants for columns that the legacy table lacks.
         identity: The column that numbers the new rows, if any.
         audited: Whether rows are stamped with the run's user and time.
@@ -39,6 +40,7 @@ class TableLoad:
     schema: StructType
     columns: Mapping[str, str]
     entity: str
+    key: tuple[str, ...]
     defaults: Mapping[str, object] = field(default_factory=dict)
     identity: str | None = None
     audited: bool = False
@@ -112,6 +114,7 @@ PROJECTS_LOAD = TableLoad(
     schema=schema_of(project=TEXT, regulatory_binder_status=TEXT),
     columns={"project": "project"},
     entity="project",
+    key=("project",),
     defaults={"regulatory_binder_status": "Does not Exist"},
 )
 
@@ -121,6 +124,7 @@ REGBODIES_LOAD = TableLoad(
     schema=TABLES["regbodies"],
     columns={"regbody": "regbody"},
     entity="regbody",
+    key=("regbody",),
 )
 
 EMAILS_LOAD = TableLoad(
@@ -129,6 +133,7 @@ EMAILS_LOAD = TableLoad(
     schema=TABLES["emails"],
     columns={"emailaddress": "emailaddress"},
     entity="email",
+    key=("emailaddress",),
 )
 
 CONTACTS_LOAD = TableLoad(
@@ -137,6 +142,7 @@ CONTACTS_LOAD = TableLoad(
     schema=TABLES["projectemails"],
     columns={"project": "project", "emailaddress": "emailaddress"},
     entity="contact",
+    key=("project", "emailaddress"),
 )
 
 SUBMISSIONS_LOAD = TableLoad(
@@ -153,6 +159,7 @@ SUBMISSIONS_LOAD = TableLoad(
         "criticalsent": "criticalsent",
     },
     entity="submission",
+    key=("project", "regbody"),
     defaults={"irb_number": "UNKNOWN", "submission_type": "Initial"},
     identity="submission_id",
     audited=True,

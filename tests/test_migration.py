@@ -12,7 +12,7 @@ from lapseguard.sources.readers import open_source, scan_table
 from lapseguard.sources.snapshots import Snapshots
 from lapseguard.sources.workspace import Workspace
 from lapseguard.statements import sql_statements
-from tests.building import contact, table_frame
+from tests.building import contact, submission, table_frame
 from tests.comparing import assert_matches_sql, tally, values
 from tests.faults import stopping
 
@@ -150,3 +150,48 @@ def test_the_audit_writes_every_orphan_with_its_key(spark, tables, output, reope
     row = '{"project":"X","emailaddress":"x@example.org"}'
     written = values(reopen().findings.table("orphans"), "parent_table", "key_columns", "row_json")
     assert written == [("emails", "emailaddress", row)] * 2 + [("projects", "project", row)] * 2
+
+
+def test_each_step_is_on_record_with_its_own_time_before_the_next_begins(
+    spark, tables, output, reopen, monkeypatch
+):
+    on_record, publish = [], Snapshots.publish
+
+    def looking(snapshots, *changes, **further):
+        on_record.append(values(reopen().run_log.read(), "logged_at"))
+        publish(snapshots, *changes, **further)
+
+    monkeypatch.setattr(Snapshots, "publish", looking)
+    queries.legacy_migration(spark, tables(**CLEAN), output, plan=RELOAD_PLAN)
+    assert [len(set(times)) for times in on_record] == [5, 6]
+
+
+def test_keys_can_be_checked_without_regard_to_case(spark, tables, output, reopen):
+    approvals = [APPROVAL | {"project": project} for project in ("a  ", " A")]
+    projects = [*CLEAN["projects"], {"project": "b "}]
+    source = tables(**CLEAN | {"projectbodies": approvals, "projects": projects})
+    queries.legacy_migration(spark, source, output, plan=RELOAD_PLAN, case_blind=True)
+    violations = values(reopen().findings.table("violations"), "problem", "key_values")
+    assert violations == [("duplicate", ["b"]), ("orphan", [" A"])]
+
+
+def test_a_merge_adds_what_is_absent_and_touches_nothing_else(spark, tables, output, reopen):
+    in_use = {
+        "projects": [{"project": "a "}],
+        "regbodies": [],
+        "emails": [],
+        "projectemails": [contact("a", "A@example.org"), contact("gone", "a@example.org")],
+        "irb_submissions": [submission(41, "a", "R2", 9)],
+    }
+    target = {name: table_frame(spark, name, rows) for name, rows in in_use.items()}
+    with stopping(Snapshots, "publish", on_call=2):
+        queries.legacy_merge(spark, target, tables(**CLEAN), output, plan=RELOAD_PLAN)
+    assert reopen().state.paths == {}
+    queries.legacy_merge(spark, target, tables(**CLEAN), output, plan=RELOAD_PLAN)
+
+    merged = reopen().tables(in_use)
+    assert tally(merged["projects"]) == tally([("a ", None), ("B", "Does not Exist")])
+    assert values(merged["projectemails"], "project") == ["B", "a", "gone"]
+    filings = values(merged["irb_submissions"], "submission_id", "irb_number", "created_by")
+    assert filings == [(41, None, None), (42, "UNKNOWN", "tester"), (43, "UNKNOWN", "tester")]
+    assert values(reopen().findings.table("violations"), "key_values") == [["gone"]]
