@@ -11,8 +11,10 @@ _MODULES = (
     "reminders.previews",
     "reminders.history",
     "reminders.settling",
-    "reminders.live_data",
+    "reminders.exports",
+    "reminders.dispatch",
     "migration.queries",
+    "migration.versions",
     "reports.escalation",
     "reports.coverage",
     "reports.certificates",

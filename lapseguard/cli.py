@@ -37,6 +37,8 @@ _OPTIONS = {
     "source": {"help": "the input tables: a folder, catalog:NAMESPACE or a jdbc: URL"},
     "output": {"help": "the folder for the outbox, the run log and the changed tables"},
     "legacy": {"help": "the legacy tables, if they are not with the other input"},
+    "export": {"help": "a later export of the live tables (default: the source's *_later tables)"},
+    "exported_on": _DATE | {"help": "the date of the export"},
     "as_of": _DATE | {"help": "the run date (default: today)"},
     "run_no": {"type": int, "help": "2, 3, ... for further runs on one date; a retry keeps it"},
     "user": {"help": "the author of new rows (default: the login)"},
@@ -53,11 +55,14 @@ _OPTIONS = {
     "await_receipts": _SWITCH | {"help": "change no table until the run is settled"},
     "advance": {"choices": ["eligible", "delivered"], "help": "which submissions a delivery moves"},
     "last_day": _DATE | {"help": "the last run date to make up"},
+    "days_per_step": {"type": int, "help": "how many days are made up with one table rewrite"},
+    "receipts_table": {"help": "the input table that holds the relay's receipts"},
     "run_dates": _DATE | {"nargs": "+"},
     "sql": {"help": "the query, with tables written as {name} and the last due date as $cutoff"},
     "plan": _one_of(_PLANS),
     "enforce_keys": _SWITCH | {"help": "publish only if every key holds"},
     "learn_before": _DATE | {"help": "the first day that is scored and not learned from"},
+    "min_lines": {"type": int, "help": "how many lines a log template needs"},
     "files_per_batch": {"type": int},
     "poll_every": {"help": "keep running and look for new files this often, such as '1 minute'"},
 }
@@ -76,8 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(query=query)
+        parameters = inspect.signature(query).parameters.values()
+        needed = {"output", *(each.name for each in parameters if each.default is each.empty)}
         for option in _options_of(query):
-            flag, required = f"--{option.replace('_', '-')}", option in ("source", "output")
+            flag, required = f"--{option.replace('_', '-')}", option in needed
             command.add_argument(flag, required=required, **_OPTIONS[option])
         command.add_argument(
             "--save",

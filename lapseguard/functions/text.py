@@ -41,6 +41,11 @@ def captured(text: Column, pattern: str, group: int = 1) -> Column:
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
 
 
+def as_inserted(value: Column) -> Column:
+    """The value as a message shows it: as text, which for a null is empty."""
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def render_template(template: str, fields: Mapping[str, Column]) -> Column:
     """Fill each `{field}` of the template from the row.
 
@@ -54,7 +59,7 @@ def render_template(template: str, fields: Mapping[str, Column]) -> Column:
             continue
         if field not in fields or layout or conversion:
             raise ValueError(f"{template!r} may only use the plain fields {sorted(fields)}")
-        parts.append(F.coalesce(fields[field].cast("string"), F.lit("")))
+        parts.append(as_inserted(fields[field]))
     return F.concat(*parts)
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapseguard.functions.dates import days_until
-from lapseguard.operators.columns import unpivot_groups
+from lapseguard.functions.dates import days_until, due_within
+from lapseguard.functions.predicates import any_of, unsent_or_null
+from lapseguard.operators.columns import unpivot_groups, unpivot_where
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import CERT_FINAL, CERT_FIRST, CERTIFICATES, Certificate
 from lapseguard.reminders.certificates import is_reachable
@@ -54,13 +55,22 @@ def missed_certificate_reminders(
     spark: SparkSession, source: Location, run: RunContext = EXAMPLE_RUN
 ) -> DataFrame:
     """List certificates that expired without any reminder, or will for want of an address."""
-    standing = F.col("standing")
-    reason = F.when(standing == "expired", "expired_unreminded").when(
-        standing.isin("final", "due") & ~F.col("reachable"), "no_address"
-    )
-    return (
-        certificate_register(spark, source, run)
-        .where((F.col("first_sent") == 0) & (F.col("final_sent") == 0))
-        .select("investigator_id", "cert", "expiry_date", "days_left", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+
+    def is_unreminded(held: Certificate) -> Column:
+        is_unsent = unsent_or_null(F.col(held.first_flag)) & unsent_or_null(F.col(held.final_flag))
+        return is_unsent & due_within(F.col(held.expiry), run.as_of, CERT_FIRST.horizon)
+
+    def missed(held: Certificate) -> dict[str, Column]:
+        days_left = days_until(F.col(held.expiry), run.as_of)
+        return {
+            "cert": F.lit(held.name),
+            "expiry_date": F.col(held.expiry),
+            "days_left": days_left,
+            "reason": F.when(days_left < 0, "expired_unreminded").otherwise("no_address"),
+            "applies": is_unreminded(held) & ((days_left < 0) | ~is_reachable()),
+        }
+
+    # The scan can test dates and flags, but not together with the address.
+    holders = scan_table(spark, source, "investigators")
+    holders = holders.where(any_of(map(is_unreminded, CERTIFICATES)))
+    return unpivot_where(holders, ["investigator_id"], list(map(missed, CERTIFICATES)))

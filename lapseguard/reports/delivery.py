@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapseguard.functions.text import canonical
-from lapseguard.operators.columns import union_all, unpivot_groups
+from lapseguard.operators.columns import require_not_null, union_all, unpivot_groups, unpivot_where
 from lapseguard.operators.joins import lookup
 from lapseguard.operators.timelines import gaps_between
-from lapseguard.plans.rules import CERTIFICATE_RULES, DAILY_RULES, rule_names
+from lapseguard.plans.rules import CERTIFICATE_RULES, DAILY_RULES, TIERS, rule_names
+from lapseguard.reminders.approvals import APPROVAL_KEY
 from lapseguard.reminders.messages import REMINDER_KEY, only_notices
 from lapseguard.reminders.receipts import delivered_notices, with_delivery
 from lapseguard.sources.readers import Location, scan_table, scan_tables
@@ -27,6 +28,41 @@ def repeated_notices(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def notice_coverage_audit(spark: SparkSession, source: Location) -> DataFrame:
+    """Show whether, and how late, each tier's warning reached every approval that fell due.
+
+    A set flag does not prove it. Only the days that the mail history covers are judged.
+    """
+    submissions = scan_table(spark, source, "irb_submissions")
+    outbox, receipts = scan_tables(spark, source, "outbox", "receipts")
+    covered = outbox.agg(F.min("as_of"), F.max("as_of")).first()
+    first, last = (F.lit(day).cast("date") for day in covered)
+    expiry, key = F.col("expiry_date"), [*APPROVAL_KEY, "rule"]
+    tiers = [
+        {
+            "rule": F.lit(tier.name),
+            "due_on": F.date_sub(expiry, tier.horizon),
+            "flagged": F.col(tier.flag).eqNullSafe(1),
+            "applies": expiry.between(first + tier.horizon, last + tier.horizon),
+        }
+        for tier in TIERS
+    ]
+    due = unpivot_where(require_not_null(submissions, ["project"]), APPROVAL_KEY, tiers)
+    due = due.groupBy(*key, "due_on").agg(F.bool_or("flagged").alias("flagged"))
+    notices = with_delivery(only_notices(outbox, rule_names(TIERS)), receipts).groupBy(key)
+    notices = notices.agg(
+        F.min(F.when(F.col("delivered"), F.col("as_of"))).alias("delivered_on"),
+        F.when(F.bool_or("delivered"), "delivered").otherwise("undelivered").alias("outcome"),
+    )
+    return lookup(due, notices, key, nulls_match=["regbody"]).select(
+        *key,
+        "due_on",
+        F.coalesce("outcome", F.lit("never_queued")).alias("outcome"),
+        F.datediff("delivered_on", "due_on").alias("days_late"),
+        "flagged",
+    )
+
+
 def delivery_daily_rates(spark: SparkSession, source: Location) -> DataFrame:
     """Count delivered, failed and unconfirmed notices per run, with a seven-day delivery rate."""
     outbox, receipts = scan_tables(spark, source, "outbox", "receipts")

@@ -1,13 +1,15 @@
 """From an investigator to their reminders and flags, step by step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapseguard.functions.dates import due_between
 from lapseguard.functions.predicates import unsent_or_null
-from lapseguard.operators.columns import require_not_null, unpivot_groups
+from lapseguard.operators.columns import require_not_null, unpivot_groups, unpivot_where
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
-from lapseguard.plans.rules import CERT_FINAL, CERTIFICATES
+from lapseguard.plans.rules import CERT_FINAL, CERTIFICATES, Certificate
 from lapseguard.reminders import certificates, receipts
 from lapseguard.reminders.previews import certificate_send_order
 from lapseguard.sources.readers import Location, scan_table, scan_tables
@@ -46,13 +48,16 @@ def certificates_within_horizon(
     spark: SparkSession, source: Location, run: RunContext = EXAMPLE_RUN
 ) -> DataFrame:
     """List the certificates that pass the final reminder's date test, whatever their flag."""
-    is_near = due_between(F.col("expiry_date"), run.as_of, 0, CERT_FINAL.horizon)
-    return certificate_rows(spark, source).where(is_near).select(_CERTIFICATE)
+    return _certificates_where(
+        _investigators(spark, source),
+        lambda held: due_between(F.col(held.expiry), run.as_of, 0, CERT_FINAL.horizon),
+    )
 
 
 def certificates_awaiting_reminder(spark: SparkSession, source: Location) -> DataFrame:
     """List the certificates that pass the final reminder's flag test, whatever their date."""
-    return certificate_rows(spark, source).where(unsent_or_null(F.col("sent"))).select(_CERTIFICATE)
+    investigators = _investigators(spark, source)
+    return _certificates_where(investigators, lambda held: unsent_or_null(F.col(held.final_flag)))
 
 
 def final_flags_as_read(spark: SparkSession, source: Location) -> DataFrame:
@@ -102,3 +107,11 @@ def _with_deliveries_flagged(spark: SparkSession, source: Location) -> DataFrame
     investigators, *history = scan_tables(spark, source, "investigators", "outbox", "receipts")
     delivered = receipts.delivered_notices(*history, [CERT_FINAL.name])
     return receipts.flag_delivered(investigators, delivered, [CERT_FINAL])
+
+
+def _certificates_where(holders: DataFrame, test: Callable[[Certificate], Column]) -> DataFrame:
+    groups = [
+        {"cert": F.lit(held.name), "expiry_date": F.col(held.expiry), "applies": test(held)}
+        for held in CERTIFICATES
+    ]
+    return unpivot_where(holders, ["investigator_id"], groups)

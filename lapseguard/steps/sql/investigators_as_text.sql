@@ -1 +1 @@
-SELECT COLUMNS(*)::VARCHAR FROM investigators
+SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM investigators

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lapseguard.functions.addresses import LOG_SEPARATOR, add_fixed_recipients, join_addresses
 from lapseguard.functions.dates import iso_date, log_timestamp
-from lapseguard.functions.text import render_template
+from lapseguard.functions.text import as_inserted, render_template
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import CERTIFICATES
+from lapseguard.reminders.certificates import is_reachable
 from lapseguard.sources.readers import Location, scan_table
 
 
@@ -31,7 +32,8 @@ def expiry_dates_as_text(spark: SparkSession, source: Location) -> DataFrame:
 def investigators_as_text(spark: SparkSession, source: Location) -> DataFrame:
     """Show every value of the investigator table as a template would insert it."""
     investigators = scan_table(spark, source, "investigators")
-    return investigators.select([F.col(name).cast("string") for name in investigators.columns])
+    texts = [as_inserted(F.col(name)).alias(name) for name in investigators.columns]
+    return investigators.select(texts)
 
 
 def trimmed_addresses(spark: SparkSession, source: Location) -> DataFrame:
@@ -43,9 +45,9 @@ def trimmed_addresses(spark: SparkSession, source: Location) -> DataFrame:
 def investigator_headers(
     spark: SparkSession, source: Location, run: RunContext = EXAMPLE_RUN
 ) -> DataFrame:
-    """Show to whom a reminder for each investigator would go."""
+    """Show to whom a reminder would go, for each investigator who can get one."""
     header = join_addresses(add_fixed_recipients(F.array("email_address"), run.copy_to))
-    investigators = scan_table(spark, source, "investigators")
+    investigators = scan_table(spark, source, "investigators").where(is_reachable())
     return investigators.select("investigator_id", header.alias("recipients"))
 
 

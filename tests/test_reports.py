@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapseguard.reminders import previews
-from lapseguard.reports import addresses, coverage
+from lapseguard.reports import addresses, certificates, coverage
 from lapseguard.sources.readers import open_source
 from lapseguard.statements import sql_statements
+from lapseguard.steps import certificates as certificate_steps
 from lapseguard.steps import escalation as escalation_steps
 from tests.building import day
 from tests.comparing import plan_of, run_sql, tally
@@ -71,6 +72,21 @@ def test_certificate_notices_take_one_filtered_scan_and_no_shuffle(spark, office
     assert "Exchange" not in plan_of(notices)
 
 
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (certificate_steps.certificates_within_horizon, f"(hsp_expiry_date,{day(7)})"),
+        (certificate_steps.certificates_awaiting_reminder, "EqualTo(hsp_30_day_sent,0)"),
+        (certificate_steps.final_reminder_counts, f"(hsp_expiry_date,{day(7)})"),
+        (previews.certificate_due_counts, f"(hsp_expiry_date,{day(30)})"),
+        (certificates.missed_certificate_reminders, f"(hsp_expiry_date,{day(30)})"),
+    ],
+)
+def test_certificates_are_filtered_in_the_scan(spark, office_data, query, pushed):
+    (scan,) = scans_of(query(spark, office_data))
+    assert pushed in scan.split("PushedFilters")[1]
+
+
 def test_lapses_read_only_the_columns_that_they_need(spark, office_data):
     (scan,) = scans_of(coverage.approval_lapses(spark, office_data))
     read = re.findall(r"(\w+):(?:string|date)", scan.split("ReadSchema")[1])
