@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapseguard.operators.changes import update_by_key, update_where
@@ -51,6 +51,7 @@ class TableRun:
         self.run = run
         self._table: DataFrame | None = None
         self._notices: dict[Rule, Counter] = {}
+        self._marks: dict[Rule, str] = {}
         self._rows_updated: Counter = Counter()
         self._is_stored = False
 
@@ -65,16 +66,23 @@ class TableRun:
         if not notices:
             queue_heartbeats(self.workspace, self.run, [(rule.name, as_of)])
         elif not await_receipts:
-            self._table, self._rows_updated[rule] = _notified(self._table, rule, queued, as_of)
+            mark = self._marks[rule] = f"_changed_by_rule_{len(self._marks)}"
+            self._table = _notified(self._table, rule, queued, as_of, mark)
         if await_receipts and isinstance(rule, EscalationTier):
             self._note_taken(rule)
         self._notices[rule] = notices
 
     def store(self) -> None:
-        """Publish the table as the queued rules have left it, in one write for all of them."""
-        if self._notices:
-            store_live(self.workspace, {self.name: self._table}, self.rules)
-            self._is_stored = True
+        """Publish the table as the queued rules have left it. One write also counts the changes."""
+        if not self._notices:
+            return
+        table, changes = self._table, Observation()
+        if marks := self._marks.values():
+            table = table.observe(changes, *(F.count_if(mark).alias(mark) for mark in marks))
+        store_live(self.workspace, {self.name: table.drop(*marks)}, self.rules)
+        for rule, mark in self._marks.items():
+            self._rows_updated[rule] = changes.get[mark]
+        self._is_stored = True
 
     def log(self) -> None:
         """Log the counts and messages of the queued rules, and what was stored for them."""
@@ -174,14 +182,15 @@ def queue_heartbeats(
 
 
 def _notified(
-    table: DataFrame, rule: Rule, notices: DataFrame, as_of: date
-) -> tuple[DataFrame, int]:
-    """The table once the rule's notices count as delivered, and how many rows that changes."""
+    table: DataFrame, rule: Rule, notices: DataFrame, as_of: date, mark: str
+) -> DataFrame:
+    """The table once the rule's notices count as delivered, with `mark` true where it changes."""
     if isinstance(rule, CertificateRule):
-        changed = table.where(certificates.any_due(rule, as_of))
-        return certificates.flag_due(table, rule, as_of), changed.count()
+        marked = table.withColumn(mark, certificates.any_due(rule, as_of))
+        return certificates.flag_due(marked, rule, as_of)
+    table = table.withColumn(mark, F.lit(False))
     if rule.advance == "delivered":
         changed = materialize(status_changes(table, notices, [rule]))
-        return update_by_key(table, changed, ["submission_id"]), changed.count()
-    due = approvals.is_due(rule, as_of)
-    return update_where(table, due, approvals.advanced_values(rule)), table.where(due).count()
+        return update_by_key(table, changed.withColumn(mark, F.lit(True)), ["submission_id"])
+    advanced = approvals.advanced_values(rule) | {mark: True}
+    return update_where(table, approvals.is_due(rule, as_of), advanced)

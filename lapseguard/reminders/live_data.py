@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.functions.predicates import unsent_or_null
+from lapseguard.functions.predicates import any_of, unsent_or_null
 from lapseguard.functions.text import collation_key
 from lapseguard.operators.changes import update_by_key
-from lapseguard.operators.columns import union_all
+from lapseguard.operators.columns import named, union_all
 from lapseguard.plans.rules import CERTIFICATE_RULES, DAILY_RULES, TIERS, EscalationTier, Rule
 from lapseguard.reminders.messages import STREAM_RUN_NO, only_notices
 from lapseguard.reminders.receipts import flag_delivered, status_changes
@@ -76,8 +76,15 @@ class Memory:
         return merged
 
     def merge(self, live: DataFrame, stored: DataFrame) -> DataFrame:
-        """The live rows with what the stored ones remember."""
-        return self.beside(live, stored).withColumns(self.merged_values()).drop("stored")
+        """The live rows with what the stored ones remember.
+
+        The tables are compared once, in a few columns. Usually few rows are behind, and whole rows
+        then need no shuffle however often the result is read.
+        """
+        merged = self.merged_values()
+        is_behind = any_of(~value.eqNullSafe(F.col(name)) for name, value in merged.items())
+        changes = self.beside(live, stored).where(is_behind).select(self.id_column, *named(merged))
+        return update_by_key(live, materialize(changes), [self.id_column])
 
     def _rung(self, status: Column) -> Column:
         """The status's place in the escalation from 1, or 0 if it has none."""
