@@ -52,6 +52,8 @@ def test_writing_back_leaves_later_edits_alone(spark, edited_source, output):
         ("irb_submissions", 1, "criticalsent", "0", "1"),
         ("irb_submissions", 1, "expirystatus", "OK", "Critical"),
         ("irb_submissions", 1, "needsattentionsent", "0", "1"),
+        # The closed submission stays closed, but learns that its notice went out.
+        ("irb_submissions", 2, "needsattentionsent", "0", "1"),
     ]
 
 
