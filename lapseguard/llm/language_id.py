@@ -126,8 +126,11 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, unchanged, that are in a wanted language with at least the given score.
 
-    By default every language of the model is wanted, so a model without any keeps nothing.
+    By default every language of the model is wanted. If the model has none, there is then no ground
+    for rejecting a text, unless it is null or has no letter.
     """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
     judged = identify_languages(packed(docs, text=F.col("text")), model)
     return unpacked(judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)))

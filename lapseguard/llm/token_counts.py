@@ -29,7 +29,7 @@ _REPORT = pa.struct({"n_tokens": pa.int64(), "head": _SEAM, "tail": _SEAM})
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, chunk_chars: int = 1 << 16, overlap_chars: int = 128
+    docs: DataFrame, tokenizer_file: str, chunk_chars: int = 1 << 15, overlap_chars: int = 128
 ) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens`, exactly as if each text were encoded in one piece.
 

@@ -73,10 +73,11 @@ def test_odd_rows_are_judged_one_by_one(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
-def test_without_labels_nothing_is_determined(spark):
-    docs = documents(spark, ["abc"]).withColumn("lang", F.lit(None).cast("string"))
-    found = identify_languages(docs, train_language_model(docs))
-    assert values(found, "lang_pred", "score") == [("und", 0)]
+def test_without_labels_nothing_is_determined_and_no_letter_is_rejected(spark):
+    docs = documents(spark, ["abc", "123"]).withColumn("lang", F.lit(None).cast("string"))
+    model = train_language_model(docs)
+    assert values(identify_languages(docs, model), "lang_pred", "score") == [("und", 0)] * 2
+    assert values(keep_languages(docs, model), "text") == ["abc"]
 
 
 def test_held_out_languages_are_predicted_and_never_read(spark, office_data):
