@@ -24,7 +24,7 @@ def language_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the texts that read like one of the languages with which documents are labelled.
 
     Null texts and those without a letter go. A document without a `lang` teaches nothing but is
-    judged like any other; if none has one, no language is known and nothing stays.
+    judged like any other; if none has one, no language is known and all other texts stay.
     """
     return keep_languages(docs, train_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
