@@ -6,7 +6,7 @@ WITH RECURSIVE worded AS (
 ), sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(if(len(words) = 0, 0, greatest(len(words) - 4, 1))),
-        i -> array_to_string(words[i + 1:i + 5], ' '))) AS shingles
+        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingles
     FROM worded
 ), postings AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
