@@ -10,6 +10,7 @@ stable here, unless it lies inside the string of an added token.
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ _BYTES_PER_CALL = 8 << 10
 # Words repeat more, and so cost less, the more text is encoded together.
 BYTES_PER_BATCH = 20 << 20
 
+# The two kinds of stable boundary, as bits: before white space, and before punctuation.
+_SPACE, _MARK = 1, 2
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -57,6 +61,8 @@ class Encoder:
         self._margin = max(map(len, added), default=1)
         skipped = "".join(f"{regex.escape(content)}(*SKIP)(*FAIL)|" for content in added)
         self._run_ends = regex.compile(skipped + r"\S(?=[ \t\r\n])|[\p{L}\p{N}](?=\p{P})")
+        marks = "".join(set(string.punctuation).difference(*added))
+        self._starts = _byte_table({_SPACE: " \t\r\n", _MARK: marks})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, of which a null one is empty, as a ragged array."""
@@ -88,9 +94,7 @@ class Encoder:
         Returns the ids of the distinct words and each text's word numbers, as two ragged arrays.
         """
         data, bounds = utf8_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.is_splittable:
-            is_cut[1:-1] = (data[1:] == 0x20) & _ends_visibly(data)[:-1]
+        is_cut = self._plainly_stable(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(cuts, data).dictionary_encode()
@@ -100,21 +104,30 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and deal the ids out by the bytes that they stand for."""
         data, bounds = utf8_of(words)
-        is_first = np.ones(len(bounds), bool)
-        if self.is_splittable:
-            seams = bounds[1:-1]
-            is_first[1:-1] = (data[seams] != 0x20) | ~_ends_visibly(data)[seams - 1]
-            is_first[[rows.start for rows in portions(bounds, _BYTES_PER_CALL)]] = True
-        strings = binary_array(bounds[is_first], data).cast(pa.string()).to_pylist()
+        is_first = ~self._plainly_stable(data)[bounds]
+        is_first[[rows.start for rows in portions(bounds, _BYTES_PER_CALL)]] = True
         encoded = [
-            np.array(self.tokenizer.encode(string, add_special_tokens=False).ids, np.uint32)
-            for string in strings
+            np.array(encoding.ids, np.uint32)
+            for text in binary_array(bounds[is_first], data).cast(pa.string()).to_pylist()
+            for encoding in self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ]
         ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
         if not self.is_splittable:
             return ids, bounds_of([len(part) for part in encoded])
         return ids, np.searchsorted(bounds_of(self._byte_lengths(ids)), bounds)
 
+    def _plainly_stable(self, data: np.ndarray) -> np.ndarray:
+        """For each byte offset, whether the bytes around it suffice to show that it is stable."""
+        is_stable = np.zeros(len(data) + 1, bool)
+        if self.is_splittable:
+            raw, alphanumeric = data.tobytes(), string.ascii_letters + string.digits
+            ends = _byte_table({_SPACE: alphanumeric + string.punctuation, _MARK: alphanumeric})
+            before = np.frombuffer(raw.translate(ends), np.uint8).copy()
+            # The two-byte characters from U+00C0 on include no white space.
+            before[1:] |= ((data[:-1] - 0xC3) < 0x1D) * np.uint8(_SPACE)
+            is_stable[1:-1] = before[:-1] & np.frombuffer(raw.translate(self._starts), np.uint8)[1:]
+        return is_stable
+
     def _byte_lengths(self, ids: np.ndarray) -> np.ndarray:
         """A byte-level token is spelled with one character per byte."""
         lengths = np.bincount(ids)
@@ -123,11 +136,9 @@ class Encoder:
         return lengths[ids]
 
 
-def _ends_visibly(data: np.ndarray) -> np.ndarray:
-    """Where a character ends that is surely no space: printable ASCII, or U+00C0 to U+07FF."""
-    visible = (data - 0x21) < 0x5E
-    visible[1:] |= (data[:-1] - 0xC3) < 0x1D
-    return visible
+def _byte_table(characters: dict[int, str]) -> bytes:
+    """For each byte value, the sum of the bits under which its character is listed."""
+    return bytes(sum(bit for bit in characters if chr(n) in characters[bit]) for n in range(256))
 
 
 def _has_stable_boundaries(definition: dict) -> bool:
