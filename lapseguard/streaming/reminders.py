@@ -111,10 +111,7 @@ def stream_receipt_flags(
             confirmations.upsert(confirmed, batch_no)
 
     job.run(job.read("receipts"), merge)
-    workspace = Workspace(spark, source, workspace.root)
-    batches = {_FOLDED: confirmations.tables.progress}
-    if workspace.state.progress.get(_FOLDED) != batches[_FOLDED]:
-        workspace.state.store({"investigators": live_table(workspace, "investigators")}, batches)
+    _fold_into_state(Workspace(spark, source, workspace.root), confirmations.tables.progress)
     return (
         confirmations.read()
         .where(unsent_or_null(F.col("flag_value")))
@@ -135,6 +132,13 @@ def _confirmations(workspace: Workspace) -> KeyedTable:
     return KeyedTable(tables, _CONFIRMATIONS, {"confirmed_at": F.min}, name=CONFIRMED)
 
 
+def _fold_into_state(workspace: Workspace, batches: dict) -> None:
+    """Store the investigators with the confirmed flags, unless these batches are in already."""
+    if workspace.state.progress.get(_FOLDED) != batches:
+        flagged = live_table(workspace, "investigators")
+        workspace.state.store({"investigators": flagged}, {_FOLDED: batches})
+
+
 def _queue_once(
     workspace: Workspace, notices: DataFrame, run: RunContext, rules: Sequence[Rule]
 ) -> None:
