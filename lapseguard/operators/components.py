@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.operators.columns import require_not_null, unpivot_groups
 from lapseguard.operators.joins import lookup
-from lapseguard.sources.scratch import materialize
+from lapseguard.sources.scratch import materialize, short_lived_tables
 
 
 def star_edges(
@@ -51,6 +51,11 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """For each `node` that an edge ties to another, a `label` shared by exactly its component."""
+    with short_lived_tables(edges.sparkSession) as keep:
+        return keep(_contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges))
     renamings = []
     while not edges.isEmpty():
@@ -60,7 +65,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     labels = edges.toDF("node", "label")
     for renaming in reversed(renamings):
         labels = _renamed(renaming, "label", labels)
-    return materialize(labels)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

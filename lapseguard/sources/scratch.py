@@ -2,12 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapseguard.sources import files
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's part of the shared folder.
@@ -37,4 +42,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = files.write_new(rows, f"{scratch_root(spark)}/intermediate")
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of the block, the new folders that `materialize` made in it.
+
+    The block is given a function that materializes a result which is to outlast it.
+    """
+    outside, made = copy_context(), []
+    token = _made_in_block.set(made)
+    try:
+        yield lambda rows: outside.run(materialize, rows)
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

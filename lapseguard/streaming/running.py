@@ -10,6 +10,7 @@ from lapseguard.operators.joins import present_by_keys
 from lapseguard.schemas import declared_schema
 from lapseguard.sources import files
 from lapseguard.sources.readers import FolderSource, conform
+from lapseguard.sources.scratch import short_lived_tables
 from lapseguard.sources.workspace import Workspace
 
 # By default Spark ignores a new file whose timestamp is a week behind those it has seen.
@@ -60,7 +61,12 @@ class StreamJob:
 
         After a stop, the last batch may be handed over a second time.
         """
-        writer = stream.writeStream.outputMode("update").foreachBatch(write)
+
+        def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
+            with short_lived_tables(self.spark):
+                write(batch, batch_no)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
         if self.pace.poll_every:
             writer = writer.trigger(processingTime=self.pace.poll_every)
         else:

@@ -10,6 +10,7 @@ from lapseguard.logs.text_files import read_log_files
 from lapseguard.reminders.previews import DUE_CONTACTS, due_contact_scan
 from lapseguard.schemas import DATE, TEXT, schema_of
 from lapseguard.session import concurrently, literal_frame
+from lapseguard.sources import files
 from lapseguard.sources.ledger import Ledger
 from lapseguard.sources.readers import (
     JdbcSource,
@@ -18,7 +19,7 @@ from lapseguard.sources.readers import (
     open_source,
     scan_table,
 )
-from lapseguard.sources.scratch import materialize, scratch_root
+from lapseguard.sources.scratch import materialize, scratch_root, short_lived_tables
 from lapseguard.sources.snapshots import Snapshots
 from tests.building import TODAY, day, frame, investigator, table_frame
 from tests.comparing import tally, values
@@ -178,3 +179,12 @@ def test_a_single_machine_gets_one_temporary_folder():
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_root(session_without_shared_folder(master))
+
+
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with short_lived_tables(spark) as keep:
+        step = materialize(earlier.union(earlier))
+        result, step_files = keep(step.union(earlier)), step.inputFiles()
+    assert (earlier.count(), result.count()) == (1, 3)
+    assert step_files and not any(files.exists(spark, path) for path in step_files)
