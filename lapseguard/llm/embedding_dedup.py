@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapseguard.llm.arrays import list_array
+from lapseguard.llm.frames import broadcast_if_few
 from lapseguard.llm.multi_index import MultiIndex, normalise, train_index
 from lapseguard.operators.components import component_labels
 from lapseguard.operators.joins import lookup
 from lapseguard.sources.scratch import materialize
 
 _CELLS_PER_STRIP = 64
+_VISITORS_PER_RESIDENT = 4
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -36,7 +38,7 @@ class Search:
         recall: The share of pairs at exactly that cosine to be found. Closer pairs fare better.
         cell_size: The mean number of vectors per cell that the grid is sized for.
         max_sample_values: The codebooks are fitted on vectors with this many numbers in all.
-        tile: About how many residents, and how many visitors, a task compares at once.
+        tile: About how many residents a task compares at once, with four times as many visitors.
         seed: For the codebooks and the trial pairs.
     """
 
@@ -131,20 +133,27 @@ def _strip_of(cell: Column | np.ndarray, size: int) -> Column | np.ndarray:
 
 
 def _tiles(placed: DataFrame, size: int, tile: int) -> DataFrame:
-    """Deal the vectors out so that each visitor of a strip meets each resident in just one tile."""
+    """Deal the vectors out so that each visitor of a strip meets each resident in just one tile.
+
+    Each takes along its `home` cell. A visitor needs of its `cells` only those in the strip.
+    """
     home = _strip_of(F.col("cells")[0], size)
     strips = F.array_distinct(F.transform("cells", lambda cell: _strip_of(cell, size)))
     stays = placed.select(
         "*",
         F.size("embedding").alias("length"),
+        F.col("cells")[0].alias("home"),
         F.posexplode(F.array_prepend(strips, home)).alias("stop", "strip"),
     ).withColumn("is_resident", F.col("stop") == 0)
     is_resident = F.col("is_resident")
     crowds = stays.groupBy("length", "strip").agg(
         F.ceil(F.count_if(is_resident) / tile).alias("n_resident_tiles"),
-        F.ceil(F.count_if(~is_resident) / tile).alias("n_visitor_tiles"),
+        F.ceil(F.count_if(~is_resident) / (_VISITORS_PER_RESIDENT * tile)).alias("n_visitor_tiles"),
     )
-    stays = lookup(stays, crowds.where(F.col("n_resident_tiles") > 0), ["length", "strip"], "inner")
+    crowds = materialize(crowds.where(F.col("n_resident_tiles") > 0))
+    in_strip = F.filter("cells", lambda cell: _strip_of(cell, size) == F.col("strip"))
+    stays = stays.withColumn("cells", F.when(is_resident, F.col("cells")).otherwise(in_strip))
+    stays = lookup(stays, broadcast_if_few(crowds), ["length", "strip"], "inner")
     for role, has_role in (("resident", is_resident), ("visitor", ~is_resident)):
         count = F.col(f"n_{role}_tiles")
         own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), count - 1)
@@ -172,13 +181,16 @@ def _links(tile: pa.Table, size: int, cosine: float) -> Iterator[tuple[np.ndarra
     """
     vectors = _matrix(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
     lengths = np.linalg.norm(vectors, axis=1)
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
-    nodes, is_resident = tile["node"].to_numpy(), tile["is_resident"].to_numpy()
-    in_strip = _strip_of(cells, size) == tile["strip"][0].as_py()
-    guests, turns = np.nonzero(in_strip & ~is_resident[:, None])
-    goals = cells[guests, turns]
-    for cell in np.unique(cells[is_resident, 0]):
-        residents = np.flatnonzero(is_resident & (cells[:, 0] == cell))
+    nodes, homes, is_resident = (tile[name].to_numpy() for name in ("node", "home", "is_resident"))
+    cells = pc.list_flatten(tile["cells"]).to_numpy()
+    owners = pc.list_parent_indices(tile["cells"].combine_chunks()).to_numpy()
+    guests, goals = owners[~is_resident[owners]], cells[~is_resident[owners]]
+    hosts = np.flatnonzero(is_resident)
+    if not len(hosts):
+        return
+    hosts_goals = cells[is_resident[owners]].reshape(len(hosts), -1)
+    for cell in np.unique(homes[hosts]):
+        residents, their_goals = hosts[homes[hosts] == cell], hosts_goals[homes[hosts] == cell]
         arrivals = guests[goals == cell]
         n_parts = 1 + len(arrivals) * len(residents) // _PAIRS_AT_ONCE
         for visitors in np.array_split(arrivals, n_parts):
@@ -187,7 +199,7 @@ def _links(tile: pa.Table, size: int, cosine: float) -> Iterator[tuple[np.ndarra
             rows, columns = np.nonzero(cosines >= cosine)
             a, b = visitors[rows], residents[columns]
             counts = nodes[a] < nodes[b]
-            counts[~counts] = (cells[b[~counts]] != cells[a[~counts], :1]).all(axis=1)
+            counts[~counts] = (their_goals[columns[~counts]] != homes[a[~counts], None]).all(axis=1)
             yield a[counts], b[counts]
 
 

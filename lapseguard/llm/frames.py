@@ -55,14 +55,18 @@ def row_key() -> Column:
     return F.xxhash64("text")
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers each, marked for broadcasting if a count finds them few."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents that are (`left_semi`) or are not (`left_anti`) among the stored `keys`.
 
     The keys are `doc_id` and `row_key`. If they are few, they are broadcast and no text moves.
     """
     keys = keys.select(F.col("doc_id").alias("wanted_id"), F.col("row_key").alias("wanted_key"))
-    if keys.count() <= MAX_BROADCAST_ROWS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_few(keys)
     same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (
         F.col("row_key") == F.col("wanted_key")
     )
