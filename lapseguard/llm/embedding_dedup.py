@@ -1,8 +1,8 @@
 """Near-duplicate embeddings through an inverted multi-index, verified by exact cosine.
 
 Equal vectors are indexed once. Every distinct vector lives in its nearest cell and visits as many
-further ones as the target recall takes. Neighbouring cells of a grid row form a strip, so that a
-vector travels once per strip and not once per cell, and a crowded strip is cut into tiles of
+further ones as the target recall takes. As many cells of a grid row as fill a task form a strip, so
+that a vector travels once per strip and not once per cell, and a crowded strip is cut into tiles of
 residents and of visitors for different tasks. A task verifies its candidates in double precision
 and returns only a count per vector and a spanning forest: linked pairs are never written out.
 """
@@ -17,14 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.llm.arrays import list_array
+from lapseguard.llm.arrays import bounds_of, list_array, run_bounds
 from lapseguard.llm.frames import broadcast_if_few
 from lapseguard.llm.multi_index import MultiIndex, normalise, train_index
 from lapseguard.operators.components import component_labels
 from lapseguard.operators.joins import lookup
 from lapseguard.sources.scratch import materialize
 
-_CELLS_PER_STRIP = 64
 _VISITORS_PER_RESIDENT = 4
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -38,7 +37,9 @@ class Search:
         recall: The share of pairs at exactly that cosine to be found. Closer pairs fare better.
         cell_size: The mean number of vectors per cell that the grid is sized for.
         max_sample_values: The codebooks are fitted on vectors with this many numbers in all.
-        tile: About how many residents a task compares at once, with four times as many visitors.
+        task_values: About how many numbers a task holds in residents. It meets four times as many
+            visitors.
+        tile: About the most residents of one cell in a task, which bounds its quadratic work.
         seed: For the codebooks and the trial pairs.
     """
 
@@ -46,6 +47,7 @@ class Search:
     recall: float = 0.97
     cell_size: int = 32
     max_sample_values: int = 1 << 21
+    task_values: int = 1 << 20
     tile: int = 2048
     seed: int = 0
 
@@ -110,50 +112,53 @@ def _search(distinct: DataFrame, search: Search) -> DataFrame:
     index = train_index(units, math.ceil(math.sqrt(count / search.cell_size)), rng)
     n_cells = index.cells_for_recall(units, search.cosine, search.recall, rng)
 
-    placed = materialize(distinct.withColumn("cells", _cells(index, n_cells)))
-    tiles = _tiles(placed, len(index.first), search.tile)
+    strips = _Strips(len(index.first), max(search.task_values // dimensions // search.cell_size, 1))
+    routed = distinct.withColumn("route", _route(index, n_cells, strips))
+    tiles = _tiles(materialize(routed.select(*distinct.columns, "route.*")), strips, search)
     return tiles.groupBy("length", "strip", "resident_tile", "visitor_tile").applyInArrow(
-        lambda tile: _verify(tile, len(index.first), search.cosine),
-        "node bigint, n_links bigint, root bigint",
+        lambda tile: _verify(tile, index, search.cosine), "node bigint, n_links bigint, root bigint"
     )
 
 
-def _cells(index: MultiIndex, count: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = index.nearest_cells(normalise(_matrix(vectors, index.dimensions)), count)
-        return list_array(np.arange(len(vectors) + 1) * count, cells.ravel())
+@dataclass(frozen=True)
+class _Strips:
+    """Grid rows of `row_cells` cells, cut into strips of `width`."""
+
+    row_cells: int
+    width: int
 
-    return nearest_cells("embedding")
+    def of(self, cell: Column | np.ndarray) -> Column | np.ndarray:
+        """A cell's strip, which is named by its first cell."""
+        return cell - cell % self.row_cells % self.width
 
 
-def _strip_of(cell: Column | np.ndarray, size: int) -> Column | np.ndarray:
-    """A strip is named by its first cell."""
-    return cell - cell % size % _CELLS_PER_STRIP
+def _route(index: MultiIndex, count: int, strips: _Strips) -> Column:
+    """A vector's nearest cell `home`, the `last` that it visits, and all its `visits` by strip."""
+
+    @F.arrow_udf("home bigint, last bigint, visits array<array<bigint>>")
+    def route(vectors: pa.Array) -> pa.Array:
+        cells = index.nearest_cells(normalise(_matrix(vectors, index.dimensions)), count)
+        ordered = np.sort(cells, axis=1)
+        opens_strip = np.diff(strips.of(ordered), axis=1, prepend=-1) != 0
+        runs = list_array(np.append(np.flatnonzero(opens_strip), ordered.size), ordered.ravel())
+        fields = [cells[:, 0], cells[:, -1], list_array(bounds_of(opens_strip.sum(axis=1)), runs)]
+        return pa.StructArray.from_arrays(fields, ["home", "last", "visits"])
 
+    return route("embedding")
 
-def _tiles(placed: DataFrame, size: int, tile: int) -> DataFrame:
+
+def _tiles(routed: DataFrame, strips: _Strips, search: Search) -> DataFrame:
     """Deal the vectors out so that each visitor of a strip meets each resident in just one tile.
 
-    Each takes along its `home` cell. A visitor needs of its `cells` only those in the strip.
+    A resident's `cells` are just its home, and a visitor's those that it visits in the strip.
     """
-    home = _strip_of(F.col("cells")[0], size)
-    strips = F.array_distinct(F.transform("cells", lambda cell: _strip_of(cell, size)))
-    stays = placed.select(
-        "*",
-        F.size("embedding").alias("length"),
-        F.col("cells")[0].alias("home"),
-        F.posexplode(F.array_prepend(strips, home)).alias("stop", "strip"),
-    ).withColumn("is_resident", F.col("stop") == 0)
-    is_resident = F.col("is_resident")
-    crowds = stays.groupBy("length", "strip").agg(
-        F.ceil(F.count_if(is_resident) / tile).alias("n_resident_tiles"),
-        F.ceil(F.count_if(~is_resident) / (_VISITORS_PER_RESIDENT * tile)).alias("n_visitor_tiles"),
+    stops = F.posexplode(F.array_prepend("visits", F.array("home"))).alias("stop", "cells")
+    stays = routed.select("*", F.size("embedding").alias("length"), stops).drop("visits")
+    stays = stays.withColumns(
+        {"strip": strips.of(F.col("cells")[0]), "is_resident": F.col("stop") == 0}
     )
-    crowds = materialize(crowds.where(F.col("n_resident_tiles") > 0))
-    in_strip = F.filter("cells", lambda cell: _strip_of(cell, size) == F.col("strip"))
-    stays = stays.withColumn("cells", F.when(is_resident, F.col("cells")).otherwise(in_strip))
-    stays = lookup(stays, broadcast_if_few(crowds), ["length", "strip"], "inner")
+    crowds = broadcast_if_few(materialize(_tile_counts(stays, search)))
+    stays, is_resident = lookup(stays, crowds, ["length", "strip"], "inner"), F.col("is_resident")
     for role, has_role in (("resident", is_resident), ("visitor", ~is_resident)):
         count = F.col(f"n_{role}_tiles")
         own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), count - 1)
@@ -161,10 +166,25 @@ def _tiles(placed: DataFrame, size: int, tile: int) -> DataFrame:
     return stays.drop("stop", "n_resident_tiles", "n_visitor_tiles")
 
 
-def _verify(tile: pa.Table, size: int, cosine: float) -> pa.Table:
+def _tile_counts(stays: DataFrame, search: Search) -> DataFrame:
+    """`n_resident_tiles` and `n_visitor_tiles` of each strip in which any vector lives."""
+    is_resident, count = F.col("is_resident"), F.col("count")
+    per_cell = stays.groupBy("length", "strip", is_resident, F.when(is_resident, F.col("home")))
+    residents, visitors = (F.sum(F.when(role, count)) for role in (is_resident, ~is_resident))
+    for_memory = F.round(residents * F.col("length") / search.task_values).cast("long")
+    n_tiles = F.greatest(for_memory, F.ceil(F.max(F.when(is_resident, count)) / search.tile))
+    visitors_per_tile = _VISITORS_PER_RESIDENT * F.greatest(residents / n_tiles, F.lit(search.tile))
+    per_strip = per_cell.count().groupBy("length", "strip")
+    return per_strip.agg(
+        n_tiles.alias("n_resident_tiles"),
+        F.ceil(visitors / visitors_per_tile).alias("n_visitor_tiles"),
+    ).where(F.col("n_resident_tiles").isNotNull())
+
+
+def _verify(tile: pa.Table, index: MultiIndex, cosine: float) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitors, residents in _links(tile, size, cosine):
+    for visitors, residents in _links(tile, index, cosine):
         np.add.at(n_links, visitors, copies[residents])
         np.add.at(n_links, residents, copies[visitors])
         roots = _unite(roots, visitors, residents)
@@ -174,33 +194,37 @@ def _verify(tile: pa.Table, size: int, cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": names[roots]}).filter(n_links > 0)
 
 
-def _links(tile: pa.Table, size: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _links(
+    tile: pa.Table, index: MultiIndex, cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cell by cell, the rows of the visitors and of the residents that link.
 
     If two vectors visit each other, only the lower node's visit counts, so no link is found twice.
+    Whether a resident returns a visit follows from its last cell; its route need not travel.
     """
-    vectors = _matrix(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
+    embeddings, stops = tile["embedding"].combine_chunks(), tile["cells"].combine_chunks()
+    vectors = _matrix(embeddings, tile["length"][0].as_py())
     lengths = np.linalg.norm(vectors, axis=1)
-    nodes, homes, is_resident = (tile[name].to_numpy() for name in ("node", "home", "is_resident"))
-    cells = pc.list_flatten(tile["cells"]).to_numpy()
-    owners = pc.list_parent_indices(tile["cells"].combine_chunks()).to_numpy()
-    guests, goals = owners[~is_resident[owners]], cells[~is_resident[owners]]
-    hosts = np.flatnonzero(is_resident)
-    if not len(hosts):
-        return
-    hosts_goals = cells[is_resident[owners]].reshape(len(hosts), -1)
-    for cell in np.unique(homes[hosts]):
-        residents, their_goals = hosts[homes[hosts] == cell], hosts_goals[homes[hosts] == cell]
-        arrivals = guests[goals == cell]
+    nodes, homes, lasts, is_resident = (
+        tile[name].to_numpy() for name in ("node", "home", "last", "is_resident")
+    )
+    cells, owners = pc.list_flatten(stops).to_numpy(), pc.list_parent_indices(stops).to_numpy()
+    order = np.argsort(cells)
+    for present in np.split(owners[order], run_bounds(cells[order])[1:-1]):
+        residents, arrivals = present[is_resident[present]], present[~is_resident[present]]
+        if not len(residents):
+            continue
+        units = normalise(_matrix(embeddings.take(residents), index.dimensions))
         n_parts = 1 + len(arrivals) * len(residents) // _PAIRS_AT_ONCE
         for visitors in np.array_split(arrivals, n_parts):
             cosines = vectors[visitors] @ vectors[residents].T
-            cosines /= np.outer(lengths[visitors], lengths[residents])
-            rows, columns = np.nonzero(cosines >= cosine)
-            a, b = visitors[rows], residents[columns]
-            counts = nodes[a] < nodes[b]
-            counts[~counts] = (their_goals[columns[~counts]] != homes[a[~counts], None]).all(axis=1)
-            yield a[counts], b[counts]
+            is_close = cosines / np.outer(lengths[visitors], lengths[residents]) >= cosine
+            has_link = is_close.any(axis=1)
+            linked = visitors[has_link]
+            is_returned = index.passes(units, lasts[residents], homes[linked]).T
+            counts = (nodes[linked, None] < nodes[residents]) | ~is_returned
+            rows, columns = np.nonzero(is_close[has_link] & counts)
+            yield linked[rows], residents[columns]
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

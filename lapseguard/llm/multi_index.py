@@ -2,7 +2,8 @@
 
 Each half of a unit vector is quantised by a codebook of its own. The two codes name one of K x K
 cells, so a fine grid costs only 2K distances per vector, and the squared distance to a cell is the
-sum of those to its two codes.
+sum of those to its two codes. Vectors and codes are rounded to 20 binary places, which makes these
+distances exact in doubles: every task ranks a vector's cells alike, in whatever order it adds.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ import numpy as np
 _LLOYD_PASSES = 8
 _DISTANCES_AT_ONCE = 1 << 21
 _TRIAL_PAIRS = 2000
+_BINARY_PLACES = 20
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,9 @@ class MultiIndex:
 
         With both codebooks ranked by distance, the visited cells form a staircase. The next cell
         is the nearest of its corners: the first unvisited one of some row that has been begun, or
-        of the row after those.
+        of the row after those. Ties go to the nearer first code, and then to the lower cell.
         """
-        halves = np.split(units, [self.first.shape[1]], axis=1)
-        distances = list(map(_distances, halves, (self.first, self.second)))
+        distances = list(map(_distances, self._halves(units), (self.first, self.second)))
         row_codes, column_codes = (np.argsort(each, axis=1, kind="stable") for each in distances)
         rows, columns = (np.sort(each, axis=1) for each in distances)
         columns = np.pad(columns, ((0, 0), (0, 1)), constant_values=np.inf)
@@ -54,6 +55,21 @@ class MultiIndex:
         parts = np.array_split(units, 1 + 8 * len(units) * len(self.first) // _DISTANCES_AT_ONCE)
         return np.vstack([np.stack(list(islice(self.traverse(part), count)), 1) for part in parts])
 
+    def passes(self, units: np.ndarray, lasts: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Per vector and cell, whether the traversal up to the vector's last cell visits it."""
+        halves, books, size = self._halves(units), (self.first, self.second), len(self.first)
+        first, second = (
+            _distances(half, book[codes])
+            for half, book, codes in zip(halves, books, np.divmod(cells, size))
+        )
+        last_first, last_second = (
+            np.sum(book[codes] * (book[codes] - 2 * half), axis=1, keepdims=True)
+            for half, book, codes in zip(halves, books, np.divmod(lasts, size))
+        )
+        wins_tie = np.where(first == last_first, cells <= lasts[:, None], first < last_first)
+        excess = first + second - last_first - last_second
+        return np.where(excess == 0, wins_tie, excess < 0)
+
     def cells_for_recall(
         self, units: np.ndarray, cosine: float, recall: float, rng: np.random.Generator
     ) -> int:
@@ -75,11 +91,14 @@ class MultiIndex:
                 break
         return count
 
+    def _halves(self, units: np.ndarray) -> list[np.ndarray]:
+        return np.split(_rounded(units), [self.first.shape[1]], axis=1)
+
 
 def train_index(units: np.ndarray, size: int, rng: np.random.Generator) -> MultiIndex:
     """Codebooks of `size` codes, or one per vector if those are fewer, by k-means on each half."""
     halves = np.split(units, [units.shape[1] // 2], axis=1)
-    return MultiIndex(*(_k_means(half, min(size, len(units)), rng) for half in halves))
+    return MultiIndex(*(_rounded(_k_means(half, min(size, len(units)), rng)) for half in halves))
 
 
 def normalise(vectors: np.ndarray) -> np.ndarray:
@@ -88,6 +107,10 @@ def normalise(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.ldexp(np.rint(np.ldexp(values, _BINARY_PLACES)), -_BINARY_PLACES)
+
+
 def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Squared distances, less the point's own squared length, which is the same for all codes."""
     return np.sum(codes**2, axis=1) - 2 * points @ codes.T

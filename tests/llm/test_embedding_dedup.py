@@ -43,12 +43,15 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     assert (kept == (components == ids)).all()
 
 
-def test_tiled_crowds_copies_and_chains_are_counted_exactly(spark):
+@pytest.mark.parametrize(
+    "search", [Search(recall=1.0, tile=64), Search(recall=1.0, task_values=1024)]
+)
+def test_tiled_crowds_copies_and_chains_are_counted_exactly(spark, search):
     rng = np.random.default_rng(1)
     crowd = rng.normal(size=16) + 0.02 * rng.normal(size=(300, 16))
     arc = np.pad([[math.cos(0.3 * n), math.sin(0.3 * n)] for n in range(9)], ((0, 0), (7, 7)))
     vectors = rng.permutation(np.vstack([crowd, crowd[:40], arc, rng.normal(size=(400, 16))]))
-    _, n_links, components, _ = search_all(spark, vectors, Search(recall=1.0, tile=64))
+    _, n_links, components, _ = search_all(spark, vectors, search)
     true_links, true_components = brute_force(vectors)
     assert (n_links.tolist(), components.tolist()) == (true_links.tolist(), true_components)
 
@@ -78,3 +81,14 @@ def test_the_traversal_visits_every_cell_in_order_of_distance():
     centres = np.array([np.append(a, b) for a in index.first for b in index.second])
     distances = np.linalg.norm(units[:, None] - centres, axis=2)
     assert (index.nearest_cells(units, 36) == np.argsort(distances, axis=1)).all()
+
+
+@pytest.mark.parametrize("has_ties", [False, True])
+@pytest.mark.parametrize("count", [1, 7, 64])
+def test_the_last_cell_tells_exactly_which_others_were_visited(has_ties, count):
+    rng = np.random.default_rng(3)
+    units = normalise(rng.choice([-1.0, 1.0], (300, 4)) if has_ties else rng.normal(size=(300, 9)))
+    index = train_index(units, 8, rng)
+    visited, cells = index.nearest_cells(units, count), np.arange(64)
+    expected = (visited[:, :, None] == cells).any(axis=1)
+    assert (index.passes(units, visited[:, -1], cells) == expected).all()
