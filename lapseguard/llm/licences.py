@@ -60,8 +60,11 @@ def canonical_digest(text: Column) -> Column:
 
 
 def licence_digests(licences: DataFrame) -> DataFrame:
-    """One `digest` and `licence` per canonical `text`; of several names the first is taken."""
-    digests = licences.select(canonical_digest(F.col("text")).alias("digest"), "licence")
+    """One `digest` and `licence` per canonical form; of several names the first is taken."""
+    digest = canonical_digest(F.col("text"))
+    if "digest" in licences.columns:
+        digest = F.coalesce("digest", digest)
+    digests = licences.select(digest.alias("digest"), "licence")
     return digests.groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
@@ -74,7 +77,8 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
 
     Args:
         docs: `doc_id` and `text`.
-        licences: A `licence` name and `text` per known wording; see `licence_catalog`.
+        licences: A `licence` name and `text` per known wording; see `licence_catalog`. An optional
+            column `digest`, from `canonical_digest`, stands in for the text where it is set.
 
     Returns:
         `doc_id`; the `digest` of the whole text; the `licence` that the whole text is, or null;

@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from lapseguard.llm import licences
 from lapseguard.llm.licence_catalog import common_licences, read_licences
@@ -13,6 +16,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 @pytest.fixture(scope="module")
 def catalog(spark):
@@ -69,5 +74,19 @@ def test_a_catalog_from_files_may_be_too_large_to_broadcast(spark, tmp_path, mon
 
 
 def test_no_wording_of_the_catalog_hides_another_licence(catalog):
-    pairs = catalog.select(licences.canonical_digest(catalog["text"]), "licence").distinct()
-    assert pairs.count() == licence_digests(catalog).count()
+    digest = F.coalesce("digest", licences.canonical_digest(catalog["text"]))
+    assert catalog.select(digest, "licence").distinct().count() == licence_digests(catalog).count()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs Debian's licence texts")
+def test_long_licences_are_known_by_digest_with_or_without_their_appendix(spark, catalog):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0"}
+    names |= {"LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts, expected = [], []
+    for file, licence in names.items():
+        text = (SYSTEM_LICENCES / file).read_text()
+        commented = "\r\n".join(f"# {line}" for line in text.upper().splitlines())
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        texts += [commented.replace("LICENSE", "LICENCE"), terms, text.replace(" not ", " ", 1)]
+        expected += [licence, licence, None]
+    assert by_id(scan_licences(documents(spark, texts), catalog), "licence") == expected
