@@ -95,7 +95,7 @@ class _Draft:
         self.note(f"merge {load.target}")
         return added.rows
 
-    def check_keys(self, case_blind: bool = False) -> DataFrame:
+    def check_keys(self, case_blind: bool) -> DataFrame:
         """Write every violation in the written tables to the findings, and return them."""
         plan, target = self.plan, self.target
         keys = plan.foreign_keys, plan.unique_keys
@@ -202,7 +202,7 @@ def merge_into(
 
 
 def migrate_with_quarantine(
-    legacy: TableSource, target: Workspace, plan: MigrationPlan, run: RunContext
+    legacy: TableSource, target: Workspace, plan: MigrationPlan, run: RunContext, case_blind: bool
 ) -> DataFrame:
     """Migrate the rows that break no key, and count the written rows by table and outcome.
 
@@ -214,7 +214,8 @@ def migrate_with_quarantine(
 
         def split(load: TableLoad) -> None:
             parents = {name: draft.tables[name].rows for name in plan.parents_of(load.target)}
-            judged = materialize(with_outcome(legacy.table(load.source), load, plan, parents))
+            rows = legacy.table(load.source)
+            judged = materialize(with_outcome(rows, load, plan, parents, case_blind))
             is_loaded, name = F.col("outcome") == LOADED, _quarantine_name(load)
             draft.reload(load, judged.where(is_loaded))
             quarantine[name] = target.state.stage(name, judged.where(~is_loaded))
@@ -222,7 +223,7 @@ def migrate_with_quarantine(
         concurrently(target.spark, draft.carry_over, plan.keep + plan.empty)
         for loads in plan.load_waves():
             concurrently(target.spark, split, loads)
-        if not draft.check_keys().isEmpty():
+        if not draft.check_keys(case_blind).isEmpty():
             raise KeyViolation("kept tables break a key; see the violations among the findings")
         draft.publish(quarantine)
 

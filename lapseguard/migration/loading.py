@@ -47,9 +47,21 @@ def next_identity(table: DataFrame, column: str) -> int:
 
 
 def missing_parents(
-    parent: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]
+    parent: DataFrame, children: Sequence[DataFrame], keys: Sequence[str], case_blind: bool = False
 ) -> DataFrame:
-    """The keys that children name and the parent lacks, with the number of `child_rows`."""
+    """The keys that children name and the parent lacks, with the number of `child_rows`.
+
+    With `case_blind`, of spellings that differ in case or trailing spaces the first by code point
+    stands for all.
+    """
     named_keys = union_all(require_not_null(child, keys).select(*keys) for child in children)
     wanted = named_keys.groupBy(*keys).agg(F.count("*").alias("child_rows"))
-    return missing_by_keys(wanted, parent, keys)
+    if not case_blind:
+        return missing_by_keys(wanted, parent, keys)
+    wanted, known = (with_compared_key(rows, keys, case_blind) for rows in (wanted, parent))
+    return (
+        missing_by_keys(wanted, known, [COMPARED])
+        .groupBy(COMPARED)
+        .agg(F.min(F.struct(*keys)).alias("spelling"), F.sum("child_rows").alias("child_rows"))
+        .select("spelling.*", "child_rows")
+    )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapseguard.functions.predicates import all_present
+from lapseguard.migration.checks import COMPARED, with_compared_key
 from lapseguard.operators.changes import update_where
 from lapseguard.operators.joins import lookup, mark_present
 from lapseguard.plans.migration import MigrationPlan, TableLoad
@@ -15,46 +15,51 @@ LOADED = "loaded"
 
 
 def with_outcome(
-    legacy: DataFrame, load: TableLoad, plan: MigrationPlan, parents: Mapping[str, DataFrame]
+    legacy: DataFrame,
+    load: TableLoad,
+    plan: MigrationPlan,
+    parents: Mapping[str, DataFrame],
+    case_blind: bool = False,
 ) -> DataFrame:
     """Add each row's `outcome`: the first problem that it has, or else `loaded`.
 
     A row that points at nothing in `parents` is `unknown_<entity>`. In a table that others point
-    at, an incomplete key is a `null_key`, and every copy of a key but one a `duplicate_key`.
+    at, an incomplete key is a `null_key`, and every copy of a key but one a `duplicate_key`. With
+    `case_blind`, spellings that differ in case or trailing spaces are copies of one key, and the
+    first by code point is loaded.
     """
     rows = legacy.withColumn("outcome", F.lit(LOADED))
     for key in plan.foreign_keys:
         if key.child == load.target:
-            renamed = {name: load.columns[name] for name in key.columns}
-            parent = parents[key.parent].select(*key.columns).withColumnsRenamed(renamed)
-            outcome = f"unknown_{plan.entity(key.parent)}"
-            rows = _reject_orphans(rows, parent, parent.columns, outcome)
+            rows = with_compared_key(rows, [load.columns[name] for name in key.columns], case_blind)
+            parent = with_compared_key(parents[key.parent], key.columns, case_blind)
+            rows = _reject_orphans(rows, parent, f"unknown_{plan.entity(key.parent)}")
     for table, columns in plan.unique_keys:
         if table == load.target:
-            rows = _reject_bad_keys(rows, [load.columns[name] for name in columns])
-    return rows
+            rows = _reject_bad_keys(rows, [load.columns[name] for name in columns], case_blind)
+    return rows.drop(COMPARED)
 
 
-def _reject_orphans(
-    rows: DataFrame, parent: DataFrame, keys: Sequence[str], outcome: str
-) -> DataFrame:
-    is_orphan = (F.col("outcome") == LOADED) & all_present(keys) & ~F.col("_known")
-    marked = mark_present(rows, parent, keys, "_known")
+def _reject_orphans(rows: DataFrame, parent: DataFrame, outcome: str) -> DataFrame:
+    is_orphan = (F.col("outcome") == LOADED) & F.isnotnull(COMPARED) & ~F.col("_known")
+    marked = mark_present(rows, parent, [COMPARED], "_known")
     return update_where(marked, is_orphan, {"outcome": outcome}).drop("_known")
 
 
-def _reject_bad_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _reject_bad_keys(rows: DataFrame, keys: Sequence[str], case_blind: bool) -> DataFrame:
     """The copy to keep is found by aggregation; ranking would put all copies into one task."""
     is_clean = F.col("outcome") == LOADED
-    rows = update_where(rows, is_clean & ~all_present(keys), {"outcome": "null_key"})
-    tagged = materialize(rows.withColumn("_tag", F.monotonically_increasing_id()))
+    rows = with_compared_key(rows, keys, case_blind)
+    rows = update_where(rows, is_clean & F.isnull(COMPARED), {"outcome": "null_key"})
+    tag = F.struct(*keys, F.monotonically_increasing_id().alias("_number"))
+    tagged = materialize(rows.withColumn("_tag", tag))
     keepers = (
         tagged.where(is_clean)
-        .groupBy(*keys)
+        .groupBy(COMPARED)
         .agg(F.min("_tag").alias("_keeper"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
         .drop("_copies")
     )
     is_surplus = is_clean & (F.col("_tag") != F.col("_keeper"))
-    judged = update_where(lookup(tagged, keepers, keys), is_surplus, {"outcome": "duplicate_key"})
-    return judged.drop("_tag", "_keeper")
+    judged = lookup(tagged, keepers, [COMPARED])
+    return update_where(judged, is_surplus, {"outcome": "duplicate_key"}).drop("_tag", "_keeper")

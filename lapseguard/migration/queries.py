@@ -77,10 +77,11 @@ def migration_with_quarantine(
     run: RunContext = EXAMPLE_RUN,
     plan: MigrationPlan = RELOAD_PLAN,
     legacy: Location | None = None,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Publish a clean snapshot from dirty legacy data by setting aside rows that break a key."""
-    target = Workspace(spark, source, output)
-    return migrate_with_quarantine(open_source(spark, legacy or source), target, plan, run)
+    target, legacy = Workspace(spark, source, output), open_source(spark, legacy or source)
+    return migrate_with_quarantine(legacy, target, plan, run, case_blind)
 
 
 def migration_restart(
@@ -143,7 +144,7 @@ def insert_missing_submissions(
 
 
 def insert_missing_parents(
-    spark: SparkSession, source: Location, output: str | None = None
+    spark: SparkSession, source: Location, output: str | None = None, case_blind: bool = False
 ) -> DataFrame:
     """Add the projects, boards and addresses that legacy rows name but their parent tables lack."""
     plan, workspace = RELOAD_PLAN, Workspace(spark, source, output)
@@ -152,7 +153,7 @@ def insert_missing_parents(
 
     def find(parent: str) -> DataFrame:
         children = [tables[plan.loads[child].source] for child in plan.children_of(parent)]
-        missing = missing_parents(tables[parent], children, parents[parent])
+        missing = missing_parents(tables[parent], children, parents[parent], case_blind)
         load = plan.loads[parent]
         return materialize(with_constants(missing, load.defaults, load.schema))
 

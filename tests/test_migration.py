@@ -175,6 +175,28 @@ def test_keys_can_be_checked_without_regard_to_case(spark, tables, output, reope
     assert violations == [("duplicate", ["b"]), ("orphan", [" A"])]
 
 
+def test_a_case_blind_quarantine_loads_one_spelling_and_the_children_of_all(
+    spark, tables, output, reopen
+):
+    approvals = [APPROVAL | {"project": project} for project in ("a  ", " A", "b", None)]
+    projects = [{"project": "b "}, *CLEAN["projects"], {"project": "B"}, {"project": None}]
+    source = tables(**CLEAN | {"projectbodies": approvals, "projects": projects})
+    queries.migration_with_quarantine(spark, source, output, case_blind=True)
+    table = reopen().table
+    assert values(table("projects"), "project") == ["A", "B"]
+    assert values(table("irb_submissions"), "project") == [None, "a  ", "b"]
+    surplus = [(None, "null_key"), ("B", "duplicate_key"), ("b ", "duplicate_key")]
+    assert tally(table("quarantined_projects")) == tally(surplus)
+    assert values(table("quarantined_projectbodies"), "project") == [" A"]
+
+
+def test_case_blind_parents_are_added_in_one_spelling(spark, tables):
+    approvals = [APPROVAL | {"project": project} for project in ("a ", "new", "New ", "new")]
+    source = tables(**CLEAN | {"projectbodies": approvals})
+    added = queries.insert_missing_parents(spark, source, case_blind=True)
+    assert values(added, "parent_table", "key_value", "child_rows") == [("projects", "New ", 3)]
+
+
 def test_a_merge_adds_what_is_absent_and_touches_nothing_else(spark, tables, output, reopen):
     in_use = {
         "projects": [{"project": "a "}],
