@@ -6,6 +6,9 @@ occur elsewhere says how likely the agreement is by chance, and how often true r
 two fields is learned by expectation-maximisation. A rare name thus links records on its own, while
 a common one needs a mailbox or dates as well.
 
+Disagreement counts too. A block whose records differ in both mailbox and dates is contradicted, and
+how often true repeats look like that is learned from the other contradicted blocks alone.
+
 A block is judged as a whole, so no pairs are formed and no block is too large to be considered.
 """
 
@@ -96,7 +99,8 @@ def _claims(records: DataFrame) -> DataFrame:
             _claim("name and mailbox", name, mailbox),
             _claim("name and dates", name, dates),
         ]
-    return require_not_null(unpivot_groups(records, ["investigator_id"], claims), _BLOCK)
+    kept = ["investigator_id", "mailbox", "dates"]
+    return require_not_null(unpivot_groups(records, kept, claims), _BLOCK)
 
 
 def _claim(evidence: str, one: tuple[str, Column], other: tuple[str, Column]) -> dict[str, Column]:
@@ -109,14 +113,13 @@ def _blocks_with_chance(claims: DataFrame, records: DataFrame) -> DataFrame:
 
     An initial that stands for different names within its block identifies nobody.
     """
-    meaning = F.when(F.col("stands_for").isNotNull(), F.xxhash64("stands_for"))
-    is_ambiguous = ~F.min(meaning).eqNullSafe(F.max(meaning))
     blocks = (
         claims.groupBy(_BLOCK)
         .agg(
             F.count("*").alias("size"),
             F.min("investigator_id").alias("first_record"),
-            is_ambiguous.alias("is_ambiguous"),
+            _varies("stands_for").alias("is_ambiguous"),
+            (_varies("mailbox") & _varies("dates")).alias("is_contradicted"),
         )
         .where((F.col("size") > 1) & ~F.col("is_ambiguous"))
     )
@@ -127,7 +130,13 @@ def _blocks_with_chance(claims: DataFrame, records: DataFrame) -> DataFrame:
         blocks = lookup(blocks, numbered, keys, "inner")
     size = F.col("size")
     chance = (F.col("holders_1") - size) * (F.col("holders_2") - size) / F.col("total_2")
-    return blocks.select(*_BLOCK, "size", "first_record", chance.alias("chance"))
+    return blocks.select(*_BLOCK, "size", "first_record", "is_contradicted", chance.alias("chance"))
+
+
+def _varies(name: str) -> Column:
+    """Whether a group holds different values. A missing one differs from none."""
+    value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return ~F.min(value).eqNullSafe(F.max(value))
 
 
 def _value_frequencies(records: DataFrame) -> DataFrame:
@@ -158,15 +167,22 @@ def _value_frequencies(records: DataFrame) -> DataFrame:
 def _learn_repeat_rates(blocks: DataFrame, claims: DataFrame) -> Column:
     """For each kind of evidence, the share of records that a true repeat agrees with.
 
-    The estimate needs only a histogram over the order of magnitude of `chance`, which is small
-    whatever the size of the table.
+    Contradicted blocks have a rate of their own, less each one's own share, so that none vouches
+    for itself. The estimate needs only a histogram over the order of magnitude of `chance`, which
+    is small whatever the size of the table.
     """
-    magnitude = F.pow(2, F.rint(F.log2("chance")))
-    histogram = blocks.groupBy("evidence", magnitude).agg(F.sum("size")).collect()
+    magnitude = F.pow(2, F.rint(F.log2("chance"))).alias("chance")
+    bins = blocks.groupBy("evidence", "is_contradicted", magnitude).agg(F.sum("size").alias("size"))
+    histogram = sorted(bins.collect())
     rates = F.lit(None).cast("double")
     for evidence, eligible in claims.groupBy("evidence").count().collect():
-        agreeing = sorted((chance, size) for name, chance, size in histogram if name == evidence)
-        rate = _estimate_rate(agreeing, eligible)
+        own = [row for row in histogram if row.evidence == evidence]
+        overall, contradicted = (
+            _estimate_rate([(row.chance, row.size) for row in rows], eligible)
+            for rows in (own, [row for row in own if row.is_contradicted])
+        )
+        of_others = F.greatest(contradicted - F.col("size") / eligible, F.lit(0.0))
+        rate = F.when(F.col("is_contradicted"), of_others).otherwise(overall)
         rates = F.when(F.col("evidence") == evidence, rate).otherwise(rates)
     return rates
 

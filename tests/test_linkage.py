@@ -74,6 +74,23 @@ def test_namesakes_and_users_of_one_mailbox_stay_apart(linked_pairs):
     assert len(linked_pairs - true_pairs) <= 0.01 * len(linked_pairs)
 
 
+@pytest.mark.parametrize("repeats_renew", [False, True])
+def test_other_dates_and_another_address_outweigh_a_name_unless_repeats_often_differ_so(
+    spark, repeats_renew
+):
+    rows = [
+        investigator(n, name, address, apl=n if repeats_renew else person)
+        for n, (person, _, name, address) in enumerate(population())
+    ]
+    rows += [
+        investigator(-2, "Quentin Wojciechowski", "one@example.org", 1, 2, 3),
+        investigator(-1, "Q. Wojciechowski", "another@example.org", 4, 5, 6),
+    ]
+    source = {"investigators": table_frame(spark, "investigators", rows)}
+    pair = investigator_fuzzy_linkage(spark, source).where("investigator_id < 0")
+    assert values(pair, "person_id") == [-2, -2 if repeats_renew else -1]
+
+
 @pytest.mark.parametrize("dataset", ["awkward_data", "empty_data"])
 def test_every_record_gets_exactly_one_person(spark, request, dataset):
     source = request.getfixturevalue(dataset)
