@@ -73,8 +73,8 @@ class _Draft:
             self.tables[name] = self.target.state.stage(name, emptied)
         self.note(f"{self.plan.actions[name]} {name}")
 
-    def reload(self, load: TableLoad, legacy_rows: DataFrame) -> None:
-        rows = convert(legacy_rows, load, self.run)
+    def reload(self, load: TableLoad, legacy_rows: DataFrame, as_stored: bool = False) -> None:
+        rows = convert(legacy_rows, load, self.run, as_stored=as_stored)
         self.tables[load.target] = self.target.state.stage(load.target, rows)
         self.note(f"reload {load.target}")
 
@@ -159,7 +159,8 @@ def migrate(
 
         def stage(name: str) -> None:
             if load := plan.loads.get(name):
-                draft.reload(load, legacy.table(load.source))
+                as_stored = bool(legacy.parquet_paths(load.source))
+                draft.reload(load, legacy.table(load.source), as_stored)
             else:
                 draft.carry_over(name)
 

@@ -15,16 +15,22 @@ from lapseguard.operators.columns import (
     with_constants,
 )
 from lapseguard.operators.joins import missing_by_keys
-from lapseguard.operators.numbering import assign_identity
+from lapseguard.operators.numbering import assign_identity, number_as_stored
 from lapseguard.plans.context import RunContext
 from lapseguard.plans.migration import TableLoad
 
 
-def convert(legacy: DataFrame, load: TableLoad, run: RunContext, first_id: int = 1) -> DataFrame:
-    """One new row per legacy row, repeats and nulls included."""
+def convert(
+    legacy: DataFrame, load: TableLoad, run: RunContext, first_id: int = 1, as_stored: bool = False
+) -> DataFrame:
+    """One new row per legacy row, repeats and nulls included.
+
+    `as_stored` promises that `legacy` is a whole Parquet table, which saves a copy of it.
+    """
     rows = map_columns(legacy, load.columns)
     if load.identity:
-        rows = assign_identity(rows, load.identity, first_id)
+        number = number_as_stored if as_stored else assign_identity
+        rows = number(rows, load.identity, first_id)
     rows = with_constants(rows, load.defaults, load.schema)
     if load.audited:
         rows = with_audit_columns(rows, run.user, run.started_at)

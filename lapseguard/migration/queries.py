@@ -119,9 +119,10 @@ def migrate_submissions(
     spark: SparkSession, source: Location, output: str | None = None, run: RunContext = EXAMPLE_RUN
 ) -> DataFrame:
     """Store the legacy approvals as the new submission table, with ids, defaults and authorship."""
-    workspace = Workspace(spark, source, output)
-    rows = convert(workspace.table(SUBMISSIONS_LOAD.source), SUBMISSIONS_LOAD, run)
-    return workspace.state.store_table(SUBMISSIONS_LOAD.target, rows)
+    load, workspace = SUBMISSIONS_LOAD, Workspace(spark, source, output)
+    as_stored = bool(workspace.parquet_paths(load.source))
+    rows = convert(workspace.table(load.source), load, run, as_stored=as_stored)
+    return workspace.state.store_table(load.target, rows)
 
 
 def insert_missing_submissions(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapseguard.operators.joins import lookup
-from lapseguard.schemas import BIGINT, INT, schema_of
+from lapseguard.schemas import BIGINT, schema_of
 from lapseguard.session import literal_frame
 from lapseguard.sources.scratch import materialize
 
@@ -18,19 +18,18 @@ def assign_identity(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     counters are written down first, so a task that is run again cannot number rows differently.
     Only one summary row per partition is collected.
     """
-    counted = materialize(
-        rows.withColumns(
-            {"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
-        )
-    )
-    parts = counted.groupBy("_part").agg(F.min("_counter"), F.count("*")).collect()
-    shifts, next_number = [], start
-    for part, first_counter, size in sorted(parts):
-        shifts.append({"_part": part, "_shift": next_number - first_counter})
-        next_number += size
-    shift_table = literal_frame(rows.sparkSession, shifts, schema_of(_part=INT, _shift=BIGINT))
-    number = F.col("_counter") + F.col("_shift")
-    return counted.join(shift_table, "_part").select(number.alias(name), *rows.columns)
+    places = {"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    return _shifted(materialize(rows.withColumns(places)), name, start)
+
+
+def number_as_stored(table: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """`assign_identity` for columns of a whole Parquet table, which need not be written down.
+
+    A row's place in its file is the same in every attempt of a task. Only one summary row per
+    file is collected.
+    """
+    places = {"_part": F.xxhash64("_metadata.file_path"), "_counter": F.col("_metadata.row_index")}
+    return _shifted(table.withColumns(places), name, start)
 
 
 def number_in_order(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
@@ -46,3 +45,15 @@ def number_within_groups(
     starts = numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_before"))
     shifted = lookup(numbered, starts, keys, "inner", nulls_match=keys)
     return shifted.withColumn(name, F.col(name) - F.col("_before")).drop("_before")
+
+
+def _shifted(counted: DataFrame, name: str, start: int) -> DataFrame:
+    """Turn a `_counter` that is gapless within each `_part` into one that is so throughout."""
+    parts = counted.groupBy("_part").agg(F.min("_counter"), F.count("*")).collect()
+    shifts, next_number = [], start
+    for part, first_counter, size in sorted(parts):
+        shifts.append({"_part": part, "_shift": next_number - first_counter})
+        next_number += size
+    shifts = literal_frame(counted.sparkSession, shifts, schema_of(_part=BIGINT, _shift=BIGINT))
+    number = (F.col("_counter") + F.col("_shift")).alias(name)
+    return counted.join(shifts, "_part").select(number, *counted.drop("_part", "_counter").columns)

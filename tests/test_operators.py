@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lapseguard.operators import changes, integrity, joins, numbering, timelines, set_similarity
+from lapseguard.operators import changes, integrity, joins, numbering, set_similarity, timelines
 from lapseguard.operators.components import connected_groups, star_edges
 from lapseguard.operators.edits import within_one_edit
 from lapseguard.operators.neighbours import with_neighbours
@@ -76,6 +76,21 @@ def test_identity_has_no_gaps_although_some_partitions_are_empty(spark):
     assert values(numbered, "n") == list(range(5, 5 + rows.count()))
 
 
+def test_stored_rows_get_the_same_gapless_numbers_however_their_files_are_split(
+    spark, configure, output
+):
+    rows = spark.range(0, 9000, 1, 3).select((F.col("id") % 7000).alias("id"))
+    rows.write.option("parquet.block.size", 2048).parquet(output)
+    whole_files = tally(numbering.number_as_stored(spark.read.parquet(output), "n", start=5))
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    table = spark.read.parquet(output)
+    assert table.select(F.spark_partition_id()).distinct().count() > 3
+    numbered = numbering.number_as_stored(table, "n", start=5)
+    assert tally(numbered) == whole_files
+    assert values(numbered, "n") == list(range(5, 9005))
+    assert tally(numbered.drop("n")) == tally(rows)
+
+
 def test_numbering_follows_the_order_across_partitions(spark, configure):
     configure(MANY_PARTITIONS)
     keys = [None, *range(500)]
