@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.llm.arrays import bounds_of, list_array, run_bounds
 from lapseguard.llm.frames import broadcast_if_few
-from lapseguard.llm.multi_index import MultiIndex, normalise, train_index
+from lapseguard.llm.multi_index import MultiIndex, calibrated_index, normalise
 from lapseguard.operators.components import component_labels
 from lapseguard.operators.joins import lookup
 from lapseguard.sources.scratch import materialize
@@ -36,7 +36,7 @@ class Search:
         cosine: The least cosine of linked vectors. No pair below it is ever linked.
         recall: The share of pairs at exactly that cosine to be found. Closer pairs fare better.
         cell_size: The mean number of vectors per cell that the grid is sized for.
-        max_sample_values: The codebooks are fitted on vectors with this many numbers in all.
+        max_sample_values: The index is fitted and tried on vectors with this many numbers in all.
         task_values: About how many numbers a task holds in residents. It meets four times as many
             visitors.
         tile: About the most residents of one cell in a task, which bounds its quadratic work.
@@ -108,9 +108,8 @@ def _search(distinct: DataFrame, search: Search) -> DataFrame:
     n_sampled = max(search.max_sample_values // dimensions, 1)
     sample = usual.orderBy(F.xxhash64("embedding")).limit(n_sampled).toArrow()
     units = normalise(_matrix(sample["embedding"].combine_chunks(), dimensions))
-    rng = np.random.default_rng(search.seed)
-    index = train_index(units, math.ceil(math.sqrt(count / search.cell_size)), rng)
-    n_cells = index.cells_for_recall(units, search.cosine, search.recall, rng)
+    size, rng = math.ceil(math.sqrt(count / search.cell_size)), np.random.default_rng(search.seed)
+    index, n_cells = calibrated_index(units, size, search.cosine, search.recall, rng)
 
     strips = _Strips(len(index.first), max(search.task_values // dimensions // search.cell_size, 1))
     routed = distinct.withColumn("route", _route(index, n_cells, strips))

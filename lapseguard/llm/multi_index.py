@@ -15,6 +15,7 @@ import numpy as np
 _LLOYD_PASSES = 8
 _DISTANCES_AT_ONCE = 1 << 21
 _TRIAL_PAIRS = 2000
+_HELD_OUT_SHARE = 1 / 8
 _BINARY_PLACES = 20
 
 
@@ -101,6 +102,19 @@ def train_index(units: np.ndarray, size: int, rng: np.random.Generator) -> Multi
     return MultiIndex(*(_rounded(_k_means(half, min(size, len(units)), rng)) for half in halves))
 
 
+def calibrated_index(
+    units: np.ndarray, size: int, cosine: float, recall: float, rng: np.random.Generator
+) -> tuple[MultiIndex, int]:
+    """An index from a sample, and the number of cells to visit for the recall at that cosine.
+
+    The number is tried out on vectors that the codebooks have not seen. Those that they were
+    fitted on lie unusually close to their codes, and would ask for too few visits on a fine grid.
+    """
+    held_out, fitted = np.split(rng.permutation(units), [int(len(units) * _HELD_OUT_SHARE)])
+    index = train_index(fitted, size, rng)
+    return index, index.cells_for_recall(held_out if len(held_out) else fitted, cosine, recall, rng)
+
+
 def normalise(vectors: np.ndarray) -> np.ndarray:
     """The rows at length 1; a row of zeros stays as it is."""
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lapseguard.llm.embedding_dedup import Search, embedding_components
-from lapseguard.llm.multi_index import normalise, train_index
+from lapseguard.llm.multi_index import calibrated_index, normalise, train_index
 from tests.building import frame
 from tests.comparing import tally, values
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
@@ -92,3 +92,11 @@ def test_the_last_cell_tells_exactly_which_others_were_visited(has_ties, count):
     visited, cells = index.nearest_cells(units, count), np.arange(64)
     expected = (visited[:, :, None] == cells).any(axis=1)
     assert (index.passes(units, visited[:, -1], cells) == expected).all()
+
+
+def test_a_grid_for_far_more_vectors_than_its_sample_keeps_the_recall_on_unseen_pairs():
+    rng = np.random.default_rng(4)
+    index, count = calibrated_index(normalise(rng.normal(size=(4000, 64))), 300, 0.9, 0.97, rng)
+    units = normalise(rng.normal(size=(2000, 64)))
+    one, other = (index.nearest_cells(ends, count) for ends in (units, turned(units, 0.9, rng)))
+    assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() >= 0.95
