@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapseguard.llm.arrays import text_portions
+from lapseguard.operators.joins import lookup
 
 # Up to this many rows of a few numbers each are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -14,6 +15,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Text that numpy works on at a time. Small portions keep the arrays in the processor's cache.
 PORTION_BYTES = 1 << 19
 
+# The size of a Bloom filter in 64-bit words, and so the most rows that it has when broadcast.
+_FILTER_WORDS = 1_000_000
+_KEY = ["doc_id", "row_key"]
+
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands `compute` whole texts, a bounded portion at a time."""
@@ -64,13 +69,20 @@ def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents that are (`left_semi`) or are not (`left_anti`) among the stored `keys`.
 
     The keys are `doc_id` and `row_key`. If they are few, they are broadcast and no text moves.
+    Otherwise a Bloom filter of fixed size is, and only the texts that it cannot rule out are
+    shuffled to meet the keys. The result is exact either way.
     """
-    keys = keys.select(F.col("doc_id").alias("wanted_id"), F.col("row_key").alias("wanted_key"))
-    keys = broadcast_if_few(keys)
-    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (
-        F.col("row_key") == F.col("wanted_key")
-    )
-    return unpacked(packed(docs, doc_id=F.col("doc_id"), row_key=row_key()).join(keys, same, how))
+    rows = packed(docs, doc_id=F.col("doc_id").cast("long"), row_key=row_key())
+    keys = keys.select(F.col("doc_id").cast("long"), "row_key")
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return unpacked(lookup(rows, F.broadcast(keys), _KEY, how, _KEY))
+    screened, may_match = _screened(rows, keys), F.col("may_match")
+    # An outer join, since Spark would move a semi or anti join ahead of the filter.
+    marks = keys.distinct().withColumn("mark", F.lit(True))
+    marked = lookup(screened.where(may_match), marks, _KEY, "left", _KEY)
+    if how == "left_semi":
+        return unpacked(marked.where("mark"))
+    return unpacked(marked.where(F.isnull("mark"))).union(unpacked(screened.where(~may_match)))
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -78,5 +90,21 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
+def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `may_match`, which is true for every row among the keys and for few others.
+
+    A key sets three bits of one word. Ten million keys let about 6% of the other rows through.
+    """
+    word = F.pmod(F.xxhash64(*_KEY), F.lit(_FILTER_WORDS)).alias("word")
+    first, second, third = (
+        F.expr(f"shiftleft(1L, int(xxhash64({seed}, doc_id, row_key) & 63))") for seed in range(3)
+    )
+    own = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word).agg(F.bit_or(own).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    may_match = own.bitwiseAND(F.col("bits")).eqNullSafe(own)
+    return probed.select(*rows.columns, may_match.alias("may_match"))
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
