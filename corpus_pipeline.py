@@ -7,6 +7,7 @@ are read whole, and further columns are carried along whatever their names.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapseguard.llm.batches import use_small_batches
 from lapseguard.llm.decontamination import drop_contaminated
 from lapseguard.llm.jaccard_join import drop_near_duplicates
 from lapseguard.llm.language_id import keep_languages, train_language_model
@@ -19,17 +20,6 @@ from lapseguard.sources.scratch import materialize
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """Pass texts to Python a few megabytes at a time, unless the session sets its own size.
-
-    Executors live through all stages, and both sides keep the memory of their largest batch.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
-
 
 def language_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that read like one of the languages with which documents are labelled.
@@ -37,7 +27,7 @@ def language_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Null texts and those without a letter go. A document without a `lang` teaches nothing but is
     judged like any other; if none has one, no language is known and all other texts stay.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return keep_languages(docs, train_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
@@ -46,13 +36,13 @@ def near_duplicate_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words are in no group and stay.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def benchmark_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the table `benchmark`. Null texts stay."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_contaminated(docs, open_source(spark, sf_dir).load("benchmark"))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapseguard.llm.arrays import list_array, text_portions
+from lapseguard.llm.batches import small_batches
 from lapseguard.llm.frames import (
     PORTION_BYTES,
     packed,
@@ -149,12 +150,13 @@ class _Join:
             "digest binary, size bigint",
         )
         described = docs.select("doc_id", row_key().alias("row_key"), describe("text").alias("set"))
-        self.rows = materialize(described.select("doc_id", "row_key", "set.*"))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
-        classes = self.rows.where(F.col("size") > 0).groupBy("digest", "size").agg(first)
-        classes = classes.select("first.doc_id", "first.row_key", "digest", "size")
-        self.classes = materialize(classes)
-        self.sets = materialize(_segmented(self._sharing_enough(docs), similarity))
+        with small_batches(docs.sparkSession):
+            self.rows = materialize(described.select("doc_id", "row_key", "set.*"))
+            classes = self.rows.where(F.col("size") > 0).groupBy("digest", "size").agg(first)
+            classes = classes.select("first.doc_id", "first.row_key", "digest", "size")
+            self.classes = materialize(classes)
+            self.sets = materialize(_segmented(self._sharing_enough(docs), similarity))
         self.postings = materialize(_rare_postings(self.sets, similarity.percent))
 
     def components(self) -> DataFrame:
