@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.functions.addresses import add_fixed_recipients
 from lapseguard.functions.dates import due_within, iso_date
-from lapseguard.functions.predicates import in_status_unsent
+from lapseguard.functions.predicates import any_of, in_status_unsent
 from lapseguard.functions.text import collation_key, render_template
 from lapseguard.operators.changes import update_where
 from lapseguard.operators.joins import lookup, present_by_keys
@@ -48,6 +48,22 @@ def due_submissions(submissions: DataFrame, tier: EscalationTier, as_of: date) -
     return submissions.where(is_due(tier, as_of)).withColumn("as_of", F.lit(as_of))
 
 
+def shortlist(submissions: DataFrame, tiers: Sequence[EscalationTier], as_of: date) -> DataFrame:
+    """The submissions that any of the tiers may pick up, in only the columns that those use.
+
+    Flags are left for each tier to test, so that a tier whose column is missing fails alone.
+    """
+    is_near = any_of(
+        (comparable(F.col("expirystatus"), tier) == comparable(F.lit(tier.from_status), tier))
+        & due_within(F.col("expiry_date"), as_of, tier.horizon)
+        for tier in tiers
+    )
+    used = {"submission_id", "expirystatus", *APPROVAL_KEY}
+    used |= {name.lower() for tier in tiers for name in (tier.flag, *tier.split_by)}
+    columns = [name for name in submissions.columns if name.lower() in used]
+    return submissions.where(is_near).select(columns)
+
+
 def advanced_values(tier: EscalationTier) -> dict[str, object]:
     """What a submission's columns become when it passes the tier."""
     return {"expirystatus": tier.to_status, tier.flag: 1}

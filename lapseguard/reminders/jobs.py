@@ -50,6 +50,7 @@ class TableRun:
         self.rules = rules
         self.run = run
         self._table: DataFrame | None = None
+        self._shortlist: DataFrame | None = None
         self._notices: dict[Rule, Counter] = {}
         self._marks: dict[Rule, str] = {}
         self._rows_updated: Counter = Counter()
@@ -68,6 +69,11 @@ class TableRun:
         elif not await_receipts:
             mark = self._marks[rule] = f"_changed_by_rule_{len(self._marks)}"
             self._table = _notified(self._table, rule, queued, as_of, mark)
+            if isinstance(rule, EscalationTier) and rule.advance != "delivered":
+                self._shortlist = _notified(self._shortlist, rule, queued, as_of, mark)
+            else:
+                # An update by id may also reach rows that are not on the shortlist.
+                self._shortlist = None
         if await_receipts and isinstance(rule, EscalationTier):
             self._note_taken(rule)
         self._notices[rule] = notices
@@ -108,13 +114,20 @@ class TableRun:
     def _compose(self, rule: Rule) -> DataFrame:
         if isinstance(rule, CertificateRule):
             return certificates.certificate_notices(self._table, rule, self.run)
-        due = approvals.due_submissions(self._table, rule, self.run.as_of)
+        due = self._due(rule)
         contacts = self.workspace.source.table("projectemails")
         return approvals.approval_notices(due, contacts, rule, self.run)
 
+    def _due(self, tier: EscalationTier) -> DataFrame:
+        """The submissions that the tier picks up. One search of the table serves all tiers."""
+        as_of = self.run.as_of
+        if self._shortlist is None:
+            self._shortlist = materialize(approvals.shortlist(self._table, self.rules, as_of))
+        return approvals.due_submissions(self._shortlist, tier, as_of)
+
     def _note_taken(self, tier: EscalationTier) -> None:
         """By the time receipts arrive, submissions may be due that this run never saw."""
-        taken = approvals.due_submissions(self._table, tier, self.run.as_of).withColumns(
+        taken = self._due(tier).withColumns(
             {"run_no": F.lit(self.run.run_no), "rule": F.lit(tier.name)}
         )
         awaiting = self.workspace.awaiting

@@ -1,10 +1,13 @@
 """Comparing a Spark result with that of a SQL statement over the same files."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lapseguard.schemas import TABLES
 
@@ -59,3 +62,22 @@ def values(rows: DataFrame, *columns: str) -> list:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the plan that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, DataFrame]]:
+    """Gather the frames that the enclosed job writes as Parquet, by folder."""
+    original, written = DataFrameWriter.parquet, {}
+
+    def recording(writer, path, *args, **kwargs):
+        written[path] = writer._df
+        return original(writer, path, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield written
+
+
+def scans_of(path: str, *frames: DataFrame) -> int:
+    """How often the frames, which have not been collected, scan files with this in their path."""
+    steps = [step for rows in frames for step in plan_of(rows).splitlines()]
+    return sum("FileScan" in step and path in step for step in steps)

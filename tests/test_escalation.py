@@ -98,6 +98,33 @@ def test_a_case_blind_tier_advances_rows_but_leaves_their_keys_as_typed(spark, t
     assert stored == [(" A", "OK"), ("a ", "Needs Attention")]
 
 
+@pytest.mark.parametrize(("advance", "by_shared_id"), [("eligible", []), ("delivered", ["R9"])])
+def test_both_tiers_take_null_keys_and_repeated_ids(spark, tables, output, advance, by_shared_id):
+    # Deliberately broken rows, made up for this test.
+    rows = [
+        *[submission(1, "B", None, 9)] * 2,
+        submission(2, "B", "R2", 50),
+        submission(2, "B", "R9", 9, "Closed"),
+        submission(None, "B", "R3", 9, "Needs Attention", first=None),
+        submission(4, None, "R4", 9),
+        submission(5, "B", "R5", 9, None),
+        submission(6, "B", "R6", None),
+    ]
+    workspace = Workspace(spark, tables(irb_submissions=rows, projectemails=CONTACTS), output)
+    run_rules(workspace, [replace(tier, advance=advance) for tier in TIERS], EXAMPLE_RUN)
+    assert values(workspace.outbox.read(), "rule", "regbody") == [
+        *[("critical", board) for board in (None, "R3", *by_shared_id)],
+        *[("needs_attention", board) for board in (None, "R2")],
+    ]
+
+
+def test_a_tier_whose_flag_is_missing_holds_up_no_other(reopen):
+    with pytest.raises(Exception, match="boardsent"):
+        run_rules(reopen(), [replace(CRITICAL, flag="boardsent"), NEEDS_ATTENTION], EXAMPLE_RUN)
+    assert values(reopen().run_log.read().where("event = 'run_failed'"), "rule") == ["critical"]
+    assert changed_ids(reopen()) == [1, 5, 8, 9]
+
+
 def test_without_any_contact_there_is_one_heartbeat_and_no_change(spark, tables, output):
     source = tables(irb_submissions=[WITHOUT_CONTACT], projectemails=CONTACTS)
     for _ in range(2):

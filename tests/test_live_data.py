@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from lapseguard.plans.context import EXAMPLE_RUN
 from lapseguard.plans.rules import CERT_FIRST, Certificate
 from lapseguard.reminders import queries
-from lapseguard.reminders.exports import refresh_reminder_state, reminder_write_back
+from lapseguard.reminders.exports import (
+    live_reminder_run,
+    refresh_reminder_state,
+    reminder_write_back,
+)
 from lapseguard.reminders.queries import daily_reminder_run
 from lapseguard.sources.workspace import Workspace
 from tests.building import contact, day, investigator, submission, table_frame
-from tests.comparing import values
+from tests.comparing import recorded_writes, scans_of, values
 
 
 @pytest.fixture
@@ -86,6 +90,28 @@ def test_each_run_reads_the_live_input_by_itself(spark, tables, output, job, sta
     assert stored.version == 2 * len(stored.paths)
 
 
+def test_a_run_searches_the_submissions_once_for_both_tiers(spark, tables):
+    rows = [submission(1, "A", "R1", 10), submission(2, "A", "R2", 35)]
+    source = tables(
+        irb_submissions=rows,
+        irb_submissions_later=rows,
+        investigators=[],
+        investigators_later=[],
+        projectemails=[contact("A", "a@example.org")],
+    )
+    with recorded_writes() as written:
+        notices = live_reminder_run(spark, source)
+    assert values(notices, "as_of", "rule", "regbody") == [
+        (day(0), "critical", "R1"),
+        (day(0), "needs_attention", "R1"),
+        (day(0), "needs_attention", "R2"),
+        (day(7), "critical", "R2"),
+    ]
+    # Each run searches the table and stores it; the later one first compares it with the state.
+    assert scans_of("/irb_submissions.parquet", *written.values()) == 2
+    assert scans_of("/irb_submissions_later.parquet", *written.values()) == 3
+
+
 def test_a_run_keeps_the_flags_of_rules_that_it_does_not_know(spark, output):
     columns = {"lab_ends": F.lit(day(5)), "lab_first": F.lit(0), "lab_final": F.lit(0)}
     people = table_frame(spark, "investigators", [investigator(1, "One", "i1@example.org")])
