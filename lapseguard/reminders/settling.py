@@ -1,5 +1,6 @@
 """The second half of a run that waits for the mail relay before it changes any table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapseguard.operators.changes import update_by_key, update_where
 from lapseguard.operators.columns import union_all
-from lapseguard.operators.joins import lookup, mark_present, present_by_keys
+from lapseguard.operators.joins import lookup, mark_present
 from lapseguard.plans.context import EXAMPLE_RUN, RunContext
 from lapseguard.plans.rules import (
     DAILY_RULES,
@@ -65,7 +66,8 @@ def settle_reminder_run(
     settle_rules(workspace, rules, run, receipts)
     answered = with_delivery(messages, receipts)
     return union_all(
-        _taken_items(workspace, rule, run, only_notices(answered, [rule.name])) for rule in rules
+        _taken_items(workspace, group, run, only_notices(answered, rule_names(group)))
+        for group in _alike(rules)
     )
 
 
@@ -88,9 +90,9 @@ def settle_rules(
         queue_heartbeats(workspace, run, quiet)
 
         tables = {name: live_table(workspace, name, rules) for name in rules_by_table(rules)}
-        for rule in rules:
-            if counts[rule.name]:
-                tables[rule.table] = _settled(tables[rule.table], rule, delivered, workspace, run)
+        successful = [rule for rule in rules if counts[rule.name]]
+        for name, group in rules_by_table(successful).items():
+            tables[name] = _settled(tables[name], group, delivered, workspace, run)
         store_live(workspace, tables, rules)
 
         messages = messages_of(workspace, run, rules)
@@ -102,40 +104,59 @@ def settle_rules(
 
 
 def _settled(
-    table: DataFrame, rule: Rule, delivered: DataFrame, workspace: Workspace, run: RunContext
+    table: DataFrame,
+    rules: Sequence[Rule],
+    delivered: DataFrame,
+    workspace: Workspace,
+    run: RunContext,
 ) -> DataFrame:
-    """The table after a rule of which at least one notice was delivered."""
-    if isinstance(rule, CertificateRule):
-        return flag_delivered(table, delivered, [rule])
-    if rule.advance == "delivered":
-        changes = materialize(status_changes(table, delivered, [rule]))
-        return update_by_key(table, changes, ["submission_id"])
-    marked = mark_present(table, _awaiting(workspace, rule, run), ["submission_id"], "_taken")
-    moves = F.col("_taken") & approvals.is_due(rule, run.as_of)
-    return update_where(marked, moves, approvals.advanced_values(rule)).drop("_taken")
+    """The table after those of its rules of which at least one notice was delivered."""
+    if isinstance(rules[0], CertificateRule):
+        return flag_delivered(table, delivered, rules)
+    for tier in rules:
+        if tier.advance == "delivered":
+            changes = materialize(status_changes(table, delivered, [tier]))
+            table = update_by_key(table, changes, ["submission_id"])
+        else:
+            taken = _awaiting(workspace, [tier], run)
+            marked = mark_present(table, taken, ["submission_id"], "_taken")
+            moves = F.col("_taken") & approvals.is_due(tier, run.as_of)
+            table = update_where(marked, moves, approvals.advanced_values(tier)).drop("_taken")
+    return table
 
 
-def _awaiting(workspace: Workspace, tier: EscalationTier, run: RunContext) -> DataFrame:
-    return workspace.awaiting.read([run.as_of]).where(belongs_to(run, [tier]))
+def _awaiting(workspace: Workspace, tiers: Sequence[EscalationTier], run: RunContext) -> DataFrame:
+    return workspace.awaiting.read([run.as_of]).where(belongs_to(run, tiers))
+
+
+def _alike(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """The rules in groups that share a table and compare its text in the same way."""
+    groups = defaultdict(list)
+    for rule in rules:
+        groups[rule.table, isinstance(rule, EscalationTier) and rule.case_blind].append(rule)
+    return list(groups.values())
 
 
 def _taken_items(
-    workspace: Workspace, rule: Rule, run: RunContext, notices: DataFrame
+    workspace: Workspace, rules: Sequence[Rule], run: RunContext, notices: DataFrame
 ) -> DataFrame:
-    """What the rule took and the table still has, given its notices with their `delivered`."""
-    table = workspace.state.table(rule.table)
-    if isinstance(rule, CertificateRule):
-        items = with_flag_column(notices, table, [rule])
+    """What alike rules took and their table still has, given the notices with their `delivered`."""
+    table = workspace.state.table(rules[0].table)
+    if isinstance(rules[0], CertificateRule):
+        items = with_flag_column(notices, table, rules)
         row_id, cert, flag = map(F.col, ["investigator_id", "cert", "flag_value"])
     else:
         key = approvals.APPROVAL_KEY
-        taken = present_by_keys(table, _awaiting(workspace, rule, run), ["submission_id"])
-        taken = approvals.with_comparable(taken, rule, "project", "regbody")
-        told = notices.groupBy(*key).agg(F.max("delivered").alias("delivered"))
-        items = lookup(taken, told, key, nulls_match=["regbody"])
-        row_id, cert, flag = F.col("submission_id"), F.lit(None).cast("string"), F.col(rule.flag)
+        ids = _awaiting(workspace, rules, run).select("rule", "submission_id").distinct()
+        flags = sorted({tier.flag for tier in rules})
+        taken = table.select("submission_id", *key, *flags).join(ids, "submission_id")
+        taken = approvals.with_comparable(taken, rules[0], "project", "regbody")
+        told = notices.groupBy("rule", *key).agg(F.max("delivered").alias("delivered"))
+        items = lookup(taken, told, ["rule", *key], nulls_match=["regbody"])
+        row_id, cert = F.col("submission_id"), F.lit(None).cast("string")
+        flag = F.coalesce(*(F.when(F.col("rule") == tier.name, F.col(tier.flag)) for tier in rules))
     return items.select(
-        F.lit(rule.name).alias("rule"),
+        "rule",
         row_id.alias("row_id"),
         cert.alias("cert"),
         F.col("delivered").eqNullSafe(True).alias("delivered"),
