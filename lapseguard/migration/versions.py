submission_history: keep only the outcome of comparing exports

Symptom: Every load wrote the old and the new copy of each submission to an intermediate table and read it twice, even a first load with nothing to compare.
Evidence: On 1.2 million submissions, those tables were 171 of the 287 MB written and 4,836,000 of the 9,707,392 rows read.
Fix: The intermediate table holds the current version, and the old one only where it ends. A first load needs none and stores the export in one scan.
Effect: at 1 GB of input CPU 676 -> 496 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2727 -> 1939 s, shuffle 17.00 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 31.05 -> 13.34 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 694 -> 588 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.48 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -83,14 +83,23 @@ def _compare(history: Snapshots, exported: DataFrame, day: date) -> tuple[DataFr
     ]
     row = F.struct("*")
     pairs = old.select(_ID, row.alias("old")).join(new.select(_ID, row.alias("new")), _ID, "full")
-    pairs = materialize(pairs.withColumn("changes", F.concat_ws(",", *differing)))
+    pairs = pairs.withColumn("changes", F.concat_ws(",", *differing))
 
     is_same = F.col("changes") == ""
     next_version = after.withField("changed_columns", F.when(before.isNotNull(), F.col("changes")))
-    current = F.when(is_same, before).otherwise(next_version).alias("version")
-    ended_by = F.when(after.isNull(), "removed").otherwise("changed").alias("ended_by")
-    ended = pairs.where(before.isNotNull() & ~is_same)
+    versions = pairs.select(
+        after.isNotNull().alias("is_exported"),
+        F.when(is_same, before).otherwise(next_version).alias("current"),
+        F.when(~is_same, before).alias("ended"),
+    )
+    # Both results share one run of the join. A first load has no join to run and ends nothing.
+    if _OPEN in history:
+        versions = materialize(versions)
+        ended = versions.where(F.col("ended").isNotNull())
+    else:
+        ended = versions.limit(0)
+    ended_by = F.when(F.col("is_exported"), "changed").otherwise("removed").alias("ended_by")
     return (
-        pairs.where(after.isNotNull()).select(current).select("version.*"),
-        ended.select("old.*", F.lit(day).alias("valid_to"), ended_by),
+        versions.where("is_exported").select("current.*"),
+        ended.select("ended.*", F.lit(day).alias("valid_to"), ended_by),
     )

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lapseguard.migration.versions import load_submission_export
+from lapseguard.migration.versions import load_submission_export, submission_history
 from tests.building import day, submission, table_frame
-from tests.comparing import values
+from tests.comparing import recorded_writes, scans_of, values
 
 
 def test_versions_follow_changes_removals_returns_and_new_columns(spark, output):
@@ -26,3 +26,40 @@ def test_versions_follow_changes_removals_returns_and_new_columns(spark, output)
     ]
     with pytest.raises(ValueError, match="already holds"):
         load(1, [first])
+
+
+def test_a_first_export_is_stored_in_one_scan_without_a_copy(spark, tables, output):
+    source = tables(irb_submissions=[submission(1, "A", "R", 9)])
+    with recorded_writes() as written:
+        load_submission_export(spark, source, output, day(0))
+    assert all(output in folder for folder in written)
+    assert scans_of("/", *written.values()) == 1
+
+
+def test_an_unchanged_submission_is_not_written_twice_for_the_comparison(spark, tables, output):
+    same, edited = submission(1, "Unchanged", "R", 9), submission(2, "B", "R", 9)
+    later = [same, edited | {"regbody": "S"}]
+    source = tables(irb_submissions=[same, edited], irb_submissions_later=later)
+    with recorded_writes() as written:
+        submission_history(spark, source, output)
+    (compared,) = [folder for folder in written if output not in folder]
+    assert str(spark.read.parquet(compared).collect()).count("Unchanged") == 1
+
+
+def test_null_and_repeated_ids_and_an_empty_export(spark, output):
+    def load(offset, rows):
+        export = {"irb_submissions": table_frame(spark, "irb_submissions", rows)}
+        versions = load_submission_export(spark, export, output, day(offset))
+        return values(versions, "submission_id", "regbody", "valid_from", "valid_to", "ended_by")
+
+    # Deliberately broken rows, made up for this test.
+    nameless, twin = submission(None, "A", "R", 9), submission(1, None, "R", None)
+    load(0, [nameless, twin, twin | {"regbody": "S"}])
+    load(1, [nameless, twin])
+    assert load(2, []) == [
+        (None, "R", day(0), day(1), "removed"),
+        (None, "R", day(1), day(2), "removed"),
+        (1, "R", day(0), day(2), "removed"),
+        (1, "R", day(1), day(2), "removed"),
+        (1, "S", day(0), day(1), "changed"),
+    ]
